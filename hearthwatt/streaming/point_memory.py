@@ -1,0 +1,40 @@
+"""Remembering the points that a stream has seen, so that revisions replace them however late they come."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthwatt.functions.clock import DAY_MS, in_calendar, slot_start
+from hearthwatt.model import POINT_KEY, READINGS, SENDER, SERIES_DDL
+from hearthwatt.plans.points import latest_points
+from hearthwatt.plans.telemetry import clean_readings
+from hearthwatt.sources.inputs import stream_table
+from hearthwatt.sources.table import Table
+from hearthwatt.sources.warehouse import Transaction
+from hearthwatt.streaming.runner import Pace
+
+SENDER_DAY = (*SENDER, "day_ms")
+
+
+def point_memory(name: str) -> Table:
+    """A table for the energy and peak power of every reading that one stream has seen."""
+    ddl = f"{SERIES_DDL}, tm bigint, reading_id bigint, e double, pmax double"
+    return Table(name, ddl, POINT_KEY, time="tm", version=("reading_id",))
+
+
+def stream_dated_readings(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    """The stream of clean readings with a time on the calendar, in the columns of a point memory."""
+    readings = clean_readings(stream_table(spark, source, READINGS, pace.bytes_per_batch))
+    return readings.where(in_calendar("tm")).select(*POINT_KEY, "reading_id", "e", "pmax")
+
+
+def revised_days(tx: Transaction, memory: Table, batch: DataFrame) -> DataFrame:
+    """Remember a batch, and return all current points of each sender and ``day_ms`` that it touches."""
+    day = slot_start("tm", DAY_MS)
+    versions = batch
+    if tx.folders(memory):
+        touched = batch.select(*SENDER, day.alias("day_ms")).distinct()
+        earlier = tx.versions(memory, memory.days_of(batch)).withColumn("day_ms", day)
+        versions = batch.unionByName(earlier.join(touched, list(SENDER_DAY), "left_semi").drop("day_ms"))
+    tx.append(memory, batch, unique_keys=False)
+    return latest_points(versions).withColumn("day_ms", day)
