@@ -14,6 +14,8 @@ LOW_VOLTAGE_V = 210.0
 HIGH_POWER_W = 3000.0
 
 WH_PER_KWH = 1000.0
+# Digits this far beyond the last one reported are taken to be noise.
+_NOISE_PLACES = 6
 
 
 def is_finite(value: ColumnLike) -> Column:
@@ -36,6 +38,11 @@ def or_zero(value: ColumnLike) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def rounded_total(total: ColumnLike, places: int) -> Column:
+    """Round a floating-point sum half up, such that the order of addition does not decide a tie."""
+    return F.round(F.round(total, places + _NOISE_PLACES), places)
+
+
 def power_w() -> Column:
     """Signed power, counting a missing voltage or current as 0."""
     return or_zero("v") * or_zero("i")

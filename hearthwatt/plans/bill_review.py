@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import day_number, slot_number
-from hearthwatt.functions.measures import WH_PER_KWH, finite, moved_wh, or_zero
+from hearthwatt.functions.measures import WH_PER_KWH, finite, moved_wh, or_zero, rounded_total
 from hearthwatt.jobs import job
 from hearthwatt.model import BATTERIES, BILL_DRAFTS, GENERATORS, READINGS
 from hearthwatt.operators.skew import with_group_totals
@@ -97,8 +97,8 @@ def reconciled_drafts(drafts: DataFrame, consumption: DataFrame) -> DataFrame:
         (F.col("last") - F.col("first") + 1).alias("period_days"),
         or_zero("days").cast("int").alias("days_with_data"),
         or_zero("points").alias("points"),
-        F.round(or_zero("kwh"), 6).alias("metered_kwh"),
-        F.round(finite("total_consumption_kwh") - or_zero("kwh"), 6).alias("gap_kwh"),
+        rounded_total(or_zero("kwh"), 6).alias("metered_kwh"),
+        rounded_total(finite("total_consumption_kwh") - or_zero("kwh"), 6).alias("gap_kwh"),
     )
 
 

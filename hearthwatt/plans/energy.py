@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import HALF_HOUR_MS, HOUR_MS, slot_start, utc_date, utc_month
-from hearthwatt.functions.measures import WH_PER_KWH, drawn_wh, is_finite, moved_wh, or_zero
+from hearthwatt.functions.measures import WH_PER_KWH, drawn_wh, is_finite, moved_wh, or_zero, rounded_total
 from hearthwatt.jobs import job
 from hearthwatt.model import BATTERIES, GENERATORS, HOMES, READINGS, SENDER, TARIFFS, UNKNOWN
 from hearthwatt.operators.keys import last_per_key
@@ -48,7 +48,7 @@ def daily_balance(readings: DataFrame, generators: DataFrame, batteries: DataFra
             F.sum(F.when(generates, kwh).otherwise(0.0)).alias("made"),
         )
         .groupBy("hogar", utc_date("hour_ms").alias("day"))
-        .agg(*(F.round(F.sum(flow), 6).alias(name) for name, flow in flows.items()))
+        .agg(*(rounded_total(F.sum(flow), 6).alias(name) for name, flow in flows.items()))
     )
 
 
@@ -81,7 +81,7 @@ def largest_consumers(consumption: DataFrame, homes: DataFrame, tariffs: DataFra
     return (
         dated_points(consumption)
         .groupBy(F.col("hogar").alias("home_id"), utc_month("tm").alias("month_start"))
-        .agg(F.round(F.sum(moved_wh() / WH_PER_KWH), 6).alias("consumption_kwh"))
+        .agg(rounded_total(F.sum(moved_wh() / WH_PER_KWH), 6).alias("consumption_kwh"))
         .join(with_tariff(homes, tariffs, "inner"), "home_id")
         .select("tariff_name", "month_start", F.row_number().over(ranking).alias("place"), "home_id", "consumption_kwh")
         .where(F.col("place") <= places)
@@ -96,7 +96,7 @@ def peak_demand(consumption: DataFrame) -> DataFrame:
         .agg((F.sum(moved_wh()) * (HOUR_MS / HALF_HOUR_MS)).alias("watts"))
     )
     month = utc_month("slot_ms").alias("month_start")
-    watts = F.round("watts", 3)
+    watts = rounded_total("watts", 3)
     highest = F.max(F.struct(watts.alias("watts"), (-F.col("slot_ms")).alias("earliness")))
     fleet_peaks = (
         demand.groupBy("slot_ms")
@@ -136,16 +136,16 @@ def resampled_power(readings: DataFrame) -> DataFrame:
 
 
 def daily_draw(readings: DataFrame) -> DataFrame:
-    """The ``drawn_kwh`` of each home on each day with points."""
+    """The ``points`` and ``drawn_kwh`` of each home on each day with points."""
     days = dated_points(readings).groupBy("hogar", utc_date("tm").alias("day"))
-    return days.agg(F.sum(drawn_wh() / WH_PER_KWH).alias("drawn_kwh"))
+    return days.agg(F.count("*").alias("points"), F.sum(drawn_wh() / WH_PER_KWH).alias("drawn_kwh"))
 
 
 def unusual_days(home_days: DataFrame) -> DataFrame:
     """The home days that lie over three standard deviations from the home's previous four weeks."""
     history = Window.partitionBy("hogar").orderBy(F.unix_date("day")).rangeBetween(-HISTORY_DAYS, -1)
     return (
-        home_days.withColumn("drawn_kwh", F.round("drawn_kwh", 6))
+        home_days.withColumn("drawn_kwh", rounded_total("drawn_kwh", 6))
         .withColumns(
             {
                 "history_days": F.count("*").over(history).cast("int"),
@@ -156,7 +156,7 @@ def unusual_days(home_days: DataFrame) -> DataFrame:
         .where((F.col("history_days") >= MIN_HISTORY_DAYS) & (F.col("spread") > MIN_SPREAD_KWH))
         .withColumn("z_score", F.try_divide(F.col("drawn_kwh") - F.col("mean_kwh"), "spread"))
         .where(F.abs("z_score") > OUTLIER_Z)
-        .drop("spread")
+        .drop("points", "spread")
     )
 
 

@@ -139,7 +139,7 @@ def points_replay_merge(spark: SparkSession, source: str, target: str | None = N
         tx.insert_absent(POINTS, archive_point_rows(latest_points(read_table(spark, source, READINGS))))
     with warehouse.transaction() as tx:
         records = on_all_cores(Topics(source).read(spark).drop("msg_key"), *RECORD_KEY)
-        tx.insert_absent(POINTS, tx.cached(POINTS.conform(topic_point_rows(with_reading_fields(records)))))
+        tx.insert_absent(POINTS, topic_point_rows(with_reading_fields(records)))
     return merge_outcomes(warehouse.snapshot().versions(POINTS))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import day_number, utc_date
-from hearthwatt.functions.measures import drawn_wh, fed_wh, is_positive, moved_wh, net_wh, or_zero
+from hearthwatt.functions.measures import drawn_wh, fed_wh, is_positive, moved_wh, net_wh, or_zero, rounded_total
 from hearthwatt.jobs import job
-from hearthwatt.model import BATTERIES, GENERATOR_SHADES, GENERATORS, READINGS
+from hearthwatt.model import BATTERIES, GENERATOR_SHADES, GENERATORS, READINGS, SENDER
 from hearthwatt.operators.clamped_sum import with_clamped_sum
 from hearthwatt.operators.ordered import medians
 from hearthwatt.plans.points import dated_points, latest_points
@@ -23,9 +23,9 @@ INITIAL_CHARGE_SHARE = 0.5
 
 
 def generator_points(readings: DataFrame, generators: DataFrame) -> DataFrame:
-    """The dated points of generators with a usable rating, with ``generator_id`` and ``max_power``."""
+    """The dated points of generators with a usable rating, with all columns of their generator."""
     rated = as_senders(generators.where(is_positive("max_power")), "generator_id")
-    points = dated_points(join_senders(readings, rated, "inner"), "max_power")
+    points = dated_points(join_senders(readings, rated, "inner"), *rated.drop(*SENDER).columns)
     return points.withColumnsRenamed({"id_disp": "generator_id", "hogar": "home_id"})
 
 
@@ -83,7 +83,7 @@ def state_of_charge(readings: DataFrame, batteries: DataFrame) -> DataFrame:
         start=F.col("capacity") * INITIAL_CHARGE_SHARE,
         ceiling=F.col("capacity"),
     )
-    return charged.select("reading_id", "battery_id", "tm", F.round("charge_wh", 3).alias("charge_wh"))
+    return charged.select("reading_id", "battery_id", "tm", rounded_total("charge_wh", 3).alias("charge_wh"))
 
 
 def drain_days(readings: DataFrame, batteries: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def drain_days(readings: DataFrame, batteries: DataFrame) -> DataFrame:
         dated_points(_battery_readings(readings, batteries), "capacity")
         .groupBy(F.col("id_disp").alias("battery_id"), utc_date("tm").alias("day"), F.col("hogar").alias("home_id"), "capacity")
         .agg(F.sum(drawn_wh()).alias("charged_wh"), F.sum(fed_wh()).alias("discharged_wh"))
-        .withColumn("net_loss_wh", F.round(F.col("discharged_wh") - F.col("charged_wh"), 3))
+        .withColumn("net_loss_wh", rounded_total(F.col("discharged_wh") - F.col("charged_wh"), 3))
         .where(F.col("net_loss_wh") > F.col("capacity") * DRAIN_SHARE)
         .drop("capacity")
     )

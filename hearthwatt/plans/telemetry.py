@@ -138,9 +138,10 @@ def telemetry_parse(spark: SparkSession, source: str) -> DataFrame:
 def telemetry_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Quarantine each record that is not a usable reading, with the reason and its raw bytes."""
     records = on_all_cores(Topics(source).read(spark).drop("msg_key"), *RECORD_KEY)
+    rejects = with_reject_reason(with_reading_fields(records).where(~is_accepted()))
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
-        tx.upsert(REJECTED_RECORDS, with_reject_reason(with_reading_fields(records).where(~is_accepted())))
+        tx.insert_absent(REJECTED_RECORDS, REJECTED_RECORDS.conform(rejects).distinct())
     stored = warehouse.read(REJECTED_RECORDS)
     return stored.select(*RECORD_KEY, "arrived_at", "reason", payload_bytes().alias("payload_bytes"))
 

@@ -91,12 +91,6 @@ class Snapshot:
             return settled
         return settled.unionByName(last_per_key(self._scan(table, contested, days), table.key, table.version))
 
-    def absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key (and version, if the table has one) is not stored."""
-        if not self.folders(table):
-            return rows
-        return without_keys(rows, self.versions(table, table.days_of(rows)), table.key + table.version)
-
     def highest_id(self, table: Table) -> int:
         """The highest serial id in use, and at least 0."""
         if not self.folders(table):
@@ -180,6 +174,13 @@ class Transaction(Snapshot):
         """The rows that this transaction has added to a table, read back from their files."""
         return self._scan(table, self._new_folders(table))
 
+    def absent(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key (and version, if the table has one) is not stored."""
+        if not self.folders(table):
+            return rows
+        days = table.days_of(self.cached(rows)) if table.time else None
+        return without_keys(rows, self.versions(table, days), table.key + table.version)
+
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows``, unique in the table's key, that are not stored yet."""
         self.append(table, self.absent(table, rows))
