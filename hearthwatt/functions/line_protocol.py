@@ -20,12 +20,11 @@ def series_key(measurement: str, tags: Iterable[str]) -> Column:
 
 
 def field_pairs(floats: Mapping[str, Column], integers: Mapping[str, Column]) -> Column:
-    """An array of ``name=value`` texts. Non-finite floats have no spelling and are left out."""
-    return F.array_compact(
-        F.array(
-            *(F.concat(F.lit(f"{name}="), finite(value).cast("string")) for name, value in floats.items()),
-            *(F.concat(F.lit(f"{name}="), value.cast("string"), F.lit("i")) for name, value in integers.items()),
-        )
+    """Comma-separated ``name=value`` texts. Non-finite floats have no spelling and are left out."""
+    return F.concat_ws(
+        ",",
+        *(F.concat(F.lit(f"{name}="), finite(value).cast("string")) for name, value in floats.items()),
+        *(F.concat(F.lit(f"{name}="), value.cast("string"), F.lit("i")) for name, value in integers.items()),
     )
 
 

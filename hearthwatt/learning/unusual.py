@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import HALF_HOUR_MS, HOUR_MS, utc_date
+from hearthwatt.functions.clock import HALF_HOUR_MS, HOUR_MS, in_calendar, utc_date
 from hearthwatt.functions.measures import finite, is_high_power, is_low_voltage, is_measured, is_positive, or_zero
 from hearthwatt.jobs import job
 from hearthwatt.model import DEVICES, READINGS
-from hearthwatt.operators.ordered import with_rank
+from hearthwatt.operators.ordered import with_even_blocks, with_rank
 from hearthwatt.operators.skew import lookup
-from hearthwatt.plans.points import dated_points
-from hearthwatt.plans.registry import as_senders, join_senders
+from hearthwatt.plans.registry import as_senders, sender_points
 from hearthwatt.sources.inputs import read_tables
 from hearthwatt.sources.scratch import checkpointed
 from hearthwatt.sources.table import Table
@@ -38,7 +37,6 @@ UNUSUAL_SCORE = 5.0
 
 # The 10th and 90th percentile of a normal distribution lie this many standard deviations apart.
 _SIGMAS_BETWEEN_DECILES = 2.563
-_SCORE_BLOCKS_PER_UNIT = 1_000
 
 NORMAL_BEHAVIOUR = Table(
     "normal_behaviour",
@@ -68,8 +66,9 @@ def day_traits(readings: DataFrame, devices: DataFrame) -> DataFrame:
         "feeding_back": F.avg((energy < 0).cast("int")),
     }
     return (
-        dated_points(join_senders(readings, typed, "inner"), "device_type", "max_power")
-        .groupBy(F.col("id_disp").alias("device_id"), utc_date("tm").alias("day"), F.col("hogar").alias("home_id"), "device_type")
+        sender_points(readings.where(in_calendar("tm")), typed)
+        .withColumnsRenamed({"id_disp": "device_id", "hogar": "home_id"})
+        .groupBy("device_id", utc_date("tm").alias("day"), "home_id", "device_type")
         .agg(
             F.count("*").alias("points"),
             F.count_if(is_low_voltage() | is_high_power() | ~is_measured()).alias("flagged_points"),
@@ -101,8 +100,8 @@ def ranked_days(days: DataFrame, normal: DataFrame) -> DataFrame:
         F.sqrt(sum(size * size for size in departures.values())).alias("score"),
         largest["trait"].alias("main_cause"),
     )
-    block = -F.floor(F.log1p("score") * _SCORE_BLOCKS_PER_UNIT)
-    ranked = with_rank(scored, "rank_in_type", ["device_type"], [F.desc("score"), "device_id", "day"], block)
+    key, order = ["device_type"], [F.desc("score"), "device_id", "day"]
+    ranked = with_rank(with_even_blocks(scored, "block", key, order), "rank_in_type", key, order, "block")
     return ranked.select(*scored.columns, "rank_in_type", (F.col("score") > UNUSUAL_SCORE).alias("is_unusual"))
 
 

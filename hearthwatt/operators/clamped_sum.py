@@ -2,8 +2,8 @@
 
 No window function can do this, since each step depends on the clamped result of the one before. But
 a step is a function ``x -> min(max(x + shift, floor), ceiling)``, and two such functions in a row are
-again one. So each block of rows is condensed on its own, the blocks' functions are chained to find
-the level at which each block starts, and no task sees more than a block of any key.
+again one. So rows are range-partitioned into blocks, each block is condensed on its own, and the
+blocks' functions are chained to find the level at which each starts. No task needs a whole key.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.operators.keys import last_per_key
+from hearthwatt.sources.scratch import checkpointed
 
 _STEP = ("_shift", "_floor", "_ceiling")
 
@@ -26,7 +27,6 @@ def with_clamped_sum(
     name: str,
     key: Sequence[str],
     order: Sequence[str],
-    block: Column,
     *,
     change: Column,
     start: Column,
@@ -34,25 +34,31 @@ def with_clamped_sum(
 ) -> DataFrame:
     """Add the level after each row: from ``start``, add ``change`` and clamp to ``0..ceiling``.
 
-    ``start`` and ``ceiling`` are fixed per key, and ``block`` must never decrease along ``order``.
-    None of them, nor ``key`` or ``change``, may be null.
+    ``start`` and ``ceiling`` are fixed per key. Neither they nor ``key`` or ``change`` may be null.
     """
     block_key = [*key, "_block"]
     steps = rows.select(
         "*",
-        block.alias("_block"),
         start.alias("_start"),
         F.least(F.greatest(change, -ceiling), ceiling).cast("double").alias("_shift"),
         F.lit(0.0).alias("_floor"),
         ceiling.cast("double").alias("_ceiling"),
     )
-    from_block_start = _chain_steps(steps, block_key, order)
+    blocks = _chain_steps(steps.repartitionByRange(*key, *order), key, order)
+    from_block_start = checkpointed(blocks.withColumn("_block", F.spark_partition_id()))
     whole_blocks = last_per_key(from_block_start.select(*block_key, *order, "_start", *_STEP), block_key, order)
     previous_exit = F.lag(_level_after("_start")).over(Window.partitionBy(*key).orderBy("_block"))
-    entry_levels = _chain_steps(whole_blocks, key, ["_block"]).select(
-        *block_key, F.coalesce(previous_exit, "_start").alias("_entry")
+    continued = (
+        _chain_steps(whole_blocks.repartition(*key), key, ["_block"])
+        .select(*block_key, previous_exit.alias("_entry"))
+        .where(F.col("_entry").isNotNull())
+    )
+    # Only the first key of a block can continue from another, so there is at most one row per partition.
+    return (
+        from_block_start.join(F.broadcast(continued), block_key, "left")
+        .withColumn("_entry", F.coalesce("_entry", "_start"))
+        .select(*rows.columns, _level_after("_entry").alias(name))
     )
-    return from_block_start.join(entry_levels, block_key).select(*rows.columns, _level_after("_entry").alias(name))
 
 
 def _level_after(level: str) -> Column:
@@ -60,7 +66,7 @@ def _level_after(level: str) -> Column:
 
 
 def _chain_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Replace each row's step by all steps of its group up to it, chained into one."""
+    """Replace each row's step by all steps of its group and partition up to it, chained into one."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_row: list[pa.RecordBatch] = []
@@ -83,4 +89,4 @@ def _chain_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str]) -
             last_row = [result[-1:]]
             yield result
 
-    return steps.repartition(*group).sortWithinPartitions(*group, *order).mapInArrow(chain, steps.schema)
+    return steps.sortWithinPartitions(*group, *order).mapInArrow(chain, steps.schema)

@@ -1,9 +1,9 @@
 """Connected components of a graph with text node names.
 
-Rounds of large-star and small-star (Kiveris et al., "Connected Components in MapReduce and Beyond",
+Passes of large-star and small-star (Kiveris et al., "Connected Components in MapReduce and Beyond",
 2014) hang every node directly under the lowest node of its component. The number of edges never grows
-and the number of rounds grows only with the logarithm of the longest chain. Before each round is
-stored, tasks also collapse what is connected within their own edges, which saves most rounds.
+and the number of passes grows only with the logarithm of the longest chain. Before each pass is
+stored, tasks also collapse what is connected within their own edges, which saves most passes.
 """
 
 from __future__ import annotations
@@ -66,7 +66,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that points down is part of no other link."""
     ends = links.select(F.posexplode(F.array("node", "peer")).alias("side", "end"))
-    return ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("n")).where("side = 0 AND n > 1").isEmpty()
+    nodes = ends.groupBy("end").agg((F.min("side") == 0).alias("points_down"), F.count("*").alias("links"))
+    return nodes.where("points_down AND links > 1").isEmpty()
 
 
 def _collapse_locally(links: DataFrame) -> DataFrame:

@@ -32,8 +32,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def _extreme_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:
-    packed = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in key]
-    winners = rows.groupBy(*key).agg(extreme(F.struct(*packed)).alias("_winner"))
+    types = dict(rows.dtypes)
+    packed = [name for name in dict.fromkeys([*order, *types]) if name not in key]
+    # This aggregate sorts, which is quickest when a time or an offset leads rather than a text id.
+    numbers_first = sorted(key, key=lambda name: types[name] != "bigint")
+    winners = rows.groupBy(*numbers_first).agg(extreme(F.struct(*packed)).alias("_winner"))
     return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
 
 

@@ -1,8 +1,8 @@
 """Running totals and exact ranks within groups of any size.
 
 A plain window sorts a whole group in one task. Here a group is cut into blocks that follow its
-order. Rows are sorted within their block only, and just one summary row per block passes through a
-window over the whole group.
+order: spans of time where these are known to be small, else :func:`with_even_blocks`. Rows are sorted
+within their block only, and just one summary row per block passes through a window over the whole group.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthwatt.functions import ColumnLike
+from hearthwatt.functions import ColumnLike, column
 from hearthwatt.operators.keys import join_null_safe
+from hearthwatt.sources.scratch import checkpointed
 
 # Values share a block when their logarithms differ by less than one part in this many.
 _BLOCKS_PER_LOG_UNIT = 1_024
@@ -24,8 +25,17 @@ def earlier_rows(partition: Sequence[ColumnLike], order: Sequence[ColumnLike]) -
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_even_blocks(rows: DataFrame, name: str, key: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """Add a block number that never decreases along ``key`` and ``order``, which must identify a row.
+
+    A block is one range partition, so all are about equal however the values are spread. Their borders
+    come from a sample, so the result is checkpointed to give every later step the same ones.
+    """
+    return checkpointed(rows.repartitionByRange(*key, *order).withColumn(name, F.spark_partition_id()))
+
+
 def with_max_before(
-    rows: DataFrame, name: str, value: str, key: Sequence[str], order: Sequence[ColumnLike], block: Column
+    rows: DataFrame, name: str, value: ColumnLike, key: Sequence[str], order: Sequence[ColumnLike], block: ColumnLike
 ) -> DataFrame:
     """Add the highest ``value`` among the earlier rows of the same ``key``, or null for the first.
 
@@ -36,7 +46,9 @@ def with_max_before(
     return blocked.withColumn(name, F.greatest(in_block, "_carry")).drop("_block", "_carry")
 
 
-def with_rank(rows: DataFrame, name: str, key: Sequence[str], order: Sequence[ColumnLike], block: Column) -> DataFrame:
+def with_rank(
+    rows: DataFrame, name: str, key: Sequence[str], order: Sequence[ColumnLike], block: ColumnLike
+) -> DataFrame:
     """Number the rows of each ``key`` from 1. ``block`` must never decrease along ``order``."""
     blocked = _with_carry(rows, key, block, F.count("*"), F.sum)
     in_block = F.row_number().over(Window.partitionBy(*key, "_block").orderBy(*order))
@@ -44,14 +56,15 @@ def with_rank(rows: DataFrame, name: str, key: Sequence[str], order: Sequence[Co
 
 
 def _with_carry(
-    rows: DataFrame, key: Sequence[str], block: Column, summary: Column, combine: Callable[[str], Column]
+    rows: DataFrame, key: Sequence[str], block: ColumnLike, summary: Column, combine: Callable[[str], Column]
 ) -> DataFrame:
     """Add ``_block``, and ``_carry``: the combined summaries of the key's earlier blocks."""
-    blocked = rows.withColumn("_block", block)
+    blocked = rows.withColumn("_block", column(block))
     carries = (
         blocked.groupBy(*key, "_block")
         .agg(summary.alias("_carry"))
         .withColumn("_carry", combine("_carry").over(earlier_rows(key, ["_block"])))
+        .where(F.col("_carry").isNotNull())
     )
     return blocked.join(carries, [*key, "_block"], "left")
 

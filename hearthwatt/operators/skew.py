@@ -13,12 +13,19 @@ MAX_LANES = 65_536
 # Only the most frequent keys are split. Any other key has under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 TOTAL_LANES = 1_024
+# Spark cuts files into splits of 4 MB or more, so with less than this half of the cores stay idle.
+_BYTES_TO_BUSY_A_CORE = 2 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. It rests on file sizes and assumes that filters keep all."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def lookup(
@@ -37,6 +44,9 @@ def lookup(
     are copied to each lane. Hot keys are counted in ``traffic``, which defaults to ``facts``; pass
     an earlier stage of the facts if that is cheaper to scan. ``how`` must not keep unmatched
     dimension rows.
+
+    The salt includes the partition that a fact comes from, which spreads exact copies of one row as
+    well. A retried task has the same partition and the same rows, so it deals them the same way.
     """
     on = list(on)
     if fits_broadcast(dimension):
@@ -49,7 +59,7 @@ def lookup(
         sized = rows.join(hot_keys, F.xxhash64(*_as_text(on)) == F.col("_key_hash"), "left")
         return sized.select(*rows.columns, lane.alias("_lane"))
 
-    dealt = in_lanes(facts, F.pmod(F.hash(*spread_by), lanes))
+    dealt = in_lanes(facts, F.pmod(F.hash(*spread_by, F.spark_partition_id()), lanes))
     copied = in_lanes(dimension, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
@@ -80,12 +90,9 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], *totals: Column, spre
     return dealt.join(groups.withColumn("_lane", F.explode("_lane")), [*key, "_lane"]).drop("_lane")
 
 
-def on_all_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
-    """Repartition a scan that has too few splits for the costly work that follows it.
-
-    Large inputs and streams are returned as they are.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or not (fits_broadcast(scan) or scan.rdd.getNumPartitions() * 2 <= cores):
-        return scan
-    return scan.repartition(cores, *spread_by)
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input out evenly before costly work. Large inputs and streams are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _BYTES_TO_BUSY_A_CORE:
+        return rows
+    return rows.repartition(cores)

@@ -52,7 +52,7 @@ def _walk(events: DataFrame, key: Sequence[str], time: str, gap: int) -> DataFra
 
 
 def _jump(times: DataFrame, starts: DataFrame, key: Sequence[str], time: str, gap: int, most_steps: int) -> DataFrame:
-    """The times reached from ``starts``. Every round doubles the length of both path and jumps."""
+    """The times reached from ``starts``. Every pass doubles the length of both path and jumps."""
     reached, jumps = starts, None
     for _ in range(most_steps.bit_length()):
         if jumps is None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hearthwatt.functions.clock import slot_number
 from hearthwatt.operators.keys import union_all
 from hearthwatt.operators.ordered import earlier_rows
+from hearthwatt.operators.skew import lookup
 
 
 def latest_events(
@@ -34,9 +35,9 @@ def latest_events(
         .distinct()
         .select(*key, F.col(at).alias("_time"), F.explode(F.array(own_bucket - 1, own_bucket)).alias("_bucket"))
     )
+    bucketed = events.withColumn("_bucket", slot_number(time, max_age))
     instants = (
-        events.withColumn("_bucket", slot_number(time, max_age))
-        .join(probes, bucket, "left_semi")
+        lookup(bucketed, probes.select(*bucket).distinct(), bucket, "left_semi", spread_by=order)
         .groupBy(*key, F.col(time).alias("_time"))
         .agg(F.max("_bucket").alias("_bucket"), F.max(F.struct(*carried)).alias("_event"))
     )

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import day_number, slot_number
-from hearthwatt.functions.measures import WH_PER_KWH, finite, moved_wh, or_zero, rounded_total
+from hearthwatt.functions.measures import finite, or_zero, rounded_total
 from hearthwatt.jobs import job
-from hearthwatt.model import BATTERIES, BILL_DRAFTS, GENERATORS, READINGS
+from hearthwatt.model import BILL_DRAFTS, READINGS
 from hearthwatt.operators.skew import with_group_totals
-from hearthwatt.plans.points import latest_points
-from hearthwatt.plans.registry import consumption_readings
+from hearthwatt.plans.registry import consumption_per, read_supply_units
 from hearthwatt.sources.inputs import read_table, read_tables
 
 _BUCKET_DAYS = 32
@@ -70,15 +69,15 @@ def overlapping_drafts(drafts: DataFrame, drafts_per_lane: int = DRAFTS_PER_LANE
     )
 
 
-def reconciled_drafts(drafts: DataFrame, consumption: DataFrame) -> DataFrame:
-    """Each draft beside the energy that the ``consumption`` points show for its home and period.
+def reconciled_drafts(drafts: DataFrame, readings: DataFrame, units: DataFrame) -> DataFrame:
+    """Each draft beside the consumption that the readings show for its home and period.
 
     A period is added up once however often it was drafted, and the result is then sent to each of the
     lanes that its drafts were dealt into.
     """
     daily = (
-        consumption.groupBy("hogar", day_number("tm").alias("day"))
-        .agg(F.count("*").alias("points"), F.sum(moved_wh() / WH_PER_KWH).alias("kwh"))
+        consumption_per(day_number("tm"), readings, units)
+        .withColumnRenamed("period", "day")
         .withColumn("day_bucket", _bucket("day"))
     )
     period = ["home_id", "first", "last"]
@@ -111,5 +110,4 @@ def bill_period_overlaps(spark: SparkSession, source: str) -> DataFrame:
 @job
 def bill_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Check each drafted bill against the consumption that devices reported, and how fully they did."""
-    consumption = latest_points(consumption_readings(*read_tables(spark, source, READINGS, GENERATORS, BATTERIES)))
-    return reconciled_drafts(read_table(spark, source, BILL_DRAFTS), consumption)
+    return reconciled_drafts(*read_tables(spark, source, BILL_DRAFTS, READINGS), read_supply_units(spark, source))

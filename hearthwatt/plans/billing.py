@@ -18,22 +18,20 @@ from hearthwatt.functions.clock import (
 from hearthwatt.functions.measures import finite, or_zero
 from hearthwatt.functions.money import billable_kwh, cost, exact_kwh, exact_price, excess
 from hearthwatt.jobs import job
-from hearthwatt.model import BATTERIES, BILL_DRAFTS, ENERGY_BILLS, GENERATORS, HOMES, READINGS, SENDER, TARIFFS
-from hearthwatt.operators.ordered import with_rank
+from hearthwatt.model import BILL_DRAFTS, ENERGY_BILLS, GENERATORS, HOMES, READINGS, SENDER, TARIFFS
+from hearthwatt.operators.ordered import with_even_blocks, with_rank
 from hearthwatt.operators.skew import lookup, with_group_totals
 from hearthwatt.plans.config import GENERATOR
 from hearthwatt.plans.points import latest_points
 from hearthwatt.plans.quarantine import append_or_quarantine, quarantine_for
-from hearthwatt.plans.registry import supply_units, with_tariff
-from hearthwatt.sources.inputs import read_tables
-from hearthwatt.sources.scratch import checkpointed
+from hearthwatt.plans.registry import read_supply_units, with_tariff
+from hearthwatt.sources.inputs import read_table, read_tables
+from hearthwatt.sources.scratch import checkpointed, staged
 from hearthwatt.sources.warehouse import Warehouse
 
 PERIODS_PER_RUN = 6
 REFUSED_DRAFTS = quarantine_for(BILL_DRAFTS)
 
-_REMAINDER_BLOCKS = 4_096
-
 
 def period_starts(billing_day: date) -> list[date]:
     """The first days of the periods that a billing run covers, oldest first."""
@@ -88,8 +86,8 @@ def bills_from_usage(usage: DataFrame, homes: DataFrame, tariffs: DataFrame, bil
 def cost_shares(usage: DataFrame, homes: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Split each bill's cents over its consuming devices by the method of largest remainders."""
     bill = list(ENERGY_BILLS.key)
-    billed = lookup(checkpointed(usage), homes, ["home_id"], "inner", spread_by=["id_disp"])
-    priced = lookup(billed, _priced(tariffs), ["tariff_id"], "inner", spread_by=["id_disp"])
+    prices = staged(with_tariff(homes, _priced(tariffs), "inner").select("home_id", "price_per_kwh"))
+    priced = lookup(checkpointed(usage), prices, ["home_id"], "inner", spread_by=["id_disp"])
     charged = _with_charges(with_group_totals(priced, bill, *_usage_totals(), spread_by=["id_disp"]))
 
     def whole(value: str, scale: int) -> Column:
@@ -105,19 +103,16 @@ def cost_shares(usage: DataFrame, homes: DataFrame, tariffs: DataFrame) -> DataF
             cents.cast("long").alias("bill_cents"),
             F.call_function("div", claim, total).alias("whole_cents"),
             (claim % total).alias("remainder"),
-            F.call_function("div", claim % total * _REMAINDER_BLOCKS, total).alias("remainder_block"),
         )
     )
 
-    # Devices without a remainder come last and never get a cent, so their order is free.
-    has_remainder = F.col("remainder") > 0
-    block = F.when(has_remainder, -1 - F.col("remainder_block")).otherwise(F.pmod(F.hash("id_disp"), _REMAINDER_BLOCKS))
+    order = [F.desc("remainder"), "id_disp"]
     spare = (F.max("bill_cents") - F.sum("whole_cents")).alias("spare_cents")
-    queue = with_rank(
-        with_group_totals(shares, bill, spare, spread_by=["id_disp"]), "turn", bill, [F.desc("remainder"), "id_disp"], block
-    )
+    blocked = with_group_totals(with_even_blocks(shares, "block", bill, order), bill, spare, spread_by=["id_disp"])
     gets_spare = F.col("turn") <= F.col("spare_cents")
-    return queue.select(*bill, "id_disp", "device_kwh", (F.col("whole_cents") + gets_spare.cast("long")).alias("cost_cents"))
+    return with_rank(blocked, "turn", bill, order, "block").select(
+        *bill, "id_disp", "device_kwh", (F.col("whole_cents") + gets_spare.cast("long")).alias("cost_cents")
+    )
 
 
 def judge_drafts(drafts: DataFrame, homes: DataFrame, tariffs: DataFrame, generators: DataFrame) -> DataFrame:
@@ -152,8 +147,8 @@ def price_drafts(judged: DataFrame) -> DataFrame:
 
 
 def _read_usage(spark: SparkSession, source: str, billing_day: date) -> DataFrame:
-    readings, generators, batteries = read_tables(spark, source, READINGS, GENERATORS, BATTERIES)
-    return sender_usage(latest_points(readings), supply_units(generators, batteries), billing_day)
+    points = latest_points(read_table(spark, source, READINGS))
+    return sender_usage(points, read_supply_units(spark, source), billing_day)
 
 
 @job

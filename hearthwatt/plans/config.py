@@ -25,6 +25,7 @@ from hearthwatt.jobs import job
 from hearthwatt.model import ARRIVAL_ORDER, RECORD_KEY, STANDARD_TARIFFS
 from hearthwatt.operators.keys import first_per_key
 from hearthwatt.operators.skew import lookup, on_all_cores
+from hearthwatt.sources.scratch import staged
 from hearthwatt.sources.topics import Topics
 
 HOME, DEVICE, GENERATOR, BATTERY, SHADE = "home", "device", "generator", "battery", "shade"
@@ -63,10 +64,9 @@ def listed_entries() -> Column:
 
 def config_messages(records: DataFrame) -> DataFrame:
     """The distinct configuration messages: where and when each arrived, and its ``entries``."""
-    candidates = records.where(may_be_config()).select(*ARRIVAL_ORDER, "payload")
+    candidates = records.where(may_be_config()).select(*ARRIVAL_ORDER, "payload").distinct()
     return (
-        on_all_cores(candidates, *RECORD_KEY)
-        .distinct()
+        on_all_cores(candidates)
         .select(*ARRIVAL_ORDER, F.explode(F.array(listed_entries())).alias("entries"))
         .where(F.col("entries").isNotNull())
     )
@@ -192,24 +192,26 @@ def first_announcements(items: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["kind", "item_id", "shade_index"], ANNOUNCEMENT_ORDER).drop("shade_index")
 
 
-@job
-def config_first_valid(spark: SparkSession, source: str) -> DataFrame:
-    """Find the configuration message that the loader takes from each topic, and the records before it."""
-    records = Topics(source).read(spark)
-    first = (
-        config_messages(records)
-        .groupBy("topic")
-        .agg(F.min(F.struct(F.struct(*ARRIVAL_ORDER).alias("place"), F.size("entries").alias("entries"))).alias("first"))
-    )
+def first_message_places(records: DataFrame) -> DataFrame:
+    """Where each topic's first configuration message lies, and how many records are ``skipped`` to reach it."""
+    place = F.struct(*ARRIVAL_ORDER)
+    sized = config_messages(records).select("topic", place.alias("first"), F.size("entries").alias("entries"))
+    firsts = staged(first_per_key(sized, ["topic"], ["first"]))
     return (
-        lookup(records.select(*ARRIVAL_ORDER), first, ["topic"], "inner", spread_by=["msg_offset"])
-        .where(F.struct(*ARRIVAL_ORDER) <= F.col("first.place"))
-        .groupBy("first")
+        lookup(records.select(*ARRIVAL_ORDER), firsts, ["topic"], "inner", spread_by=["msg_offset"])
+        .where(place <= F.col("first"))
+        .groupBy("first", "entries")
         .agg((F.count_distinct("partition_no", "msg_offset") - 1).alias("skipped"))
-        .select(*(f"first.place.{name}" for name in (*RECORD_KEY, "arrived_at")), "first.entries", "skipped")
+        .select(*(f"first.{name}" for name in (*RECORD_KEY, "arrived_at")), "entries", "skipped")
     )
 
 
+@job
+def config_first_valid(spark: SparkSession, source: str) -> DataFrame:
+    """Find the configuration message that the loader takes from each topic, and the records before it."""
+    return first_message_places(Topics(source).read(spark))
+
+
 @job
 def config_homes(spark: SparkSession, source: str) -> DataFrame:
     """List every home entry of every configuration message, with the tariff that its position gives it."""

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import HALF_HOUR_MS, HOUR_MS, slot_start, utc_date, utc_month
+from hearthwatt.functions.clock import HALF_HOUR_MS, HOUR_MS, in_calendar, slot_start, utc_date, utc_month
 from hearthwatt.functions.measures import WH_PER_KWH, drawn_wh, is_finite, moved_wh, or_zero, rounded_total
 from hearthwatt.jobs import job
-from hearthwatt.model import BATTERIES, GENERATORS, HOMES, READINGS, SENDER, TARIFFS, UNKNOWN
+from hearthwatt.model import HOMES, READINGS, SENDER, TARIFFS, UNKNOWN
 from hearthwatt.operators.keys import last_per_key
 from hearthwatt.plans.config import BATTERY
 from hearthwatt.plans.points import dated_points
-from hearthwatt.plans.registry import as_senders, consumption_readings, join_senders, supply_units, with_tariff
+from hearthwatt.plans.registry import as_senders, consumption_per, read_supply_units, sender_points, with_tariff
 from hearthwatt.sources.inputs import read_table, read_tables
 
 TOP_CONSUMERS = 10
@@ -28,10 +28,9 @@ MIN_SPREAD_KWH = 1e-6
 OUTLIER_Z = 3.0
 
 
-def daily_balance(readings: DataFrame, generators: DataFrame, batteries: DataFrame) -> DataFrame:
+def daily_balance(readings: DataFrame, units: DataFrame) -> DataFrame:
     """Per home and day: consumption, generation, own use, import and export, netted hour by hour."""
-    not_stored = join_senders(readings, supply_units(generators, batteries), "left").where(~F.col("kind").eqNullSafe(BATTERY))
-    generates, kwh = F.col("generates"), moved_wh() / WH_PER_KWH
+    generates, kwh = F.col("kind").isNotNull(), moved_wh() / WH_PER_KWH
     used, made = F.col("used"), F.col("made")
     flows = {
         "consumption_kwh": used,
@@ -41,7 +40,8 @@ def daily_balance(readings: DataFrame, generators: DataFrame, batteries: DataFra
         "grid_export_kwh": F.greatest(made - used, F.lit(0.0)),
     }
     return (
-        dated_points(not_stored.withColumn("generates", F.col("kind").isNotNull()), "generates")
+        sender_points(readings.where(in_calendar("tm")), units, "left")
+        .where(~F.col("kind").eqNullSafe(BATTERY))
         .groupBy("hogar", slot_start("tm", HOUR_MS).alias("hour_ms"))
         .agg(
             F.sum(F.when(generates, 0.0).otherwise(kwh)).alias("used"),
@@ -72,26 +72,28 @@ def fleet_subtotals(readings: DataFrame, homes: DataFrame, tariffs: DataFrame) -
     )
 
 
-def largest_consumers(consumption: DataFrame, homes: DataFrame, tariffs: DataFrame, places: int) -> DataFrame:
-    """The homes with the most ``consumption`` per tariff and month.
+def largest_consumers(
+    readings: DataFrame, homes: DataFrame, tariffs: DataFrame, units: DataFrame, places: int
+) -> DataFrame:
+    """The homes that consumed most per tariff and month.
 
     Spark keeps only the leading ``places`` of each group in every task before it shuffles them.
     """
     ranking = Window.partitionBy("tariff_name", "month_start").orderBy(F.desc("consumption_kwh"), "home_id")
     return (
-        dated_points(consumption)
-        .groupBy(F.col("hogar").alias("home_id"), utc_month("tm").alias("month_start"))
-        .agg(rounded_total(F.sum(moved_wh() / WH_PER_KWH), 6).alias("consumption_kwh"))
+        consumption_per(utc_month("tm"), readings.where(in_calendar("tm")), units)
+        .withColumnsRenamed({"hogar": "home_id", "period": "month_start"})
+        .withColumn("consumption_kwh", rounded_total("kwh", 6))
         .join(with_tariff(homes, tariffs, "inner"), "home_id")
         .select("tariff_name", "month_start", F.row_number().over(ranking).alias("place"), "home_id", "consumption_kwh")
         .where(F.col("place") <= places)
     )
 
 
-def peak_demand(consumption: DataFrame) -> DataFrame:
+def peak_demand(readings: DataFrame, units: DataFrame) -> DataFrame:
     """Per home and month: its highest half-hour demand, and its demand when the fleet peaked."""
     demand = (
-        dated_points(consumption)
+        sender_points(readings.where(in_calendar("tm")), units, "left_anti")
         .groupBy("hogar", slot_start("tm", HALF_HOUR_MS).alias("slot_ms"))
         .agg((F.sum(moved_wh()) * (HOUR_MS / HALF_HOUR_MS)).alias("watts"))
     )
@@ -160,14 +162,10 @@ def unusual_days(home_days: DataFrame) -> DataFrame:
     )
 
 
-def _read_consumption(spark: SparkSession, source: str) -> DataFrame:
-    return consumption_readings(*read_tables(spark, source, READINGS, GENERATORS, BATTERIES))
-
-
 @job
 def home_daily_balance(spark: SparkSession, source: str) -> DataFrame:
     """Give each home's daily energy balance with the grid. Batteries are left out."""
-    return daily_balance(*read_tables(spark, source, READINGS, GENERATORS, BATTERIES))
+    return daily_balance(read_table(spark, source, READINGS), read_supply_units(spark, source))
 
 
 @job
@@ -179,13 +177,14 @@ def fleet_energy_subtotals(spark: SparkSession, source: str) -> DataFrame:
 @job
 def top_consumers(spark: SparkSession, source: str, *, places: int = TOP_CONSUMERS) -> DataFrame:
     """Rank the homes that consumed most, for each tariff and month."""
-    return largest_consumers(_read_consumption(spark, source), *read_tables(spark, source, HOMES, TARIFFS), places)
+    readings, homes, tariffs = read_tables(spark, source, READINGS, HOMES, TARIFFS)
+    return largest_consumers(readings, homes, tariffs, read_supply_units(spark, source), places)
 
 
 @job
 def home_peak_demand(spark: SparkSession, source: str) -> DataFrame:
     """Give each home's monthly peak demand, and its share in the fleet's peak."""
-    return peak_demand(_read_consumption(spark, source))
+    return peak_demand(read_table(spark, source, READINGS), read_supply_units(spark, source))
 
 
 @job

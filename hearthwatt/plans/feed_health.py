@@ -9,16 +9,16 @@ from hearthwatt.functions.clock import DAY_MS, HOUR_MS, day_number, in_calendar,
 from hearthwatt.functions.json_values import mark_types, members, type_name
 from hearthwatt.jobs import job
 from hearthwatt.model import ARRIVAL_ORDER, READINGS, SENDER
-from hearthwatt.operators.ordered import percentile_rank, values_at_ranks, with_max_before
+from hearthwatt.operators.ordered import percentile_rank, values_at_ranks, with_even_blocks, with_max_before
 from hearthwatt.plans.telemetry import READING_KEYS, distinct_records, is_accepted
 from hearthwatt.sources.inputs import read_table
+from hearthwatt.sources.scratch import checkpointed
 from hearthwatt.sources.topics import Topics
 
 DECLARED_KEYS = (*READING_KEYS, "info", "hogares")
 LATE_AFTER_MS = HOUR_MS
 
 OFFSETS_PER_BLOCK = 65_536
-_READING_ID_BLOCKS = 256
 
 
 def offset_gaps(records: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
@@ -79,28 +79,22 @@ def field_census(records: DataFrame) -> DataFrame:
 
 def daily_lag(readings: DataFrame) -> DataFrame:
     """Per day of receipt: early, late and out-of-order readings, and the exact median and 99th lag."""
-    lowest_id, highest_id = readings.agg(F.min("reading_id"), F.max("reading_id")).first()
-    ids_per_block = ((highest_id or 0) - (lowest_id or 0)) // _READING_ID_BLOCKS + 1
-    received_ms = F.unix_millis("received_at")
-    lags = (
-        readings.where(is_accepted() & in_calendar("tm"))
-        .select("reading_id", *SENDER, "tm", "received_at")
-        .distinct()
-        .withColumns({"day": utc_date(received_ms), "lag": received_ms - F.col("tm")})
+    timed = readings.where(is_accepted() & in_calendar("tm"))
+    distinct = timed.select(*SENDER, "reading_id", "tm", F.unix_millis("received_at").alias("received_ms")).distinct()
+    blocked = with_even_blocks(distinct, "block", SENDER, ["reading_id"])
+    histogram = checkpointed(
+        with_max_before(blocked, "newest_tm", "tm", SENDER, ["reading_id"], "block")
+        .groupBy(utc_date("received_ms").alias("day"), (F.col("received_ms") - F.col("tm")).alias("lag"))
+        .agg(F.count("*").alias("count"), F.count_if(F.col("tm") < F.col("newest_tm")).alias("out_of_order"))
     )
-    counts = (
-        with_max_before(lags, "newest_tm", "tm", SENDER, ["reading_id"], slot_number("reading_id", ids_per_block))
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("lag") < 0).alias("early"),
-            F.count_if(F.col("lag") > LATE_AFTER_MS).alias("late"),
-            F.count_if(F.col("tm") < F.col("newest_tm")).alias("out_of_order"),
-        )
+    counts = histogram.groupBy("day").agg(
+        F.sum("count").alias("readings"),
+        F.sum(F.when(F.col("lag") < 0, F.col("count")).otherwise(0)).alias("early"),
+        F.sum(F.when(F.col("lag") > LATE_AFTER_MS, F.col("count")).otherwise(0)).alias("late"),
+        F.sum("out_of_order").alias("out_of_order"),
     )
     ranks = {"p50_lag_ms": percentile_rank(50), "p99_lag_ms": percentile_rank(99)}
-    percentiles = values_at_ranks(lags.groupBy("day", "lag").count(), ["day"], "lag", ranks)
-    return counts.join(percentiles.drop("count"), "day")
+    return counts.join(values_at_ranks(histogram, ["day"], "lag", ranks).drop("count"), "day")
 
 
 def outages(readings: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthwatt.functions import ColumnLike, first_reason
 from hearthwatt.functions.clock import (
     DEFAULT_BILLING_DAY,
     HOUR_MS,
@@ -48,17 +49,26 @@ HOURLY_ROLLUP = Table(
 )
 
 
-def merge_outcomes(versions: DataFrame) -> DataFrame:
+def replay_records(tx: Transaction, records: DataFrame) -> None:
+    """Add the last record for each point to the point table, unless that very record is stored."""
+    replayed = topic_point_rows(with_reading_fields(on_all_cores(records)))
+    tx.append(POINTS, replayed.join(tx.versions(POINTS), list(RECORD_KEY), "left_anti"))
+
+
+def merge_outcomes(tables: Snapshot) -> DataFrame:
     """Each point's current values, and whether the topics ``kept``, ``inserted`` or ``replaced`` it."""
     values = ("energy_wh", "pmax", "voltage", "current")
-    outcome = (
-        F.when(F.count("arrived_at") == 0, "kept").when(F.count("reading_id") == 0, "inserted").otherwise("replaced")
-    )
-    return (
-        versions.groupBy(*POINT_KEY)
-        .agg(F.max(F.struct(*POINTS.version, *values)).alias("winner"), outcome.alias("outcome"))
-        .select(*POINT_KEY, *(f"winner.{name}" for name in values), "outcome")
+
+    def outcome(arrived_at: ColumnLike, reading_id: ColumnLike) -> Column:
+        one_sided = first_reason(kept=F.isnull(arrived_at), inserted=F.isnull(reading_id))
+        return F.coalesce(one_sided, F.lit("replaced")).alias("outcome")
+
+    settled, contested = tables.settled_and_contested(POINTS)
+    winner = F.max(F.struct(*POINTS.version, *values))
+    winners = contested.groupBy("tm", *SERIES).agg(
+        *(winner[name].alias(name) for name in values), outcome(F.max("arrived_at"), F.max("reading_id"))
     )
+    return settled.select(*POINT_KEY, *values, outcome("arrived_at", "reading_id")).unionByName(winners)
 
 
 def apply_retention(tx: Transaction, keep_from: date) -> None:
@@ -138,9 +148,8 @@ def points_replay_merge(spark: SparkSession, source: str, target: str | None = N
     with warehouse.transaction() as tx:
         tx.insert_absent(POINTS, archive_point_rows(latest_points(read_table(spark, source, READINGS))))
     with warehouse.transaction() as tx:
-        records = on_all_cores(Topics(source).read(spark).drop("msg_key"), *RECORD_KEY)
-        tx.insert_absent(POINTS, topic_point_rows(with_reading_fields(records)))
-    return merge_outcomes(warehouse.snapshot().versions(POINTS))
+        replay_records(tx, Topics(source).read(spark))
+    return merge_outcomes(warehouse.snapshot())
 
 
 @job

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import in_calendar
 from hearthwatt.functions.line_protocol import field_pairs, series_key
-from hearthwatt.functions.measures import or_zero
+from hearthwatt.functions.measures import is_finite, or_zero
 from hearthwatt.jobs import job
 from hearthwatt.model import ARRIVAL_DDL, ARRIVAL_ORDER, MEASUREMENT, MEASURES, POINT_KEY, READINGS, SERIES, SERIES_DDL
 from hearthwatt.operators.keys import last_per_key
+from hearthwatt.operators.skew import lookup
 from hearthwatt.plans.telemetry import clean_readings, with_derived_measures
 from hearthwatt.sources.inputs import read_table
-from hearthwatt.sources.scratch import shared_folder
+from hearthwatt.sources.scratch import checkpointed, shared_folder, staged
 from hearthwatt.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -54,20 +55,19 @@ POINTS = Table(
 )
 
 
-def latest_points(readings: DataFrame, *sender_columns: str) -> DataFrame:
+def latest_points(readings: DataFrame) -> DataFrame:
     """The clean reading with the highest ``reading_id`` for each point, with its raw measures.
 
-    ``sender_columns`` are passed through and must be the same for all versions of a point. Taking
-    each measure by itself keeps this a hash aggregate, and lets Spark skip those that go unused.
+    Each task merges copies and revisions before they are shuffled. Taking each measure by itself keeps
+    this a hash aggregate, and lets Spark skip those that go unused.
     """
     newest = [F.max_by(name, "reading_id").alias(name) for name in MEASURES if name in readings.columns]
-    versions = clean_readings(readings).groupBy(*POINT_KEY, *sender_columns)
-    return versions.agg(F.max("reading_id").alias("reading_id"), *newest)
+    return clean_readings(readings).groupBy(*POINT_KEY).agg(F.max("reading_id").alias("reading_id"), *newest)
 
 
-def dated_points(readings: DataFrame, *sender_columns: str) -> DataFrame:
+def dated_points(readings: DataFrame) -> DataFrame:
     """As :func:`latest_points`, without times that lie off the calendar."""
-    return latest_points(readings.where(in_calendar("tm")), *sender_columns)
+    return latest_points(readings.where(in_calendar("tm")))
 
 
 def with_point_fields(readings: DataFrame) -> DataFrame:
@@ -91,8 +91,12 @@ def overwritten_points(readings: DataFrame) -> DataFrame:
     """The points with several versions, and whether the last differs from the first."""
     first = {name: or_zero(F.min_by(name, "reading_id")) for name in MEASURES}
     last = {name: or_zero(F.max_by(name, "reading_id")) for name in MEASURES}
+    versions = clean_readings(readings)
+    # Few points are written twice. Finding them first leaves the measures of all others unshuffled.
+    spans = versions.groupBy(*POINT_KEY).agg((F.min("reading_id") < F.max("reading_id")).alias("rewritten"))
+    rewritten = staged(spans.where("rewritten").select(*POINT_KEY))
     return (
-        clean_readings(readings)
+        lookup(versions, rewritten, POINT_KEY, "left_semi", spread_by=["reading_id"])
         .groupBy(*POINT_KEY)
         .agg(
             F.count_distinct("reading_id").alias("writes"),
@@ -102,7 +106,6 @@ def overwritten_points(readings: DataFrame) -> DataFrame:
             last["e"].alias("last_energy_wh"),
             F.greatest(*(first[name] != last[name] for name in MEASURES)).alias("changed"),
         )
-        .where(F.col("writes") > 1)
     )
 
 
@@ -110,12 +113,9 @@ def point_lines(points: DataFrame) -> DataFrame:
     """Add ``series_key``, ``field_count`` and the whole text ``line`` to rows with point fields."""
     floats = {_EXPORTED_NAMES.get(name, name): F.col(name) for name in FLOAT_FIELDS}
     pairs = field_pairs(floats, {name: F.col(name) for name in FLAG_FIELDS})
-    line = F.concat_ws(" ", "series_key", F.array_join("_pairs", ","), F.col("tm").cast("string"))
-    return (
-        points.withColumns({"series_key": series_key(MEASUREMENT, SERIES), "_pairs": pairs})
-        .withColumns({"field_count": F.size("_pairs"), "line": line})
-        .drop("_pairs")
-    )
+    field_count = sum((is_finite(name).cast("int") for name in FLOAT_FIELDS), F.lit(len(FLAG_FIELDS)))
+    keyed = points.withColumns({"series_key": series_key(MEASUREMENT, SERIES), "field_count": field_count})
+    return keyed.withColumn("line", F.concat_ws(" ", "series_key", pairs, F.col("tm").cast("string")))
 
 
 @job
@@ -130,8 +130,9 @@ def points_line_export(spark: SparkSession, source: str, target: str | None = No
 
     Each run writes a new folder ``point_lines-*`` under ``target``. Loading a line twice is harmless.
     """
-    lines = point_lines(with_point_fields(latest_points(read_table(spark, source, READINGS))))
+    points = with_point_fields(latest_points(read_table(spark, source, READINGS)))
+    lines = staged(point_lines(points).select("reading_id", "series_key", "tm", "field_count", "line"))
     folder = f"{(target or shared_folder(spark)).rstrip('/')}/point_lines-{uuid.uuid4().hex}"
     lines.select("line").write.text(folder)
     log.info("Wrote point lines to %s", folder)
-    return lines.select("reading_id", "series_key", "tm", "field_count", "line")
+    return lines

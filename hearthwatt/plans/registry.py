@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions import first_reason
@@ -16,11 +16,12 @@ from hearthwatt.functions.measures import WH_PER_KWH, moved_wh, or_zero
 from hearthwatt.jobs import job
 from hearthwatt.model import BATTERIES, DEVICES, GENERATORS, HOMES, READINGS, REGISTRY, SENDER, TARIFFS
 from hearthwatt.operators.keys import first_per_key, union_all
-from hearthwatt.operators.skew import lookup
+from hearthwatt.operators.skew import fits_broadcast, lookup
 from hearthwatt.plans.config import BATTERY, DEVICE, GENERATOR
 from hearthwatt.plans.points import latest_points
 from hearthwatt.plans.telemetry import is_accepted
 from hearthwatt.sources.inputs import read_tables
+from hearthwatt.sources.scratch import staged
 
 SILENT_AFTER_DAYS = 30
 
@@ -46,9 +47,17 @@ def as_senders(equipment: DataFrame, id_column: str = "item_id") -> DataFrame:
     return equipment.withColumnsRenamed({"home_id": "hogar", id_column: "id_disp"})
 
 
-def join_senders(readings: DataFrame, senders: DataFrame, how: str) -> DataFrame:
-    """Join readings to what is known about their senders, however much one of them sends."""
-    return lookup(readings.where(is_accepted()), senders, SENDER, how, spread_by=["reading_id"])
+def sender_points(readings: DataFrame, senders: DataFrame, how: str = "inner") -> DataFrame:
+    """The points of ``readings``, joined to what is known about their senders, however much one sends."""
+    points = latest_points(_narrowed(readings, senders, how))
+    return lookup(points, senders, SENDER, how, spread_by=["reading_id"], traffic=readings)
+
+
+def _narrowed(readings: DataFrame, senders: DataFrame, how: str) -> DataFrame:
+    """Drop the readings that a later join with ``senders`` would drop, if that takes no shuffle."""
+    if how == "left" or not fits_broadcast(senders):
+        return readings
+    return readings.join(F.broadcast(senders), list(SENDER), "left_semi" if how == "inner" else how)
 
 
 def supply_units(generators: DataFrame, batteries: DataFrame) -> DataFrame:
@@ -58,10 +67,19 @@ def supply_units(generators: DataFrame, batteries: DataFrame) -> DataFrame:
     return units.groupBy(*SENDER).agg(kind.alias("kind"))
 
 
-def consumption_readings(readings: DataFrame, generators: DataFrame, batteries: DataFrame) -> DataFrame:
-    """The readings of anything but their home's generator and battery, registered or not."""
-    units = as_senders(stored_equipment(generator=generators, battery=batteries))
-    return join_senders(readings, units.select(*SENDER), "left_anti")
+def consumption_per(period: Column, readings: DataFrame, units: DataFrame) -> DataFrame:
+    """The ``points`` and ``kwh`` per home and ``period`` of all senders but the supply ``units``.
+
+    Each sender's points are added up first, so the join meets one row per sender and period.
+    """
+    return (
+        latest_points(_narrowed(readings, units, "left_anti"))
+        .groupBy(*SENDER, period.alias("period"))
+        .agg(F.count("*").alias("points"), F.sum(moved_wh() / WH_PER_KWH).alias("kwh"))
+        .join(units, list(SENDER), "left_anti")
+        .groupBy("hogar", "period")
+        .agg(F.sum("points").alias("points"), F.sum("kwh").alias("kwh"))
+    )
 
 
 def with_tariff(homes: DataFrame, tariffs: DataFrame, how: str = "left") -> DataFrame:
@@ -112,12 +130,11 @@ def enriched_points(readings: DataFrame, homes: DataFrame, tariffs: DataFrame, e
     kind = F.col("kind")
     precedence = F.array_position(F.lit([GENERATOR, BATTERY, DEVICE]), kind)
     senders = first_per_key(as_senders(equipment).withColumn("precedence", precedence), SENDER, ["precedence"])
-    points = latest_points(readings)
-    for dimension, key in ((senders, SENDER), (as_senders(homes), ["hogar"])):
-        points = lookup(points, dimension, key, spread_by=["reading_id"], traffic=readings)
+    points = sender_points(readings, senders, "left")
+    priced_homes = as_senders(staged(with_tariff(homes, tariffs, "inner")))
     energy_kwh = moved_wh() / WH_PER_KWH
     is_consumer = kind.isNull() | (kind == DEVICE)
-    return lookup(points, tariffs, ["tariff_id"], spread_by=["reading_id"]).select(
+    return lookup(points, priced_homes, ["hogar"], spread_by=["reading_id"], traffic=readings).select(
         "reading_id",
         *SENDER,
         "tm",
@@ -171,6 +188,11 @@ def read_equipment(spark: SparkSession, source: str) -> DataFrame:
     return stored_equipment(**dict(zip(EQUIPMENT_TABLES, read_tables(spark, source, *EQUIPMENT_TABLES.values()))))
 
 
+def read_supply_units(spark: SparkSession, source: str) -> DataFrame:
+    """The generators and batteries of a source, as :func:`supply_units` shapes them."""
+    return supply_units(*read_tables(spark, source, GENERATORS, BATTERIES))
+
+
 @job
 def home_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Give one record per home with its tariff, price, devices, generator, battery and shades."""

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import day_number, utc_date
+from hearthwatt.functions.clock import in_calendar, utc_date
 from hearthwatt.functions.measures import drawn_wh, fed_wh, is_positive, moved_wh, net_wh, or_zero, rounded_total
 from hearthwatt.jobs import job
-from hearthwatt.model import BATTERIES, GENERATOR_SHADES, GENERATORS, READINGS, SENDER
+from hearthwatt.model import BATTERIES, GENERATOR_SHADES, GENERATORS, READINGS
 from hearthwatt.operators.clamped_sum import with_clamped_sum
 from hearthwatt.operators.ordered import medians
-from hearthwatt.plans.points import dated_points, latest_points
-from hearthwatt.plans.registry import as_senders, join_senders
+from hearthwatt.plans.registry import as_senders, sender_points
 from hearthwatt.sources.inputs import read_table, read_tables
 from hearthwatt.sources.scratch import checkpointed
 
@@ -25,7 +24,7 @@ INITIAL_CHARGE_SHARE = 0.5
 def generator_points(readings: DataFrame, generators: DataFrame) -> DataFrame:
     """The dated points of generators with a usable rating, with all columns of their generator."""
     rated = as_senders(generators.where(is_positive("max_power")), "generator_id")
-    points = dated_points(join_senders(readings, rated, "inner"), *rated.drop(*SENDER).columns)
+    points = sender_points(readings.where(in_calendar("tm")), rated)
     return points.withColumnsRenamed({"id_disp": "generator_id", "hogar": "home_id"})
 
 
@@ -66,19 +65,20 @@ def low_yield_days(days: DataFrame) -> DataFrame:
     return low.select(*days.columns, "fleet_median")
 
 
-def _battery_readings(readings: DataFrame, batteries: DataFrame) -> DataFrame:
-    return join_senders(readings, as_senders(batteries.where(is_positive("capacity")), "battery_id"), "inner")
+def battery_points(readings: DataFrame, batteries: DataFrame) -> DataFrame:
+    """The points of batteries with a usable capacity, with all columns of their battery."""
+    points = sender_points(readings, as_senders(batteries.where(is_positive("capacity")), "battery_id"))
+    return points.withColumnsRenamed({"id_disp": "battery_id", "hogar": "home_id"})
 
 
 def state_of_charge(readings: DataFrame, batteries: DataFrame) -> DataFrame:
     """The charge after each point of a battery. It starts half full and stays within its capacity."""
-    points = latest_points(_battery_readings(readings, batteries), "capacity")
+    points = battery_points(readings, batteries)
     charged = with_clamped_sum(
-        points.select("reading_id", F.col("id_disp").alias("battery_id"), "tm", "capacity", net_wh().alias("net_wh")),
+        points.select("reading_id", "battery_id", "tm", "capacity", net_wh().alias("net_wh")),
         "charge_wh",
         key=["battery_id"],
         order=["tm", "reading_id"],
-        block=day_number("tm"),
         change=F.col("net_wh"),
         start=F.col("capacity") * INITIAL_CHARGE_SHARE,
         ceiling=F.col("capacity"),
@@ -89,12 +89,11 @@ def state_of_charge(readings: DataFrame, batteries: DataFrame) -> DataFrame:
 def drain_days(readings: DataFrame, batteries: DataFrame) -> DataFrame:
     """The days on which a battery gave out more than it took in, by over half its capacity."""
     return (
-        dated_points(_battery_readings(readings, batteries), "capacity")
-        .groupBy(F.col("id_disp").alias("battery_id"), utc_date("tm").alias("day"), F.col("hogar").alias("home_id"), "capacity")
+        battery_points(readings.where(in_calendar("tm")), batteries)
+        .groupBy("battery_id", utc_date("tm").alias("day"), "home_id", "capacity")
         .agg(F.sum(drawn_wh()).alias("charged_wh"), F.sum(fed_wh()).alias("discharged_wh"))
         .withColumn("net_loss_wh", rounded_total(F.col("discharged_wh") - F.col("charged_wh"), 3))
         .where(F.col("net_loss_wh") > F.col("capacity") * DRAIN_SHARE)
-        .drop("capacity")
     )
 
 
@@ -120,4 +119,4 @@ def battery_state_of_charge(spark: SparkSession, source: str) -> DataFrame:
 @job
 def battery_drain_days(spark: SparkSession, source: str) -> DataFrame:
     """Find the days on which a battery lost more than half its capacity."""
-    return drain_days(*read_tables(spark, source, READINGS, BATTERIES))
+    return drain_days(*read_tables(spark, source, READINGS, BATTERIES)).drop("capacity")

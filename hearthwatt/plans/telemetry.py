@@ -5,6 +5,8 @@ The functions on DataFrames here work row by row, on batches and streams alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ REJECTED_RECORDS = Table(
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each record once, without its message key."""
-    return on_all_cores(records.select(*ARRIVAL_ORDER, "payload"), *RECORD_KEY).distinct()
+    return records.select(*ARRIVAL_ORDER, "payload").distinct()
 
 
 def with_reading_fields(records: DataFrame) -> DataFrame:
@@ -65,21 +67,25 @@ def with_reading_fields(records: DataFrame) -> DataFrame:
     text = F.col("payload").cast("string")
     measures = [key for key, kind in READING_KEYS.items() if kind == "double"]
     schema = ", ".join(f"{key} {kind}" for key, kind in {**READING_KEYS, UNREAD: "string"}.items())
-    typed, marked = F.col("_typed"), F.col("_marked")
-    in_doubt = typed[UNREAD].isNotNull() | ~is_finite(sum(or_zero(typed[key]) for key in measures))
-    is_object = typed.isNotNull() & marked[UNREAD].isNull()
-
-    # Exploding one-element arrays keeps later filters from copying the parsers into their conditions.
-    return (
-        records.withColumn("_typed", F.explode(F.array(F.from_json(text, schema, PARSER_OPTIONS))))
-        .withColumn("_marked", F.explode(F.array(F.when(in_doubt, fields(mark_types(text), *measures, "tm", UNREAD)))))
-        .select(
-            *records.columns,
-            *(F.when(is_object, typed[key]).alias(key) for key in SERIES),
-            *(F.when(marked.isNull(), typed[key]).otherwise(as_number(marked[key])).alias(key.lower()) for key in measures),
-            F.when(marked.isNull(), typed["tm"]).otherwise(as_integer(marked["tm"])).alias("tm"),
-            is_object.alias("is_object"),
-        )
+
+    def with_second_parse(typed: Column) -> Column:
+        in_doubt = typed[UNREAD].isNotNull() | ~is_finite(sum(or_zero(typed[key]) for key in measures))
+        marked = F.when(in_doubt, fields(mark_types(text), *measures, "tm", UNREAD))
+        return F.struct(typed.alias("_typed"), marked.alias("_marked"))
+
+    def number(key: str, from_marked: Callable[[str], Column]) -> Column:
+        value = F.when(F.isnull("_marked"), F.col(f"_typed.{key}")).otherwise(from_marked(f"_marked.{key}"))
+        return value.alias(key.lower())
+
+    # Unnesting a one-element array keeps later filters from copying the parsers into their conditions.
+    parses = F.inline(F.transform(F.array(F.from_json(text, schema, PARSER_OPTIONS)), with_second_parse))
+    is_object = F.isnotnull("_typed") & F.isnull(f"_marked.{UNREAD}")
+    return records.select("*", parses).select(
+        *records.columns,
+        *(F.when(is_object, F.col(f"_typed.{key}")).alias(key) for key in SERIES),
+        *(number(key, as_number) for key in measures),
+        number("tm", as_integer),
+        is_object.alias("is_object"),
     )
 
 
@@ -137,7 +143,7 @@ def telemetry_parse(spark: SparkSession, source: str) -> DataFrame:
 @job
 def telemetry_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Quarantine each record that is not a usable reading, with the reason and its raw bytes."""
-    records = on_all_cores(Topics(source).read(spark).drop("msg_key"), *RECORD_KEY)
+    records = on_all_cores(Topics(source).read(spark))
     rejects = with_reject_reason(with_reading_fields(records).where(~is_accepted()))
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:

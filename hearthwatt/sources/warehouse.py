@@ -82,14 +82,18 @@ class Snapshot:
         """All stored rows, overwritten versions included, optionally of some epoch days only."""
         return self._scan(table, self.folders(table, days), days)
 
+    def settled_and_contested(self, table: Table, days: Collection[int] | None = None) -> tuple[DataFrame, DataFrame]:
+        """All stored rows in two parts: of the days that hold each key once, and of those that may not."""
+        folders = self.folders(table, days)
+        contested = _fragments(folders, 2)
+        return self._scan(table, _except(folders, contested), days), self._scan(table, contested, days)
+
     def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """The current rows. Only days that may hold a key twice are shuffled to pick the winner."""
-        folders = self.folders(table, days)
-        contested = _fragments(folders, 2) if table.version else []
-        settled = self._scan(table, _except(folders, contested), days)
-        if not contested:
-            return settled
-        return settled.unionByName(last_per_key(self._scan(table, contested, days), table.key, table.version))
+        if not table.version:
+            return self.versions(table, days)
+        settled, contested = self.settled_and_contested(table, days)
+        return settled.unionByName(last_per_key(contested, table.key, table.version))
 
     def highest_id(self, table: Table) -> int:
         """The highest serial id in use, and at least 0."""

@@ -16,7 +16,7 @@ from hearthwatt.operators.skew import lookup
 from hearthwatt.operators.spacing import spaced_events
 from hearthwatt.operators.temporal import events_between
 from hearthwatt.plans.anomalies import POWER_SPIKE, VOLTAGE_DROP
-from hearthwatt.plans.registry import as_senders, join_senders
+from hearthwatt.plans.registry import as_senders
 from hearthwatt.plans.telemetry import is_accepted
 from hearthwatt.sources.inputs import read_table, stream_table
 from hearthwatt.sources.table import Table
@@ -57,8 +57,9 @@ REPORT_VERDICTS = Table(
 def overloads(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """The distinct readings in which a registered device's measured power exceeds its rating."""
     rated = as_senders(devices.where(is_positive("max_power")), "device_id")
+    measured = readings.where(is_accepted() & is_finite("v") & is_finite("i"))
     return (
-        join_senders(readings.where(is_finite("v") & is_finite("i")), rated, "inner")
+        lookup(measured, rated, SENDER, "inner", spread_by=["reading_id"])
         .withColumn("abs_power", F.abs(power_w()))
         .where(F.col("abs_power") > F.col("max_power"))
         .withColumn("overload_ratio", F.col("abs_power") / F.col("max_power"))

@@ -17,12 +17,12 @@ from hearthwatt.functions.clock import (
 )
 from hearthwatt.functions.measures import WH_PER_KWH, is_finite, is_low_voltage, moved_wh
 from hearthwatt.jobs import job
-from hearthwatt.model import BATTERIES, GENERATORS, READINGS, SENDER
-from hearthwatt.operators.keys import union_all
+from hearthwatt.model import READINGS, SENDER
+from hearthwatt.operators.keys import last_per_key, union_all
 from hearthwatt.plans.config import BATTERY
-from hearthwatt.plans.registry import supply_units
+from hearthwatt.plans.registry import read_supply_units
 from hearthwatt.plans.telemetry import is_accepted
-from hearthwatt.sources.inputs import read_tables, stream_table
+from hearthwatt.sources.inputs import stream_table
 from hearthwatt.sources.table import Table
 from hearthwatt.sources.warehouse import Transaction
 from hearthwatt.streaming.point_memory import SENDER_DAY, point_memory, revised_days, stream_dated_readings
@@ -44,12 +44,14 @@ PERIOD_ENERGY = Table(
 
 TIMELY_READINGS = Table("timely_readings", "reading_id bigint, hogar string, tm bigint, v double", ("reading_id",), time="tm")
 UNTIMELY_READINGS = Table("untimely_readings", READINGS.ddl, READINGS.key, time="received_at")
+# A window only ever gains readings, so a batch appends those it changed and the fullest one counts.
 VOLTAGE_WINDOWS = Table(
     "voltage_windows",
     "hogar string, window_start_ms bigint, readings bigint, low_readings bigint, min_voltage double, "
     "mean_voltage double, voltage_sum double",
     key=("hogar", "window_start_ms"),
     time="window_start_ms",
+    version=("readings",),
 )
 
 
@@ -119,9 +121,11 @@ def _update_windows(tx: Transaction, batch: DataFrame, _: int) -> None:
     windows = voltage_windows(tx.appended(TIMELY_READINGS))
     if tx.folders(VOLTAGE_WINDOWS):
         windows = tx.cached(windows)
-        stored = tx.read(VOLTAGE_WINDOWS, VOLTAGE_WINDOWS.days_of(windows))
-        windows = merge_windows(union_all([windows, stored.join(windows, list(VOLTAGE_WINDOWS.key), "left_semi")]))
-    tx.upsert(VOLTAGE_WINDOWS, windows)
+        stored = tx.versions(VOLTAGE_WINDOWS, VOLTAGE_WINDOWS.days_of(windows))
+        touched = stored.join(windows, list(VOLTAGE_WINDOWS.key), "left_semi")
+        so_far = last_per_key(touched, VOLTAGE_WINDOWS.key, VOLTAGE_WINDOWS.version)
+        windows = merge_windows(union_all([windows, so_far]))
+    tx.append(VOLTAGE_WINDOWS, windows)
 
 
 @job
@@ -136,9 +140,10 @@ def stream_energy_by_home(
     """Keep each home's consumption and generation per billing period current as readings arrive."""
 
     def update(tx: Transaction, batch: DataFrame, _: int) -> None:
-        _update_totals(tx, batch, supply_units(*read_tables(spark, source, GENERATORS, BATTERIES)), billing_day)
+        _update_totals(tx, batch, read_supply_units(spark, source), billing_day)
 
-    return run_stream("energy_by_home", stream_dated_readings(spark, source, pace), target, update, pace).read(PERIOD_ENERGY)
+    readings = stream_dated_readings(spark, source, pace)
+    return run_stream("energy_by_home", readings, target, update, pace).read(PERIOD_ENERGY)
 
 
 @job

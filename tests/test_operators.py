@@ -141,7 +141,6 @@ def test_clamped_sum_equals_stepping_through(spark, random):
         "level",
         ["key"],
         ["time"],
-        slot_number("time", 60),
         change=F.col("change"),
         start=F.lit(50.0),
         ceiling=F.lit(100.0),
