@@ -1,6 +1,7 @@
 """The command line: ``python -m hearthwatt JOB SOURCE [options]``.
 
-Each job's options are its function's parameters, and its help is the function's docstring.
+Each job's options are its function's parameters, and its help is the function's docstring. Two more
+commands, ``sql`` and ``unused_folders``, look into a warehouse.
 """
 
 from __future__ import annotations
@@ -11,59 +12,87 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from hearthwatt.jobs import Job, all_jobs
 from hearthwatt.session import build_session
+from hearthwatt.sources.warehouse import Warehouse
 from hearthwatt.streaming.runner import Pace
 
 _VALUE_PARSERS = {date: date.fromisoformat, int: int}
-_OPTION_HELP = {
+_HELP = {
+    "source": "a folder of NAME.parquet tables, a warehouse, or kafka://host:port for jobs on topics alone",
     "target": "the warehouse folder to write to",
+    "warehouse": "a folder that jobs have used as their target",
     "topic": "the one topic to read, without its prefix; all topics if left out",
     "topic_prefix": "what comes before the topic names",
     "mode": "keep or recreate existing context tables (default: %(default)s)",
 }
 
 
+def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement on the tables of a warehouse. SHOW VIEWS lists them."""
+    Warehouse(spark, warehouse).snapshot().create_views()
+    return spark.sql(statement)
+
+
+def unused_folders(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the folders of a warehouse that no table uses any more. Delete them only while no job runs."""
+    folders = F.lit(Warehouse(spark, warehouse).unused_folders()).cast("array<string>")
+    return spark.tvf.explode(folders).toDF("folder")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="hearthwatt", description="Household energy jobs on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for job in (*all_jobs().values(), sql, unused_folders):
         description = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        _add_options(commands.add_parser(job.__name__, help=description.splitlines()[0], description=description), job)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
-    command.add_argument("source", help="a folder of NAME.parquet tables, or kafka://host:port for jobs on topics alone")
-    command.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")
-    for name, parameter in inspect.signature(job).parameters.items():
-        default = parameter.default
-        if isinstance(default, Pace):
+    _, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        name, default = parameter.name, parameter.default
+        if default is inspect.Parameter.empty:
+            command.add_argument(name, help=_HELP.get(name))
+        elif isinstance(default, Pace):
             command.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
             command.add_argument("--bytes-per-batch", type=int, help="roughly how much input one batch takes")
-        elif default is not inspect.Parameter.empty:
+        else:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=_VALUE_PARSERS.get(type(default), str),
                 default=default,
                 required=name == "target",
-                help=_OPTION_HELP.get(name, "default: %(default)s"),
+                help=_HELP.get(name, "default: %(default)s"),
             )
+    command.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")
+    command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Any failure ends the process with an error."""
     options = vars(build_parser().parse_args(argv))
-    job, output = options.pop("job"), options.pop("output")
+    job, output, settings = options.pop("job"), options.pop("output"), dict(options.pop("conf"))
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("bytes_per_batch"))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hearthwatt").setLevel(logging.INFO)
-    result = job(build_session(f"hearthwatt {job.__name__}"), **options)
+    result = job(build_session(f"hearthwatt {job.__name__}", settings), **options)
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=40)
+        result.show(truncate=False)

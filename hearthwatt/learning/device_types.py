@@ -79,7 +79,8 @@ def train(labelled: DataFrame) -> PipelineModel | None:
         return None
     numbered = training.withColumn("label", F.array_position(F.lit(types), F.col("registered_type")) - 1)
     model = fit(NaiveBayes(modelType="gaussian", probabilityCol=""), numbered.where(F.col("label") >= 0), FEATURES)
-    return PipelineModel([*model.stages, IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)])
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
+    return PipelineModel([*model.stages, naming])
 
 
 def with_predicted_type(features: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -98,7 +99,8 @@ def device_type_inference(spark: SparkSession, source: str, target: str | None =
     typed = with_predicted_type(labelled, model).select("id_disp", "split", "registered_type", "predicted_type")
 
     commonest_type = F.lit(model.stages[-1].getLabels()[0] if model else None)
-    hit_rates = (F.avg((F.col("registered_type") == guess).cast("int")) for guess in (F.col("predicted_type"), commonest_type))
+    guesses = (F.col("predicted_type"), commonest_type)
+    hit_rates = (F.avg((F.col("registered_type") == guess).cast("int")) for guess in guesses)
     accuracy = typed.where(F.col("split") == "test").agg(F.count("*"), *hit_rates).first()
     save_model(Warehouse(spark, target), MODEL_NAME, model, Score("accuracy", *accuracy))
     return typed

@@ -42,7 +42,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
     winter = F.cos((F.col("tm") - epoch_ms(_DECEMBER_SOLSTICE)) * (2 * math.pi / _YEAR_MS))
     sun, shade = -F.cos(day_angle), F.log1p("shades")
     terms: dict[str, Column] = dict(zip(SUN_TERMS, (sun, sun * sun, F.sin(day_angle), winter, winter * sun)))
-    return rows.withColumns({**terms, "shade": shade, **{f"shaded_{name}": term * shade for name, term in terms.items()}})
+    shaded_terms = {f"shaded_{name}": term * shade for name, term in terms.items()}
+    return rows.withColumns({**terms, "shade": shade, **shaded_terms})
 
 
 def yield_cells(points: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def with_cluster(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = SEED
 def mean_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of homes and mean profile."""
     means = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
-    return clustered.groupBy("cluster_no").agg(F.count("*").alias("homes"), F.expr(f"array({means})").alias("mean_profile"))
+    mean_profile = F.expr(f"array({means})").alias("mean_profile")
+    return clustered.groupBy("cluster_no").agg(F.count("*").alias("homes"), mean_profile)
 
 
 @job
@@ -62,4 +63,5 @@ def load_profile_clusters(spark: SparkSession, source: str, target: str | None =
         tx.replace(MEAN_PROFILES, mean_profiles(clustered))
     squares = " + ".join(f"pow(profile[{hour}] - mean_profile[{hour}], 2)" for hour in HOURS)
     one_per_cluster = F.broadcast(warehouse.read(MEAN_PROFILES))
-    return clustered.join(one_per_cluster, "cluster_no").selectExpr("hogar", "points", "cluster_no", f"sqrt({squares}) distance")
+    distance = F.sqrt(F.expr(squares)).alias("distance")
+    return clustered.join(one_per_cluster, "cluster_no").select("hogar", "points", "cluster_no", distance)

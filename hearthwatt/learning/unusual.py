@@ -85,7 +85,8 @@ def normal_behaviour(days: DataFrame) -> DataFrame:
         spread = F.greatest((quantiles[2] - quantiles[0]) / _SIGMAS_BETWEEN_DECILES, F.lit(min_spread))
         return F.struct(quantiles[1].alias("median"), spread.alias("spread")).alias(f"normal_{trait}")
 
-    return days.groupBy("device_type").agg(F.count("*").alias("device_days"), *map(normal, MIN_SPREADS, MIN_SPREADS.values()))
+    normals = (normal(trait, min_spread) for trait, min_spread in MIN_SPREADS.items())
+    return days.groupBy("device_type").agg(F.count("*").alias("device_days"), *normals)
 
 
 def ranked_days(days: DataFrame, normal: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def ranked_days(days: DataFrame, normal: DataFrame) -> DataFrame:
         trait: or_zero(F.abs(F.col(trait) - F.col(f"normal_{trait}.median")) / F.col(f"normal_{trait}.spread"))
         for trait in MIN_SPREADS
     }
-    largest = F.greatest(*(F.struct(size.alias("size"), F.lit(trait).alias("trait")) for trait, size in departures.items()))
+    largest = F.greatest(*(F.struct(size.alias("size"), F.lit(t).alias("trait")) for t, size in departures.items()))
     scored = lookup(days, normal, ["device_type"], "inner", spread_by=["device_id"]).select(
         *(name for name in days.columns if name not in MIN_SPREADS),
         F.sqrt(sum(size * size for size in departures.values())).alias("score"),

@@ -101,7 +101,7 @@ class OnDelete(Enum):
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """A column of ``child`` that names a row of ``parent``."""
 
     child: Table
@@ -114,14 +114,13 @@ class Reference:
         return self.parent.id_column
 
 
-REFERENCES = (
-    Reference(HOMES, TARIFFS, OnDelete.RESTRICT),
-    Reference(DEVICES, HOMES, OnDelete.RESTRICT),
-    Reference(GENERATORS, HOMES, OnDelete.RESTRICT),
-    Reference(BATTERIES, HOMES, OnDelete.RESTRICT),
-    Reference(GENERATOR_SHADES, GENERATORS, OnDelete.CASCADE),
-    Reference(ANOMALY_LOG, HOMES, OnDelete.CASCADE),
-    Reference(ANOMALY_LOG, DEVICES, OnDelete.SET_NULL),
-    Reference(BILL_DRAFTS, HOMES, OnDelete.CASCADE),
-    Reference(BILL_DRAFTS, TARIFFS, OnDelete.RESTRICT),
+# Anomalies and bills have the same keys before and after they are loaded.
+FOREIGN_KEYS = (
+    ForeignKey(HOMES, TARIFFS, OnDelete.RESTRICT),
+    *(ForeignKey(equipment, HOMES, OnDelete.RESTRICT) for equipment in (DEVICES, GENERATORS, BATTERIES)),
+    ForeignKey(GENERATOR_SHADES, GENERATORS, OnDelete.CASCADE),
+    *(ForeignKey(anomalies, HOMES, OnDelete.CASCADE) for anomalies in (ANOMALY_LOG, ANOMALIES)),
+    *(ForeignKey(anomalies, DEVICES, OnDelete.SET_NULL) for anomalies in (ANOMALY_LOG, ANOMALIES)),
+    *(ForeignKey(bills, HOMES, OnDelete.CASCADE) for bills in (BILL_DRAFTS, ENERGY_BILLS)),
+    *(ForeignKey(bills, TARIFFS, OnDelete.RESTRICT) for bills in (BILL_DRAFTS, ENERGY_BILLS)),
 )

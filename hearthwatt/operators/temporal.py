@@ -1,4 +1,4 @@
-"""As-of and interval matches between two sets of timed rows, without pairing the rows.
+"""As-of and interval matches between two sets of timed rows, without pairing the rows, and merging spans.
 
 Questions and events are sorted together within buckets of time, and a running aggregate answers each
 question as it passes. Both sides are first reduced to one row per key and millisecond, so the work
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import slot_number
@@ -18,6 +18,21 @@ from hearthwatt.operators.ordered import earlier_rows
 from hearthwatt.operators.skew import lookup
 
 
+def merge_spans(spans: DataFrame, key: Sequence[str], gap: int, *totals: Column) -> DataFrame:
+    """Merge the spans (``start_tm`` to ``end_tm``) of each key that follow one another by less than ``gap``.
+
+    A key's spans are sorted together, so reduce them first to a number that the calendar bounds.
+    """
+    in_order = Window.partitionBy(*key).orderBy("start_tm")
+    return (
+        spans.withColumn("_starts_anew", F.col("start_tm") - F.lag("end_tm").over(in_order) >= gap)
+        .withColumn("_span_no", F.count_if("_starts_anew").over(in_order))
+        .groupBy(*key, "_span_no")
+        .agg(F.min("start_tm").alias("start_tm"), F.max("end_tm").alias("end_tm"), *totals)
+        .drop("_span_no")
+    )
+
+
 def latest_events(
     questions: DataFrame, events: DataFrame, key: Sequence[str], at: str, order: Sequence[str], max_age: int
 ) -> DataFrame:

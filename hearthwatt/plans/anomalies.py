@@ -2,28 +2,47 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions import first_reason
-from hearthwatt.functions.clock import DAY_MS
+from hearthwatt.functions.clock import DAY_MS, DEFAULT_BILLING_DAY, HOUR_MS, epoch_ms, slot_number
 from hearthwatt.functions.measures import HIGH_POWER_W, LOW_VOLTAGE_V
 from hearthwatt.jobs import job
-from hearthwatt.model import ANOMALIES, ANOMALY_LOG, DEVICES, HOMES, MAX_SEVERITY, MIN_SEVERITY, READINGS
+from hearthwatt.model import (
+    ANOMALIES,
+    ANOMALY_LOG,
+    ANOMALY_TYPES,
+    BATTERIES,
+    DEVICES,
+    GENERATORS,
+    HOMES,
+    MAX_SEVERITY,
+    MIN_SEVERITY,
+    READINGS,
+)
 from hearthwatt.operators.skew import lookup
-from hearthwatt.operators.temporal import latest_events
-from hearthwatt.plans.points import latest_points, with_point_fields
+from hearthwatt.operators.temporal import events_between, latest_events, merge_spans
+from hearthwatt.plans.points import dated_points, latest_points, with_point_fields
 from hearthwatt.plans.quarantine import append_or_quarantine, quarantine_for
+from hearthwatt.plans.solar import DRAIN_SHARE, LOW_YIELD_SHARE, drain_days, generator_days, low_yield_days
 from hearthwatt.sources.inputs import read_table, read_tables
+from hearthwatt.sources.scratch import checkpointed
 from hearthwatt.sources.table import Table
 from hearthwatt.sources.warehouse import Warehouse
 
-VOLTAGE_DROP, POWER_SPIKE, DEVICE_FAILURE = "voltage_drop", "power_spike", "device_failure"
+POWER_SPIKE, LOW_GENERATION, BATTERY_DRAIN, DEVICE_FAILURE, VOLTAGE_DROP = ANOMALY_TYPES
 
 VOLTS_PER_SEVERITY = 3.0
 WATTS_PER_SEVERITY = 600.0
+SHARE_PER_SEVERITY = 0.1
 FAILURE_SEVERITY = 3
+
 LAST_READING_MAX_AGE_MS = DAY_MS
+INCIDENT_GAP_MS = HOUR_MS
+REPORTING_DELAY_MS = DAY_MS
 
 DETECTED_ANOMALIES = Table(
     "detected_anomalies",
@@ -47,22 +66,21 @@ def has_valid_severity() -> Column:
     return F.col("severity").between(MIN_SEVERITY, MAX_SEVERITY)
 
 
-def detect_anomalies(points: DataFrame) -> DataFrame:
-    """One unresolved anomaly for each flag that a point raises. ``points`` has the point fields.
+def _severity(excess: Column, per_step: float) -> Column:
+    """One step for each ``per_step`` begun beyond a limit. NaN sorts highest, so it is most severe."""
+    return F.ceil(F.greatest(F.least(excess / per_step, F.lit(MAX_SEVERITY)), F.lit(MIN_SEVERITY))).cast("int")
 
-    Severity grows with the distance from the limit. NaN sorts highest, so NaN power is most severe.
-    """
 
-    def severity(steps: Column) -> Column:
-        return F.ceil(F.greatest(F.least(steps, F.lit(MAX_SEVERITY)), F.lit(MIN_SEVERITY))).cast("int")
+def _as_new_anomalies(findings: DataFrame) -> DataFrame:
+    return findings.withColumns({"description": standard_description(), "resolved": F.lit(False)})
+
 
+def detect_anomalies(points: DataFrame) -> DataFrame:
+    """One unresolved anomaly for each flag that a point raises. ``points`` has the point fields."""
+    missing_volts, excess_watts = LOW_VOLTAGE_V - F.col("voltage"), F.col("abs_power") - HIGH_POWER_W
     severities = {
-        VOLTAGE_DROP: F.when(
-            F.col("low_voltage_flag") == 1, severity((LOW_VOLTAGE_V - F.col("voltage")) / VOLTS_PER_SEVERITY)
-        ),
-        POWER_SPIKE: F.when(
-            F.col("high_power_flag") == 1, severity((F.col("abs_power") - HIGH_POWER_W) / WATTS_PER_SEVERITY)
-        ),
+        VOLTAGE_DROP: F.when(F.col("low_voltage_flag") == 1, _severity(missing_volts, VOLTS_PER_SEVERITY)),
+        POWER_SPIKE: F.when(F.col("high_power_flag") == 1, _severity(excess_watts, WATTS_PER_SEVERITY)),
         DEVICE_FAILURE: F.when(F.col("has_measurements") == 0, FAILURE_SEVERITY),
     }
     rules = F.array(*(F.struct(F.lit(n).alias("anomaly_type"), s.alias("severity")) for n, s in severities.items()))
@@ -71,8 +89,53 @@ def detect_anomalies(points: DataFrame) -> DataFrame:
         .withColumnsRenamed(_AS_IN_REPORTS)
         .select("*", F.inline(rules))
         .where(F.col("severity").isNotNull())
-        .withColumns({"description": standard_description(), "resolved": F.lit(False)})
+        .transform(_as_new_anomalies)
+    )
+
+
+def detect_solar_anomalies(readings: DataFrame, generators: DataFrame, batteries: DataFrame) -> DataFrame:
+    """One unresolved anomaly for each home and day with low generation or a drained battery.
+
+    It is dated at the start of that day. Generators and batteries are no devices, so it names none.
+    """
+
+    def findings(days: DataFrame, anomaly_type: str, excess_share: Column) -> DataFrame:
+        return days.select(
+            "home_id",
+            F.lit(None).cast("string").alias("device_id"),
+            F.timestamp_millis(F.unix_date("day").cast("long") * DAY_MS).alias("detected_at"),
+            F.lit(anomaly_type).alias("anomaly_type"),
+            _severity(F.round(excess_share, 9), SHARE_PER_SEVERITY).alias("severity"),
+        )
+
+    shortfall = LOW_YIELD_SHARE - F.try_divide("day_yield", "fleet_median")
+    overdraft = F.try_divide("net_loss_wh", "capacity") - DRAIN_SHARE
+    dim = findings(low_yield_days(generator_days(readings, generators)), LOW_GENERATION, shortfall)
+    drained = findings(drain_days(readings, batteries), BATTERY_DRAIN, overdraft)
+    return _as_new_anomalies(dim.union(drained).groupBy(*ANOMALIES.key).agg(F.max("severity").alias("severity")))
+
+
+def incidents(anomalies: DataFrame, reports: DataFrame) -> DataFrame:
+    """Merge a device's anomalies of one type that lie less than an hour apart.
+
+    ``reports`` counts the fault reports of that home and type from the start to a day after the end.
+    """
+    fault, reported = ["home_id", "device_id", "anomaly_type"], ["home_id", "anomaly_type"]
+    hours = anomalies.groupBy(*fault, slot_number("tm", INCIDENT_GAP_MS)).agg(
+        F.min("tm").alias("start_tm"),
+        F.max("tm").alias("end_tm"),
+        F.count("*").alias("anomalies"),
+        F.max("severity").alias("severity"),
     )
+    totals = F.sum("anomalies").alias("anomalies"), F.max("severity").alias("worst_severity")
+    merged = checkpointed(merge_spans(hours, fault, INCIDENT_GAP_MS, *totals))
+
+    bounds = ("start_tm", "reported_by")
+    awaiting = merged.withColumn("reported_by", F.col("end_tm") + REPORTING_DELAY_MS)
+    filed = reports.select("anomaly_id", *reported, F.unix_millis("detected_at").alias("tm")).dropna().distinct()
+    counts = events_between(awaiting, filed, reported, bounds, "tm", REPORTING_DELAY_MS)
+    counted = lookup(awaiting, counts, [*reported, *bounds], "inner", spread_by=["device_id"])
+    return counted.select(*merged.columns, F.col("events").alias("reports"))
 
 
 def judge_reports(reports: DataFrame, homes: DataFrame, devices: DataFrame) -> DataFrame:
@@ -94,7 +157,8 @@ def judge_reports(reports: DataFrame, homes: DataFrame, devices: DataFrame) -> D
 
 def with_report_defaults(reports: DataFrame) -> DataFrame:
     """A report is unresolved and has the standard description unless it says otherwise."""
-    return reports.fillna({"resolved": False}).withColumn("description", F.coalesce("description", standard_description()))
+    description = F.coalesce("description", standard_description())
+    return reports.fillna({"resolved": False}).withColumn("description", description)
 
 
 def last_readings(reports: DataFrame, readings: DataFrame) -> DataFrame:
@@ -139,6 +203,27 @@ def anomalies_from_readings(spark: SparkSession, source: str, target: str | None
     return warehouse.read(DETECTED_ANOMALIES)
 
 
+@job
+def solar_anomalies(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: date = DEFAULT_BILLING_DAY
+) -> DataFrame:
+    """Add low-generation and battery-drain anomalies to the anomaly table, for whole days before ``as_of``."""
+    readings, generators, batteries = read_tables(spark, source, READINGS, GENERATORS, BATTERIES)
+    found = detect_solar_anomalies(readings.where(F.col("tm") < epoch_ms(as_of)), generators, batteries)
+    warehouse = Warehouse(spark, target)
+    with warehouse.transaction() as tx:
+        tx.insert_absent(ANOMALIES, found)
+    stored = warehouse.read(ANOMALIES).where(F.col("anomaly_type").isin(LOW_GENERATION, BATTERY_DRAIN))
+    return stored.drop("anomaly_id", "device_id")
+
+
+@job
+def anomaly_incidents(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the anomalies in the readings into incidents, and show which of them nobody has reported."""
+    readings, reports = read_tables(spark, source, READINGS, ANOMALY_LOG)
+    return incidents(detect_anomalies(with_point_fields(dated_points(readings))), reports)
+
+
 @job
 def anomaly_log_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append filed fault reports to the anomaly table, with defaults filled in. Quarantine bad ones."""

@@ -1,6 +1,7 @@
 """DuckDB statements of the results in :mod:`hearthwatt.plans.anomalies`."""
 
-from hearthwatt.plans.points_sql import POINTS
+from hearthwatt.plans.points_sql import IN_CALENDAR, POINTS
+from hearthwatt.plans.solar_sql import BATTERY_DRAIN_DAYS, LOW_GENERATION_DAYS
 from hearthwatt.plans.telemetry_sql import HIGH_POWER, LOW_VOLTAGE, POWER, UNMEASURED
 
 # All columns but the id, which is free to choose.
@@ -47,3 +48,35 @@ FROM (SELECT DISTINCT *, resolved IS NOT TRUE AS is_open FROM anomaly_log)
 WHERE home_id IS NOT NULL AND anomaly_type IS NOT NULL AND detected_at IS NOT NULL
 GROUP BY ALL HAVING open_reports > 0
 """
+
+SOLAR_ANOMALIES = f"""
+WITH bad_days AS (
+    SELECT home_id, day, 'low_generation' AS anomaly_type, 0.5 - day_yield / fleet_median AS excess
+    FROM ({LOW_GENERATION_DAYS})
+    UNION ALL
+    SELECT d.home_id, day, 'battery_drain', net_loss_wh / capacity - 0.5
+    FROM ({BATTERY_DRAIN_DAYS}) d JOIN batteries USING (battery_id)),
+graded AS (
+    SELECT home_id, day, anomaly_type, least(greatest(ceil(round(max(excess), 9) / 0.1), 1), 5)::INTEGER AS severity
+    FROM bad_days WHERE day < DATE '2024-02-15' GROUP BY ALL)
+SELECT home_id, to_timestamp(epoch(day)) AS detected_at, anomaly_type,
+       'Detected ' || anomaly_type || ' with severity ' || severity AS description, severity, false AS resolved
+FROM graded
+"""
+
+ANOMALY_INCIDENTS = f"""
+WITH marked AS (
+    SELECT *, tm - lag(tm) OVER (PARTITION BY home_id, device_id, anomaly_type ORDER BY tm) >= 3600000 AS is_new
+    FROM ({DETECTED_ANOMALIES}) WHERE {IN_CALENDAR}),
+numbered AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY home_id, device_id, anomaly_type ORDER BY tm) AS number
+    FROM marked),
+incidents AS (
+    SELECT home_id, device_id, anomaly_type, min(tm) AS start_tm, max(tm) AS end_tm, count(*) AS anomalies,
+           max(severity) AS worst_severity
+    FROM numbered GROUP BY home_id, device_id, anomaly_type, number)
+SELECT *, (SELECT count(DISTINCT anomaly_id) FROM anomaly_log r
+           WHERE r.home_id = i.home_id AND r.anomaly_type = i.anomaly_type
+             AND epoch_us(detected_at) // 1000 BETWEEN start_tm AND end_tm + 86400000) AS reports
+FROM incidents i
+"""

@@ -1,6 +1,6 @@
 """Audits for the constraints that a relational database would enforce and Parquet does not.
 
-Each returns the offending rows, so clean tables give an empty result. Rows are filtered before
+Most return the offending rows, so clean tables give an empty result. Rows are filtered before
 repeats are removed, which leaves only offenders to shuffle.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthwatt.functions.measures import or_zero
 from hearthwatt.jobs import job
 from hearthwatt.model import (
     ANOMALIES,
@@ -20,11 +21,13 @@ from hearthwatt.model import (
     BILL_DRAFTS,
     DEVICES,
     ENERGY_BILLS,
+    FOREIGN_KEYS,
+    GENERATOR_SHADES,
     GENERATORS,
     HOMES,
-    REFERENCES,
     REGISTRY,
-    Reference,
+    TARIFFS,
+    ForeignKey,
 )
 from hearthwatt.operators.keys import union_all
 from hearthwatt.operators.skew import lookup
@@ -35,10 +38,25 @@ from hearthwatt.sources.table import Table
 Tables = Mapping[Table, DataFrame]
 
 REQUIRED_COLUMNS = {
+    TARIFFS: ("tariff_id", "tariff_name", "price_per_kwh"),
+    HOMES: ("home_id", "tariff_id"),
+    DEVICES: ("device_id", "home_id", "device_type", "max_power"),
+    GENERATORS: ("generator_id", "home_id", "max_power"),
+    BATTERIES: ("battery_id", "home_id", "capacity"),
+    GENERATOR_SHADES: ("shade_id", "generator_id", "shade_index", "shade_label"),
     ANOMALY_LOG: ("home_id", "detected_at", "anomaly_type"),
     BILL_DRAFTS: ("home_id", "tariff_id", "billing_period_start", "billing_period_end", "total_consumption_kwh"),
 }
-NATURAL_KEYS = {ANOMALY_LOG: ANOMALIES.key, BILL_DRAFTS: ENERGY_BILLS.key}
+# What must be unique in a table besides its id.
+NATURAL_KEYS = {
+    TARIFFS: TARIFFS.key,
+    GENERATORS: ("home_id",),
+    BATTERIES: ("home_id",),
+    GENERATOR_SHADES: GENERATOR_SHADES.key,
+    ANOMALY_LOG: ANOMALIES.key,
+    BILL_DRAFTS: ENERGY_BILLS.key,
+}
+INCOMING = (ANOMALY_LOG, BILL_DRAFTS)
 
 
 def _row_identity(table: Table) -> list[Column]:
@@ -61,7 +79,9 @@ def value_violations(reports: DataFrame, drafts: DataFrame) -> DataFrame:
         (BILL_DRAFTS, drafts, "period_order", period_days > 0, period_days),
     )
     return union_all(
-        rows.where(~holds).select(*_row_identity(table), F.lit(rule).alias("rule"), value.cast("string").alias("bad_value"))
+        rows.where(~holds).select(
+            *_row_identity(table), F.lit(rule).alias("rule"), value.cast("string").alias("bad_value")
+        )
         for table, rows, rule, holds, value in rules
     ).distinct()
 
@@ -83,13 +103,32 @@ def key_violations(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def constraint_counts(table: Table, rows: DataFrame) -> DataFrame:
+    """For each required column and unique key of a table, the rows that were checked and that break it.
+
+    Of the rows that share a key, all but one break it. Rows with a null in the key are not checked.
+    """
+    required = REQUIRED_COLUMNS[table]
+    nulls = rows.agg(F.count("*").alias("checked"), *(F.count_if(F.isnull(name)).alias(name) for name in required))
+    counts = [nulls.unpivot("checked", required, "column_names", "violations").withColumn("rule", F.lit("not_null"))]
+    keys = {"primary_key": (table.id_column,), "natural_key": NATURAL_KEYS.get(table)}
+    for rule, key in keys.items():
+        if key:
+            copies = rows.dropna(subset=key).groupBy(*key).count()
+            checked = or_zero(F.sum("count"))
+            totals = copies.agg(checked.alias("checked"), (checked - F.count("*")).alias("violations"))
+            counts.append(totals.withColumns({"rule": F.lit(rule), "column_names": F.lit(", ".join(key))}))
+    named = union_all(counts).withColumn("table_name", F.lit(table.name))
+    return named.select("table_name", "rule", "column_names", "checked", "violations")
+
+
 def orphans(tables: Tables) -> DataFrame:
-    """The rows that name a parent which does not exist, for all declared references."""
+    """The rows that name a parent which does not exist, for all foreign keys among the given tables."""
 
-    def dangling(reference: Reference) -> DataFrame:
-        child, column = reference.child, reference.column
+    def dangling(key: ForeignKey) -> DataFrame:
+        child, column = key.child, key.column
         referring = tables[child].select(child.id_column, column).dropna(subset=column)
-        parents = tables[reference.parent].select(column)
+        parents = tables[key.parent].select(column)
         return lookup(referring, parents, [column], "left_anti", spread_by=[child.id_column]).selectExpr(
             f"'{child.name}' table_name",
             f"'{column}' column_name",
@@ -97,7 +136,7 @@ def orphans(tables: Tables) -> DataFrame:
             f"CAST({column} AS string) missing_value",
         )
 
-    return union_all(map(dangling, REFERENCES)).distinct()
+    return union_all(dangling(key) for key in FOREIGN_KEYS if {key.child, key.parent} <= tables.keys()).distinct()
 
 
 def lone_batteries(batteries: DataFrame, generators: DataFrame, homes: DataFrame) -> DataFrame:
@@ -124,7 +163,7 @@ def misattributed_reports(reports: DataFrame, devices: DataFrame) -> DataFrame:
 @job
 def not_null_violations(spark: SparkSession, source: str) -> DataFrame:
     """Audit incoming fault reports and bill drafts for nulls in required columns."""
-    return union_all(null_violations(table, read_table(spark, source, table)) for table in REQUIRED_COLUMNS)
+    return union_all(null_violations(table, read_table(spark, source, table)) for table in INCOMING)
 
 
 @job
@@ -136,13 +175,23 @@ def check_violations(spark: SparkSession, source: str) -> DataFrame:
 @job
 def unique_violations(spark: SparkSession, source: str) -> DataFrame:
     """Audit fault reports and bill drafts for ids stored twice and for rows repeated under a new id."""
-    return union_all(key_violations(table, read_table(spark, source, table)) for table in NATURAL_KEYS)
+    return union_all(key_violations(table, read_table(spark, source, table)) for table in INCOMING)
+
+
+@job
+def registry_constraint_report(spark: SparkSession, source: str) -> DataFrame:
+    """Count the breaches of every required column and unique key in the six registry tables.
+
+    Other jobs rely on these rules, so run this on a new export before them.
+    """
+    return union_all(map(constraint_counts, REGISTRY, read_tables(spark, source, *REGISTRY)))
 
 
 @job
 def fk_orphans(spark: SparkSession, source: str) -> DataFrame:
     """Audit all nine references between the tables and list the rows whose parent is missing."""
-    return orphans({table: read_table(spark, source, table) for table in (*REGISTRY, ANOMALY_LOG, BILL_DRAFTS)})
+    audited = (*REGISTRY, *INCOMING)
+    return orphans(dict(zip(audited, read_tables(spark, source, *audited))))
 
 
 @job

@@ -64,3 +64,28 @@ SELECT DISTINCT anomaly_id, a.home_id, a.device_id,
 FROM anomaly_log a LEFT JOIN devices d ON d.device_id = a.device_id
 WHERE a.home_id IS NOT NULL AND a.device_id IS NOT NULL AND a.home_id IS DISTINCT FROM d.home_id
 """
+
+_NULL_COUNTS = [
+    f"""SELECT '{table}' AS table_name, 'not_null' AS rule, column_names, checked, checked - filled AS violations
+        FROM (UNPIVOT (SELECT count(*) AS checked, count(COLUMNS(*)) FROM {table})
+              ON COLUMNS(* EXCLUDE (checked)) INTO NAME column_names VALUE filled)
+        WHERE column_names <> 'description'"""
+    for table in ("tariffs", "homes", "devices", "generators", "batteries", "generator_shades")
+]
+_REPEAT_COUNTS = [
+    f"""SELECT '{table}', '{rule}', '{key}', count(*), count(*) - count(DISTINCT ({key}))
+        FROM (SELECT {key} FROM {table}) WHERE COLUMNS(*) IS NOT NULL"""
+    for table, rule, key in [
+        ("tariffs", "primary_key", "tariff_id"),
+        ("tariffs", "natural_key", "tariff_name"),
+        ("homes", "primary_key", "home_id"),
+        ("devices", "primary_key", "device_id"),
+        ("generators", "primary_key", "generator_id"),
+        ("generators", "natural_key", "home_id"),
+        ("batteries", "primary_key", "battery_id"),
+        ("batteries", "natural_key", "home_id"),
+        ("generator_shades", "primary_key", "shade_id"),
+        ("generator_shades", "natural_key", "generator_id, shade_index"),
+    ]
+]
+REGISTRY_CONSTRAINT_REPORT = "\nUNION ALL\n".join(_NULL_COUNTS + _REPEAT_COUNTS)

@@ -1,7 +1,6 @@
-"""Checks on drafted bills: days billed twice, and meter totals against device readings.
+"""Checks on drafted bills: days billed twice or never, and meter totals against device readings.
 
-Both match date ranges. They join on home and a bucket of days, so rows that are far apart in time
-never meet.
+Date ranges are joined on home and a bucket of days, so rows that are far apart in time never meet.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from hearthwatt.functions.clock import day_number, slot_number
 from hearthwatt.functions.measures import finite, or_zero, rounded_total
 from hearthwatt.jobs import job
 from hearthwatt.model import BILL_DRAFTS, READINGS
+from hearthwatt.operators.ordered import earlier_rows
 from hearthwatt.operators.skew import with_group_totals
 from hearthwatt.plans.registry import consumption_per, read_supply_units
 from hearthwatt.sources.inputs import read_table, read_tables
@@ -69,6 +69,22 @@ def overlapping_drafts(drafts: DataFrame, drafts_per_lane: int = DRAFTS_PER_LANE
     )
 
 
+def gaps_between_drafts(drafts: DataFrame) -> DataFrame:
+    """One row per stretch of days between a home's drafts that none of them covers. The end is exclusive.
+
+    Of the drafts that start on one day only the longest matters, which leaves few to sort per home.
+    """
+    uncovered_from = F.max("last").over(earlier_rows(["home_id"], ["first"])) + 1
+    return (
+        _proper_periods(drafts)
+        .groupBy("home_id", "first")
+        .agg(F.max("last").alias("last"))
+        .withColumns({"gap_start": F.date_from_unix_date(uncovered_from), "gap_end": F.date_from_unix_date("first")})
+        .select("home_id", "gap_start", "gap_end", F.datediff("gap_end", "gap_start").alias("gap_days"))
+        .where(F.col("gap_days") > 0)
+    )
+
+
 def reconciled_drafts(drafts: DataFrame, readings: DataFrame, units: DataFrame) -> DataFrame:
     """Each draft beside the consumption that the readings show for its home and period.
 
@@ -107,6 +123,12 @@ def bill_period_overlaps(spark: SparkSession, source: str) -> DataFrame:
     return overlapping_drafts(read_table(spark, source, BILL_DRAFTS))
 
 
+@job
+def unbilled_periods(spark: SparkSession, source: str) -> DataFrame:
+    """Find the days between a home's drafted bills that it would never be billed for."""
+    return gaps_between_drafts(read_table(spark, source, BILL_DRAFTS))
+
+
 @job
 def bill_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Check each drafted bill against the consumption that devices reported, and how fully they did."""

@@ -27,3 +27,13 @@ SELECT bill_id, home_id, (closes - opens)::INTEGER AS period_days,
 FROM drafts LEFT JOIN consumption ON hogar = home_id AND tm >= epoch_ms(opens) AND tm < epoch_ms(closes)
 GROUP BY bill_id, home_id, opens, closes, drafted_kwh
 """
+
+UNBILLED_PERIODS = """
+WITH billed_days AS (
+    SELECT DISTINCT home_id,
+           billing_period_start + unnest(range(billing_period_end - billing_period_start))::INTEGER AS day
+    FROM bill_drafts WHERE home_id IS NOT NULL)
+SELECT home_id, day + 1 AS gap_start, lead(day) OVER (PARTITION BY home_id ORDER BY day) AS gap_end,
+       (gap_end - gap_start)::INTEGER AS gap_days
+FROM billed_days QUALIFY gap_days > 0
+"""

@@ -83,6 +83,25 @@ def bills_from_usage(usage: DataFrame, homes: DataFrame, tariffs: DataFrame, bil
     return _with_charges(periods.join(totals, list(ENERGY_BILLS.key), "left"))
 
 
+def revenue_by_tariff(bills: DataFrame) -> DataFrame:
+    """Add up the bills of :func:`bills_from_usage` per tariff and period.
+
+    ``solar_savings`` is what the homes would have paid on top without their own generation.
+    """
+    summed = {
+        "consumption_kwh": F.col("total_consumption_kwh"),
+        "grid_import_kwh": F.col("grid_import_kwh"),
+        "unpaid_export_kwh": F.col("grid_export_kwh"),
+        "revenue": F.col("total_cost"),
+        "solar_savings": cost("total_consumption_kwh", "price_per_kwh") - F.col("total_cost"),
+    }
+    return bills.groupBy("tariff_id", "tariff_name", "billing_period_start").agg(
+        F.count("*").alias("homes"),
+        F.count_if(F.col("total_cost") > 0).alias("paying_homes"),
+        *(F.sum(amount).cast("double").alias(name) for name, amount in summed.items()),
+    )
+
+
 def cost_shares(usage: DataFrame, homes: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Split each bill's cents over its consuming devices by the method of largest remainders."""
     bill = list(ENERGY_BILLS.key)
@@ -138,7 +157,8 @@ def judge_drafts(drafts: DataFrame, homes: DataFrame, tariffs: DataFrame, genera
 
 def price_drafts(judged: DataFrame) -> DataFrame:
     """Bills from accepted drafts, at the home's own tariff. Only homes with a generator generate."""
-    solar = {name: or_zero(F.when(F.col("has_generator"), finite(name))) for name in ("generation_kwh", "grid_export_kwh")}
+    solar_columns = ("generation_kwh", "grid_export_kwh")
+    solar = {name: or_zero(F.when(F.col("has_generator"), finite(name))) for name in solar_columns}
     return (
         judged.withColumns({"tariff_id": F.col("home_tariff_id"), **solar})
         .withColumn("grid_import_kwh", excess(exact_kwh("total_consumption_kwh"), exact_kwh("generation_kwh")))
@@ -175,6 +195,13 @@ def bill_pricing_load(spark: SparkSession, source: str, target: str | None = Non
     return warehouse.read(ENERGY_BILLS)
 
 
+@job
+def tariff_revenue(spark: SparkSession, source: str, *, billing_day: date = DEFAULT_BILLING_DAY) -> DataFrame:
+    """Preview a billing run: what each tariff earns per period, and what solar takes off the bills."""
+    usage = _read_usage(spark, source, billing_day)
+    return revenue_by_tariff(bills_from_usage(usage, *read_tables(spark, source, HOMES, TARIFFS), billing_day))
+
+
 @job
 def device_cost_shares(spark: SparkSession, source: str, *, billing_day: date = DEFAULT_BILLING_DAY) -> DataFrame:
     """Itemise each bill by device, so that the items add up to the bill to the cent."""

@@ -72,3 +72,13 @@ SELECT bill_id, home_id, tariff_id, billing_period_start, billing_period_end, to
        round(grid_import * price_per_kwh::VARCHAR::DECIMAL(19, 15), 2)::DOUBLE AS total_cost
 FROM netted
 """
+
+TARIFF_REVENUE = f"""
+WITH {_STORED_BILLS}
+SELECT tariff_id, tariff_name, billing_period_start, count(*) AS homes, count(*) FILTER (cost > 0) AS paying_homes,
+       sum(consumption)::DOUBLE AS consumption_kwh, sum(grid_import)::DOUBLE AS grid_import_kwh,
+       sum(grid_export)::DOUBLE AS unpaid_export_kwh, sum(cost)::DOUBLE AS revenue,
+       sum(round(consumption::DECIMAL(19, 2) * price_per_kwh::VARCHAR::DECIMAL(19, 15), 2) - cost)::DOUBLE
+           AS solar_savings
+FROM bills JOIN tariffs USING (tariff_id) GROUP BY ALL
+"""

@@ -12,7 +12,8 @@ hours AS (
            coalesce(sum(abs(wh) / 1000) FILTER (role = 'generation'), 0) AS made
     FROM roled WHERE role <> 'storage' GROUP BY hogar, day, tm // 3600000)
 SELECT hogar, day, {rounded("sum(used)", 6)} AS consumption_kwh, {rounded("sum(made)", 6)} AS generation_kwh,
-       {rounded("sum(least(used, made))", 6)} AS self_used_kwh, {rounded("sum(greatest(used - made, 0))", 6)} AS grid_import_kwh,
+       {rounded("sum(least(used, made))", 6)} AS self_used_kwh,
+       {rounded("sum(greatest(used - made, 0))", 6)} AS grid_import_kwh,
        {rounded("sum(greatest(made - used, 0))", 6)} AS grid_export_kwh
 FROM hours GROUP BY ALL
 """
@@ -43,7 +44,8 @@ consumption AS (SELECT *, tm - tm % 1800000 AS slot_ms FROM roled WHERE role = '
 demand AS (SELECT hogar, month_start, slot_ms, {rounded("2 * sum(abs(wh))", 3)} AS watts FROM consumption GROUP BY ALL),
 fleet AS (
     SELECT month_start, first(slot_ms ORDER BY watts DESC, slot_ms) AS fleet_peak_ms
-    FROM (SELECT month_start, slot_ms, {rounded("2 * sum(abs(wh))", 3)} AS watts FROM consumption GROUP BY ALL) GROUP BY ALL)
+    FROM (SELECT month_start, slot_ms, {rounded("2 * sum(abs(wh))", 3)} AS watts FROM consumption GROUP BY ALL)
+    GROUP BY ALL)
 SELECT hogar, month_start, max(watts) AS peak_w, first(slot_ms ORDER BY watts DESC, slot_ms) AS peak_ms,
        coalesce(max(watts) FILTER (slot_ms = fleet_peak_ms), 0) AS coincident_w
 FROM demand JOIN fleet USING (month_start) GROUP BY ALL

@@ -1,11 +1,12 @@
-"""How well the feed delivers: lost offsets, drifting payloads, late readings and outages."""
+"""How well the feed delivers: lost offsets, drifting payloads, late readings, wrong clocks and outages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import DAY_MS, HOUR_MS, day_number, in_calendar, slot_number, utc_date
+from hearthwatt.functions import first_reason
+from hearthwatt.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, day_number, in_calendar, slot_number, utc_date
 from hearthwatt.functions.json_values import mark_types, members, type_name
 from hearthwatt.jobs import job
 from hearthwatt.model import ARRIVAL_ORDER, READINGS, SENDER
@@ -17,6 +18,9 @@ from hearthwatt.sources.topics import Topics
 
 DECLARED_KEYS = (*READING_KEYS, "info", "hogares")
 LATE_AFTER_MS = HOUR_MS
+# A device time further ahead of its receipt, or further behind, than this means that the clock is wrong.
+MAX_CLOCK_LEAD_MS = 5 * MINUTE_MS
+MAX_DELAY_MS = 365 * DAY_MS
 
 OFFSETS_PER_BLOCK = 65_536
 
@@ -97,6 +101,26 @@ def daily_lag(readings: DataFrame) -> DataFrame:
     return counts.join(values_at_ranks(histogram, ["day"], "lag", ranks).drop("count"), "day")
 
 
+def wrong_clocks(readings: DataFrame) -> DataFrame:
+    """Per sender and ``fault``, the distinct readings whose time cannot be right, and when they came.
+
+    A time is ``ahead`` of its receipt, plausible only if read ``in_seconds``, or otherwise far ``behind``.
+    """
+    received_ms, tm = F.unix_millis("received_at"), F.col("tm")
+    earliest, latest = received_ms - MAX_DELAY_MS, received_ms + MAX_CLOCK_LEAD_MS
+    in_seconds = tm.between(slot_number(earliest, 1000), slot_number(latest, 1000))
+    fault = first_reason(ahead=tm > latest, in_seconds=in_seconds, behind=tm < earliest)
+    return (
+        readings.where(is_accepted() & ~tm.between(earliest, latest))
+        .groupBy(*SENDER, fault.alias("fault"))
+        .agg(
+            F.count_distinct("reading_id").alias("readings"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+    )
+
+
 def outages(readings: DataFrame) -> DataFrame:
     """One row per silence of more than a day between two readings of a home.
 
@@ -132,6 +156,12 @@ def ingest_lag_daily(spark: SparkSession, source: str) -> DataFrame:
     return daily_lag(read_table(spark, source, READINGS))
 
 
+@job
+def clock_faults(spark: SparkSession, source: str) -> DataFrame:
+    """Find the devices whose clocks put their readings on the wrong day, where no bill counts them rightly."""
+    return wrong_clocks(read_table(spark, source, READINGS))
+
+
 @job
 def reporting_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the stretches of more than a day in which a home sent nothing."""

@@ -42,3 +42,15 @@ SELECT hogar, tm AS last_tm, lead(tm) OVER (PARTITION BY hogar ORDER BY tm) AS n
 FROM (SELECT DISTINCT hogar, tm FROM readings WHERE {ACCEPTED} AND {IN_CALENDAR})
 QUALIFY gap_ms > 86400000
 """
+
+CLOCK_FAULTS = f"""
+WITH bounded AS (
+    SELECT *, epoch_us(received_at) // 1000 - 365 * 86400000::BIGINT AS earliest,
+           epoch_us(received_at) // 1000 + 300000 AS latest
+    FROM readings WHERE {ACCEPTED})
+SELECT hogar, id_disp,
+       CASE WHEN tm > latest THEN 'ahead' WHEN tm BETWEEN earliest // 1000 AND latest // 1000 THEN 'in_seconds'
+            ELSE 'behind' END AS fault,
+       count(DISTINCT reading_id) AS readings, min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM bounded WHERE tm NOT BETWEEN earliest AND latest GROUP BY ALL
+"""

@@ -26,6 +26,7 @@ links AS MATERIALIZED (
 reachable AS (
     SELECT topic, hogar, count(*) AS sag_slots, hogar AS other FROM sags GROUP BY topic, hogar
     UNION
-    SELECT r.topic, r.hogar, sag_slots, l.other FROM reachable r JOIN links l ON l.topic = r.topic AND l.hogar = r.other)
+    SELECT r.topic, r.hogar, sag_slots, l.other
+    FROM reachable r JOIN links l ON l.topic = r.topic AND l.hogar = r.other)
 SELECT topic, hogar, sag_slots, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY ALL
 """

@@ -17,7 +17,7 @@ from hearthwatt.operators.keys import last_per_key
 from hearthwatt.operators.skew import lookup
 from hearthwatt.plans.telemetry import clean_readings, with_derived_measures
 from hearthwatt.sources.inputs import read_table
-from hearthwatt.sources.scratch import checkpointed, shared_folder, staged
+from hearthwatt.sources.scratch import shared_folder, staged
 from hearthwatt.sources.table import Table
 
 log = logging.getLogger(__name__)

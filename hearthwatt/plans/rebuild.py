@@ -42,7 +42,11 @@ def rebuild(tx: Transaction, records: DataFrame, billing_day: date) -> None:
 
 def home_statements(tables: Snapshot) -> DataFrame:
     """Per stored home: its tariff, its equipment, its points and anomalies, and the sum of its bills."""
-    billed = {"consumption_kwh": "total_consumption_kwh", "generation_kwh": "generation_kwh", "total_cost": "total_cost"}
+    billed = {
+        "consumption_kwh": "total_consumption_kwh",
+        "generation_kwh": "generation_kwh",
+        "total_cost": "total_cost",
+    }
     facts = union_all(
         [
             tables.read(DEVICES).selectExpr("home_id", "1 devices"),

@@ -37,7 +37,11 @@ EQUIPMENT_COLUMNS = {
 def stored_equipment(**tables: DataFrame) -> DataFrame:
     """Equipment tables, passed by kind, as one frame with the columns of announcements."""
     return union_all(
-        rows.selectExpr(f"'{kind}' kind", "home_id", *(f"{own} {name}" for name, own in EQUIPMENT_COLUMNS[kind].items()))
+        rows.select(
+            F.lit(kind).alias("kind"),
+            "home_id",
+            *(F.col(own_name).alias(name) for name, own_name in EQUIPMENT_COLUMNS[kind].items()),
+        )
         for kind, rows in tables.items()
     )
 
@@ -152,7 +156,11 @@ def unknown_senders(readings: DataFrame, homes: DataFrame, equipment: DataFrame)
     senders = (
         readings.where(is_accepted())
         .groupBy(*SENDER)
-        .agg(F.count_distinct("reading_id").alias("readings"), F.min("tm").alias("first_tm"), F.max("tm").alias("last_tm"))
+        .agg(
+            F.count_distinct("reading_id").alias("readings"),
+            F.min("tm").alias("first_tm"),
+            F.max("tm").alias("last_tm"),
+        )
     )
     # An id has at most one owner in each of the three equipment tables.
     owners = as_senders(equipment).groupBy("id_disp").agg(F.collect_set("hogar").alias("owners"))
@@ -166,6 +174,26 @@ def unknown_senders(readings: DataFrame, homes: DataFrame, equipment: DataFrame)
     return senders.select(*SENDER, problem.alias("problem"), "readings", "first_tm", "last_tm").dropna(subset="problem")
 
 
+def likely_owners(strangers: DataFrame, equipment: DataFrame) -> DataFrame:
+    """The unknown senders that match exactly one piece of equipment but for case and surrounding spaces."""
+
+    def folded(*names: str) -> Column:
+        return F.array(*(F.lower(F.trim(name)) for name in names)).alias("folded")
+
+    unambiguous = (
+        equipment.groupBy(folded("home_id", "item_id"))
+        .agg(F.count("*").alias("matches"), F.min(F.struct("kind", "home_id", "item_id")).alias("match"))
+        .where(F.col("matches") == 1)
+        .select("folded", "match.*")
+    )
+    return (
+        strangers.select(*SENDER, "readings", folded(*SENDER))
+        .join(unambiguous, "folded")
+        .where("hogar <> home_id OR id_disp <> item_id")
+        .select(*SENDER, "readings", "kind", "home_id", F.col("item_id").alias("equipment_id"))
+    )
+
+
 def silent_equipment(readings: DataFrame, equipment: DataFrame, as_of: date) -> DataFrame:
     """The equipment that had sent nothing by ``as_of``, or nothing in the 30 days before it."""
     last_heard = (
@@ -211,6 +239,16 @@ def unregistered_devices(spark: SparkSession, source: str) -> DataFrame:
     return unknown_senders(*read_tables(spark, source, READINGS, HOMES), read_equipment(spark, source))
 
 
+@job
+def sender_id_repairs(spark: SparkSession, source: str) -> DataFrame:
+    """Name the registered equipment behind senders whose ids are padded or in the wrong case.
+
+    Ids compare exactly everywhere else, so until these are corrected their readings are billed wrongly.
+    """
+    equipment = read_equipment(spark, source)
+    return likely_owners(unknown_senders(*read_tables(spark, source, READINGS, HOMES), equipment), equipment)
+
+
 @job
 def silent_devices(spark: SparkSession, source: str, *, as_of: date = DEFAULT_BILLING_DAY) -> DataFrame:
     """List the registered equipment that has never reported, or not for 30 days."""

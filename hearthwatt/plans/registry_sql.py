@@ -60,3 +60,11 @@ FROM stored_equipment
 LEFT JOIN readings ON id_disp = equipment_id AND hogar = home_id AND tm < epoch_ms(DATE '2024-02-15')
 GROUP BY kind, equipment_id, home_id HAVING last_tm IS NULL OR last_tm < epoch_ms(DATE '2024-01-16')
 """
+
+SENDER_ID_REPAIRS = f"""
+WITH {STORED_EQUIPMENT}
+SELECT hogar, id_disp, readings, kind, home_id, equipment_id
+FROM ({UNREGISTERED_DEVICES}) JOIN stored_equipment
+  ON lower(trim(hogar, ' ')) = lower(trim(home_id, ' ')) AND lower(trim(id_disp, ' ')) = lower(trim(equipment_id, ' '))
+QUALIFY count(*) OVER (PARTITION BY hogar, id_disp) = 1 AND (hogar <> home_id OR id_disp <> equipment_id)
+"""

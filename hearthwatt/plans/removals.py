@@ -1,7 +1,8 @@
 """Deleting registry rows on request, with the consequences that the declared references call for.
 
 The jobs work on the target's tables, or on the source's where the target has none yet, and publish
-all changed tables together.
+all changed tables together. Every dependent table that the target holds, such as the loaded anomalies
+and bills, follows suit.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from hearthwatt.model import (
     BATTERIES,
     BILL_DRAFTS,
     DEVICES,
+    FOREIGN_KEYS,
     GENERATOR_SHADES,
     GENERATORS,
     HOMES,
-    REFERENCES,
     REMOVAL_REQUESTS,
     TARIFFS,
+    ForeignKey,
     OnDelete,
-    Reference,
 )
 from hearthwatt.operators.keys import union_all
 from hearthwatt.operators.skew import lookup
@@ -68,43 +69,46 @@ def apply_removals(tables: Mapping[Table, DataFrame], requests: DataFrame) -> Re
                 F.col("entity_id").try_cast(parent.schema[id_column].dataType).alias(id_column)
             )
             removal.remaining[parent] = removal.remaining[parent].join(deleted, id_column, "left_anti")
-            for reference in _references_to(parent, tables):
-                _propagate(removal, reference, deleted)
+            for key in _keys_to(parent, tables):
+                _propagate(removal, key, deleted)
     return removal
 
 
-def _references_to(parent: Table, tables: Mapping[Table, DataFrame]) -> list[Reference]:
-    return [reference for reference in REFERENCES if reference.parent == parent and reference.child in tables]
+def _keys_to(parent: Table, tables: Mapping[Table, DataFrame]) -> list[ForeignKey]:
+    return [key for key in FOREIGN_KEYS if key.parent == parent and key.child in tables]
 
 
 def _verdicts(tables: Mapping[Table, DataFrame], parent: Table, requests: DataFrame) -> DataFrame:
     """Count, per id, the requests for it, its own row and the rows that hold it back."""
-    id_column = parent.id_column
-    blockers = [tables[r.child] for r in _references_to(parent, tables) if r.on_delete is OnDelete.RESTRICT]
+    entity_id = F.col(parent.id_column).cast("string").alias("entity_id")
+    blockers = [tables[key.child] for key in _keys_to(parent, tables) if key.on_delete is OnDelete.RESTRICT]
     mentions = [("request", requests), ("row", tables[parent]), *(("blocker", rows) for rows in blockers)]
     requested, stored, blocking = (F.count_if(F.col("role") == role) for role in ("request", "row", "blocker"))
     verdict = F.when(stored == 0, "absent").when(blocking > 0, "refused").otherwise("deleted")
     return (
-        union_all(rows.selectExpr(f"CAST({id_column} AS string) entity_id", f"'{role}' role") for role, rows in mentions)
+        union_all(rows.select(entity_id, F.lit(role).alias("role")) for role, rows in mentions)
         .dropna(subset="entity_id")
         .groupBy(F.lit(parent.name).alias("table_name"), "entity_id")
-        .agg(F.when(requested > 0, verdict).alias("verdict"), F.when(stored > 0, blocking).otherwise(0).alias("blocking_rows"))
+        .agg(
+            F.when(requested > 0, verdict).alias("verdict"),
+            F.when(stored > 0, blocking).otherwise(0).alias("blocking_rows"),
+        )
         .dropna(subset="verdict")
     )
 
 
-def _propagate(removal: Removal, reference: Reference, deleted: DataFrame) -> None:
-    child, column = reference.child, reference.column
+def _propagate(removal: Removal, key: ForeignKey, deleted: DataFrame) -> None:
+    child, column = key.child, key.column
     rows = removal.remaining[child]
 
     def join_deleted(parents: DataFrame, how: str) -> DataFrame:
         return lookup(rows, parents, [column], how, spread_by=[child.id_column])
 
-    if reference.on_delete is OnDelete.CASCADE:
-        gone = join_deleted(deleted, "left_semi")
-        removal.cascaded.append(gone.selectExpr(f"'{child.name}' table_name", f"{child.id_column} row_id", f"{column} parent_id"))
+    if key.on_delete is OnDelete.CASCADE:
+        gone = join_deleted(deleted, "left_semi").select(F.lit(child.name), child.id_column, column)
+        removal.cascaded.append(gone.toDF("table_name", "row_id", "parent_id"))
         removal.remaining[child] = join_deleted(deleted, "left_anti")
-    elif reference.on_delete is OnDelete.SET_NULL:
+    elif key.on_delete is OnDelete.SET_NULL:
         flagged = join_deleted(deleted.withColumn("detached", F.lit(True)), "left").fillna({"detached": False})
         removal.remaining[child] = flagged.withColumn(column, F.when(~F.col("detached"), F.col(column)))
 
@@ -113,11 +117,13 @@ def _remove(
     spark: SparkSession, source: str, target: str | None, written: tuple[Table, ...], consulted: tuple[Table, ...] = ()
 ) -> Removal:
     with Warehouse(spark, target).transaction() as tx:
-        tables = {t: tx.read(t) if tx.exists(t) else read_table(spark, source, t) for t in (*written, *consulted)}
+        dependents = (key.child for key in FOREIGN_KEYS if key.parent in written and tx.exists(key.child))
+        changed = list(dict.fromkeys((*written, *dependents)))
+        tables = {t: tx.read(t) if tx.exists(t) else read_table(spark, source, t) for t in (*changed, *consulted)}
         for unchecked in {ANOMALY_LOG, BILL_DRAFTS} & tables.keys():
             tables[unchecked] = tables[unchecked].dropDuplicates(list(unchecked.key))
         removal = apply_removals(tables, read_table(spark, source, REMOVAL_REQUESTS))
-        for table in written:
+        for table in changed:
             tx.replace(table, removal.remaining[table])
     return removal
 

@@ -9,7 +9,8 @@ deleted_homes AS (
     SELECT home_id FROM homes SEMI JOIN removal_requests USING (home_id) ANTI JOIN kept_equipment USING (home_id))"""
 
 _REQUESTED = "\n    UNION ALL\n".join(
-    f"""    SELECT '{table}' AS table_name, {key}::VARCHAR AS entity_id, {key} IN (SELECT {key} FROM {table}) AS is_stored,
+    f"""    SELECT '{table}' AS table_name, {key}::VARCHAR AS entity_id,
+           {key} IN (SELECT {key} FROM {table}) AS is_stored,
            {f"(SELECT count(*) FROM {blockers} b WHERE b.{key} = r.{key})" if blockers else "0"} AS blockers
     FROM (SELECT DISTINCT {key} FROM removal_requests WHERE {key} IS NOT NULL) r"""
     for table, key, blockers in (

@@ -75,7 +75,10 @@ def sag_episodes(readings: DataFrame) -> DataFrame:
     closing_name = F.when(~passes_through, F.struct("hour", F.col("last_run").alias("run")))
     continued = (
         lows.groupBy(*hour, "last_run")
-        .agg(F.min(F.when(opens, F.col("tm"))).alias("opened_at"), F.max(F.when(closes, F.col("tm"))).alias("closed_at"))
+        .agg(
+            F.min(F.when(opens, F.col("tm"))).alias("opened_at"),
+            F.max(F.when(closes, F.col("tm"))).alias("closed_at"),
+        )
         .withColumn("continues", (F.col("opened_at") - previous_close <= EPISODE_GAP_MS).eqNullSafe(True))
         .withColumn("inherited", F.last(closing_name, ignorenulls=True).over(earlier_rows(["hogar"], ["hour"])))
         .where("continues")

@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
+    # Jobs open no web page unless they are asked to.
+    "spark.ui.enabled": "false",
     # Streams checkpoint intermediate results in every batch; Spark removes them once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
@@ -29,7 +31,7 @@ _SQL_DEFAULTS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. SQL settings given here or to ``spark-submit`` win over ours."""
+    """Start or join a session. The ``settings``, and SQL settings given to ``spark-submit``, win over ours."""
     startup = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
     chosen = spark.sparkContext.getConf()

@@ -1,4 +1,7 @@
-"""Input tables, as batches or streams, from a folder of ``NAME.parquet`` files or directories."""
+"""Input tables, as batches or streams, from a folder of ``NAME.parquet`` files or directories.
+
+The folder may also be the root of a warehouse, so that one job reads what another has stored.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +10,24 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.sources.table import Table
+from hearthwatt.sources.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """Read one table with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(f"{source.rstrip('/')}/{table.name}.parquet")
+    return read_tables(spark, source, table)[0]
 
 
 def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables, in the order given."""
-    return [read_table(spark, source, table) for table in tables]
+    """Read several tables, in the order given. One that a job has published there takes precedence."""
+    published = Warehouse(spark, source).snapshot()
+
+    def read(table: Table) -> DataFrame:
+        if published.exists(table):
+            return published.read(table)
+        return spark.read.schema(table.ddl).parquet(f"{source.rstrip('/')}/{table.name}.parquet")
+
+    return [read(table) for table in tables]
 
 
 def stream_table(spark: SparkSession, source: str, table: Table, bytes_per_batch: int | None = None) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from hearthwatt.sources.table import Table
+
 _PUBLISH_LOCK = threading.Lock()
 
 
@@ -23,12 +26,33 @@ class Folder(NamedTuple):
 
 @dataclass
 class Manifest:
-    """One published state of a warehouse: each table's folders, and each stream's last batch."""
+    """One published state of a warehouse: its tables and their folders, and each stream's last batch."""
 
     number: int = 0
-    tables: dict[str, list[Folder]] = field(default_factory=dict)
+    tables: dict[str, Table] = field(default_factory=dict)
+    folders: dict[str, list[Folder]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> Manifest:
+        """The manifest that was saved as ``text``."""
+        content = json.loads(text)
+        tables = {
+            name: Table(**{**declared, "key": tuple(declared["key"]), "version": tuple(declared["version"])})
+            for name, declared in content["tables"].items()
+        }
+        folders = {name: [Folder(*folder) for folder in listed] for name, listed in content["folders"].items()}
+        return cls(content["number"], tables, folders, content["batches"])
+
+    def followed_by(self, changes: dict[Table, list[Folder]], batches: dict[str, int]) -> Manifest:
+        """The next manifest, in which the changed tables consist of the given folders."""
+        return Manifest(
+            self.number + 1,
+            self.tables | {table.name: table for table in changes},
+            self.folders | {table.name: folders for table, folders in changes.items()},
+            self.batches | batches,
+        )
+
 
 class ManifestLog:
     """The manifests under a warehouse root, on any file system that Spark can write to."""
@@ -46,27 +70,28 @@ class ManifestLog:
             return Manifest()
         stream = self._files.open(self._manifest_path(number))
         try:
-            content = json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            return Manifest.from_json(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        tables = {name: [Folder(*folder) for folder in folders] for name, folders in content["tables"].items()}
-        return Manifest(number, tables, content["batches"])
 
     def publish(self, manifest: Manifest) -> bool:
         """Make ``manifest`` visible by one rename. False if another writer took its number first."""
         draft = self._path(f"_manifests/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps({"tables": manifest.tables, "batches": manifest.batches}).encode())
+            stream.write(json.dumps(asdict(manifest)).encode())
         finally:
             stream.close()
         final = self._manifest_path(manifest.number)
         with _PUBLISH_LOCK:
             return not self._files.exists(final) and self._files.rename(draft, final)
 
-    def children(self, folder: str) -> list[str]:
-        """The names of the files and folders directly inside a folder of the warehouse."""
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+    def find(self, folder: str, pattern: str = "*") -> list[str]:
+        """The paths of what lies directly inside a folder of the warehouse and has a matching name."""
+        if not self._files.exists(self._path(folder)):
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+        return sorted(f"{folder}/{name}" for name in names if fnmatchcase(name, pattern))
 
     def _latest_number(self) -> int:
         """Numbers have no gaps, so doubling and halving a step finds the last without a listing."""

@@ -1,7 +1,9 @@
 """Parquet tables that change together or not at all.
 
-Every write goes to a new folder. Readers see it only once a manifest that lists it is published, so
-a job that stops half way leaves the tables as they were, and nothing is ever overwritten or removed.
+A load fills several tables that refer to each other, and Spark commits one write at a time. So every
+write is a plain ``DataFrame.write.parquet`` to a new folder, and readers see it only once a manifest
+that lists it is published. A job that stops half way leaves the tables as they were, and nothing is
+ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,7 @@ from hearthwatt.sources.table import Table
 _PARALLEL_WRITES = 8
 _DAY = "filed_day"
 _FOLDER_DAY = "first_day"
+_WRITE_NAME = "[0-9a-f]" * 32
 
 
 class WriteConflict(RuntimeError):
@@ -47,6 +51,39 @@ class Warehouse:
         """The current rows of one table."""
         return self.snapshot().read(table, days)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that replaced rows and failed runs have left behind.
+
+        They can be deleted once no job is running, since a running one reads old folders and writes new ones.
+        """
+        manifest = self.log.latest()
+        used = {folder.path for folders in manifest.folders.values() for folder in folders}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        writes = (path for name in manifest.tables for path in self.log.find(name, _WRITE_NAME))
+        parts = (self._day_folders(path) if path in partly_used else [path] for path in writes)
+        return [f"{self.root}/{path}" for path in chain.from_iterable(parts) if path not in used]
+
+    def write_folders(self, table: Table, rows: DataFrame, unique_keys: bool) -> list[Folder]:
+        """Write rows to new folders, which belong to no table until a transaction publishes them."""
+        path = f"{table.name}/{uuid.uuid4().hex}"
+        rows = table.conform(rows)
+        if table.time is None:
+            rows.write.parquet(f"{self.root}/{path}")
+            return [Folder(path, None, unique_keys)]
+        # Rebalancing gives quiet days one file each and splits busy days over many tasks.
+        (
+            rows.withColumn(_DAY, table.filed_day())
+            .withColumn(_FOLDER_DAY, slot_start(_DAY, table.days_per_folder))
+            .hint("rebalance", _FOLDER_DAY)
+            .sortWithinPartitions(_FOLDER_DAY, _DAY)
+            .write.partitionBy(_FOLDER_DAY)
+            .parquet(f"{self.root}/{path}")
+        )
+        return [Folder(folder, int(folder.rpartition("=")[2]), unique_keys) for folder in self._day_folders(path)]
+
+    def _day_folders(self, path: str) -> list[str]:
+        return self.log.find(path, f"{_FOLDER_DAY}=*")
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them all at the end of the block unless it raises."""
@@ -70,6 +107,15 @@ class Snapshot:
         """Whether the table has been created, with or without rows."""
         return table.name in self._manifest.tables
 
+    def tables(self) -> list[Table]:
+        """All tables that have been published, as they were declared."""
+        return list(self._manifest.tables.values())
+
+    def create_views(self) -> None:
+        """Offer the current rows of every table to ``spark.sql``, as a temporary view of the same name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
+
     def folders(self, table: Table, days: Collection[int] | None = None) -> list[Folder]:
         """The folders of a table, or those that hold any of the given epoch days."""
         folders = self._all_folders(table)
@@ -102,7 +148,7 @@ class Snapshot:
         return self.versions(table).agg(F.greatest(F.max(table.serial), F.lit(0))).first()[0]
 
     def _all_folders(self, table: Table) -> list[Folder]:
-        return self._manifest.tables.get(table.name, [])
+        return self._manifest.folders.get(table.name, [])
 
     def _scan(self, table: Table, folders: list[Folder], days: Collection[int] | None = None) -> DataFrame:
         if not folders:
@@ -221,17 +267,17 @@ class Transaction(Snapshot):
 
     def publish(self) -> None:
         """Wait for all writes and publish them. Changes by others to other tables are kept."""
-        changes = {table.name: self.folders(table) for table in self._kept}
+        changes = {table: self.folders(table) for table in self._kept}
+        if not changes and not self._batches:
+            return
         current = self._manifest
-        while (changes or self._batches) and not self._warehouse.log.publish(
-            Manifest(current.number + 1, current.tables | changes, current.batches | self._batches)
-        ):
+        while not self._warehouse.log.publish(current.followed_by(changes, self._batches)):
             overtaken, current = current, self._warehouse.log.latest()
             if current.number == overtaken.number:
                 raise OSError(f"Could not publish a manifest under {self._warehouse.root}.")
-            for name in changes:
-                if current.tables.get(name) != self._manifest.tables.get(name):
-                    raise WriteConflict(f"Table {name} was changed by another job; run this one again.")
+            for table in changes:
+                if current.folders.get(table.name) != self._manifest.folders.get(table.name):
+                    raise WriteConflict(f"Table {table.name} was changed by another job; run this one again.")
 
     def close(self) -> None:
         """Stop writing and release cached rows."""
@@ -248,26 +294,8 @@ class Transaction(Snapshot):
         return [folder for write in self._writes.get(table, []) for folder in write.result()]
 
     def _start_write(self, table: Table, rows: DataFrame, unique_keys: bool) -> Future[list[Folder]]:
-        return self._pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows, unique_keys)
-
-    def _write(self, table: Table, rows: DataFrame, unique_keys: bool) -> list[Folder]:
-        path = f"{table.name}/{uuid.uuid4().hex}"
-        location = f"{self._warehouse.root}/{path}"
-        rows = table.conform(rows)
-        if table.time is None:
-            rows.write.parquet(location)
-            return [Folder(path, None, unique_keys)]
-        # Rebalancing gives quiet days one file each and splits busy days over many tasks.
-        (
-            rows.withColumn(_DAY, table.filed_day())
-            .withColumn(_FOLDER_DAY, slot_start(_DAY, table.days_per_folder))
-            .hint("rebalance", _FOLDER_DAY)
-            .sortWithinPartitions(_FOLDER_DAY, _DAY)
-            .write.partitionBy(_FOLDER_DAY)
-            .parquet(location)
-        )
-        names = [name for name in self._warehouse.log.children(path) if name.startswith(_FOLDER_DAY)]
-        return [Folder(f"{path}/{name}", int(name.partition("=")[2]), unique_keys) for name in names]
+        write = inheritable_thread_target(self.spark)(self._warehouse.write_folders)
+        return self._pool.submit(write, table, rows, unique_keys)
 
 
 def _fragments(folders: list[Folder], min_folders: int) -> list[Folder]:

@@ -165,4 +165,5 @@ def stream_anomaly_confirmation(
             checkable.select("anomaly_id", "home_id", "anomaly_type", "detected_at").dropna(),
         ]
     )
-    return run_stream("anomaly_confirmation", both, target, _confirm_reports, pace).read(REPORT_VERDICTS).drop("detected_at")
+    tables = run_stream("anomaly_confirmation", both, target, _confirm_reports, pace)
+    return tables.read(REPORT_VERDICTS).drop("detected_at")

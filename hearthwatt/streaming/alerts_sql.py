@@ -32,7 +32,8 @@ WITH reports AS (
 evidence AS (
     SELECT *, 'voltage_drop' AS shows FROM readings WHERE {ACCEPTED} AND isfinite(v) AND v < 210
     UNION SELECT *, 'power_spike' FROM readings WHERE {ACCEPTED} AND isfinite(v) AND isfinite(i) AND abs(v * i) > 3000)
-SELECT anomaly_id, home_id, anomaly_type, count(tm) AS evidence_readings, min(tm) AS first_tm, count(tm) > 0 AS confirmed
+SELECT anomaly_id, home_id, anomaly_type, count(tm) AS evidence_readings, min(tm) AS first_tm,
+       count(tm) > 0 AS confirmed
 FROM reports
 LEFT JOIN evidence ON hogar = home_id AND shows = anomaly_type AND abs(tm::HUGEINT * 1000 - detected_us) <= 3600000000
 GROUP BY ALL

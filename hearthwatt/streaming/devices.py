@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import DAY_MS, MINUTE_MS, slot_start
@@ -10,6 +10,7 @@ from hearthwatt.functions.measures import WH_PER_KWH, finite, moved_wh, or_zero,
 from hearthwatt.jobs import job
 from hearthwatt.model import MEASURES, POINT_KEY, READINGS, SENDER, SERIES_DDL
 from hearthwatt.operators.keys import union_all
+from hearthwatt.operators.temporal import merge_spans
 from hearthwatt.plans.telemetry import clean_readings
 from hearthwatt.sources.inputs import stream_table
 from hearthwatt.sources.table import LAST_FILED_DAY, Table
@@ -36,7 +37,10 @@ _RUN_COLUMNS = "start_tm bigint, end_tm bigint, points bigint, energy_abs_kwh do
 RUN_POINTS = point_memory("run_points")
 # A sender's runs within one day, cut at midnight. The gap between runs allows at most 32.
 DAY_RUNS = Table(
-    "day_runs", f"hogar string, id_disp string, day_ms bigint, runs array<struct<{_RUN_COLUMNS}>>", SENDER_DAY, time="day_ms"
+    "day_runs",
+    f"hogar string, id_disp string, day_ms bigint, runs array<struct<{_RUN_COLUMNS}>>",
+    key=SENDER_DAY,
+    time="day_ms",
 )
 # Filed by their end, so that new readings seldom concern any but the newest folders.
 DEVICE_RUNS = Table("device_runs", f"hogar string, id_disp string, {_RUN_COLUMNS}", (*SENDER, "end_tm"), time="end_tm")
@@ -45,29 +49,21 @@ DEVICE_RUNS = Table("device_runs", f"hogar string, id_disp string, {_RUN_COLUMNS
 def latest_state(readings: DataFrame) -> DataFrame:
     """Each sender's reading with the highest time, and its first time. Works on batches and streams."""
     latest = F.struct(
-        F.col("tm").alias("last_tm"), "reading_id", "tipo_disp", or_zero("v").alias("voltage"), power_w().alias("power_calc")
+        F.col("tm").alias("last_tm"),
+        "reading_id",
+        "tipo_disp",
+        or_zero("v").alias("voltage"),
+        power_w().alias("power_calc"),
     )
-    senders = clean_readings(readings).groupBy(*SENDER).agg(F.min("tm").alias("first_tm"), F.max(latest).alias("latest"))
+    extremes = F.min("tm").alias("first_tm"), F.max(latest).alias("latest")
+    senders = clean_readings(readings).groupBy(*SENDER).agg(*extremes)
     return senders.select(*SENDER, "first_tm", "latest.*")
 
 
 def join_runs(runs: DataFrame, *key: str) -> DataFrame:
     """Merge the runs of each key that follow one another by less than the gap."""
-    in_order = Window.partitionBy(*key).orderBy("start_tm")
-    starts_anew = F.col("start_tm") - F.lag("end_tm").over(in_order) >= RUN_GAP_MS
-    return (
-        runs.withColumn("starts_anew", starts_anew)
-        .withColumn("run_no", F.count_if("starts_anew").over(in_order))
-        .groupBy(*key, "run_no")
-        .agg(
-            F.min("start_tm").alias("start_tm"),
-            F.max("end_tm").alias("end_tm"),
-            F.sum("points").alias("points"),
-            F.sum("energy_abs_kwh").alias("energy_abs_kwh"),
-            F.max("peak_w").alias("peak_w"),
-        )
-        .drop("run_no")
-    )
+    sums = (F.sum(name).alias(name) for name in ("points", "energy_abs_kwh"))
+    return merge_spans(runs, key, RUN_GAP_MS, *sums, F.max("peak_w").alias("peak_w"))
 
 
 def runs_by_day(points: DataFrame) -> DataFrame:
@@ -117,7 +113,8 @@ def stream_dedup(spark: SparkSession, source: str, target: str | None = None, *,
     def append_unseen(tx: Transaction, batch: DataFrame, _: int) -> None:
         tx.insert_absent(DISTINCT_READINGS, batch.distinct())
 
-    readings = clean_readings(stream_table(spark, source, READINGS, pace.bytes_per_batch)).select(*DISTINCT_READINGS.key)
+    delivered = stream_table(spark, source, READINGS, pace.bytes_per_batch)
+    readings = clean_readings(delivered).select(*DISTINCT_READINGS.key)
     return run_stream("dedup", readings, target, append_unseen, pace).read(DISTINCT_READINGS)
 
 
@@ -135,7 +132,9 @@ def stream_device_state(
 
 
 @job
-def stream_device_runs(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_device_runs(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Cut each device's readings into runs, such as a wash cycle, at pauses of 45 minutes or more."""
     readings = stream_dated_readings(spark, source, pace)
     return run_stream("device_runs", readings, target, _update_runs, pace).read(DEVICE_RUNS)

@@ -42,7 +42,9 @@ PERIOD_ENERGY = Table(
     time="period_start",
 )
 
-TIMELY_READINGS = Table("timely_readings", "reading_id bigint, hogar string, tm bigint, v double", ("reading_id",), time="tm")
+TIMELY_READINGS = Table(
+    "timely_readings", "reading_id bigint, hogar string, tm bigint, v double", key=("reading_id",), time="tm"
+)
 UNTIMELY_READINGS = Table("untimely_readings", READINGS.ddl, READINGS.key, time="received_at")
 # A window only ever gains readings, so a batch appends those it changed and the fullest one counts.
 VOLTAGE_WINDOWS = Table(
@@ -156,4 +158,5 @@ def stream_sliding_voltage(
     alone, unlike a watermark, so a replay gives the same windows.
     """
     readings = stream_table(spark, source, READINGS, pace.bytes_per_batch).where(is_accepted() & is_finite("v"))
-    return run_stream("sliding_voltage", readings, target, _update_windows, pace).read(VOLTAGE_WINDOWS).drop("voltage_sum")
+    tables = run_stream("sliding_voltage", readings, target, _update_windows, pace)
+    return tables.read(VOLTAGE_WINDOWS).drop("voltage_sum")

@@ -50,6 +50,13 @@ def target(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in several tasks, so that keys cross the borders between them."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths meant for large inputs: nothing fits a broadcast, and a few rows make a key hot.

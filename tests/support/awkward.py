@@ -19,6 +19,8 @@ HOMES = ["H0", "H1", "h1", "H1 ", "", "a,b=c d", "Ñ", "￮", "\U0001f3e0", "7",
 TYPES = ["nevera", "nevera", "nevera", "NEVERA", "unknown", None, "", "tab\tand\nline\\"]
 FAULTS = [*model.ANOMALY_TYPES, "voltage_drop", "power_spike", "Voltage_Drop", "", None]
 ODD_NUMBERS = [None, None, math.nan, math.inf, -math.inf, 0.0, -0.0]
+VOLTAGES = [-3.0, 190.5, 200.0, 207.0, 209.99, 210.0, 230.0, 230.01, 241.7]
+PERIOD_DAYS = [30, 30, 30, 1, 0, -30, 400]
 # Midnights that matter: billing periods, retention, the rollup's refresh, a month and the test split.
 BORDERS = [ms(day) for day in ("2023-08-19", "2023-11-17", "2024-01-16", "2024-02-01", "2024-02-15")]
 WILD_TIMES = [None, -1, -90_000_000, 0, 1_705_000_000, 253_402_300_800_000, 2**63 - 1, -(2**63)]
@@ -41,15 +43,25 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
         ],
         model.HOMES: [{"home_id": home, "tariff_id": [1, 3, 1, 4, 7, 99][n % 6]} for n, home in enumerate(registered)],
         model.DEVICES: [
-            {"device_id": f"{unit}-{home}", "home_id": home, "device_type": draw.choice(TYPES[:4]), "max_power": draw.rating()}
+            {
+                "device_id": f"{unit}-{home}",
+                "home_id": home,
+                "device_type": draw.choice(TYPES[:4]),
+                "max_power": draw.rating(),
+            }
             for home in HOMES[:-1]
             for unit in draw.sample(["D0", "D1", "D2", "D9", "G"], draw.randint(0, 4))
         ],
         model.GENERATORS: [
-            {"generator_id": f"G-{home}", "home_id": home, "max_power": draw.rating()} for home in HOMES[:7] + HOMES[-2:]
+            {"generator_id": f"G-{home}", "home_id": home, "max_power": draw.rating()}
+            for home in HOMES[:7] + HOMES[-2:]
         ],
         model.BATTERIES: [
-            {"battery_id": f"{'G' if n == 2 else 'B'}-{home}", "home_id": home, "capacity": draw.rating() if n else 900.0}
+            {
+                "battery_id": f"{'G' if n == 2 else 'B'}-{home}",
+                "home_id": home,
+                "capacity": draw.rating() if n else 900.0,
+            }
             for n, home in enumerate(HOMES[:4] + HOMES[8:10] + HOMES[-3:-2])
         ],
         model.GENERATOR_SHADES: [
@@ -99,7 +111,7 @@ class _Draw(Random):
             "id_disp": self.rarely([None, ""], self.unit(home), 0.04),
             "e": self.rarely([*ODD_NUMBERS, 0.0015, 1.0005, 5.0], round(self.uniform(-700, 900), 1)),
             "pmax": self.rarely(ODD_NUMBERS, float(self.randint(1, 3))),
-            "v": self.rarely(ODD_NUMBERS, self.choice([-3.0, 190.5, 200.0, 207.0, 209.99, 210.0, 230.0, 230.01, 241.7])),
+            "v": self.rarely(ODD_NUMBERS, self.choice(VOLTAGES)),
             "i": self.rarely(ODD_NUMBERS, self.choice([0.5, 1.0, 10.0, 15.0, -15.0, 18.0, 40.0])),
             "tm": self.rarely(WILD_TIMES, time, 0.04),
             "received_at": from_ms(time + delay) + timedelta(microseconds=self.choice([0, 0, 1, 999])),
@@ -114,10 +126,13 @@ class _Draw(Random):
             return self.rarely([None, "yes", [members]], self.spoiled(members), 0.05)
 
         loads = [
-            self.spoiled({"id": self.unit(home, "D0 D1 D2"), "tipo": "nevera", "pot_max": self.choice([150, 150.0, 900])})
+            self.spoiled(
+                {"id": self.unit(home, "D0 D1 D2"), "tipo": "nevera", "pot_max": self.choice([150, 150.0, 900])}
+            )
             for _ in range(self.randint(0, 2))
         ]
-        shades = ["muro", "", '{"id": "x"}', 3, 2.5, True, False, None, {"id": "S"}, {"id": 0, "tipo": "grúa"}, {"id": 4}]
+        shades = ["muro", "", '{"id": "x"}', 3, 2.5, True, False, None]
+        shades += [{"id": "S"}, {"id": 0, "tipo": "grúa"}, {"id": 4}]
         shades += [{}, {"z": [1, {"a": None}], "é": "a, b: \"c\""}]
         members = {
             "hogar": home,
@@ -174,7 +189,7 @@ class _Draw(Random):
             "home_id": self.rarely([None], self.home()),
             "tariff_id": self.choice([None, 1, 1, 3, 98]),
             "billing_period_start": self.rarely([None, date(1969, 12, 1)], start),
-            "billing_period_end": self.rarely([None], start + timedelta(days=self.choice([30, 30, 30, 1, 0, -30, 400]))),
+            "billing_period_end": self.rarely([None], start + timedelta(days=self.choice(PERIOD_DAYS))),
             "total_consumption_kwh": self.rarely(ODD_NUMBERS, self.choice([2.675, 1.005, 150.02, 0.125, -4.0, 3.0])),
             "generation_kwh": self.rarely(ODD_NUMBERS, self.choice([0.0, 1.0, 200.0]), 0.4),
             "grid_export_kwh": self.rarely(ODD_NUMBERS, 7.25, 0.4),

@@ -28,14 +28,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
     def place(row: tuple) -> tuple:
         exact = [(value is not None, value) for value, is_float in zip(row, floats) if not is_float]
-        return exact, ["" if value is None else f"{value + 0.0:.6e}" for value, is_float in zip(row, floats) if is_float]
+        inexact = [value for value, is_float in zip(row, floats) if is_float]
+        return exact, ["" if value is None else f"{value + 0.0:.6e}" for value in inexact]
 
     return sorted(zip(*columns), key=place)
 
 
 def _alike(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 

@@ -19,7 +19,11 @@ from tests.support.tables import frame, readings, records, tuples
 NAN, INF = math.nan, math.inf
 
 DECODED = [
-    ('{"hogar":"H","tipo_disp":"t","id_disp":"D","E":1.5,"Pmax":2,"V":3e2,"I":-4,"tm":5}', None, ("H", "t", "D", 1.5, 2.0, 300.0, -4.0, 5)),
+    (
+        '{"hogar":"H","tipo_disp":"t","id_disp":"D","E":1.5,"Pmax":2,"V":3e2,"I":-4,"tm":5}',
+        None,
+        ("H", "t", "D", 1.5, 2.0, 300.0, -4.0, 5),
+    ),
     ('{"hogar":"","id_disp":"","tm":0}', None, {"hogar": "", "id_disp": "", "tm": 0}),
     ('  {"hogar":" \\u00f3 ","id_disp":"D","tm":1} crc=}', None, {"hogar": " ó ", "id_disp": "D", "tm": 1}),
     ('{"hogar":123,"id_disp":{"a": [true]},"tm":1}', None, {"hogar": "123", "id_disp": '{"a":[true]}', "tm": 1}),
@@ -77,7 +81,8 @@ def test_flags_look_at_raw_values_and_limits_pass(spark):
 
 def test_only_true_info_with_a_list_is_a_configuration(spark):
     accepted = ['{"info":true,"hogares":[]}', '{"hog\\u0061res":[1],"info":0,"info":true} more']
-    refused = ['{"info":"true","hogares":[]}', '{"info":true,"hogares":"[]"}', '{"info":true,"hogares":[],"hogares":{}}']
+    refused = ['{"info":"true","hogares":[]}', '{"info":true,"hogares":"[]"}']
+    refused += ['{"info":true,"hogares":[],"hogares":{}}']
     refused += ['{"Info":true,"hogares":[]}', '{"info":true,"hogares":[]', '[{"info":true,"hogares":[]}]']
     messages = config_messages(frame(spark, TOPIC_RECORDS, records(*accepted, *refused) * 2))
     assert rows_of(messages.select("msg_offset", F.size("entries"))) == [(0, 0), (1, 1)]
@@ -116,7 +121,8 @@ def test_a_very_large_message_is_read_whole(spark):
     loads = [{"id": f"D{n}", "tipo": '\\"' * (50_000 if n == 0 else 1), "pot_max": n} for n in range(20_000)]
     message = {"padding": list(range(50_000)), "info": True, "hogares": [{"hogar": "H", "cargas": loads}]}
     devices = announcements(config_messages(frame(spark, TOPIC_RECORDS, records(message))), ["device"])
-    assert rows_of(devices.agg(F.count("item_id"), F.max("amount"), F.max(F.length("label")))) == [(20_000, 19_999, 100_000)]
+    extremes = devices.agg(F.count("item_id"), F.max("amount"), F.max(F.length("label")))
+    assert rows_of(extremes) == [(20_000, 19_999, 100_000)]
 
 
 def test_random_json_survives_marking(spark):
@@ -133,9 +139,12 @@ def test_random_json_survives_marking(spark):
         return random.choice([children, {text(): child for child in children}])
 
     values = [[value(3)] for _ in range(400)]
-    documents = [json.dumps({"x": item}, indent=random.choice([None, 1]), ensure_ascii=n % 2) for n, item in enumerate(values)]
+    documents = [
+        json.dumps({"x": item}, indent=random.choice([None, 1]), ensure_ascii=n % 2) for n, item in enumerate(values)
+    ]
     member = json_values.fields(json_values.mark_types("document"), "x")["x"]
-    texts = tuples(spark, "n int, document string", enumerate(documents)).select("n", json_values.as_text(member, spaced=True))
+    numbered = tuples(spark, "n int, document string", enumerate(documents))
+    texts = numbered.select("n", json_values.as_text(member, spaced=True))
     assert rows_of(texts) == [(n, json.dumps(item, ensure_ascii=False)) for n, item in enumerate(values)]
 
 

@@ -29,7 +29,8 @@ def test_power_quantiles(spark, source):
         WITH {POINTS} SELECT tipo_disp, list_sort(list(abs(v * i))) FROM clean
         WHERE isfinite(v) AND isfinite(i) GROUP BY tipo_disp"""
     estimated = rows_of(approx_power_quantiles(spark, source))
-    for (name, count, *estimates, top), (exact_name, powers) in zip(estimated, rows_of(run_sql(source, exact)), strict=True):
+    expected = rows_of(run_sql(source, exact))
+    for (name, count, *estimates, top), (exact_name, powers) in zip(estimated, expected, strict=True):
         assert (name, count, top) == (exact_name, len(powers), powers[-1])
         assert estimates == sorted(estimates)
         for quantile, estimate in zip(QUANTILES.values(), estimates):

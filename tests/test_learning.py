@@ -75,7 +75,8 @@ def test_load_profile_clusters(spark, source, is_learnable, target):
     assert homes.points.to_dict() == points.groupby("hogar").size().to_dict()
     assert list(means.index) == [0, 1, 2, 3]
     assert np.allclose(homes.distance, distances[np.arange(len(homes)), homes.cluster_no])
-    assert np.allclose([mean for _, _, mean in rows_of(Warehouse(spark, target).read(load_profiles.MEAN_PROFILES))], means)
+    stored = rows_of(Warehouse(spark, target).read(load_profiles.MEAN_PROFILES))
+    assert np.allclose([mean for _, _, mean in stored], means)
     assert np.mean(distances.argmin(axis=1) == homes.cluster_no) >= 0.95
     if is_learnable:
         assert (homes.distance**2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
@@ -87,7 +88,8 @@ def test_device_type_inference(spark, source, is_learnable, target):
     rows = typed.toPandas()
     labels, test = Counter(sorted(rows[rows.split == "train"].registered_type)), rows[rows.split == "test"]
     assert set(rows.predicted_type) <= set(labels)
-    accuracy, baseline = (np.mean(test.registered_type == guess) for guess in (test.predicted_type, labels.most_common()[0][0]))
+    guesses = (test.predicted_type, labels.most_common()[0][0])
+    accuracy, baseline = (np.mean(test.registered_type == guess) for guess in guesses)
     assert logged_scores(spark, target) == pytest.approx((accuracy, baseline))
     assert accuracy >= baseline + 0.4 or not is_learnable
 
@@ -102,12 +104,14 @@ def test_home_consumption_forecast(spark, source, is_learnable, target):
     rows = forecasts.toPandas()
     assert np.isfinite(rows.predicted_kwh).all() and (rows.predicted_kwh >= 0).all()
     error, baseline = (
-        np.sqrt(np.mean((np.log1p(guess) - np.log1p(rows.actual_kwh)) ** 2)) for guess in (rows.predicted_kwh, rows.baseline_kwh)
+        np.sqrt(np.mean((np.log1p(guess) - np.log1p(rows.actual_kwh)) ** 2))
+        for guess in (rows.predicted_kwh, rows.baseline_kwh)
     )
     assert logged_scores(spark, target) == pytest.approx((error, baseline))
     assert error <= 0.9 * baseline or not is_learnable
 
-    features = forecast.forecast_features(daily_draw(read_table(spark, source, model.READINGS))).where("day >= '2024-01-16'")
+    home_days = daily_draw(read_table(spark, source, model.READINGS))
+    features = forecast.forecast_features(home_days).where("day >= '2024-01-16'")
     rescored = forecast.with_forecast(features, load_model(Warehouse(spark, target), forecast.MODEL_NAME))
     assert_same(*(side.select("hogar", "day", "predicted_kwh") for side in (rescored, forecasts)))
 
@@ -136,7 +140,8 @@ def test_expected_generation(spark, source, is_learnable, target):
     assert logged_scores(spark, target) == pytest.approx((error, baseline))
     assert error <= 0.6 * baseline or not is_learnable
 
-    points = generation.production(*read_tables(spark, source, model.READINGS, model.GENERATORS, model.GENERATOR_SHADES))
+    inputs = read_tables(spark, source, model.READINGS, model.GENERATORS, model.GENERATOR_SHADES)
+    points = generation.production(*inputs)
     saved = load_model(Warehouse(spark, target), generation.MODEL_NAME)
     rescored = generation.with_expectation(points.where(f"tm >= {ms('2024-01-16')}"), saved)
     assert_same(*(side.select("reading_id", "expected_wh") for side in (rescored, expected)))
@@ -160,7 +165,8 @@ def test_predictions_do_not_see_the_future(spark, tmp_path, awkward, job, predic
     tables[model.ANOMALY_LOG] = [
         row for row in tables[model.ANOMALY_LOG] if row["detected_at"] and row["detected_at"].date() < date(2024, 1, 16)
     ]
-    altered, original = (job(spark, s).where(unaffected).select(*prediction) for s in (write_tables(tmp_path, tables), awkward))
+    sources = (write_tables(tmp_path, tables), awkward)
+    altered, original = (job(spark, source).where(unaffected).select(*prediction) for source in sources)
     assert not original.isEmpty()
     assert_same(altered, original)
 

@@ -13,19 +13,22 @@ from tests.support.tables import readings, write_tables
 
 def expected_fields(e, pmax, v, i):
     energy, power = e or 0.0, (v or 0.0) * (i or 0.0)
-    floats = {"energy_wh": energy, "energy_kwh": energy / 1000, "energy_abs_kwh": abs(energy / 1000), "Pmax": pmax or 0.0}
+    kwh = energy / 1000
+    floats = {"energy_wh": energy, "energy_kwh": kwh, "energy_abs_kwh": abs(kwh), "Pmax": pmax or 0.0}
     floats |= {"voltage": v or 0.0, "current": i or 0.0, "power_calc": power, "abs_power": abs(power)}
     flags = {
         "has_measurements": v is not None and i is not None,
         "low_voltage_flag": v is not None and v < 210,
         "high_power_flag": not abs(power) <= 3000,
     }
-    return {n: value for n, value in floats.items() if math.isfinite(value)} | {n: f"{flag:d}i" for n, flag in flags.items()}
+    finite = {name: value for name, value in floats.items() if math.isfinite(value)}
+    return finite | {name: f"{flag:d}i" for name, flag in flags.items()}
 
 
 def expected_series(**tags):
     controls = {"\n": "n", "\r": "r", "\t": "t"}
-    escaped = {name: re.sub("[,= \n\r\t]", lambda m: "\\" + controls.get(m[0], m[0]), tag) for name, tag in tags.items()}
+    special = re.compile("[,= \n\r\t]")
+    escaped = {name: special.sub(lambda m: "\\" + controls.get(m[0], m[0]), tag) for name, tag in tags.items()}
     return ",".join(["electricidad", *(f"{name}={tag}" for name, tag in escaped.items() if tag)])
 
 
@@ -33,10 +36,12 @@ def expected_series(**tags):
 def test_lines_read_back_as_the_points(spark, request, target, tables):
     source = request.getfixturevalue(tables)
     exported = rows_of(points_line_export(spark, source, target))
-    points = rows_of(run_sql(source, f"WITH {POINTS} SELECT reading_id, hogar, id_disp, tipo_disp, tm, e, pmax, v, i FROM points"))
+    statement = f"WITH {POINTS} SELECT reading_id, hogar, id_disp, tipo_disp, tm, e, pmax, v, i FROM points"
+    points = rows_of(run_sql(source, statement))
     for (*columns, line), (reading_id, hogar, id_disp, tipo_disp, tm, *measures) in zip(exported, points, strict=True):
         series, pairs, time = line.rsplit(" ", 2)
-        fields = {name: text if text.endswith("i") else float(text) for name, text in re.findall("([^,]+)=([^,]+)", pairs)}
+        texts = dict(re.findall("([^,]+)=([^,]+)", pairs))
+        fields = {name: text if text.endswith("i") else float(text) for name, text in texts.items()}
         assert series == expected_series(hogar=hogar, id_disp=id_disp, tipo_disp=tipo_disp)
         assert fields == expected_fields(*measures)
         assert columns == [reading_id, series, tm, len(fields)] and time == str(tm)
@@ -47,7 +52,8 @@ def test_lines_read_back_as_the_points(spark, request, target, tables):
 
 def test_one_line_in_full(spark, tmp_path):
     reading = {"hogar": "a b,c=d", "tipo_disp": "", "id_disp": "x\ny", "pmax": math.nan, "tm": 17}
-    ((line,),) = rows_of(points_line_export(spark, write_tables(tmp_path, {READINGS: readings(reading)})).select("line"))
+    source = write_tables(tmp_path, {READINGS: readings(reading)})
+    ((line,),) = rows_of(points_line_export(spark, source).select("line"))
     assert line == (
         r"electricidad,hogar=a\ b\,c\=d,id_disp=x\ny energy_wh=100.0,energy_kwh=0.1,power_calc=230.0,voltage=230.0,"
         "current=1.0,abs_power=230.0,energy_abs_kwh=0.1,has_measurements=1i,low_voltage_flag=0i,high_power_flag=0i 17"

@@ -12,12 +12,11 @@ from hearthwatt.functions.clock import slot_number
 from hearthwatt.operators import components, overlap
 from hearthwatt.operators.clamped_sum import with_clamped_sum
 from hearthwatt.operators.keys import with_new_ids, without_keys
-from hearthwatt.operators.ordered import medians, with_max_before, with_rank
-from hearthwatt.operators.skew import lookup, with_group_totals
+from hearthwatt.operators.ordered import medians, with_even_blocks, with_max_before, with_rank
+from hearthwatt.operators.skew import lookup, on_all_cores, with_group_totals
 from hearthwatt.operators.spacing import spaced_events
 from hearthwatt.operators.temporal import events_between, latest_events
 from tests.support.compare import assert_rows, assert_same, rows_of
-from tests.support.settings import settings
 from tests.support.tables import tuples
 
 KEYS = "aaaaabcdefgh"
@@ -28,12 +27,6 @@ def random():
     return Random(11)
 
 
-@pytest.fixture
-def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
-
-
 def timed_keys(random, count, span):
     """Distinct pairs of a key and a time, in order."""
     return sorted({(random.choice(KEYS), random.randint(-span, span)) for _ in range(count)})
@@ -83,10 +76,31 @@ def test_a_single_key_is_spread_over_all_tasks(spark):
         assert loads.total() == 4_000 and max(loads.values()) < 800
 
 
+@pytest.mark.usefixtures("as_if_large", "many_partitions")
+def test_exact_copies_are_spread_over_all_tasks(spark):
+    copies = spark.range(4_000, numPartitions=80).select(F.substring(F.concat(F.lit("a"), "id"), 1, 1).alias("key"))
+    looked_up = lookup(copies, tuples(spark, "key string, value int", [("a", 1)]), ["key"], spread_by=["key"])
+    for spread in (looked_up, on_all_cores(copies.coalesce(1))):
+        loads = Counter(rows_of(spread.select(F.spark_partition_id())))
+        assert loads.total() == 4_000 and max(loads.values()) < 2 * 4_000 / len(loads)
+        assert len(loads) >= min(8, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_even_blocks_split_one_key_whose_values_crowd_together(spark):
+    values = [-(2**63), *range(4_000), 2**63 - 1]
+    rows = tuples(spark, "key string, n bigint", (("a", value) for value in values))
+    blocked = with_even_blocks(rows, "block", ["key"], [F.desc("n")])
+    assert max(Counter(rows_of(blocked.select("block"))).values()) < 1_000
+    ranked = with_rank(blocked, "rank", ["key"], [F.desc("n")], "block")
+    assert rows_of(ranked.select("rank", "n")) == list(enumerate(reversed(values), start=1))
+
+
 def test_running_values_cross_blocks(spark, random):
     rows = [(key, time, random.choice([None, *range(50)])) for key, time in timed_keys(random, 300, 200)]
     block = slot_number("time", 16)
-    result = with_max_before(tuples(spark, "key string, time bigint, n int", rows), "top", "n", ["key"], ["time"], block)
+    timed = tuples(spark, "key string, time bigint, n int", rows)
+    result = with_max_before(timed, "top", "n", ["key"], ["time"], block)
     expected = []
     for key, time, value in rows:
         before = [n for other, earlier, n in rows if other == key and earlier < time]
@@ -113,7 +127,8 @@ def test_latest_events(spark, random):
     for key, at in questions:
         if recent := [(time, n) for other, time, n in events if other == key and at - 10 <= time <= at]:
             expected.append((key, at, *max(recent)))
-    asked, known = tuples(spark, "key string, at bigint", questions * 2), tuples(spark, "key string, t bigint, n int", events)
+    asked = tuples(spark, "key string, at bigint", questions * 2)
+    known = tuples(spark, "key string, t bigint, n int", events)
     assert rows_of(latest_events(asked, known, ["key"], "at", ["t", "n"], max_age=10)) == expected
 
 

@@ -55,7 +55,25 @@ def test_running_a_batch_job(spark, awkward, tmp_path, target):
     output = str(tmp_path / "result")
     main(["energy_bills_from_readings", awkward, "--target", target, "--billing-day", "2024-03-01", "--output", output])
     bills = Warehouse(spark, target).read(ENERGY_BILLS)
-    assert rows_of(bills.selectExpr("count(*)", "max(billing_period_end)")) == [(spark.read.parquet(output).count(), date(2024, 3, 1))]
+    returned = spark.read.parquet(output).count()
+    assert rows_of(bills.selectExpr("count(*)", "max(billing_period_end)")) == [(returned, date(2024, 3, 1))]
+
+
+def test_one_job_reads_what_another_has_stored(spark, tmp_path, target, capsys):
+    message = {"info": True, "hogares": [{"hogar": "A"}, {"hogar": "B"}]}
+    source, output = write_tables(tmp_path / "source", {TOPIC_RECORDS: records(message)}), str(tmp_path / "result")
+    main(["context_bootstrap", source, "--target", target])
+    main(["home_inventory", target, "--output", output])
+    homes = spark.read.parquet(output).select("home_id", "price_per_kwh")
+    assert rows_of(homes) == [("A", 0.18), ("B", 0.12)]
+    main(["sql", target, "SELECT tariff_name FROM homes JOIN tariffs USING (tariff_id) WHERE home_id = 'B'"])
+    assert "off_peak" in capsys.readouterr().out
+
+    main(["unused_folders", target])
+    assert target not in capsys.readouterr().out
+    main(["context_bootstrap", source, "--target", target, "--mode", "recreate"])
+    main(["unused_folders", target])
+    assert f"{target}/homes/" in capsys.readouterr().out
 
 
 def test_running_a_stream(spark, tmp_path, target, capsys):

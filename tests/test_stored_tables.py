@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthwatt import model
-from hearthwatt.plans import anomalies, billing, catch_up, config_review, context, point_upkeep, rebuild, removals, telemetry
+from hearthwatt.plans import (
+    anomalies,
+    billing,
+    catch_up,
+    config_review,
+    context,
+    point_upkeep,
+    rebuild,
+    removals,
+    telemetry,
+)
 from hearthwatt.plans.anomalies_sql import DETECTED_ANOMALIES
 from hearthwatt.plans.audits import orphans
 from hearthwatt.plans.catch_up_sql import MERGED_SHADES
@@ -14,11 +24,12 @@ from hearthwatt.plans.points import POINTS
 from hearthwatt.sources.inputs import read_table
 from hearthwatt.sources.warehouse import Warehouse
 from tests.support.compare import assert_rows, assert_same, rows_of, run_sql
-from tests.support.tables import ms, readings, write_tables
+from tests.support.tables import instant, ms, readings, write_tables
 
 WRITTEN = {
     anomalies.anomalies_from_readings: [anomalies.DETECTED_ANOMALIES],
     anomalies.anomaly_log_load: [model.ANOMALIES, anomalies.REFUSED_REPORTS],
+    anomalies.solar_anomalies: [model.ANOMALIES],
     billing.bill_pricing_load: [model.ENERGY_BILLS, billing.REFUSED_DRAFTS],
     billing.energy_bills_from_readings: [model.ENERGY_BILLS],
     catch_up.device_insert_absent: [model.DEVICES, context.DROPPED_ANNOUNCEMENTS],
@@ -79,7 +90,8 @@ def test_merged_shades(spark, request, tables):
 def test_each_incoming_row_is_either_loaded_or_quarantined(spark, awkward, target, job, incoming, quarantine):
     loaded = job(spark, awkward, target).select(*incoming.key)
     refused = Warehouse(spark, target).read(quarantine).dropna(subset="reason")
-    assert_same(loaded.union(refused.select(*incoming.key)), read_table(spark, awkward, incoming).select(*incoming.key).distinct())
+    received = read_table(spark, awkward, incoming).select(*incoming.key).distinct()
+    assert_same(loaded.union(refused.select(*incoming.key)), received)
     assert {"unknown_home", "key_taken"} < {reason for (reason,) in rows_of(refused.select("reason"))}
 
 
@@ -92,12 +104,40 @@ def test_a_later_billing_day_adds_only_the_new_period(spark, awkward, target):
 
 def test_deleting_leaves_no_new_orphans(spark, sample, target):
     removals.delete_cascade(spark, sample, target)
-    before = {table: read_table(spark, sample, table) for table in (*model.REGISTRY, model.ANOMALY_LOG, model.BILL_DRAFTS)}
+    tables = (*model.REGISTRY, model.ANOMALY_LOG, model.BILL_DRAFTS)
+    before = {table: read_table(spark, sample, table) for table in tables}
     after = before | {table: Warehouse(spark, target).read(table) for table in WRITTEN[removals.delete_cascade]}
     assert after[model.HOMES].count() < before[model.HOMES].count()
     assert set(rows_of(orphans(after))) <= set(rows_of(orphans(before)))
 
 
+def test_deleting_reaches_the_loaded_anomalies_and_bills(spark, tmp_path):
+    report = {"anomaly_type": "power_spike", "detected_at": instant("2024-02-01")}
+    period = {"billing_period_start": date(2024, 1, 1), "billing_period_end": date(2024, 1, 31)}
+    tables = dict.fromkeys(model.REGISTRY, ()) | {
+        model.TARIFFS: [{"tariff_id": 1, "tariff_name": "flat_rate", "price_per_kwh": 0.18}],
+        model.HOMES: [{"home_id": home, "tariff_id": 1} for home in "AB"],
+        model.DEVICES: [{"device_id": "D", "home_id": "B", "device_type": "nevera", "max_power": 150.0}],
+        model.ANOMALY_LOG: [
+            {"anomaly_id": 1, "home_id": "A", **report},
+            {"anomaly_id": 2, "home_id": "B", "device_id": "D", **report},
+        ],
+        model.BILL_DRAFTS: [
+            {"bill_id": n, "home_id": home, "total_consumption_kwh": 5.0, **period} for n, home in enumerate("AB")
+        ],
+        model.REMOVAL_REQUESTS: [{"request_id": 1, "home_id": "A", "device_id": "D", "tariff_id": 1}],
+    }
+    folder = write_tables(tmp_path, tables)
+    anomalies.anomaly_log_load(spark, folder, folder)
+    billing.bill_pricing_load(spark, folder, folder)
+
+    verdicts = rows_of(removals.delete_restrict(spark, folder, folder))
+    assert verdicts == [("devices", "D", "deleted", 0), ("homes", "A", "deleted", 0), ("tariffs", "1", "refused", 2)]
+    stored = Warehouse(spark, folder).snapshot()
+    assert rows_of(stored.read(model.ANOMALIES).select("anomaly_id", "device_id")) == [(2, None)]
+    assert rows_of(stored.read(model.ENERGY_BILLS).select("home_id")) == [("B",)]
+
+
 def test_restricted_deletion_writes_exactly_what_it_reports(spark, awkward, target):
     verdicts = rows_of(removals.delete_restrict(spark, awkward, target))
     for table in model.REGISTRY[:-1]:

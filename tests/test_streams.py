@@ -72,7 +72,8 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, target, mon
 
 def test_ingest_takes_a_topic_and_a_prefix(spark, tmp_path):
     names = ["a.x", "a.y", "b.x"]
-    source = write_tables(tmp_path, {TOPIC_RECORDS: [records({**READING, "hogar": name}, topic=name)[0] for name in names]})
+    one_each = [records({**READING, "hogar": name}, topic=name)[0] for name in names]
+    source = write_tables(tmp_path, {TOPIC_RECORDS: one_each})
     assert rows_of(telemetry_ingest_stream(spark, source, topic="x", topic_prefix="a.").select("hogar")) == [("a.x",)]
     assert rows_of(telemetry_ingest_stream(spark, source, topic_prefix="a.").select("hogar")) == [("a.x",), ("a.y",)]
 

@@ -94,6 +94,32 @@ def test_the_slower_of_two_jobs_on_one_table_fails(spark, warehouse):
     assert rows_of(warehouse.read(NAMES)) == [(1, "fast")]
 
 
+def test_tables_keep_their_declaration_and_can_be_queried_by_name(spark, warehouse):
+    store(warehouse, VERSIONED, (MONDAY, "a", 1))
+    store(warehouse, VERSIONED, (MONDAY, "a", 2))
+    with warehouse.transaction() as tx:
+        tx.create(NAMES)
+    assert warehouse.snapshot().tables() == [VERSIONED, NAMES]
+    warehouse.snapshot().create_views()
+    assert rows_of(spark.sql("SELECT value, serial FROM versioned LEFT JOIN names USING (name)")) == [(2, None)]
+
+
+def test_unused_folders_hold_exactly_the_files_that_no_table_reads(warehouse):
+    store(warehouse, DAILY, (MONDAY, "a", 1), (TUESDAY, "a", 2))
+    store(warehouse, NAMES, (1, "a"))
+    assert warehouse.unused_folders() == []
+    for value in (3, 4):
+        store(warehouse, DAILY, (TUESDAY, "a", value))
+    store(warehouse, NAMES, (1, "a"))
+
+    def files_in(*folders):
+        return {file.as_uri().replace("%3D", "=") for folder in folders for file in Path(folder).rglob("*.parquet")}
+
+    in_use = {file for table in (DAILY, NAMES) for file in warehouse.read(table).inputFiles()}
+    assert len(warehouse.unused_folders()) == 3
+    assert files_in(*warehouse.unused_folders()) == files_in(warehouse.root) - in_use
+
+
 def test_replacing_a_table_removes_no_file(warehouse):
     store(warehouse, NAMES, (1, "a"))
     files = set(Path(warehouse.root).rglob("*"))
