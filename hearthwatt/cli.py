@@ -1,7 +1,7 @@
 """The command line: ``python -m hearthwatt JOB SOURCE [options]``.
 
-Each job's options are its function's parameters, and its help is the function's docstring. Two more
-commands, ``sql`` and ``unused_folders``, look into a warehouse.
+Each job's options are its function's parameters, and its help is the function's docstring. Three more
+commands, ``sql``, ``compact`` and ``unused_folders``, work on a whole warehouse.
 """
 
 from __future__ import annotations
@@ -37,6 +37,14 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def compact(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Merge the folders that hold the same days of a table, and list the folders that this leaves unused."""
+    with Warehouse(spark, warehouse).transaction() as tx:
+        for table in tx.tables():
+            tx.compact(table)
+    return unused_folders(spark, warehouse)
+
+
 def unused_folders(spark: SparkSession, warehouse: str) -> DataFrame:
     """List the folders of a warehouse that no table uses any more. Delete them only while no job runs."""
     folders = F.lit(Warehouse(spark, warehouse).unused_folders()).cast("array<string>")
@@ -47,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="hearthwatt", description="Household energy jobs on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (*all_jobs().values(), sql, unused_folders):
+    for job in (*all_jobs().values(), sql, compact, unused_folders):
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(job.__name__, help=description.splitlines()[0], description=description), job)
     return parser

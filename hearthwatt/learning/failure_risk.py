@@ -29,6 +29,8 @@ SPANS = {"today": 0, "lately": 3}
 FEATURES = tuple(f"{symptom}_{span}" for symptom in SYMPTOMS for span in SPANS)
 # Rates count this many healthy points extra, so that one bad point out of one is not a rate of 1.
 _PRIOR_POINTS = 2
+# Training tells rates apart to this many decimal places.
+_RATE_PLACES = 2
 
 
 def symptom_features(readings: DataFrame) -> DataFrame:
@@ -66,9 +68,14 @@ def with_outcome(features: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression."""
-    regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-    return fit(regression, labelled.withColumn("label", F.col("failed").cast("double")), FEATURES)
+    """Fit a logistic regression.
+
+    Days with like symptoms and outcome enter as one weighted row. That takes one pass over the days,
+    after which the cost of an iteration hardly grows with the fleet.
+    """
+    symptoms = (F.round(name, _RATE_PLACES).alias(name) for name in FEATURES)
+    cells = checkpointed(labelled.groupBy(F.col("failed").cast("double").alias("label"), *symptoms).count())
+    return fit(LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4), cells, FEATURES)
 
 
 def with_risk(features: DataFrame, model: PipelineModel | None) -> DataFrame:

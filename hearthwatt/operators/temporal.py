@@ -1,8 +1,8 @@
 """As-of and interval matches between two sets of timed rows, without pairing the rows, and merging spans.
 
 Questions and events are sorted together within buckets of time, and a running aggregate answers each
-question as it passes. Both sides are first reduced to one row per key and millisecond, so the work
-is linear and no sort is larger than a few rows per millisecond of a bucket, however hot the key.
+question as it passes. Events are first reduced to one row per key and time, and equal questions are
+asked once. So the work is linear, and the calendar bounds each sort however hot the key.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions import first_reason
-from hearthwatt.functions.clock import DAY_MS, DEFAULT_BILLING_DAY, HOUR_MS, epoch_ms, slot_number
+from hearthwatt.functions.clock import DAY_MS, DEFAULT_BILLING_DAY, HOUR_MS, day_number, epoch_ms, slot_number
 from hearthwatt.functions.measures import HIGH_POWER_W, LOW_VOLTAGE_V
 from hearthwatt.jobs import job
 from hearthwatt.model import (
@@ -42,7 +42,6 @@ FAILURE_SEVERITY = 3
 
 LAST_READING_MAX_AGE_MS = DAY_MS
 INCIDENT_GAP_MS = HOUR_MS
-REPORTING_DELAY_MS = DAY_MS
 
 DETECTED_ANOMALIES = Table(
     "detected_anomalies",
@@ -118,7 +117,7 @@ def detect_solar_anomalies(readings: DataFrame, generators: DataFrame, batteries
 def incidents(anomalies: DataFrame, reports: DataFrame) -> DataFrame:
     """Merge a device's anomalies of one type that lie less than an hour apart.
 
-    ``reports`` counts the fault reports of that home and type from the start to a day after the end.
+    ``reports`` counts the fault reports of that home and type on the incident's days and the day after.
     """
     fault, reported = ["home_id", "device_id", "anomaly_type"], ["home_id", "anomaly_type"]
     hours = anomalies.groupBy(*fault, slot_number("tm", INCIDENT_GAP_MS)).agg(
@@ -130,10 +129,10 @@ def incidents(anomalies: DataFrame, reports: DataFrame) -> DataFrame:
     totals = F.sum("anomalies").alias("anomalies"), F.max("severity").alias("worst_severity")
     merged = checkpointed(merge_spans(hours, fault, INCIDENT_GAP_MS, *totals))
 
-    bounds = ("start_tm", "reported_by")
-    awaiting = merged.withColumn("reported_by", F.col("end_tm") + REPORTING_DELAY_MS)
-    filed = reports.select("anomaly_id", *reported, F.unix_millis("detected_at").alias("tm")).dropna().distinct()
-    counts = events_between(awaiting, filed, reported, bounds, "tm", REPORTING_DELAY_MS)
+    bounds = ("first_day", "day_after")
+    awaiting = merged.withColumns({"first_day": day_number("start_tm"), "day_after": day_number("end_tm") + 1})
+    filed = reports.select("anomaly_id", *reported, day_number(F.unix_millis("detected_at")).alias("day"))
+    counts = events_between(awaiting, filed.dropna().distinct(), reported, bounds, "day", bucket_width=32)
     counted = lookup(awaiting, counts, [*reported, *bounds], "inner", spread_by=["device_id"])
     return counted.select(*merged.columns, F.col("events").alias("reports"))
 

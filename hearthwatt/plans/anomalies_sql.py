@@ -1,6 +1,6 @@
 """DuckDB statements of the results in :mod:`hearthwatt.plans.anomalies`."""
 
-from hearthwatt.plans.points_sql import IN_CALENDAR, POINTS
+from hearthwatt.plans.points_sql import IN_CALENDAR, POINTS, utc_day, whole_ms
 from hearthwatt.plans.solar_sql import BATTERY_DRAIN_DAYS, LOW_GENERATION_DAYS
 from hearthwatt.plans.telemetry_sql import HIGH_POWER, LOW_VOLTAGE, POWER, UNMEASURED
 
@@ -31,7 +31,7 @@ QUALIFY row_number() OVER (PARTITION BY home_id, device_id, detected_at, anomaly
 ANOMALY_LAST_READING = f"""
 WITH {POINTS},
 reports AS (
-    SELECT DISTINCT anomaly_id, home_id, device_id, epoch_us(detected_at) // 1000 AS detected_ms FROM anomaly_log
+    SELECT DISTINCT anomaly_id, home_id, device_id, {whole_ms("detected_at")} AS detected_ms FROM anomaly_log
     WHERE home_id IS NOT NULL AND device_id IS NOT NULL AND detected_at IS NOT NULL)
 SELECT anomaly_id, home_id, device_id, reading_id, detected_ms - tm AS age_ms, v, i
 FROM reports
@@ -77,6 +77,7 @@ incidents AS (
     FROM numbered GROUP BY home_id, device_id, anomaly_type, number)
 SELECT *, (SELECT count(DISTINCT anomaly_id) FROM anomaly_log r
            WHERE r.home_id = i.home_id AND r.anomaly_type = i.anomaly_type
-             AND epoch_us(detected_at) // 1000 BETWEEN start_tm AND end_tm + 86400000) AS reports
+             AND {utc_day(whole_ms("detected_at"))} BETWEEN {utc_day("start_tm")} AND {utc_day("end_tm")} + 1
+          ) AS reports
 FROM incidents i
 """

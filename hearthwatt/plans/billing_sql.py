@@ -82,3 +82,16 @@ SELECT tariff_id, tariff_name, billing_period_start, count(*) AS homes, count(*)
            AS solar_savings
 FROM bills JOIN tariffs USING (tariff_id) GROUP BY ALL
 """
+
+BILL_CORRECTIONS = f"""
+WITH final AS (WITH {_STORED_BILLS} FROM bills),
+on_time AS (
+    SELECT readings.* FROM readings JOIN (SELECT DISTINCT billing_period_start, billing_period_end FROM final)
+      ON tm >= epoch_ms(billing_period_start) AND tm < epoch_ms(billing_period_end)
+    WHERE epoch_us(received_at) < epoch_us(billing_period_end)),
+issued AS (WITH readings AS (FROM on_time), {_STORED_BILLS} FROM bills)
+SELECT home_id, billing_period_start, issued.grid_import::DOUBLE AS issued_import_kwh,
+       issued.cost::DOUBLE AS issued_cost, final.grid_import::DOUBLE AS final_import_kwh,
+       final.cost::DOUBLE AS final_cost, (final.cost - issued.cost)::DOUBLE AS correction
+FROM issued JOIN final USING (home_id, billing_period_start) WHERE issued.cost <> final.cost
+"""

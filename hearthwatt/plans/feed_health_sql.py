@@ -1,6 +1,6 @@
 """DuckDB statements of the results in :mod:`hearthwatt.plans.feed_health`."""
 
-from hearthwatt.plans.points_sql import IN_CALENDAR, utc_day
+from hearthwatt.plans.points_sql import IN_CALENDAR, utc_day, whole_ms
 from hearthwatt.plans.telemetry_sql import ACCEPTED, DECODED_RECORDS
 
 TOPIC_OFFSET_GAPS = """
@@ -26,7 +26,7 @@ FROM members GROUP BY ALL
 
 INGEST_LAG_DAILY = f"""
 WITH lags AS (
-    SELECT {utc_day("epoch_us(received_at) // 1000")} AS day, epoch_us(received_at) // 1000 - tm AS lag_ms,
+    SELECT {utc_day(whole_ms("received_at"))} AS day, {whole_ms("received_at")} - tm AS lag_ms,
            tm < max(tm) OVER (PARTITION BY hogar, id_disp ORDER BY reading_id) AS overtaken
     FROM (SELECT DISTINCT * FROM readings WHERE {ACCEPTED} AND {IN_CALENDAR}))
 SELECT day, count(*) AS readings, count(*) FILTER (lag_ms < 0) AS early, count(*) FILTER (lag_ms > 3600000) AS late,
@@ -45,8 +45,8 @@ QUALIFY gap_ms > 86400000
 
 CLOCK_FAULTS = f"""
 WITH bounded AS (
-    SELECT *, epoch_us(received_at) // 1000 - 365 * 86400000::BIGINT AS earliest,
-           epoch_us(received_at) // 1000 + 300000 AS latest
+    SELECT *, {whole_ms("received_at")} - 365 * 86400000::BIGINT AS earliest,
+           {whole_ms("received_at")} + 300000 AS latest
     FROM readings WHERE {ACCEPTED})
 SELECT hogar, id_disp,
        CASE WHEN tm > latest THEN 'ahead' WHEN tm BETWEEN earliest // 1000 AND latest // 1000 THEN 'in_seconds'

@@ -10,6 +10,11 @@ def utc_day(ms: str) -> str:
     return f"(DATE '1970-01-01' + floor(({ms}) / 86400000)::INTEGER)"
 
 
+def whole_ms(instant: str) -> str:
+    """SQL for a timestamp in epoch milliseconds, rounded down also before 1970."""
+    return f"(epoch_us({instant}) // 1000 - (epoch_us({instant}) % 1000 < 0)::INTEGER)"
+
+
 def finite(value: str) -> str:
     """SQL for a value with NaN and the infinities as null."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"

@@ -21,7 +21,8 @@ SELECT h.home_id, tariff_name, price_per_kwh,
        g.generator_id IS NOT NULL AS has_generator, g.max_power AS generator_power, b.capacity AS battery_capacity,
        (SELECT count(*) FROM generator_shades s WHERE s.generator_id = g.generator_id) AS shades
 FROM homes h LEFT JOIN tariffs USING (tariff_id)
-LEFT JOIN generators g USING (home_id) LEFT JOIN batteries b USING (home_id)
+LEFT JOIN (SELECT DISTINCT ON (home_id) * FROM generators ORDER BY generator_id) g USING (home_id)
+LEFT JOIN (SELECT DISTINCT ON (home_id) * FROM batteries ORDER BY battery_id) b USING (home_id)
 """
 
 POINTS_ENRICHED = f"""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import HOUR_MS, in_calendar, slot_number, utc_date
-from hearthwatt.functions.measures import finite, is_finite, is_high_power, is_low_voltage, is_measured
+from hearthwatt.functions.clock import HOUR_MS, in_calendar, utc_date
+from hearthwatt.functions.measures import LOW_VOLTAGE_V, finite, is_finite, is_high_power, is_low_voltage, is_measured
 from hearthwatt.jobs import job
 from hearthwatt.model import READINGS
 from hearthwatt.operators.keys import union_all
-from hearthwatt.operators.ordered import earlier_rows, medians
+from hearthwatt.operators.ordered import medians, with_even_blocks, with_max_before
 from hearthwatt.plans.points import dated_points
 from hearthwatt.plans.telemetry import is_accepted
 from hearthwatt.sources.inputs import read_table
@@ -49,48 +49,21 @@ def daily_quality(readings: DataFrame) -> DataFrame:
 def sag_episodes(readings: DataFrame) -> DataFrame:
     """Longest runs of a home's low-voltage points, ended by a normal point or an hour without any.
 
-    Points are only sorted within one hour of one home, where the number of normal points so far tells
-    the runs apart. A run that opens an hour then takes over the name of the run that closed the hour
-    before, if they are close enough.
+    A low point opens an episode unless it closely follows another, and belongs to the last one opened.
+    Both look-backs go block by block, so a large home is sorted by many tasks.
     """
-    hour = ["hogar", "hour"]
-    in_hour = Window.partitionBy(*hour).orderBy("tm", "reading_id")
-    normals = F.count_if(~is_low_voltage())
-    lows = checkpointed(
-        dated_points(readings)
-        .where(is_finite("v"))
-        .select("hogar", slot_number("tm", EPISODE_GAP_MS).alias("hour"), "tm", "reading_id", "id_disp", "v")
-        .withColumns(
-            {
-                "run": normals.over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-                "last_run": normals.over(in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
-        .where(is_low_voltage())
-    )
-
-    opens, closes = F.col("run") == 0, F.col("run") == F.col("last_run")
-    previous_close = F.lag("closed_at").over(Window.partitionBy("hogar").orderBy("hour"))
-    passes_through = F.col("continues") & (F.col("last_run") == 0)
-    closing_name = F.when(~passes_through, F.struct("hour", F.col("last_run").alias("run")))
-    continued = (
-        lows.groupBy(*hour, "last_run")
-        .agg(
-            F.min(F.when(opens, F.col("tm"))).alias("opened_at"),
-            F.max(F.when(closes, F.col("tm"))).alias("closed_at"),
-        )
-        .withColumn("continues", (F.col("opened_at") - previous_close <= EPISODE_GAP_MS).eqNullSafe(True))
-        .withColumn("inherited", F.last(closing_name, ignorenulls=True).over(earlier_rows(["hogar"], ["hour"])))
-        .where("continues")
-        .select(*hour, "inherited")
-    )
-    first = F.min(F.struct("tm", "reading_id"))
+    home, order = ["hogar"], ["tm", "reading_id"]
+    points = dated_points(readings).where(is_finite("v"))
+    blocked = with_even_blocks(points.select(*home, *order, "id_disp", "v"), "block", home, order)
+    followed = with_max_before(blocked, "previous", F.struct(*order, "v"), home, order, "block")
+    continues = (F.col("previous.v") < LOW_VOLTAGE_V) & (F.col("tm") - F.col("previous.tm") <= EPISODE_GAP_MS)
+    opens = F.when(~continues.eqNullSafe(True), F.struct(*order))
+    lows = checkpointed(followed.where(is_low_voltage()).withColumn("opens", opens).drop("previous"))
     return (
-        lows.join(continued, hour, "left")
-        .groupBy("hogar", F.coalesce(F.when(opens, F.col("inherited")), F.struct("hour", "run")))
+        with_max_before(lows, "opened", "opens", home, order, "block")
+        .groupBy("hogar", F.coalesce("opens.reading_id", "opened.reading_id").alias("first_reading_id"))
         .agg(
-            first["reading_id"].alias("first_reading_id"),
-            first["tm"].alias("start_tm"),
+            F.min("tm").alias("start_tm"),
             F.max("tm").alias("end_tm"),
             F.count("*").alias("points"),
             F.count_distinct("id_disp").alias("devices"),

@@ -14,10 +14,20 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams checkpoint intermediate results in every batch; Spark removes them once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream can generate more classes than Spark keeps, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one machine and small tables, where setting up tasks takes longer than running them.
+SMALL_DATA_SETTINGS = {
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import heapq
+from collections.abc import Collection
+from itertools import batched, chain, pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import DAY_MS, MINUTE_MS, slot_start
@@ -19,6 +23,7 @@ from hearthwatt.streaming.point_memory import SENDER_DAY, point_memory, revised_
 from hearthwatt.streaming.runner import CATCH_UP, Pace, run_stream
 
 RUN_GAP_MS = 45 * MINUTE_MS
+_STRETCHES = 8
 
 DISTINCT_READINGS = Table(
     "distinct_readings",
@@ -90,7 +95,7 @@ def _update_runs(tx: Transaction, batch: DataFrame, _: int) -> None:
     pieces = redone.select(*SENDER, F.inline("runs"))
     outdated = None
     if tx.folders(DEVICE_RUNS) and (days := DAY_RUNS.days_of(redone)):
-        stored = tx.read(DEVICE_RUNS, range(min(days) - 1, LAST_FILED_DAY + 1))
+        stored = tx.read(DEVICE_RUNS, range(min(days) - 1, LAST_FILED_DAY + 1)).where(_may_reach(days))
         near = _on_each_day(stored, RUN_GAP_MS).join(redone, list(SENDER_DAY), "left_semi")
         outdated = tx.cached(near.select(*SENDER, "start_tm", "end_tm").distinct())
         other_days = _on_each_day(outdated, 0).join(redone, list(SENDER_DAY), "left_anti")
@@ -101,6 +106,20 @@ def _update_runs(tx: Transaction, batch: DataFrame, _: int) -> None:
     tx.upsert(DEVICE_RUNS, join_runs(pieces, *SENDER), removing=outdated)
 
 
+def _may_reach(filed_days: Collection[int]) -> Column:
+    """Whether a run comes near one of a few stretches that cover the days.
+
+    Parquet answers this from its statistics, so a stray reading dated 1970 does not have all runs since read.
+    """
+    days = sorted(filed_days)
+    breaks = sorted(heapq.nlargest(_STRETCHES - 1, pairwise(days), key=lambda pair: pair[1] - pair[0]))
+    near = F.lit(False)
+    for first, last in batched([days[0], *chain.from_iterable(breaks), days[-1]], 2):
+        starts_in_time = F.lit(last == LAST_FILED_DAY) | (F.col("start_tm") < (last + 1) * DAY_MS + RUN_GAP_MS)
+        near |= starts_in_time & (F.col("end_tm") >= first * DAY_MS - RUN_GAP_MS)
+    return near
+
+
 def _on_each_day(runs: DataFrame, margin_ms: int) -> DataFrame:
     days = F.sequence(slot_start(F.col("start_tm") - margin_ms, DAY_MS), F.col("end_tm") + margin_ms, F.lit(DAY_MS))
     return runs.withColumn("day_ms", F.explode(days))

@@ -1,7 +1,7 @@
 """DuckDB statements of what the streams in :mod:`hearthwatt.streaming.records` end with."""
 
 from hearthwatt.plans.context_sql import loaded_context
-from hearthwatt.plans.points_sql import TOPIC_POINTS, utc_day
+from hearthwatt.plans.points_sql import TOPIC_POINTS, utc_day, whole_ms
 from hearthwatt.plans.telemetry_sql import ACCEPTED, DECODED_RECORDS, HIGH_POWER, LOW_VOLTAGE, POWER, UNMEASURED
 
 TELEMETRY_INGEST_STREAM = f"""
@@ -25,7 +25,7 @@ FROM decoded
 STREAM_INGEST_METRICS = f"""
 WITH {DECODED_RECORDS},
 delivered AS (SELECT *, {ACCEPTED} AS is_accepted, unnest(range(deliveries)) FROM decoded)
-SELECT topic, {utc_day("epoch_us(arrived_at) // 1000")} AS day, count(*) AS records,
+SELECT topic, {utc_day(whole_ms("arrived_at"))} AS day, count(*) AS records,
        sum(payload_bytes)::BIGINT AS payload_bytes, count(*) FILTER (is_accepted) AS accepted,
        count(*) FILTER (NOT is_accepted) AS dropped, count(*) FILTER (is_accepted AND {LOW_VOLTAGE}) AS low_voltage,
        count(*) FILTER (is_accepted AND {HIGH_POWER}) AS high_power,

@@ -29,7 +29,8 @@ def hourly_extremes(records: DataFrame, max_backlog: str = DEFAULT_MAX_BACKLOG)
     """The extremes of live voltage and of power per topic and hour of arrival, on batches and streams.
 
     Extremes do not change when a record is delivered twice, so no record has to be remembered. A stream
-    closes an hour once it has seen a record that arrived ``max_backlog`` after it.
+    closes an hour once it has seen a record that arrived ``max_backlog`` after it. Hours before 1970
+    are closed from the start.
     """
     lowest = F.min(F.struct("v", "hogar"))
     return (

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from hearthwatt.operators import skew
-from hearthwatt.session import build_session
+from hearthwatt.session import SMALL_DATA_SETTINGS, build_session
 from tests.support.awkward import awkward_tables
 from tests.support.settings import settings
 from tests.support.tables import write_tables
@@ -17,11 +17,11 @@ def spark():
     session = build_session(
         "hearthwatt tests",
         {
+            **SMALL_DATA_SETTINGS,
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

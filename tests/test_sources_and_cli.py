@@ -76,6 +76,15 @@ def test_one_job_reads_what_another_has_stored(spark, tmp_path, target, capsys):
     assert f"{target}/homes/" in capsys.readouterr().out
 
 
+def test_compacting_keeps_the_rows_and_drops_overwritten_versions(spark, tmp_path, target):
+    for offset in range(2):
+        delivery = records({"hogar": "H", "id_disp": "D", "E": offset, "tm": 1}, start=offset)
+        source = write_tables(tmp_path / "source", {TOPIC_RECORDS: delivery})
+        main(["telemetry_ingest_stream", source, "--target", target])
+    main(["compact", target])
+    assert rows_of(Warehouse(spark, target).snapshot().versions(POINTS).select("energy_wh")) == [(1.0,)]
+
+
 def test_running_a_stream(spark, tmp_path, target, capsys):
     source = write_tables(tmp_path / "odd name", {TOPIC_RECORDS: records({"hogar": "H", "id_disp": "D", "tm": 1})})
     main(["telemetry_ingest_stream", source, "--target", target, "--topic", "site", "--bytes-per-batch", "1000000"])

@@ -15,6 +15,7 @@ from hearthwatt.streaming.alerts import stream_alert_throttle
 from hearthwatt.streaming.devices import stream_device_runs
 from hearthwatt.streaming.records import ROUTES, context_sync_stream, telemetry_ingest_stream, topic_fanout_stream
 from hearthwatt.streaming.runner import Pace
+from hearthwatt.streaming.sites import stream_site_extremes
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.support.statements import STATED_JOBS, statement_of
@@ -107,6 +108,29 @@ def test_dead_letters_keep_their_bytes(spark, tmp_path, target):
     assert rows_of(dead_letters.select("msg_offset", "payload")) == [(1, b"\x9c\xf8"), (2, None)]
 
 
+def test_a_site_hour_takes_late_records_until_the_watermark_closes_it(spark, tmp_path, target):
+    def lowest_voltages(second, volts):
+        delivery = records({**READING, "V": volts}, start=second)
+        source = write_tables(tmp_path / "source", {TOPIC_RECORDS: delivery})
+        hours = stream_site_extremes(spark, source, target, max_backlog="2 hours")
+        return [volts for _, volts in rows_of(hours.select("hour_start", "min_voltage"))]
+
+    assert lowest_voltages(7_200, 230) == [230]
+    assert lowest_voltages(0, 220) == [220, 230]
+    assert lowest_voltages(14_400, 240) == [220, 230, 240]
+    assert lowest_voltages(1, 100) == [220, 230, 240]
+    assert lowest_voltages(7_201, 200) == [220, 200, 240]
+
+
+def test_runs_grow_across_midnight_on_days_that_lie_far_apart(spark, tmp_path, target):
+    midnights = [ms(f"{year}-03-01") for year in (*range(1970, 2030, 5), 2100, 9000)]
+    for delivery, offset in enumerate((-1, 600_000, -1_200_000)):
+        rows = readings(*({"tm": midnight + offset} for midnight in midnights), start=100 * delivery)
+        runs = stream_device_runs(spark, write_tables(tmp_path / "source", {READINGS: rows}), target)
+    expected = [(midnight - 1_200_000, midnight + 600_000, 3) for midnight in midnights]
+    assert rows_of(runs.select("start_tm", "end_tm", "points")) == expected
+
+
 def test_late_readings_join_and_revise_runs_that_last_for_weeks(spark, tmp_path, target):
     times = [ms("2024-01-01") + n * 1_800_000 for n in range(1_000)]
     rows = readings(*({"tm": time, "pmax": 900.0 if n == 3 else 250.0} for n, time in enumerate(times)))
