@@ -56,7 +56,7 @@ def lookup(
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        sized = rows.join(hot_keys, F.xxhash64(*_as_text(on)) == F.col("_key_hash"), "left")
+        sized = rows.join(hot_keys, _hash_of(on) == F.col("_key_hash"), "left")
         return sized.select(*rows.columns, lane.alias("_lane"))
 
     dealt = in_lanes(facts, F.pmod(F.hash(*spread_by, F.spark_partition_id()), lanes))
@@ -64,14 +64,21 @@ def lookup(
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
-def _as_text(names: Sequence[str]) -> list[Column]:
-    return [F.col(name).cast("string") for name in names]
+def split_off_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, whose groups a task can take whole, and the rows of hot keys."""
+    hot_keys = F.broadcast(_hot_keys(rows, key))
+    is_hot = _hash_of(key) == F.col("_key_hash")
+    return rows.join(hot_keys, is_hot, "left_anti"), rows.join(hot_keys, is_hot, "left_semi")
+
+
+def _hash_of(key: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast("string") for name in key))
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """At most MAX_HOT_KEYS rows of 12 bytes: the hash of a key and how many lanes it needs."""
     return (
-        rows.groupBy(F.xxhash64(*_as_text(key)).alias("_key_hash"))
+        rows.groupBy(_hash_of(key).alias("_key_hash"))
         .agg(F.least(F.ceil(F.count("*") / ROWS_PER_LANE), F.lit(MAX_LANES)).cast("int").alias("_lanes"))
         .where(F.col("_lanes") > 1)
         .orderBy(F.desc("_lanes"), "_key_hash")

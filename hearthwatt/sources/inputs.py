@@ -1,6 +1,7 @@
 """Input tables, as batches or streams, from a folder of ``NAME.parquet`` files or directories.
 
-The folder may also be the root of a warehouse, so that one job reads what another has stored.
+The folder may also be the root of a warehouse, so that one job reads the context tables that another
+has stored. Feeds, which others keep adding files to, are always read from their files.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthwatt.model import CONTEXT
 from hearthwatt.sources.table import Table
 from hearthwatt.sources.warehouse import Warehouse
 
@@ -19,11 +21,11 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables, in the order given. One that a job has published there takes precedence."""
+    """Read several tables, in the order given. A published context table takes the place of its export."""
     published = Warehouse(spark, source).snapshot()
 
     def read(table: Table) -> DataFrame:
-        if published.exists(table):
+        if table in CONTEXT and published.exists(table):
             return published.read(table)
         return spark.read.schema(table.ddl).parquet(f"{source.rstrip('/')}/{table.name}.parquet")
 

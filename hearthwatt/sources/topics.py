@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -32,15 +33,25 @@ class Topics:
     topic: str | None = None
     prefix: str = ""
 
+    @property
+    def is_kafka(self) -> bool:
+        """Whether the records come from a broker rather than the archive."""
+        return self.source.startswith(KAFKA_SCHEME)
+
+    @property
+    def fingerprint(self) -> str:
+        """A name for this choice, under which a stream keeps its position. It outlasts a change of address."""
+        return hashlib.sha256(repr((self.is_kafka, self.prefix, self.topic)).encode()).hexdigest()[:12]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All records from the first offset to the current last one."""
-        if self.source.startswith(KAFKA_SCHEME):
+        if self.is_kafka:
             return from_kafka(spark.read.format("kafka").options(**self.kafka_options()).load())
         return self._chosen(read_table(spark, self.source, TOPIC_RECORDS))
 
     def stream(self, spark: SparkSession, bytes_per_batch: int | None = None) -> DataFrame:
         """All records from the first offset on, as a stream."""
-        if self.source.startswith(KAFKA_SCHEME):
+        if self.is_kafka:
             return from_kafka(spark.readStream.format("kafka").options(**self.kafka_options(bytes_per_batch)).load())
         return self._chosen(stream_table(spark, self.source, TOPIC_RECORDS, bytes_per_batch))
 

@@ -69,5 +69,7 @@ def stream_site_extremes(
     def store_changes(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
         tx.append(SITE_HOURS, changed.withColumn("batch_id", F.lit(batch_id)))
 
-    hours = hourly_extremes(Topics(source, topic, topic_prefix).stream(spark, pace.bytes_per_batch), max_backlog)
-    return run_stream("site_extremes", hours, target, store_changes, pace, "update").read(SITE_HOURS).drop("batch_id")
+    topics = Topics(source, topic, topic_prefix)
+    hours = hourly_extremes(topics.stream(spark, pace.bytes_per_batch), max_backlog)
+    tables = run_stream(f"site_extremes-{topics.fingerprint}", hours, target, store_changes, pace, "update")
+    return tables.read(SITE_HOURS).drop("batch_id")

@@ -138,6 +138,14 @@ def test_deleting_reaches_the_loaded_anomalies_and_bills(spark, tmp_path):
     assert rows_of(stored.read(model.ENERGY_BILLS).select("home_id")) == [("B",)]
 
 
+def test_reports_filed_after_a_deletion_are_still_read(spark, tmp_path):
+    tables = {model.DEVICES: [], model.REMOVAL_REQUESTS: [], model.ANOMALY_LOG: [{"anomaly_id": 1}]}
+    folder = write_tables(tmp_path, tables)
+    removals.delete_set_null(spark, folder, folder)
+    write_tables(tmp_path, {model.ANOMALY_LOG: [{"anomaly_id": 2}]})
+    assert rows_of(read_table(spark, folder, model.ANOMALY_LOG).select("anomaly_id")) == [(1,), (2,)]
+
+
 def test_restricted_deletion_writes_exactly_what_it_reports(spark, awkward, target):
     verdicts = rows_of(removals.delete_restrict(spark, awkward, target))
     for table in model.REGISTRY[:-1]:

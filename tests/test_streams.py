@@ -79,6 +79,14 @@ def test_ingest_takes_a_topic_and_a_prefix(spark, tmp_path):
     assert rows_of(telemetry_ingest_stream(spark, source, topic_prefix="a.").select("hogar")) == [("a.x",), ("a.y",)]
 
 
+def test_each_choice_of_topics_is_read_from_its_start(spark, tmp_path, target):
+    one_each = [records({**READING, "hogar": name}, topic=name)[0] for name in ("x", "../y")]
+    source = write_tables(tmp_path / "source", {TOPIC_RECORDS: one_each})
+    telemetry_ingest_stream(spark, source, target, topic="x")
+    points = telemetry_ingest_stream(spark, source, target, topic="../y")
+    assert rows_of(points.select("hogar")) == [("../y",), ("x",)]
+
+
 def test_ingest_reports_batches_skips_empty_ones_and_keeps_bad_bytes(spark, tmp_path, target, caplog):
     write_tables(tmp_path / "source", {TOPIC_RECORDS: []})
     # The second payload is made-up junk.
