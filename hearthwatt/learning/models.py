@@ -53,9 +53,8 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel | None, sco
         folder = f"_models/{name}/{uuid.uuid4().hex}"
         model.save(f"{warehouse.root}/{folder}")
     log.info("%s: %s on %d rows is %s; the baseline's is %s", name, *score)
-    run = {"model": name, "trained_at": F.current_timestamp(), "folder": folder, **score._asdict()}
     with warehouse.transaction() as tx:
-        tx.append(MODEL_RUNS, tx.spark.range(1, numPartitions=1).withColumns({k: F.lit(v) for k, v in run.items()}))
+        tx.append_row(MODEL_RUNS, model=name, trained_at=F.current_timestamp(), folder=folder, **score._asdict())
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

@@ -97,7 +97,7 @@ class OnDelete(Enum):
 
     RESTRICT = "the parent stays"
     CASCADE = "they go too"
-    SET_NULL = "they lose the reference"
+    SET_NULL = "they stay, without a parent"
 
 
 @dataclass(frozen=True)

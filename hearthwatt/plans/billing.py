@@ -38,14 +38,10 @@ def period_starts(billing_day: date) -> list[date]:
     return [billing_day - timedelta(days=BILLING_PERIOD_DAYS * back) for back in range(PERIODS_PER_RUN, 0, -1)]
 
 
-def _is_billed(billing_day: date) -> Column:
-    return F.col("tm").between(epoch_ms(period_starts(billing_day)[0]), epoch_ms(billing_day) - 1)
-
-
 def sender_usage(points: DataFrame, units: DataFrame, billing_day: date) -> DataFrame:
     """Exact ``kwh`` per sender and billed period. ``kind`` is null unless ``units`` knows the sender."""
     return (
-        points.where(_is_billed(billing_day))
+        points.where(F.col("tm").between(epoch_ms(period_starts(billing_day)[0]), epoch_ms(billing_day) - 1))
         .groupBy(*SENDER, billing_period_start(utc_date("tm"), billing_day).alias("billing_period_start"))
         .agg(or_zero(F.sum(billable_kwh("e"))).cast("decimal(30,6)").alias("kwh"))
         .join(units, list(SENDER), "left")
@@ -90,21 +86,16 @@ def bills_from_usage(usage: DataFrame, homes: DataFrame, tariffs: DataFrame, bil
 def late_changes(readings: DataFrame, homes: DataFrame, tariffs: DataFrame, units: DataFrame, day: date) -> DataFrame:
     """The bills up to ``day`` whose cost was changed by readings received after the end of their period.
 
-    ``correction`` is what the home still owes, or gets back if it is negative. Bills are worked out only
-    for homes that have such readings.
+    ``correction`` is what the home still owes, or gets back if it is negative.
     """
     period_end = F.date_add(billing_period_start(utc_date("tm"), day), BILLING_PERIOD_DAYS)
     on_time = utc_date(F.unix_millis("received_at")) < period_end
-    billed = readings.where(_is_billed(day))
-    late_homes = staged(billed.where(~on_time).select("hogar").distinct())
-    affected = lookup(billed, late_homes, ["hogar"], "left_semi", spread_by=["reading_id"])
-    homes = homes.join(late_homes, F.col("home_id") == F.col("hogar"), "left_semi")
 
     def bills(known: DataFrame, name: str) -> DataFrame:
         priced = bills_from_usage(sender_usage(latest_points(known), units, day), homes, tariffs, day)
         return priced.selectExpr(*ENERGY_BILLS.key, f"grid_import_kwh {name}_import_kwh", f"total_cost {name}_cost")
 
-    both = bills(affected.where(on_time), "issued").join(bills(affected, "final"), list(ENERGY_BILLS.key))
+    both = bills(readings.where(on_time), "issued").join(bills(readings, "final"), list(ENERGY_BILLS.key))
     changed = both.withColumn("correction", F.col("final_cost") - F.col("issued_cost")).where("correction <> 0")
     amounts = changed.drop(*ENERGY_BILLS.key).columns
     return changed.withColumns({name: F.col(name).cast("double") for name in amounts})

@@ -1,4 +1,4 @@
-"""Deleting registry rows on request, with the consequences that the declared references call for.
+"""Deleting registry rows on request, with the consequences that the foreign keys call for.
 
 The jobs work on the target's tables, or on the source's where the target has none yet, and publish
 all changed tables together. Every dependent table that the target holds, such as the loaded anomalies
@@ -55,7 +55,7 @@ class Removal:
 
 
 def apply_removals(tables: Mapping[Table, DataFrame], requests: DataFrame) -> Removal:
-    """Carry out the requests on the given tables, following the references among them."""
+    """Carry out the requests on the given tables, following the foreign keys among them."""
     removal = Removal(dict(tables))
     for stage in REMOVAL_STAGES:
         parents = [table for table in stage if table in tables]
@@ -144,6 +144,6 @@ def delete_cascade(spark: SparkSession, source: str, target: str | None = None)
 
 @job
 def delete_set_null(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Delete requested devices but keep their fault reports, without the reference to the device."""
+    """Delete requested devices but keep their fault reports, which then name no device."""
     reports = _remove(spark, source, target, (DEVICES, ANOMALY_LOG)).remaining[ANOMALY_LOG]
     return reports.select("anomaly_id", "home_id", "device_id", "detected_at", "anomaly_type", "detached")

@@ -220,6 +220,11 @@ class Transaction(Snapshot):
         self._kept.setdefault(table, super()._all_folders(table))
         self._writes[table].append(self._start_write(table, rows, unique_keys))
 
+    def append_row(self, table: Table, **values: object) -> None:
+        """Add one row of constants, such as an entry in a log."""
+        row = self.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in values.items()})
+        self.append(table, row)
+
     def appended(self, table: Table) -> DataFrame:
         """The rows that this transaction has added to a table, read back from their files."""
         return self._scan(table, self._new_folders(table))

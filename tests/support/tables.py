@@ -72,5 +72,7 @@ def write_tables(folder: Path, tables: Mapping[Table, Rows]) -> str:
         directory = folder / f"{table.name}.parquet"
         directory.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
-        pq.write_table(content, directory / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see a file before it is whole.
+        pq.write_table(content, directory / "_unfinished")
+        (directory / "_unfinished").rename(directory / f"{uuid.uuid4().hex}.parquet")
     return str(folder)

@@ -7,7 +7,7 @@ import pytest
 from hearthwatt.model import HOMES, READINGS, TOPIC_RECORDS
 from hearthwatt.operators.skew import MAX_HOT_KEYS, lookup
 from hearthwatt.plans.billing import tariff_revenue
-from hearthwatt.plans.energy import top_consumers
+from hearthwatt.plans.energy import home_peak_demand, top_consumers
 from hearthwatt.plans.points import latest_points, with_point_fields
 from hearthwatt.plans.registry import home_inventory
 from hearthwatt.plans.telemetry import clean_readings, with_reading_fields
@@ -49,6 +49,13 @@ def test_device_lists_are_gathered_only_if_asked_for(spark, sample, plan_of):
     assert "collect_list" not in plan_of(home_inventory(spark, sample).drop("device_ids"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_salting_still_leaves_unused_measures_unread(spark, sample, plan_of):
+    schemas = re.findall(r"ReadSchema: \S+", plan_of(home_peak_demand(spark, sample), "formatted"))
+    assert any(",e:double" in schema for schema in schemas)
+    assert not any(",v:double" in schema for schema in schemas)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_of_a_large_dimension_only_the_bounded_list_of_hot_keys_is_broadcast(spark, sample, plan_of):
     readings, homes = read_tables(spark, sample, READINGS, HOMES)

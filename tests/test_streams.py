@@ -1,7 +1,9 @@
 """Streams end with the same tables however their input is cut into batches, and whenever they stop."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,13 @@ from hearthwatt.sources.warehouse import Transaction, Warehouse
 from hearthwatt.streaming import runner
 from hearthwatt.streaming.alerts import stream_alert_throttle
 from hearthwatt.streaming.devices import stream_device_runs
-from hearthwatt.streaming.records import ROUTES, context_sync_stream, telemetry_ingest_stream, topic_fanout_stream
+from hearthwatt.streaming.records import (
+    INGEST_BATCHES,
+    ROUTES,
+    context_sync_stream,
+    telemetry_ingest_stream,
+    topic_fanout_stream,
+)
 from hearthwatt.streaming.runner import Pace
 from hearthwatt.streaming.sites import stream_site_extremes
 from tests.support.awkward import awkward_tables
@@ -97,6 +105,28 @@ def test_ingest_reports_batches_skips_empty_ones_and_keeps_bad_bytes(spark, tmp_
     stored = Warehouse(spark, target).snapshot()
     assert points.count() == len(stored.folders(POINTS)) == 1
     assert rows_of(stored.read(REJECTED_RECORDS).select("reason", "payload")) == [("malformed", b"\xff{")]
+    assert rows_of(stored.read(INGEST_BATCHES).select("records", "rejected")) == [(2, 1)]
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path, target):
+    def deliver(offset):
+        return write_tables(tmp_path / "source", {TOPIC_RECORDS: records({**READING, "tm": offset}, start=offset)})
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(telemetry_ingest_stream, spark, deliver(0), target, pace=Pace(interval="1 second"))
+        while not spark.streams.active and not running.done():
+            sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert Warehouse(spark, target).read(POINTS).count() == 1
+            deliver(1)
+            # The first wait may end with a trigger that looked for files just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result().select("tm")) == [(0,), (1,)]
 
 
 def test_a_long_stream_merges_its_folders(spark, tmp_path, target, monkeypatch):
