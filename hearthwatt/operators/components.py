@@ -25,9 +25,9 @@ _BATCHES_PER_COLLAPSE = 50
 
 
 def edges_within_groups(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
-    """Edges that connect all nodes of each group: one from every member to the lowest, not all pairs."""
+    """Edges that connect all nodes of each group: one from every other member to the lowest, not all pairs."""
     linked = with_group_totals(members, group, F.min(node).alias("peer"), spread_by=[node])
-    return linked.select(F.col(node).alias("node"), "peer")
+    return linked.select(F.col(node).alias("node"), "peer").where("node <> peer")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,10 @@ Two nodes and two shared tokens form a cycle of length four. Following Chiba and
 of highest degree, along paths of two steps through corners of lower degree. An incidence therefore
 costs the smaller of its two degrees: a token that all nodes have, or a node that has all tokens, is a
 start of paths but never their middle, so its neighbours are not paired with each other.
+
+That still costs much where many nodes share many tokens. But there nearly every node shares two with
+one of a few hubs, which a linear pass finds. Only what might link the groups that this forms is then
+searched for cycles.
 """
 
 from __future__ import annotations
@@ -12,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.operators.components import edges_within_groups
-from hearthwatt.operators.skew import with_group_totals
+from hearthwatt.operators.components import connected_components, edges_within_groups
+from hearthwatt.operators.skew import lookup, with_group_totals
 from hearthwatt.sources.scratch import staged
 
 # A middle corner with more neighbours than this is worked on by several tasks.
 NEIGHBOURS_PER_LANE = 512
+# Beyond this many paths per incidence, it pays to settle what hubs can settle first.
+DENSE_PATHS_PER_INCIDENCE = 16
 
 
 def edges_for_two_shared(incidences: DataFrame) -> DataFrame:
@@ -25,16 +31,58 @@ def edges_for_two_shared(incidences: DataFrame) -> DataFrame:
 
     ``incidences`` has distinct rows of two text columns, ``node`` and ``token``.
     """
+    shared = _with_degrees(incidences)
+    (paths_per_incidence,) = shared.agg(F.avg(F.least("node_degree", "token_degree"))).first()
+    if (paths_per_incidence or 0) <= DENSE_PATHS_PER_INCIDENCE:
+        return _edges_from_cycles(shared)
+
+    groups = connected_components(_edges_to_hubs(shared)).withColumnRenamed("component", "peer")
+    settled = staged(groups.select("node", "peer").where("node <> peer"))
+    grouped = lookup(shared.select("node", "token"), settled, ["node"], spread_by=["token"])
+    unsettled = _between_groups(staged(grouped.select("node", "token", F.coalesce("peer", "node").alias("group"))))
+    return settled.unionByName(_edges_from_cycles(_with_degrees(unsettled)))
+
+
+def _between_groups(incidences: DataFrame) -> DataFrame:
+    """The incidences that could link nodes of different groups.
+
+    Such groups share two tokens when each is taken as a single node, which leaves little to search.
+    A token matters only where several of the groups that are connected in that way have it.
+    """
+    as_single_nodes = incidences.select(F.col("group").alias("node"), "token").distinct()
+    related = connected_components(_edges_from_cycles(_with_degrees(as_single_nodes)))
+    related = staged(related.select(F.col("node").alias("group"), "component"))
+    candidates = lookup(incidences, related, ["group"], "inner", spread_by=["node", "token"])
+    is_between = (F.min("group") < F.max("group")).alias("is_between")
+    flagged = with_group_totals(candidates, ["component", "token"], is_between, spread_by=["node"])
+    return staged(flagged.where("is_between").select("node", "token"))
+
+
+def _with_degrees(incidences: DataFrame) -> DataFrame:
+    """Add the degree of both sides, without the tokens and then the nodes that occur only once."""
     for side, other in (("token", "node"), ("node", "token")):
         degree = f"{side}_degree"
         counted = with_group_totals(incidences, [side], F.count("*").alias(degree), spread_by=[other])
         incidences = counted.where(F.col(degree) > 1)
+    return staged(incidences)
 
+
+def _occurring_twice(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node", "peer").count().where(F.col("count") > 1).drop("count")
+
+
+def _edges_to_hubs(shared: DataFrame) -> DataFrame:
+    """A token's hub is its node with the most tokens. Link each node to any that is the hub of two of its own."""
+    hub = F.max(F.struct("node_degree", "node"))["node"].alias("peer")
+    return _occurring_twice(with_group_totals(shared, ["token"], hub, spread_by=["node"]))
+
+
+def _edges_from_cycles(shared: DataFrame) -> DataFrame:
     node, token = (
         F.struct(F.col(f"{side}_degree").alias("degree"), F.lit(side).alias("side"), F.col(side).alias("name"))
         for side in ("node", "token")
     )
-    steps = staged(incidences.select(F.stack(F.lit(2), node, token, token, node).alias("middle", "end")))
+    steps = shared.select(F.stack(F.lit(2), node, token, token, node).alias("middle", "end"))
     lanes = F.ceil(F.col("middle.degree") / NEIGHBOURS_PER_LANE)
     first_steps = steps.where(F.col("end") > F.col("middle")).select(
         F.col("end").alias("start"), "middle", F.pmod(F.hash("end"), lanes).alias("lane")
@@ -45,13 +93,6 @@ def edges_for_two_shared(incidences: DataFrame) -> DataFrame:
         .where(F.col("end") < F.col("start"))
         .selectExpr("start.side", "start.name start", "middle.name middle", "end.name end")
     )
-
-    between_nodes = (
-        paths.where(F.col("side") == "node")
-        .groupBy(F.col("start").alias("node"), F.col("end").alias("peer"))
-        .count()
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
+    between_nodes = _occurring_twice(paths.where(F.col("side") == "node").selectExpr("start node", "end peer"))
     through_nodes = edges_within_groups(paths.where(F.col("side") == "token"), ["start", "end"], "middle")
     return between_nodes.unionByName(through_nodes)

@@ -184,7 +184,9 @@ def test_components_of_chains_and_hubs_that_span_tasks(spark, random, monkeypatc
     assert rows_of(found) == brute_force_components(edges)
 
 
-def test_two_shared_tokens_with_a_hot_token_and_a_hot_node(spark, random, monkeypatch):
+@pytest.mark.parametrize("dense_from", [1_000, 0])
+def test_two_shared_tokens_with_a_hot_token_and_a_hot_node(spark, random, monkeypatch, dense_from):
+    monkeypatch.setattr(overlap, "DENSE_PATHS_PER_INCIDENCE", dense_from)
     monkeypatch.setattr(overlap, "NEIGHBOURS_PER_LANE", 3)
     tokens = {f"n{n}": {f"t{random.randint(0, 250)}" for _ in range(random.randint(1, 4))} for n in range(150)}
     for node in random.sample(sorted(tokens), 60):
@@ -195,3 +197,17 @@ def test_two_shared_tokens_with_a_hot_token_and_a_hot_node(spark, random, monkey
     expected = brute_force_components(all_links)
     assert len({group for _, group, _ in expected}) > 3
     assert brute_force_components(rows_of(overlap.edges_for_two_shared(incidences))) == expected
+
+
+def test_dense_groups_take_one_edge_per_node_and_keep_links_that_pass_no_hub(spark):
+    tokens = {f"{line}{n}": {f"{line}-t{t}" for t in range(40)} for line in "abc" for n in range(50)}
+    for held in tokens.values():
+        held.add("common")
+    tokens |= {"a-small": {"a-t0", "a-t1", "x", "y"}, "b-small": {"b-t0", "b-t1", "x", "y"}}
+    tokens["c0"].add("x")
+    tokens["c1"].add("y")
+    incidences = tuples(spark, "node string, token string", ((n, t) for n, held in tokens.items() for t in held))
+    expected = brute_force_components((a, b) for a, b in combinations(tokens, 2) if len(tokens[a] & tokens[b]) >= 2)
+    edges = rows_of(overlap.edges_for_two_shared(incidences))
+    assert {size for _, _, size in expected} == {50, 102}
+    assert brute_force_components(edges) == expected and len(edges) <= len(tokens)
