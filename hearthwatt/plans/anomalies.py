@@ -168,7 +168,7 @@ def last_readings(reports: DataFrame, readings: DataFrame) -> DataFrame:
     )
     events = readings.withColumnsRenamed(_AS_IN_REPORTS).select(*device, "tm", "reading_id", "v", "i")
     answers = latest_events(questions, events, device, "detected_ms", ["tm", "reading_id"], LAST_READING_MAX_AGE_MS)
-    return questions.join(answers, [*device, "detected_ms"], "left").select(
+    return lookup(questions, answers, [*device, "detected_ms"], spread_by=["anomaly_id"]).select(
         "anomaly_id", *device, "reading_id", (F.col("detected_ms") - F.col("tm")).alias("age_ms"), "v", "i"
     )
 

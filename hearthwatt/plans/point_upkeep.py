@@ -127,14 +127,14 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
 
 
 def refresh_hourly_rollup(tx: Transaction, readings: DataFrame, arrivals: DataFrame) -> None:
-    """Recompute, from all ``readings``, just the hours that the new ``arrivals`` among them touch."""
+    """Replace the hours that the new ``arrivals`` touch, worked out from all ``readings`` of their days."""
 
     def with_hour(rows: DataFrame) -> DataFrame:
         return clean_readings(rows).where(in_calendar("tm")).withColumn("hour_ms", slot_start("tm", HOUR_MS))
 
     touched = with_hour(arrivals).select(*HOURLY_ROLLUP.key)
     same_days = with_hour(readings).where(HOURLY_ROLLUP.filed_day().isin(HOURLY_ROLLUP.days_of(touched)))
-    tx.upsert(HOURLY_ROLLUP, hourly_rollup(same_days.join(touched.distinct(), list(HOURLY_ROLLUP.key), "left_semi")))
+    tx.upsert(HOURLY_ROLLUP, hourly_rollup(same_days).join(touched.distinct(), list(HOURLY_ROLLUP.key), "left_semi"))
 
 
 @job

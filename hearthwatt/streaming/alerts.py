@@ -81,7 +81,7 @@ def report_verdicts(reports: DataFrame, evidence: DataFrame) -> DataFrame:
     key, bounds = ["home_id", "anomaly_type"], ("from_tm", "to_tm")
     spans = reports.withColumns(dict(zip(bounds, ms_around("detected_at", EVIDENCE_REACH_MS))))
     found = events_between(spans, evidence, key, bounds, "tm", EVIDENCE_REACH_MS)
-    return spans.join(found, [*key, *bounds]).select(
+    return lookup(spans, found, [*key, *bounds], "inner", spread_by=["anomaly_id"]).select(
         *reports.columns,
         F.col("events").alias("evidence_readings"),
         F.col("first_time").alias("first_tm"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.functions.clock import DAY_MS, in_calendar, slot_start
 from hearthwatt.model import POINT_KEY, READINGS, SENDER, SERIES_DDL
+from hearthwatt.operators.skew import lookup
 from hearthwatt.plans.points import latest_points
 from hearthwatt.plans.telemetry import clean_readings
 from hearthwatt.sources.inputs import stream_table
@@ -17,7 +18,7 @@ SENDER_DAY = (*SENDER, "day_ms")
 
 
 def point_memory(name: str) -> Table:
-    """A table for the energy and peak power of every reading that one stream has seen."""
+    """A table for the energy and peak power of every point that one stream has seen."""
     ddl = f"{SERIES_DDL}, tm bigint, reading_id bigint, e double, pmax double"
     return Table(name, ddl, POINT_KEY, time="tm", version=("reading_id",))
 
@@ -31,10 +32,11 @@ def stream_dated_readings(spark: SparkSession, source: str, pace: Pace) -> DataF
 def revised_days(tx: Transaction, memory: Table, batch: DataFrame) -> DataFrame:
     """Remember a batch, and return all current points of each sender and ``day_ms`` that it touches."""
     day = slot_start("tm", DAY_MS)
-    versions = batch
+    points = arrived = tx.cached(latest_points(batch))
     if tx.folders(memory):
-        touched = batch.select(*SENDER, day.alias("day_ms")).distinct()
-        earlier = tx.versions(memory, memory.days_of(batch)).withColumn("day_ms", day)
-        versions = batch.unionByName(earlier.join(touched, list(SENDER_DAY), "left_semi").drop("day_ms"))
-    tx.append(memory, batch, unique_keys=False)
-    return latest_points(versions).withColumn("day_ms", day)
+        touched = arrived.select(*SENDER, day.alias("day_ms")).distinct()
+        same_days = tx.versions(memory, memory.days_of(arrived)).withColumn("day_ms", day)
+        earlier = lookup(same_days, touched, SENDER_DAY, "left_semi", spread_by=["reading_id"])
+        points = latest_points(arrived.unionByName(earlier.drop("day_ms")))
+    tx.append(memory, arrived)
+    return points.withColumn("day_ms", day)
