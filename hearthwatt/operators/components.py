@@ -1,4 +1,4 @@
-"""Connected components of a graph with text node names.
+"""Connected components of a graph whose nodes are texts or integers.
 
 Passes of large-star and small-star (Kiveris et al., "Connected Components in MapReduce and Beyond",
 2014) hang every node directly under the lowest node of its component. The number of edges never grows
@@ -78,12 +78,19 @@ def _collapse_locally(links: DataFrame) -> DataFrame:
             edges = pa.Table.from_batches(run)
             names = pa.chunked_array([*edges["node"].chunks, *edges["peer"].chunks]).unique().sort()
             node, peer = (pc.index_in(ends, value_set=names).to_numpy() for ends in edges.columns)
-            root = np.arange(len(names))
-            while (root[node] != root[peer]).any():
-                np.minimum.at(root, np.maximum(root[node], root[peer]), np.minimum(root[node], root[peer]))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = merged_roots(np.arange(len(names)), node, peer)
             leaves = np.flatnonzero(root != np.arange(len(names)))
             yield pa.record_batch([names.take(leaves), names.take(root[leaves])], names=["node", "peer"])
 
-    return links.select("node", "peer").mapInArrow(collapse, "node string, peer string")
+    node_type = dict(links.dtypes)["node"]
+    return links.select("node", "peer").mapInArrow(collapse, f"node {node_type}, peer {node_type}")
+
+
+def merged_roots(root: np.ndarray, node: np.ndarray, peer: np.ndarray) -> np.ndarray:
+    """Within a task: given each index's lowest connected index, the same after adding some edges."""
+    root = root.copy()
+    while (root[node] != root[peer]).any():
+        np.minimum.at(root, np.maximum(root[node], root[peer]), np.minimum(root[node], root[peer]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
