@@ -31,5 +31,6 @@ def all_jobs() -> dict[str, Job]:
     """Every job of the library, by name."""
     for package in map(importlib.import_module, _JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            importlib.import_module(module.name)
+            if not module.name.endswith("_sql"):
+                importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

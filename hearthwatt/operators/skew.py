@@ -13,8 +13,6 @@ MAX_LANES = 65_536
 # Only the most frequent keys are split. Any other key has under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 TOTAL_LANES = 1_024
-# Spark cuts files into splits of 4 MB or more, so with less than this half of the cores stay idle.
-_BYTES_TO_BUSY_A_CORE = 2 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -95,11 +93,3 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], *totals: Column, spre
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), F.lit(TOTAL_LANES)))
     groups = dealt.groupBy(*key).agg(*totals, F.collect_set("_lane").alias("_lane"))
     return dealt.join(groups.withColumn("_lane", F.explode("_lane")), [*key, "_lane"]).drop("_lane")
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out evenly before costly work. Large inputs and streams are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _BYTES_TO_BUSY_A_CORE:
-        return rows
-    return rows.repartition(cores)

@@ -24,7 +24,7 @@ from hearthwatt.functions.json_values import as_number, as_text, elements, field
 from hearthwatt.jobs import job
 from hearthwatt.model import ARRIVAL_ORDER, RECORD_KEY, STANDARD_TARIFFS
 from hearthwatt.operators.keys import first_per_key
-from hearthwatt.operators.skew import lookup, on_all_cores
+from hearthwatt.operators.skew import lookup
 from hearthwatt.sources.scratch import staged
 from hearthwatt.sources.topics import Topics
 
@@ -65,11 +65,8 @@ def listed_entries() -> Column:
 def config_messages(records: DataFrame) -> DataFrame:
     """The distinct configuration messages: where and when each arrived, and its ``entries``."""
     candidates = records.where(may_be_config()).select(*ARRIVAL_ORDER, "payload").distinct()
-    return (
-        on_all_cores(candidates)
-        .select(*ARRIVAL_ORDER, F.explode(F.array(listed_entries())).alias("entries"))
-        .where(F.col("entries").isNotNull())
-    )
+    parsed = candidates.select(*ARRIVAL_ORDER, F.explode(F.array(listed_entries())).alias("entries"))
+    return parsed.where(F.col("entries").isNotNull())
 
 
 def first_messages(records: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.model import ARRIVAL_ORDER, READING_FIELDS
-from hearthwatt.operators.skew import on_all_cores
 from hearthwatt.plans.points import POINTS, topic_point_rows
 from hearthwatt.plans.telemetry import REJECTED_RECORDS, is_accepted, with_reading_fields, with_reject_reason
 from hearthwatt.sources.warehouse import Transaction
@@ -14,7 +13,7 @@ from hearthwatt.sources.warehouse import Transaction
 
 def triage_records(records: DataFrame) -> DataFrame:
     """Decode records. Only those that are rejected have a ``reason`` and keep their ``payload``."""
-    decoded = with_reading_fields(on_all_cores(records.select(*ARRIVAL_ORDER, "payload")))
+    decoded = with_reading_fields(records.select(*ARRIVAL_ORDER, "payload"))
     return with_reject_reason(decoded).select(
         *ARRIVAL_ORDER, *READING_FIELDS, "reason", F.when(~is_accepted(), F.col("payload")).alias("payload")
     )

@@ -21,7 +21,6 @@ from hearthwatt.functions.measures import WH_PER_KWH, drawn_wh, fed_wh, finite,
 from hearthwatt.jobs import job
 from hearthwatt.model import POINT_KEY, READINGS, RECORD_KEY, SERIES, SERIES_DDL
 from hearthwatt.operators.keys import union_all
-from hearthwatt.operators.skew import on_all_cores
 from hearthwatt.plans.points import POINTS, archive_point_rows, dated_points, latest_points, topic_point_rows
 from hearthwatt.plans.telemetry import clean_readings, with_reading_fields
 from hearthwatt.sources.inputs import read_table
@@ -51,7 +50,7 @@ HOURLY_ROLLUP = Table(
 
 def replay_records(tx: Transaction, records: DataFrame) -> None:
     """Add the last record for each point to the point table, unless that very record is stored."""
-    replayed = topic_point_rows(with_reading_fields(on_all_cores(records)))
+    replayed = topic_point_rows(with_reading_fields(records))
     tx.append(POINTS, replayed.join(tx.versions(POINTS), list(RECORD_KEY), "left_anti"))
 
 

@@ -23,7 +23,6 @@ from hearthwatt.functions.measures import (
 )
 from hearthwatt.jobs import job
 from hearthwatt.model import ARRIVAL_DDL, ARRIVAL_ORDER, READING_FIELDS, READINGS, RECORD_KEY, SERIES, UNKNOWN
-from hearthwatt.operators.skew import on_all_cores
 from hearthwatt.plans.config import listed_entries
 from hearthwatt.sources.inputs import read_table
 from hearthwatt.sources.table import Table
@@ -143,8 +142,7 @@ def telemetry_parse(spark: SparkSession, source: str) -> DataFrame:
 @job
 def telemetry_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Quarantine each record that is not a usable reading, with the reason and its raw bytes."""
-    records = on_all_cores(Topics(source).read(spark))
-    rejects = with_reject_reason(with_reading_fields(records).where(~is_accepted()))
+    rejects = with_reject_reason(with_reading_fields(Topics(source).read(spark)).where(~is_accepted()))
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
         tx.insert_absent(REJECTED_RECORDS, REJECTED_RECORDS.conform(rejects).distinct())

@@ -13,7 +13,7 @@ from hearthwatt.operators import components, overlap
 from hearthwatt.operators.clamped_sum import with_clamped_sum
 from hearthwatt.operators.keys import with_new_ids, without_keys
 from hearthwatt.operators.ordered import medians, with_even_blocks, with_max_before, with_rank
-from hearthwatt.operators.skew import lookup, on_all_cores, with_group_totals
+from hearthwatt.operators.skew import lookup, with_group_totals
 from hearthwatt.operators.spacing import spaced_events
 from hearthwatt.operators.temporal import events_between, latest_events
 from tests.support.compare import assert_rows, assert_same, rows_of
@@ -80,10 +80,9 @@ def test_a_single_key_is_spread_over_all_tasks(spark):
 def test_exact_copies_are_spread_over_all_tasks(spark):
     copies = spark.range(4_000, numPartitions=80).select(F.substring(F.concat(F.lit("a"), "id"), 1, 1).alias("key"))
     looked_up = lookup(copies, tuples(spark, "key string, value int", [("a", 1)]), ["key"], spread_by=["key"])
-    for spread in (looked_up, on_all_cores(copies.coalesce(1))):
-        loads = Counter(rows_of(spread.select(F.spark_partition_id())))
-        assert loads.total() == 4_000 and max(loads.values()) < 2 * 4_000 / len(loads)
-        assert len(loads) >= min(8, spark.sparkContext.defaultParallelism)
+    loads = Counter(rows_of(looked_up.select(F.spark_partition_id())))
+    assert loads.total() == 4_000 and max(loads.values()) < 2 * 4_000 / len(loads)
+    assert len(loads) >= min(8, spark.sparkContext.defaultParallelism)
 
 
 @pytest.mark.usefixtures("many_partitions")
