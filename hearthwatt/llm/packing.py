@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.llm.packing_plan import Pattern, plan_sequences
+from hearthwatt.llm.packing_plan import Pattern, count_sequences, plan_sequences
 from hearthwatt.llm.rows import folded, unfolded
 from hearthwatt.llm.workspace import settled
 from hearthwatt.operators.ordered import with_rank
@@ -47,7 +47,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         (F.col("first_sequence") + F.call_function("div", turn, F.col("times"))).alias("sequence_id"),
         (F.col("first_offset") + turn % F.col("times") * length).alias("offset"),
     )
-    planned = sum(pattern.sequences for pattern in patterns)
+    planned = count_sequences(patterns)
     alone = rows.where(~shares_sequence).select(
         "row", F.when(length == capacity, planned + F.col("serial")), F.when(length == capacity, 0)
     )

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 
+_SLACK_SHARES = (0, 0.001, 0.002, 0.004, 0.008, 0.016, 0.032, 0.064)
+
 
 class Pattern(NamedTuple):
     """So many ``sequences`` that each hold the same ``contents``: pairs of a length and how many of it."""
@@ -23,18 +26,31 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
     """Patterns that use up exactly the pieces of ``histogram``, whose lengths are below ``capacity``.
 
     From the longest piece down, the gap beside a piece is filled exactly by one other, or else by two
-    or three. Single complements go first for all lengths, as that never costs a sequence. What is left
-    is placed best-fit, longest first.
+    or three. What is left is placed best-fit, longest first.
+
+    Where pieces are few, filling the gaps of long ones in pairs and triples uses up the short pieces that
+    the middling ones need. So a gap goes to the best-fitting single piece instead if that leaves no more
+    than a little slack, and of a few such margins the one that needs the fewest sequences is kept.
     """
-    stock = _Stock(histogram)
-    patterns = []
-    for sizes in ((1,), (2, 3)):
-        for length in sorted(histogram, reverse=True):
-            for size in sizes:
-                for filling in stock.adding_up_to(capacity - length, size):
-                    if not stock.counts[length]:
-                        break
-                    patterns.append(stock.take((length, *filling)))
+    slacks = sorted({int(share * capacity) for share in _SLACK_SHARES})
+    return min((_plan(histogram, capacity, slack) for slack in slacks), key=count_sequences)
+
+
+def count_sequences(patterns: Iterable[Pattern]) -> int:
+    """How many sequences a plan has."""
+    return sum(pattern.sequences for pattern in patterns)
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, slack: int) -> list[Pattern]:
+    stock, longest_first = _Stock(histogram), sorted(histogram, reverse=True)
+    # Single complements go first for all lengths, as they never cost a sequence.
+    patterns = [stock.take((length, capacity - length)) for length in longest_first]
+    for length in longest_first:
+        gap = capacity - length
+        sums = [*((gap - unused, 1) for unused in range(1, slack + 1)), (gap, 2), (gap, 3)]
+        fillings = chain.from_iterable(stock.adding_up_to(total, size) for total, size in sums)
+        while stock.counts[length] and (filling := next(fillings, None)):
+            patterns.append(stock.take((length, *filling)))
     return [pattern for pattern in patterns if pattern.sequences] + _best_fit(stock.counts, capacity)
 
 
