@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterable
 from datetime import date
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,10 +17,13 @@ HALF_HOUR_MS = 30 * MINUTE_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# The day that jobs count back from unless they are given another, so that runs repeat.
+# The day that job functions count back from unless they are given another. The command line uses today.
 DEFAULT_BILLING_DAY = date(2024, 2, 15)
 BILLING_PERIOD_DAYS = 30
 
+# A first and a last time, both included.
+Span = tuple[int, int]
+
 
 def epoch_day(day: date) -> int:
     """Days from 1970-01-01 to ``day``."""
@@ -71,6 +77,16 @@ def billing_period_start(day: ColumnLike, billing_day: date) -> Column:
     return F.date_sub(day, days_in)
 
 
+def few_stretches(spans: Iterable[Span], most: int = 8) -> list[Span]:
+    """Cover spans that do not overlap with so few that they make a short filter. The widest gaps stay open."""
+    spans = sorted(spans)
+    if not spans:
+        return []
+    gaps = ((before[1], after[0]) for before, after in pairwise(spans))
+    widest = sorted(heapq.nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([spans[0][0], *chain.from_iterable(widest), spans[-1][1]], 2))
+
+
 def ms_around(instant: ColumnLike, reach_ms: int) -> tuple[Column, Column]:
     """The first and last whole millisecond at most ``reach_ms`` from a microsecond timestamp."""
     rounded_up = slot_number(F.unix_micros(instant) + 999, 1000)

@@ -42,6 +42,26 @@ MIN_SEVERITY, MAX_SEVERITY = 1, 5
 TOPIC_RECORDS = Table("topic_records", f"{ARRIVAL_DDL}, msg_key string, payload binary", RECORD_KEY)
 READINGS = Table("readings", f"reading_id bigint, {READING_DDL}, received_at timestamp", ("reading_id",))
 
+# The fields of a point.
+FLOAT_FIELDS = ("energy_wh", "energy_kwh", "power_calc", "pmax", "voltage", "current", "abs_power", "energy_abs_kwh")
+FLAG_FIELDS = ("has_measurements", "low_voltage_flag", "high_power_flag")
+# A version from the topics has an arrival. One from the archive has just a reading_id, so it ranks lower.
+POINTS = Table(
+    "points",
+    ", ".join(
+        [
+            f"measurement string, {SERIES_DDL}, tm bigint",
+            *(f"{name} double" for name in FLOAT_FIELDS),
+            *(f"{name} int" for name in FLAG_FIELDS),
+            f"{ARRIVAL_DDL}, reading_id bigint",
+        ]
+    ),
+    key=POINT_KEY,
+    time="tm",
+    days_per_folder=1,
+    version=(*ARRIVAL_ORDER, "reading_id"),
+)
+
 TARIFFS = Table(
     "tariffs",
     "tariff_id bigint, tariff_name string, price_per_kwh double, description string",
@@ -58,26 +78,37 @@ GENERATOR_SHADES = Table(
     key=("generator_id", "shade_index"),
     serial="shade_id",
 )
+
+# Anomalies and bills have an ``origin``. Filed rows bring their own ids, so computed ones are numbered far above.
+FILED, FROM_READINGS, FROM_SOLAR_DAYS = "filed", "readings", "solar_days"
+HIGHEST_FILED_ID = 10**15
+ANOMALY_KEY = ("home_id", "device_id", "detected_at", "anomaly_type")
+BILL_KEY = ("home_id", "billing_period_start")
+_ANOMALY_DDL = (
+    "anomaly_id bigint, home_id string, device_id string, detected_at timestamp, anomaly_type string, "
+    "description string, severity int, resolved boolean"
+)
 ANOMALIES = Table(
     "anomalies",
-    "anomaly_id bigint, home_id string, device_id string, detected_at timestamp, anomaly_type string, "
-    "description string, severity int, resolved boolean",
-    key=("home_id", "device_id", "detected_at", "anomaly_type"),
+    f"{_ANOMALY_DDL}, origin string",
+    key=(*ANOMALY_KEY, "origin"),
     serial="anomaly_id",
+    serials_above=HIGHEST_FILED_ID,
 )
 ENERGY_BILLS = Table(
     "energy_bills",
     "bill_id bigint, home_id string, tariff_id bigint, billing_period_start date, billing_period_end date, "
     "total_consumption_kwh double, generation_kwh double, grid_import_kwh double, grid_export_kwh double, "
-    "total_cost double",
-    key=("home_id", "billing_period_start"),
+    "total_cost double, origin string",
+    key=(*BILL_KEY, "origin"),
     serial="bill_id",
+    serials_above=HIGHEST_FILED_ID,
 )
 REGISTRY = (TARIFFS, HOMES, DEVICES, GENERATORS, BATTERIES, GENERATOR_SHADES)
 CONTEXT = (*REGISTRY, ANOMALIES, ENERGY_BILLS)
 
 # Unchecked rows on their way into the context tables.
-ANOMALY_LOG = Table("anomaly_log", ANOMALIES.ddl, ("anomaly_id",))
+ANOMALY_LOG = Table("anomaly_log", _ANOMALY_DDL, ("anomaly_id",))
 BILL_DRAFTS = Table(
     "bill_drafts",
     "bill_id bigint, home_id string, tariff_id bigint, billing_period_start date, billing_period_end date, "

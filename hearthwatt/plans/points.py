@@ -12,19 +12,26 @@ from hearthwatt.functions.clock import in_calendar
 from hearthwatt.functions.line_protocol import field_pairs, series_key
 from hearthwatt.functions.measures import is_finite, or_zero
 from hearthwatt.jobs import job
-from hearthwatt.model import ARRIVAL_DDL, ARRIVAL_ORDER, MEASUREMENT, MEASURES, POINT_KEY, READINGS, SERIES, SERIES_DDL
+from hearthwatt.model import (
+    ARRIVAL_ORDER,
+    FLAG_FIELDS,
+    FLOAT_FIELDS,
+    MEASUREMENT,
+    MEASURES,
+    POINT_KEY,
+    POINTS,
+    READINGS,
+    SERIES,
+)
 from hearthwatt.operators.keys import last_per_key
 from hearthwatt.operators.skew import lookup
 from hearthwatt.plans.telemetry import clean_readings, with_derived_measures
 from hearthwatt.sources.inputs import read_table
 from hearthwatt.sources.scratch import shared_folder, staged
-from hearthwatt.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# The fields of a point, and the derived measure behind each one that has another name.
-FLOAT_FIELDS = ("energy_wh", "energy_kwh", "power_calc", "pmax", "voltage", "current", "abs_power", "energy_abs_kwh")
-FLAG_FIELDS = ("has_measurements", "low_voltage_flag", "high_power_flag")
+# The derived measure behind each field of a point that has another name.
 _FIELD_OF_MEASURE = {
     "e_safe": "energy_wh",
     "power": "power_calc",
@@ -37,23 +44,6 @@ _EXPORTED_NAMES = {"pmax": "Pmax"}
 
 POINT_COLUMNS = ("measurement", *POINT_KEY, *FLOAT_FIELDS, *FLAG_FIELDS)
 
-# A version from the topics has no reading_id. One from the archive has no arrival, so it ranks lower.
-POINTS = Table(
-    "points",
-    ", ".join(
-        [
-            f"measurement string, {SERIES_DDL}, tm bigint",
-            *(f"{name} double" for name in FLOAT_FIELDS),
-            *(f"{name} int" for name in FLAG_FIELDS),
-            f"{ARRIVAL_DDL}, reading_id bigint",
-        ]
-    ),
-    key=POINT_KEY,
-    time="tm",
-    days_per_folder=1,
-    version=(*ARRIVAL_ORDER, "reading_id"),
-)
-
 
 def latest_points(readings: DataFrame) -> DataFrame:
     """The clean reading with the highest ``reading_id`` for each point, with its raw measures.
@@ -118,6 +108,13 @@ def point_lines(points: DataFrame) -> DataFrame:
     return keyed.withColumn("line", F.concat_ws(" ", "series_key", pairs, F.col("tm").cast("string")))
 
 
+def export_lines(points: DataFrame, root: str, name: str = "point_lines") -> None:
+    """Write rows with point fields as text lines to a new folder under ``root`` whose name starts with ``name``."""
+    folder = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    point_lines(points).select("line").write.text(folder)
+    log.info("Wrote point lines to %s", folder)
+
+
 @job
 def point_overwrites(spark: SparkSession, source: str) -> DataFrame:
     """List the points that were written more than once, and whether that changed their values."""
@@ -130,9 +127,6 @@ def points_line_export(spark: SparkSession, source: str, target: str | None = No
 
     Each run writes a new folder ``point_lines-*`` under ``target``. Loading a line twice is harmless.
     """
-    points = with_point_fields(latest_points(read_table(spark, source, READINGS)))
-    lines = staged(point_lines(points).select("reading_id", "series_key", "tm", "field_count", "line"))
-    folder = f"{(target or shared_folder(spark)).rstrip('/')}/point_lines-{uuid.uuid4().hex}"
-    lines.select("line").write.text(folder)
-    log.info("Wrote point lines to %s", folder)
-    return lines
+    points = with_point_fields(staged(latest_points(read_table(spark, source, READINGS))))
+    export_lines(points, target or shared_folder(spark))
+    return point_lines(points).select("reading_id", "series_key", "tm", "field_count", "line")

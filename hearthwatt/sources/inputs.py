@@ -1,7 +1,8 @@
 """Input tables, as batches or streams, from a folder of ``NAME.parquet`` files or directories.
 
 The folder may also be the root of a warehouse, so that one job reads the context tables that another
-has stored. Feeds, which others keep adding files to, are always read from their files.
+has stored. Feeds, which others keep adding files to, are read from their files. Where there is no
+archive of readings, the ingested points take its place, so every batch job also works from topics alone.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthwatt.model import CONTEXT
+from hearthwatt.model import CONTEXT, POINTS, READINGS, RECORD_KEY
 from hearthwatt.sources.table import Table
 from hearthwatt.sources.warehouse import Warehouse
 
@@ -22,16 +24,38 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:
     """Read several tables, in the order given. A published context table takes the place of its export."""
-    published = Warehouse(spark, source).snapshot()
+    warehouse = Warehouse(spark, source)
+    published = warehouse.snapshot()
 
     def read(table: Table) -> DataFrame:
         if table in CONTEXT and published.exists(table):
             return published.read(table)
+        if table == READINGS and published.exists(POINTS) and not warehouse.log.find(".", f"{table.name}.parquet"):
+            return points_as_readings(published.read(POINTS))
         return spark.read.schema(table.ddl).parquet(f"{source.rstrip('/')}/{table.name}.parquet")
 
     return [read(table) for table in tables]
 
 
+def points_as_readings(points: DataFrame) -> DataFrame:
+    """Stored points in the shape of the archive.
+
+    A point holds 0 for a missing value, and its flags tell whether that was the voltage, or else the current.
+    One from a topic gets the hash of its record's place as its id, and one from an archive counts as
+    received in 1970.
+    """
+    no_voltage = (F.col("voltage") == 0) & (F.col("low_voltage_flag") == 0)
+    no_current = ~no_voltage & (F.col("has_measurements") == 0)
+    restored = {
+        "reading_id": F.when(F.isnull("arrived_at"), F.col("reading_id")).otherwise(F.xxhash64(*RECORD_KEY)),
+        "e": F.col("energy_wh"),
+        "v": F.when(~no_voltage, F.col("voltage")),
+        "i": F.when(~no_current, F.col("current")),
+        "received_at": F.coalesce("arrived_at", F.timestamp_millis(F.lit(0))),
+    }
+    return READINGS.conform(points.withColumns(restored))
+
+
 def stream_table(spark: SparkSession, source: str, table: Table, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream a table from its oldest file on, picking up files that are added later."""
     reader = spark.readStream.schema(table.ddl)

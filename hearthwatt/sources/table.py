@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -10,12 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampType
 
-from hearthwatt.functions.clock import day_number, epoch_day
+from hearthwatt.functions.clock import Span, day_number, epoch_day, few_stretches
 
 # Rows with wilder times are filed under these two days, which bounds the number of folders.
 FIRST_FILED_DAY = -1
 LAST_FILED_DAY = epoch_day(date(2100, 1, 1))
 
+# A version column that the warehouse fills in, so that the latest write of a key counts.
+REVISION = "revision"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -24,6 +28,7 @@ class Table:
     Attributes:
         key: the columns that identify a row.
         serial: an integer id that the warehouse fills in when new rows come without it.
+        serials_above: those ids start above this, which leaves the lower ones to rows that bring their own.
         time: a date, timestamp or epoch-millisecond column, fixed by the key. The warehouse files
             rows by its UTC day, and reads only the days that a change concerns.
         days_per_folder: how many days share a folder.
@@ -34,6 +39,7 @@ class Table:
     ddl: str
     key: tuple[str, ...]
     serial: str | None = None
+    serials_above: int = 0
     time: str | None = None
     days_per_folder: int = 7
     version: tuple[str, ...] = ()
@@ -71,3 +77,22 @@ class Table:
         if self.time is None:
             return None
         return {day for (day,) in rows.select(self.filed_day()).distinct().collect()}
+
+    def spans_of(self, rows: DataFrame) -> dict[int, Span]:
+        """For each day under which ``rows`` are filed, their first and last time as a number."""
+        number = self._time_conversions()[0](F.col(self.time))
+        spans = rows.groupBy(self.filed_day()).agg(F.min(number), F.max(number)).collect()
+        return {day: (first, last) for day, first, last in spans}
+
+    def is_near(self, spans: Iterable[Span]) -> Column:
+        """A test that Parquet can answer from its statistics. It passes null, and all times in the spans."""
+        time, as_time = F.col(self.time), self._time_conversions()[1]
+        near = time.isNull()
+        for first, last in few_stretches(span for span in spans if None not in span):
+            near |= time.between(as_time(F.lit(first)), as_time(F.lit(last)))
+        return near
+
+    def _time_conversions(self) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
+        """From the time column to a number, and back."""
+        by_type = {DateType(): (F.unix_date, F.date_from_unix_date), TimestampType(): (F.unix_micros, F.timestamp_micros)}
+        return by_type.get(self.schema[self.time].dataType, (F.positive, F.positive))

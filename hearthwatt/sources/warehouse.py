@@ -3,7 +3,7 @@
 A load fills several tables that refer to each other, and Spark commits one write at a time. So every
 write is a plain ``DataFrame.write.parquet`` to a new folder, and readers see it only once a manifest
 that lists it is published. A job that stops half way leaves the tables as they were, and nothing is
-ever overwritten or removed.
+ever overwritten or removed. A warehouse has one writer at a time, and any number of readers.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from hearthwatt.functions.clock import slot_start
 from hearthwatt.operators.keys import last_per_key, union_all, with_new_ids, without_keys
 from hearthwatt.sources.manifests import Folder, Manifest, ManifestLog
 from hearthwatt.sources.scratch import new_folder
-from hearthwatt.sources.table import Table
+from hearthwatt.sources.table import REVISION, Table
 
 _PARALLEL_WRITES = 8
 _DAY = "filed_day"
@@ -32,7 +32,7 @@ _WRITE_NAME = "[0-9a-f]" * 32
 
 
 class WriteConflict(RuntimeError):
-    """Another job changed a table between the start and the end of a transaction."""
+    """Another job wrote to the warehouse between the start and the end of a transaction."""
 
 
 class Warehouse:
@@ -128,6 +128,18 @@ class Snapshot:
         """All stored rows, overwritten versions included, optionally of some epoch days only."""
         return self._scan(table, self.folders(table, days), days)
 
+    def versions_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows whose time lies near that of any of ``rows``. Parquet skips the others."""
+        if table.time is None or not self.folders(table):
+            return self.versions(table)
+        spans = table.spans_of(rows)
+        return self.versions(table, spans).where(table.is_near(spans.values()))
+
+    def current(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The current rows of a versioned table for some keys, which must not be null."""
+        stored = self.versions_near(table, keys).join(keys, list(table.key), "left_semi")
+        return last_per_key(stored, table.key, table.version)
+
     def settled_and_contested(self, table: Table, days: Collection[int] | None = None) -> tuple[DataFrame, DataFrame]:
         """All stored rows in two parts: of the days that hold each key once, and of those that may not."""
         folders = self.folders(table, days)
@@ -216,7 +228,9 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame, *, unique_keys: bool = True) -> None:
         """Add rows. Pass ``unique_keys=False`` if they may hold several versions of one key."""
         if table.serial and table.serial not in rows.columns:
-            rows = with_new_ids(rows, table.serial, table.key, self.highest_id(table))
+            rows = with_new_ids(rows, table.serial, table.key, max(self.highest_id(table), table.serials_above))
+        if REVISION in table.version:
+            rows = rows.withColumn(REVISION, F.lit(self._manifest.number + 1))
         self._kept.setdefault(table, super()._all_folders(table))
         self._writes[table].append(self._start_write(table, rows, unique_keys))
 
@@ -233,8 +247,8 @@ class Transaction(Snapshot):
         """Those of ``rows`` whose key (and version, if the table has one) is not stored."""
         if not self.folders(table):
             return rows
-        days = table.days_of(self.cached(rows)) if table.time else None
-        return without_keys(rows, self.versions(table, days), table.key + table.version)
+        stored = self.versions_near(table, self.cached(rows) if table.time else rows)
+        return without_keys(rows, stored, table.key + table.version)
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows``, unique in the table's key, that are not stored yet."""
@@ -271,18 +285,12 @@ class Transaction(Snapshot):
             self.replace(table, last_per_key(rows, table.key, table.version) if table.version else rows, fragments)
 
     def publish(self) -> None:
-        """Wait for all writes and publish them. Changes by others to other tables are kept."""
+        """Wait for all writes and publish them."""
         changes = {table: self.folders(table) for table in self._kept}
         if not changes and not self._batches:
             return
-        current = self._manifest
-        while not self._warehouse.log.publish(current.followed_by(changes, self._batches)):
-            overtaken, current = current, self._warehouse.log.latest()
-            if current.number == overtaken.number:
-                raise OSError(f"Could not publish a manifest under {self._warehouse.root}.")
-            for table in changes:
-                if current.folders.get(table.name) != self._manifest.folders.get(table.name):
-                    raise WriteConflict(f"Table {table.name} was changed by another job; run this one again.")
+        if not self._warehouse.log.publish(self._manifest.followed_by(changes, self._batches)):
+            raise WriteConflict(f"Could not publish under {self._warehouse.root}. Run one job per target at a time.")
 
     def close(self) -> None:
         """Stop writing and release cached rows."""

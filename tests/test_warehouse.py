@@ -80,11 +80,11 @@ def test_the_highest_version_counts_before_and_after_compaction(warehouse):
     assert rows_of(warehouse.snapshot().versions(VERSIONED)) == current
 
 
-def test_jobs_on_different_tables_may_overlap(spark, warehouse):
-    with warehouse.transaction() as tx:
+def test_a_second_writer_is_noticed_even_on_another_table(spark, warehouse):
+    with pytest.raises(WriteConflict), warehouse.transaction() as tx:
         tx.append(NAMES, tuples(spark, NAMES.ddl, [(1, "a")]))
         store(warehouse, DAILY, (MONDAY, "a", 1))
-    assert warehouse.read(NAMES).count() == warehouse.read(DAILY).count() == 1
+    assert (warehouse.read(NAMES).count(), warehouse.read(DAILY).count()) == (0, 1)
 
 
 def test_the_slower_of_two_jobs_on_one_table_fails(spark, warehouse):
