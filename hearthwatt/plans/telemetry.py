@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions import first_reason
-from hearthwatt.functions.json_values import PARSER_OPTIONS, UNREAD, as_integer, as_number, fields, mark_types
+from hearthwatt.functions.json_values import PARSER_OPTIONS, UNREAD, as_integer, as_number, as_text, fields, mark_types
 from hearthwatt.functions.measures import (
     WH_PER_KWH,
     is_finite,
@@ -41,6 +41,9 @@ READING_KEYS = {
     "tm": "bigint",
 }
 
+# How a text field begins if the typed parse may have respelled a number in it.
+_MAY_BE_RESPELLED = r'\A(?:[{\["]|0\z|-?\d++\.\d)'
+
 REJECTED_RECORDS = Table(
     "rejected_records",
     f"{ARRIVAL_DDL}, reason string, payload binary",
@@ -60,8 +63,8 @@ def with_reading_fields(records: DataFrame) -> DataFrame:
 
     A value of the wrong type nulls only its own field, and a payload that is no JSON object nulls
     all. Nearly all records take a single typed parse. That parse cannot tell a wrong type from broken
-    JSON, keeps a repeated key's earlier value if the last one is wrong, and accepts a quoted "NaN", so
-    the few records where one of these could matter are parsed again with their types marked.
+    JSON, keeps a repeated key's earlier value if the last one is wrong, accepts a quoted "NaN" and turns
+    an id of 1.50 into 1.5. The few records where this could matter are parsed again with their types marked.
     """
     text = F.col("payload").cast("string")
     measures = [key for key, kind in READING_KEYS.items() if kind == "double"]
@@ -69,21 +72,22 @@ def with_reading_fields(records: DataFrame) -> DataFrame:
 
     def with_second_parse(typed: Column) -> Column:
         in_doubt = typed[UNREAD].isNotNull() | ~is_finite(sum(or_zero(typed[key]) for key in measures))
-        marked = F.when(in_doubt, fields(mark_types(text), *measures, "tm", UNREAD))
+        for key in SERIES:
+            in_doubt |= typed[key].rlike(_MAY_BE_RESPELLED)
+        marked = F.when(in_doubt, fields(mark_types(text), *measures, "tm", *SERIES, UNREAD))
         return F.struct(typed.alias("_typed"), marked.alias("_marked"))
 
-    def number(key: str, from_marked: Callable[[str], Column]) -> Column:
-        value = F.when(F.isnull("_marked"), F.col(f"_typed.{key}")).otherwise(from_marked(f"_marked.{key}"))
-        return value.alias(key.lower())
+    def value(key: str, from_marked: Callable[[str], Column]) -> Column:
+        return F.when(F.isnull("_marked"), F.col(f"_typed.{key}")).otherwise(from_marked(f"_marked.{key}"))
 
     # Unnesting a one-element array keeps later filters from copying the parsers into their conditions.
     parses = F.inline(F.transform(F.array(F.from_json(text, schema, PARSER_OPTIONS)), with_second_parse))
     is_object = F.isnotnull("_typed") & F.isnull(f"_marked.{UNREAD}")
     return records.select("*", parses).select(
         *records.columns,
-        *(F.when(is_object, F.col(f"_typed.{key}")).alias(key) for key in SERIES),
-        *(number(key, as_number) for key in measures),
-        number("tm", as_integer),
+        *(F.when(is_object, value(key, as_text)).alias(key) for key in SERIES),
+        *(value(key, as_number).alias(key.lower()) for key in measures),
+        value("tm", as_integer).alias("tm"),
         is_object.alias("is_object"),
     )
 
