@@ -1,7 +1,8 @@
 """Decimal arithmetic for bills, so that totals do not depend on the order of addition.
 
 A double enters by its shortest decimal form (1.005 is 1.005) and all rounding is half up. Values
-that are not finite, or too large to be real (over 10^16 kWh), become null instead of failing a run.
+that are not finite become null, and so do those that 38 digits cannot price exactly: from 10^18 kWh
+and from 10^16 per kWh. Callers set such rows aside as ``OUT_OF_RANGE``.
 """
 
 from __future__ import annotations
@@ -13,27 +14,32 @@ from pyspark.sql import functions as F
 
 from hearthwatt.functions import ColumnLike, column
 
+OUT_OF_RANGE = "out_of_range"
+
 
 def billable_kwh(energy_wh: ColumnLike) -> Column:
     """The size of a reading's energy in kWh, to 6 places."""
-    return F.abs(energy_wh).try_cast("decimal(22,3)") * F.lit(Decimal("0.001"))
+    return F.abs(energy_wh).try_cast("decimal(24,3)") * F.lit(Decimal("0.001"))
 
 
 def exact_kwh(kwh: ColumnLike) -> Column:
     """A meter total as a decimal, with all its digits."""
-    return column(kwh).try_cast("decimal(37,21)")
+    return column(kwh).try_cast("decimal(37,19)")
 
 
 def exact_price(price: ColumnLike) -> Column:
     """A price per kWh as a decimal, with all its digits."""
-    return column(price).try_cast("decimal(24,17)")
+    return column(price).try_cast("decimal(33,17)")
 
 
 def excess(kwh: ColumnLike, over_kwh: ColumnLike) -> Column:
-    """By how much one decimal energy exceeds another, to 2 places, or 0."""
-    return F.round(F.greatest(column(kwh) - column(over_kwh), F.lit(0)), 2)
+    """By how much one decimal energy exceeds another, to 2 places, or 0. Null if either is."""
+    difference = column(kwh) - column(over_kwh)
+    return F.round(F.when(difference < 0, 0).otherwise(difference), 2)
 
 
 def cost(kwh: ColumnLike, price: ColumnLike) -> Column:
-    """What an energy given to 2 places costs, to the cent."""
-    return F.round(column(kwh).try_cast("decimal(19,2)") * exact_price(price), 2)
+    """What an energy given to 2 places costs, to the cent. Splitting the price keeps both products exact."""
+    kwh, price = column(kwh).try_cast("decimal(20,2)"), exact_price(price)
+    fraction = (price % 1).cast("decimal(17,17)")
+    return kwh * (price - fraction).cast("decimal(16,0)") + F.round(kwh * fraction, 2)

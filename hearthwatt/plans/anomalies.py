@@ -8,30 +8,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions import first_reason
-from hearthwatt.functions.clock import DAY_MS, DEFAULT_BILLING_DAY, HOUR_MS, day_number, epoch_ms, slot_number
+from hearthwatt.functions.clock import DAY_MS, HOUR_MS, day_number, epoch_ms, slot_number
 from hearthwatt.functions.measures import HIGH_POWER_W, LOW_VOLTAGE_V
 from hearthwatt.jobs import job
 from hearthwatt.model import (
     ANOMALIES,
+    ANOMALY_KEY,
     ANOMALY_LOG,
     ANOMALY_TYPES,
     BATTERIES,
     DEVICES,
+    FILED,
+    FROM_SOLAR_DAYS,
     GENERATORS,
     HOMES,
     MAX_SEVERITY,
     MIN_SEVERITY,
     READINGS,
 )
+from hearthwatt.operators.keys import join_null_safe, without_keys
 from hearthwatt.operators.skew import lookup
 from hearthwatt.operators.temporal import events_between, latest_events, merge_spans
 from hearthwatt.plans.points import dated_points, latest_points, with_point_fields
-from hearthwatt.plans.quarantine import append_or_quarantine, quarantine_for
+from hearthwatt.plans.quarantine import append_or_quarantine, of_origin, quarantine_for
 from hearthwatt.plans.solar import DRAIN_SHARE, LOW_YIELD_SHARE, drain_days, generator_days, low_yield_days
 from hearthwatt.sources.inputs import read_table, read_tables
 from hearthwatt.sources.scratch import checkpointed
 from hearthwatt.sources.table import Table
-from hearthwatt.sources.warehouse import Warehouse
+from hearthwatt.sources.warehouse import Transaction, Warehouse
 
 POWER_SPIKE, LOW_GENERATION, BATTERY_DRAIN, DEVICE_FAILURE, VOLTAGE_DROP = ANOMALY_TYPES
 
@@ -47,8 +51,10 @@ DETECTED_ANOMALIES = Table(
     "detected_anomalies",
     "anomaly_id bigint, reading_id bigint, home_id string, device_id string, tm bigint, anomaly_type string, "
     "description string, severity int, resolved boolean",
-    key=("reading_id", "anomaly_type"),
+    key=("reading_id", "tm", "anomaly_type"),
     serial="anomaly_id",
+    time="tm",
+    days_per_folder=30,
 )
 REFUSED_REPORTS = quarantine_for(ANOMALY_LOG)
 
@@ -111,15 +117,33 @@ def detect_solar_anomalies(readings: DataFrame, generators: DataFrame, batteries
     overdraft = F.try_divide("net_loss_wh", "capacity") - DRAIN_SHARE
     dim = findings(low_yield_days(generator_days(readings, generators)), LOW_GENERATION, shortfall)
     drained = findings(drain_days(readings, batteries), BATTERY_DRAIN, overdraft)
-    return _as_new_anomalies(dim.union(drained).groupBy(*ANOMALIES.key).agg(F.max("severity").alias("severity")))
+    return _as_new_anomalies(dim.union(drained).groupBy(*ANOMALY_KEY).agg(F.max("severity").alias("severity")))
+
+
+def keep_in_step(tx: Transaction, table: Table, own: DataFrame, found: DataFrame) -> None:
+    """Make ``own``, the rows of ``table`` that earlier runs found, agree with what is ``found`` now.
+
+    Findings that no longer hold are withdrawn. The others keep their ids, even if their severity changes.
+    """
+    if not tx.folders(table):
+        tx.append(table, found)
+        return
+    found = tx.cached(found)
+    tx.append(table, without_keys(found, own, table.key))
+    outdated = tx.cached(without_keys(own, found, [*table.key, "severity"]))
+    if not outdated.isEmpty():
+        grades = found.select(*table.key, "severity", "description")
+        regraded = join_null_safe(outdated.drop("severity", "description"), grades, table.key, "inner")
+        tx.upsert(table, regraded, removing=outdated)
 
 
 def incidents(anomalies: DataFrame, reports: DataFrame) -> DataFrame:
     """Merge a device's anomalies of one type that lie less than an hour apart.
 
-    ``reports`` counts the fault reports of that home and type on the incident's days and the day after.
+    ``reports`` counts the fault reports of that type, on the incident's days and the day after, that name
+    the device or else its whole home.
     """
-    fault, reported = ["home_id", "device_id", "anomaly_type"], ["home_id", "anomaly_type"]
+    fault, home_fault = ["home_id", "device_id", "anomaly_type"], ["home_id", "anomaly_type"]
     hours = anomalies.groupBy(*fault, slot_number("tm", INCIDENT_GAP_MS)).agg(
         F.min("tm").alias("start_tm"),
         F.max("tm").alias("end_tm"),
@@ -131,10 +155,14 @@ def incidents(anomalies: DataFrame, reports: DataFrame) -> DataFrame:
 
     bounds = ("first_day", "day_after")
     awaiting = merged.withColumns({"first_day": day_number("start_tm"), "day_after": day_number("end_tm") + 1})
-    filed = reports.select("anomaly_id", *reported, day_number(F.unix_millis("detected_at")).alias("day"))
-    counts = events_between(awaiting, filed.dropna().distinct(), reported, bounds, "day", bucket_width=32)
-    counted = lookup(awaiting, counts, [*reported, *bounds], "inner", spread_by=["device_id"])
-    return counted.select(*merged.columns, F.col("events").alias("reports"))
+    filed = reports.withColumn("day", day_number(F.unix_millis("detected_at")))
+    counted = awaiting
+    for name, key, named in (("of_device", fault, filed), ("of_home", home_fault, filed.where("device_id IS NULL"))):
+        events = named.select("anomaly_id", *key, "day").dropna().distinct()
+        counts = events_between(awaiting, events, key, bounds, "day", bucket_width=32)
+        counts = counts.select(*key, *bounds, F.col("events").alias(name))
+        counted = lookup(counted, counts, [*key, *bounds], "inner", spread_by=["device_id"], traffic=awaiting)
+    return counted.select(*merged.columns, (F.col("of_device") + F.col("of_home")).alias("reports"))
 
 
 def judge_reports(reports: DataFrame, homes: DataFrame, devices: DataFrame) -> DataFrame:
@@ -194,26 +222,35 @@ def open_reports(reports: DataFrame) -> DataFrame:
 
 @job
 def anomalies_from_readings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Record an anomaly for every low voltage, high power and missing measurement, once each."""
+    """Record an anomaly for every low voltage, high power and missing measurement, once each.
+
+    When a revision takes the place of a reading, the anomalies of that reading are withdrawn.
+    """
     points = with_point_fields(latest_points(read_table(spark, source, READINGS)))
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
-        tx.insert_absent(DETECTED_ANOMALIES, detect_anomalies(points))
+        keep_in_step(tx, DETECTED_ANOMALIES, tx.read(DETECTED_ANOMALIES), detect_anomalies(points))
     return warehouse.read(DETECTED_ANOMALIES)
 
 
 @job
 def solar_anomalies(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: date = DEFAULT_BILLING_DAY
+    spark: SparkSession, source: str, target: str | None = None, *, before: date | None = None
 ) -> DataFrame:
-    """Add low-generation and battery-drain anomalies to the anomaly table, for whole days before ``as_of``."""
+    """Keep the low-generation and battery-drain anomalies in the anomaly table up to date.
+
+    All days are judged, or those ``before`` one that is not over yet. A day that late readings clear is withdrawn.
+    """
     readings, generators, batteries = read_tables(spark, source, READINGS, GENERATORS, BATTERIES)
-    found = detect_solar_anomalies(readings.where(F.col("tm") < epoch_ms(as_of)), generators, batteries)
+    is_own = F.col("origin") == FROM_SOLAR_DAYS
+    if before:
+        readings = readings.where(F.col("tm") < epoch_ms(before))
+        is_own &= F.unix_millis("detected_at") < epoch_ms(before)
+    found = detect_solar_anomalies(readings, generators, batteries).withColumn("origin", F.lit(FROM_SOLAR_DAYS))
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
-        tx.insert_absent(ANOMALIES, found)
-    stored = warehouse.read(ANOMALIES).where(F.col("anomaly_type").isin(LOW_GENERATION, BATTERY_DRAIN))
-    return stored.drop("anomaly_id", "device_id")
+        keep_in_step(tx, ANOMALIES, tx.read(ANOMALIES).where(is_own), found)
+    return of_origin(warehouse.read(ANOMALIES), FROM_SOLAR_DAYS).drop("anomaly_id", "device_id")
 
 
 @job
@@ -230,7 +267,7 @@ def anomaly_log_load(spark: SparkSession, source: str, target: str | None = None
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
         append_or_quarantine(tx, ANOMALIES, REFUSED_REPORTS, judged, with_report_defaults)
-    return warehouse.read(ANOMALIES)
+    return of_origin(warehouse.read(ANOMALIES), FILED)
 
 
 @job

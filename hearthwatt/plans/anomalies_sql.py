@@ -58,7 +58,7 @@ WITH bad_days AS (
     FROM ({BATTERY_DRAIN_DAYS}) d JOIN batteries USING (battery_id)),
 graded AS (
     SELECT home_id, day, anomaly_type, least(greatest(ceil(round(max(excess), 9) / 0.1), 1), 5)::INTEGER AS severity
-    FROM bad_days WHERE day < DATE '2024-02-15' GROUP BY ALL)
+    FROM bad_days GROUP BY ALL)
 SELECT home_id, to_timestamp(epoch(day)) AS detected_at, anomaly_type,
        'Detected ' || anomaly_type || ' with severity ' || severity AS description, severity, false AS resolved
 FROM graded
@@ -77,6 +77,7 @@ incidents AS (
     FROM numbered GROUP BY home_id, device_id, anomaly_type, number)
 SELECT *, (SELECT count(DISTINCT anomaly_id) FROM anomaly_log r
            WHERE r.home_id = i.home_id AND r.anomaly_type = i.anomaly_type
+             AND (r.device_id = i.device_id OR r.device_id IS NULL)
              AND {utc_day(whole_ms("detected_at"))} BETWEEN {utc_day("start_tm")} AND {utc_day("end_tm")} + 1
           ) AS reports
 FROM incidents i

@@ -15,10 +15,12 @@ from hearthwatt.functions.measures import or_zero
 from hearthwatt.jobs import job
 from hearthwatt.model import (
     ANOMALIES,
+    ANOMALY_KEY,
     ANOMALY_LOG,
     ANOMALY_TYPES,
     BATTERIES,
     BILL_DRAFTS,
+    BILL_KEY,
     DEVICES,
     ENERGY_BILLS,
     FOREIGN_KEYS,
@@ -34,6 +36,7 @@ from hearthwatt.operators.skew import lookup
 from hearthwatt.plans.anomalies import has_valid_severity
 from hearthwatt.sources.inputs import read_table, read_tables
 from hearthwatt.sources.table import Table
+from hearthwatt.sources.warehouse import Snapshot, Warehouse
 
 Tables = Mapping[Table, DataFrame]
 
@@ -47,14 +50,18 @@ REQUIRED_COLUMNS = {
     ANOMALY_LOG: ("home_id", "detected_at", "anomaly_type"),
     BILL_DRAFTS: ("home_id", "tariff_id", "billing_period_start", "billing_period_end", "total_consumption_kwh"),
 }
+REQUIRED_COLUMNS |= {
+    ANOMALIES: ("anomaly_id", *REQUIRED_COLUMNS[ANOMALY_LOG]),
+    ENERGY_BILLS: ("bill_id", *REQUIRED_COLUMNS[BILL_DRAFTS], "total_cost"),
+}
 # What must be unique in a table besides its id.
 NATURAL_KEYS = {
     TARIFFS: TARIFFS.key,
     GENERATORS: ("home_id",),
     BATTERIES: ("home_id",),
     GENERATOR_SHADES: GENERATOR_SHADES.key,
-    ANOMALY_LOG: ANOMALIES.key,
-    BILL_DRAFTS: ENERGY_BILLS.key,
+    ANOMALY_LOG: ANOMALY_KEY,
+    BILL_DRAFTS: BILL_KEY,
 }
 INCOMING = (ANOMALY_LOG, BILL_DRAFTS)
 
@@ -70,19 +77,20 @@ def null_violations(table: Table, rows: DataFrame) -> DataFrame:
     return found.dropna(subset="column_name").distinct()
 
 
-def value_violations(reports: DataFrame, drafts: DataFrame) -> DataFrame:
-    """One row for each value rule that a row breaks, with the bad value. Nulls break no rule."""
+def value_violations(tables: Tables) -> DataFrame:
+    """One row for each value rule broken in a table of anomalies and one of bills. Nulls break no rule."""
+    anomalies, bills = tables
     period_days = F.datediff("billing_period_end", "billing_period_start")
     rules = (
-        (ANOMALY_LOG, reports, "severity_range", has_valid_severity(), F.col("severity")),
-        (ANOMALY_LOG, reports, "anomaly_type", F.col("anomaly_type").isin(*ANOMALY_TYPES), F.col("anomaly_type")),
-        (BILL_DRAFTS, drafts, "period_order", period_days > 0, period_days),
+        (anomalies, "severity_range", has_valid_severity(), F.col("severity")),
+        (anomalies, "anomaly_type", F.col("anomaly_type").isin(*ANOMALY_TYPES), F.col("anomaly_type")),
+        (bills, "period_order", period_days > 0, period_days),
     )
     return union_all(
-        rows.where(~holds).select(
-            *_row_identity(table), F.lit(rule).alias("rule"), value.cast("string").alias("bad_value")
-        )
-        for table, rows, rule, holds, value in rules
+        tables[table]
+        .where(~holds)
+        .select(*_row_identity(table), F.lit(rule).alias("rule"), value.cast("string").alias("bad_value"))
+        for table, rule, holds, value in rules
     ).distinct()
 
 
@@ -139,6 +147,25 @@ def orphans(tables: Tables) -> DataFrame:
     return union_all(dangling(key) for key in FOREIGN_KEYS if {key.child, key.parent} <= tables.keys()).distinct()
 
 
+def stored_violations(stored: Snapshot) -> DataFrame:
+    """Every ``rule`` that a stored anomaly or bill breaks, with the column or value as ``detail``."""
+    audited = {table: stored.read(table) for table in (ANOMALIES, ENERGY_BILLS)}
+    dangling = orphans(audited | {parent: stored.read(parent) for parent in (TARIFFS, HOMES, DEVICES)})
+    findings = [
+        value_violations(audited).withColumnRenamed("bad_value", "detail"),
+        dangling.where(F.col("table_name").isin(ANOMALIES.name, ENERGY_BILLS.name)).selectExpr(
+            "table_name", "TRY_CAST(row_id AS bigint) row_id", "'foreign_key' rule", "column_name detail"
+        ),
+    ]
+    for table, rows in audited.items():
+        repeated_ids = rows.groupBy(*_row_identity(table)).count().where("count > 1")
+        findings += [
+            null_violations(table, rows).selectExpr("table_name", "row_id", "'not_null' rule", "column_name detail"),
+            repeated_ids.selectExpr("table_name", "row_id", "'primary_key' rule", f"'{table.id_column}' detail"),
+        ]
+    return union_all(findings)
+
+
 def lone_batteries(batteries: DataFrame, generators: DataFrame, homes: DataFrame) -> DataFrame:
     """The batteries of homes that have no generator, and whether the home is registered at all."""
     known = homes.select("home_id", F.lit(True).alias("home_known"))
@@ -169,7 +196,7 @@ def not_null_violations(spark: SparkSession, source: str) -> DataFrame:
 @job
 def check_violations(spark: SparkSession, source: str) -> DataFrame:
     """Audit severities, anomaly types and the order of billing dates."""
-    return value_violations(*read_tables(spark, source, ANOMALY_LOG, BILL_DRAFTS))
+    return value_violations(dict(zip(INCOMING, read_tables(spark, source, *INCOMING))))
 
 
 @job
@@ -194,6 +221,12 @@ def fk_orphans(spark: SparkSession, source: str) -> DataFrame:
     return orphans(dict(zip(audited, read_tables(spark, source, *audited))))
 
 
+@job
+def stored_table_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Audit the anomalies and bills stored in a warehouse: ids, required columns, values and references."""
+    return stored_violations(Warehouse(spark, source).snapshot())
+
+
 @job
 def battery_without_generator(spark: SparkSession, source: str) -> DataFrame:
     """Audit the rule that a home may have a battery only if it has a generator."""

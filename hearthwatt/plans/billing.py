@@ -15,22 +15,37 @@ from hearthwatt.functions.clock import (
     epoch_ms,
     utc_date,
 )
-from hearthwatt.functions.measures import finite, or_zero
-from hearthwatt.functions.money import billable_kwh, cost, exact_kwh, exact_price, excess
+from hearthwatt.functions.measures import finite, is_finite, or_zero
+from hearthwatt.functions.money import OUT_OF_RANGE, billable_kwh, cost, exact_kwh, excess
 from hearthwatt.jobs import job
-from hearthwatt.model import BILL_DRAFTS, ENERGY_BILLS, GENERATORS, HOMES, READINGS, SENDER, TARIFFS
+from hearthwatt.model import (
+    BILL_DRAFTS,
+    BILL_KEY,
+    ENERGY_BILLS,
+    FILED,
+    FROM_READINGS,
+    GENERATORS,
+    HOMES,
+    POINT_KEY,
+    READINGS,
+    SENDER,
+    TARIFFS,
+)
 from hearthwatt.operators.ordered import with_even_blocks, with_rank
 from hearthwatt.operators.skew import lookup, with_group_totals
 from hearthwatt.plans.config import GENERATOR
 from hearthwatt.plans.points import latest_points
-from hearthwatt.plans.quarantine import append_or_quarantine, quarantine_for
+from hearthwatt.plans.quarantine import append_or_quarantine, of_origin, quarantine_for
 from hearthwatt.plans.registry import read_supply_units, with_tariff
+from hearthwatt.plans.telemetry import clean_readings
 from hearthwatt.sources.inputs import read_table, read_tables
 from hearthwatt.sources.scratch import checkpointed, staged
-from hearthwatt.sources.warehouse import Warehouse
+from hearthwatt.sources.table import Table
+from hearthwatt.sources.warehouse import Transaction, Warehouse
 
 PERIODS_PER_RUN = 6
 REFUSED_DRAFTS = quarantine_for(BILL_DRAFTS)
+REFUSED_BILLS = Table("refused_bills", "home_id string, billing_period_start date, reason string", BILL_KEY)
 
 
 def period_starts(billing_day: date) -> list[date]:
@@ -38,12 +53,16 @@ def period_starts(billing_day: date) -> list[date]:
     return [billing_day - timedelta(days=BILLING_PERIOD_DAYS * back) for back in range(PERIODS_PER_RUN, 0, -1)]
 
 
-def sender_usage(points: DataFrame, units: DataFrame, billing_day: date) -> DataFrame:
-    """Exact ``kwh`` per sender and billed period. ``kind`` is null unless ``units`` knows the sender."""
+def sender_usage(points: DataFrame, units: DataFrame, billing_day: date, *by: str) -> DataFrame:
+    """Exact ``kwh`` per sender, billed period and the columns ``by``; null if a reading is out of range.
+
+    ``kind`` is null unless ``units`` knows the sender.
+    """
+    in_range = billable_kwh(or_zero(F.max(F.abs(finite("e"))))).isNotNull()
     return (
         points.where(F.col("tm").between(epoch_ms(period_starts(billing_day)[0]), epoch_ms(billing_day) - 1))
-        .groupBy(*SENDER, billing_period_start(utc_date("tm"), billing_day).alias("billing_period_start"))
-        .agg(or_zero(F.sum(billable_kwh("e"))).cast("decimal(30,6)").alias("kwh"))
+        .groupBy(*SENDER, *by, billing_period_start(utc_date("tm"), billing_day).alias("billing_period_start"))
+        .agg(F.when(in_range, or_zero(F.sum(billable_kwh("e"))).try_cast("decimal(30,6)")).alias("kwh"))
         .join(units, list(SENDER), "left")
         .withColumnRenamed("hogar", "home_id")
     )
@@ -51,11 +70,13 @@ def sender_usage(points: DataFrame, units: DataFrame, billing_day: date) -> Data
 
 def _usage_totals() -> list[Column]:
     roles = {"consumed": F.col("kind").isNull(), "generated": F.col("kind") == GENERATOR}
-    return [F.sum(F.when(has_role, F.col("kwh"))).alias(name) for name, has_role in roles.items()]
+    overflows = F.count_if((roles["consumed"] | roles["generated"]) & F.col("kwh").isNull()).alias("overflows")
+    return [*(F.sum(F.when(has_role, F.col("kwh"))).alias(name) for name, has_role in roles.items()), overflows]
 
 
 def _with_charges(totals: DataFrame) -> DataFrame:
-    consumption, generation = (F.round(or_zero(name), 2) for name in ("consumed", "generated"))
+    in_range = or_zero("overflows") == 0
+    consumption, generation = (F.when(in_range, F.round(or_zero(name), 2)) for name in ("consumed", "generated"))
     grid_import = excess(consumption, generation)
     return totals.withColumns(
         {
@@ -69,42 +90,70 @@ def _with_charges(totals: DataFrame) -> DataFrame:
 
 
 def _priced(tariffs: DataFrame) -> DataFrame:
-    return tariffs.where(exact_price("price_per_kwh").isNotNull())
+    return tariffs.where(is_finite("price_per_kwh"))
 
 
 def bills_from_usage(usage: DataFrame, homes: DataFrame, tariffs: DataFrame, billing_day: date) -> DataFrame:
-    """A bill for every period of every home that has a price, whether or not it used anything."""
+    """A bill for every period of every home that has a price, whether or not it used anything.
+
+    ``total_cost`` is null if the energy or the price is out of range.
+    """
     periods = (
         with_tariff(homes, _priced(tariffs), "inner")
         .withColumn("billing_period_start", F.explode(F.lit(period_starts(billing_day))))
         .withColumn("billing_period_end", F.date_add("billing_period_start", BILLING_PERIOD_DAYS))
     )
-    totals = usage.groupBy(*ENERGY_BILLS.key).agg(*_usage_totals())
-    return _with_charges(periods.join(totals, list(ENERGY_BILLS.key), "left"))
+    totals = usage.groupBy(*BILL_KEY).agg(*_usage_totals())
+    return _with_charges(periods.join(totals, list(BILL_KEY), "left"))
+
+
+def store_bills(tx: Transaction, bills: DataFrame) -> None:
+    """Add the bills from readings that are not stored yet, and set aside those that are out of range."""
+    bills = tx.cached(bills).withColumns({"origin": F.lit(FROM_READINGS), "reason": F.lit(OUT_OF_RANGE)})
+    tx.insert_absent(ENERGY_BILLS, bills.where(F.col("total_cost").isNotNull()))
+    tx.insert_absent(REFUSED_BILLS, bills.where(F.col("total_cost").isNull()))
 
 
 def late_changes(readings: DataFrame, homes: DataFrame, tariffs: DataFrame, units: DataFrame, day: date) -> DataFrame:
     """The bills up to ``day`` whose cost was changed by readings received after the end of their period.
 
-    ``correction`` is what the home still owes, or gets back if it is negative.
+    ``correction`` is what the home still owes, or gets back if it is negative; null if out of range.
     """
     period_end = F.date_add(billing_period_start(utc_date("tm"), day), BILLING_PERIOD_DAYS)
     on_time = utc_date(F.unix_millis("received_at")) < period_end
 
-    def bills(known: DataFrame, name: str) -> DataFrame:
-        priced = bills_from_usage(sender_usage(latest_points(known), units, day), homes, tariffs, day)
-        return priced.selectExpr(*ENERGY_BILLS.key, f"grid_import_kwh {name}_import_kwh", f"total_cost {name}_cost")
-
-    both = bills(readings.where(on_time), "issued").join(bills(readings, "final"), list(ENERGY_BILLS.key))
-    changed = both.withColumn("correction", F.col("final_cost") - F.col("issued_cost")).where("correction <> 0")
-    amounts = changed.drop(*ENERGY_BILLS.key).columns
+    points = (
+        clean_readings(readings)
+        .groupBy(*POINT_KEY)
+        .agg(
+            F.max_by("e", F.when(on_time, F.col("reading_id"))).alias("issued"),
+            F.max_by("e", "reading_id").alias("final"),
+        )
+    )
+    usage = sender_usage(points.unpivot(POINT_KEY, ["issued", "final"], "state", "e"), units, day, "state")
+    totals = usage.groupBy(*BILL_KEY, "state").agg(*_usage_totals())
+    both = (
+        _with_charges(totals.join(with_tariff(homes, _priced(tariffs), "inner"), "home_id"))
+        .groupBy(*BILL_KEY)
+        .agg(
+            *(
+                F.max(F.when(F.col("state") == state, F.col(amount))).alias(f"{state}_{name}")
+                for state in ("issued", "final")
+                for name, amount in (("import_kwh", "grid_import_kwh"), ("cost", "total_cost"))
+            )
+        )
+    )
+    correction = F.col("final_cost") - F.col("issued_cost")
+    changed = both.withColumn("correction", correction).where(~correction.eqNullSafe(0))
+    amounts = changed.drop(*BILL_KEY).columns
     return changed.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 
 def revenue_by_tariff(bills: DataFrame) -> DataFrame:
     """Add up the bills of :func:`bills_from_usage` per tariff and period.
 
-    ``solar_savings`` is what the homes would have paid on top without their own generation.
+    ``solar_savings`` is what the homes would have paid on top without their own generation. The sums
+    leave out the ``unbillable_homes``, whose energy or price is out of range.
     """
     summed = {
         "consumption_kwh": F.col("total_consumption_kwh"),
@@ -113,31 +162,38 @@ def revenue_by_tariff(bills: DataFrame) -> DataFrame:
         "revenue": F.col("total_cost"),
         "solar_savings": cost("total_consumption_kwh", "price_per_kwh") - F.col("total_cost"),
     }
+    is_billed = F.col("total_cost").isNotNull()
     return bills.groupBy("tariff_id", "tariff_name", "billing_period_start").agg(
         F.count("*").alias("homes"),
         F.count_if(F.col("total_cost") > 0).alias("paying_homes"),
-        *(F.sum(amount).cast("double").alias(name) for name, amount in summed.items()),
+        *(F.try_sum(F.when(is_billed, amount)).cast("double").alias(name) for name, amount in summed.items()),
+        F.count_if(~is_billed).alias("unbillable_homes"),
     )
 
 
 def cost_shares(usage: DataFrame, homes: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Split each bill's cents over its consuming devices by the method of largest remainders."""
-    bill = list(ENERGY_BILLS.key)
+    """Split each bill's cents over its consuming devices by the method of largest remainders.
+
+    The shares of a bill that is out of range are null.
+    """
+    bill = list(BILL_KEY)
     prices = staged(with_tariff(homes, _priced(tariffs), "inner").select("home_id", "price_per_kwh"))
     priced = lookup(checkpointed(usage), prices, ["home_id"], "inner", spread_by=["id_disp"])
     charged = _with_charges(with_group_totals(priced, bill, *_usage_totals(), spread_by=["id_disp"]))
 
     def whole(value: str, scale: int) -> Column:
-        return (F.col(value) * 10**scale).cast("decimal(38,0)")
+        return F.try_multiply(F.col(value), F.lit(10**scale)).cast("decimal(38,0)")
 
-    cents, total = whole("total_cost", 2), F.greatest(whole("consumed", 6), F.lit(1))
+    total = F.greatest(whole("consumed", 6), F.lit(1))
+    cents = whole("total_cost", 2).try_cast("long")
+    cents = F.when(F.try_multiply(cents, total).isNotNull(), cents)
     claim = cents * whole("kwh", 6)
     shares = checkpointed(
         charged.where(F.col("kind").isNull()).select(
             *bill,
             "id_disp",
             F.col("kwh").cast("double").alias("device_kwh"),
-            cents.cast("long").alias("bill_cents"),
+            cents.alias("bill_cents"),
             F.call_function("div", claim, total).alias("whole_cents"),
             (claim % total).alias("remainder"),
         )
@@ -167,21 +223,26 @@ def judge_drafts(drafts: DataFrame, homes: DataFrame, tariffs: DataFrame, genera
         unknown_home=F.col("home_tariff_id").isNull(),
         no_price=F.col("price_per_kwh").isNull(),
         no_period=start.isNull() | end.isNull(),
-        no_consumption=exact_kwh("total_consumption_kwh").isNull(),
+        no_consumption=finite("total_consumption_kwh").isNull(),
         period_order=start >= end,
+        **{OUT_OF_RANGE: cost(_drafted_import(), "price_per_kwh").isNull()},
     )
     return judged.withColumn("reason", reason)
 
 
 def price_drafts(judged: DataFrame) -> DataFrame:
     """Bills from accepted drafts, at the home's own tariff. Only homes with a generator generate."""
-    solar_columns = ("generation_kwh", "grid_export_kwh")
-    solar = {name: or_zero(F.when(F.col("has_generator"), finite(name))) for name in solar_columns}
-    return (
-        judged.withColumns({"tariff_id": F.col("home_tariff_id"), **solar})
-        .withColumn("grid_import_kwh", excess(exact_kwh("total_consumption_kwh"), exact_kwh("generation_kwh")))
-        .withColumn("total_cost", cost("grid_import_kwh", "price_per_kwh"))
-    )
+    solar = {name: _if_generating(name) for name in ("generation_kwh", "grid_export_kwh")}
+    netted = judged.withColumns({"tariff_id": F.col("home_tariff_id"), "grid_import_kwh": _drafted_import(), **solar})
+    return netted.withColumn("total_cost", cost("grid_import_kwh", "price_per_kwh"))
+
+
+def _if_generating(kwh: str) -> Column:
+    return or_zero(F.when(F.col("has_generator"), finite(kwh)))
+
+
+def _drafted_import() -> Column:
+    return excess(exact_kwh("total_consumption_kwh"), exact_kwh(_if_generating("generation_kwh")))
 
 
 def _read_usage(spark: SparkSession, source: str, billing_day: date) -> DataFrame:
@@ -193,14 +254,14 @@ def _read_usage(spark: SparkSession, source: str, billing_day: date) -> DataFram
 def energy_bills_from_readings(
     spark: SparkSession, source: str, target: str | None = None, *, billing_day: date = DEFAULT_BILLING_DAY
 ) -> DataFrame:
-    """Bill every home for the six periods up to ``billing_day``. A period that has a bill keeps it."""
+    """Bill every home for the six periods up to ``billing_day``. A bill once made stays."""
     homes, tariffs = read_tables(spark, source, HOMES, TARIFFS)
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
         usage = _read_usage(spark, source, billing_day)
-        tx.insert_absent(ENERGY_BILLS, bills_from_usage(usage, homes, tariffs, billing_day))
+        store_bills(tx, bills_from_usage(usage, homes, tariffs, billing_day))
     of_this_run = F.col("billing_period_start").isin(period_starts(billing_day))
-    return warehouse.read(ENERGY_BILLS).where(of_this_run).drop("bill_id")
+    return of_origin(warehouse.read(ENERGY_BILLS), FROM_READINGS).where(of_this_run).drop("bill_id")
 
 
 @job
@@ -210,7 +271,7 @@ def bill_pricing_load(spark: SparkSession, source: str, target: str | None = Non
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
         append_or_quarantine(tx, ENERGY_BILLS, REFUSED_DRAFTS, judged, price_drafts)
-    return warehouse.read(ENERGY_BILLS)
+    return of_origin(warehouse.read(ENERGY_BILLS), FILED)
 
 
 @job

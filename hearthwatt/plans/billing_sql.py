@@ -79,7 +79,8 @@ SELECT tariff_id, tariff_name, billing_period_start, count(*) AS homes, count(*)
        sum(consumption)::DOUBLE AS consumption_kwh, sum(grid_import)::DOUBLE AS grid_import_kwh,
        sum(grid_export)::DOUBLE AS unpaid_export_kwh, sum(cost)::DOUBLE AS revenue,
        sum(round(consumption::DECIMAL(19, 2) * price_per_kwh::VARCHAR::DECIMAL(19, 15), 2) - cost)::DOUBLE
-           AS solar_savings
+           AS solar_savings,
+       count(*) FILTER (cost IS NULL) AS unbillable_homes
 FROM bills JOIN tariffs USING (tariff_id) GROUP BY ALL
 """
 

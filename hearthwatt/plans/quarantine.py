@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthwatt.model import FILED
 from hearthwatt.operators.keys import first_per_key, without_keys
 from hearthwatt.sources.table import Table
 from hearthwatt.sources.warehouse import Transaction
@@ -22,11 +23,17 @@ def append_or_quarantine(
 ) -> None:
     """Put each of the distinct ``judged`` rows either in ``table``, once prepared, or in ``quarantine``.
 
-    Rows with a ``reason`` are refused. So are rows whose id or key is taken, by a stored row or by one
-    with a lower id. Rows that an earlier run stored are passed over, so a second run adds nothing.
+    Rows with a ``reason`` are refused. So are rows whose key another filed row has taken, stored or with
+    a lower id. Computed rows have another origin and other ids, so they displace none. Rows that an
+    earlier run stored are passed over, so a second run adds nothing.
     """
-    judged = tx.cached(judged)
+    judged = tx.cached(judged).withColumn("origin", F.lit(FILED))
     winners = first_per_key(table.conform(prepare(judged.where(F.col("reason").isNull()))), table.key, [table.serial])
     tx.insert_absent(table, without_keys(winners, tx.read(table), [table.serial]))
-    left_out = without_keys(judged, tx.read(table), [table.serial, *table.key])
+    left_out = without_keys(judged, tx.read(table), [table.serial, "origin"])
     tx.insert_absent(quarantine, left_out.fillna({"reason": "key_taken"}))
+
+
+def of_origin(rows: DataFrame, origin: str) -> DataFrame:
+    """The stored anomalies or bills of one origin, without that column."""
+    return rows.where(F.col("origin") == origin).drop("origin")
