@@ -13,17 +13,20 @@ from hearthwatt.functions.clock import (
     HOUR_MS,
     epoch_day,
     epoch_ms,
+    few_stretches,
     in_calendar,
     slot_start,
     utc_date,
 )
 from hearthwatt.functions.measures import WH_PER_KWH, drawn_wh, fed_wh, finite, or_zero
 from hearthwatt.jobs import job
-from hearthwatt.model import POINT_KEY, READINGS, RECORD_KEY, SERIES, SERIES_DDL
+from hearthwatt.model import POINT_KEY, POINTS, READINGS, RECORD_KEY, SERIES, SERIES_DDL
 from hearthwatt.operators.keys import union_all
-from hearthwatt.plans.points import POINTS, archive_point_rows, dated_points, latest_points, topic_point_rows
+from hearthwatt.operators.skew import lookup
+from hearthwatt.plans.points import archive_point_rows, dated_points, latest_points, topic_point_rows
 from hearthwatt.plans.telemetry import clean_readings, with_reading_fields
 from hearthwatt.sources.inputs import read_table
+from hearthwatt.sources.scratch import staged
 from hearthwatt.sources.table import Table
 from hearthwatt.sources.topics import Topics
 from hearthwatt.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -33,11 +36,15 @@ DEFAULT_REFRESH_DAY = date(2024, 2, 1)
 
 DAILY_POINT_TOTALS = Table(
     "daily_point_totals",
-    f"{SERIES_DDL}, day date, points bigint, energy_abs_kwh double",
+    f"{SERIES_DDL}, day date, points bigint, energy_abs_kwh double, all_archived boolean",
     key=(*SERIES, "day"),
     time="day",
     days_per_folder=1,
 )
+# How many rows the archive had for each series and day when it was last copied. It only ever gains rows.
+ARCHIVE_DAYS = Table(
+    "archive_days", f"{SERIES_DDL}, day date, readings bigint", DAILY_POINT_TOTALS.key, version=("readings",)
+)
 POINTS_PAST_RETENTION = Table("points_past_retention", POINTS.ddl, POINTS.key, time="tm", version=POINTS.version)
 HOURLY_ROLLUP = Table(
     "hourly_rollup",
@@ -48,10 +55,27 @@ HOURLY_ROLLUP = Table(
 )
 
 
+def store_archive_points(tx: Transaction, readings: DataFrame) -> None:
+    """Add the last reading for each point to the point table, unless that very reading has been there."""
+    points = archive_point_rows(latest_points(readings))
+    tx.append(POINTS, points.join(tx.versions(POINTS), ["reading_id", "tm"], "left_anti"))
+
+
 def replay_records(tx: Transaction, records: DataFrame) -> None:
-    """Add the last record for each point to the point table, unless that very record is stored."""
-    replayed = topic_point_rows(with_reading_fields(records))
-    tx.append(POINTS, replayed.join(tx.versions(POINTS), list(RECORD_KEY), "left_anti"))
+    """Merge the last record for each point into the point table, rewriting just the days that gain one.
+
+    A point that replaces an archived one keeps that one's ``reading_id``, as a trace of it.
+    """
+    replayed = tx.cached(POINTS.conform(topic_point_rows(with_reading_fields(records))))
+    unseen = replayed.join(tx.versions_near(POINTS, replayed), list(RECORD_KEY), "left_anti")
+    days = POINTS.days_of(unseen)
+    values = [name for name in POINTS.schema.names if name not in (*POINT_KEY, *POINTS.version)]
+    merged = (
+        unseen.unionByName(tx.versions(POINTS, days))
+        .groupBy("tm", *SERIES)
+        .agg(F.max(F.struct(*POINTS.version, *values)).withField("reading_id", F.max("reading_id")).alias("winner"))
+    )
+    tx.replace(POINTS, merged.select(*POINT_KEY, "winner.*"), tx.folders(POINTS, days))
 
 
 def merge_outcomes(tables: Snapshot) -> DataFrame:
@@ -70,11 +94,30 @@ def merge_outcomes(tables: Snapshot) -> DataFrame:
     return settled.select(*POINT_KEY, *values, outcome("arrived_at", "reading_id")).unionByName(winners)
 
 
+def append_archive(tx: Transaction, readings: DataFrame) -> None:
+    """Append all versions of the series days for which the archive has gained clean ``readings``.
+
+    Such a day may already be a total. If that was made from the archive alone it is dropped, to be made
+    again from the readings.
+    """
+    series_day = list(ARCHIVE_DAYS.key)
+    dated = readings.withColumn("day", utc_date("tm"))
+    grown = tx.absent(ARCHIVE_DAYS, dated.groupBy(*series_day).agg(F.count("*").alias("readings")))
+    if tx.folders(ARCHIVE_DAYS):
+        grown = staged(grown)
+        dated = lookup(dated, grown, series_day, "left_semi", spread_by=["reading_id"])
+        totals = tx.read(DAILY_POINT_TOTALS, DAILY_POINT_TOTALS.days_of(grown))
+        reopened = totals.where("all_archived").join(grown, series_day, "left_semi")
+        tx.upsert(DAILY_POINT_TOTALS, DAILY_POINT_TOTALS.empty(tx.spark), removing=reopened)
+    tx.append(ARCHIVE_DAYS, grown)
+    tx.append(POINTS, tx.absent(POINTS, archive_point_rows(dated)), unique_keys=False)
+
+
 def apply_retention(tx: Transaction, keep_from: date) -> None:
     """Drop overwritten versions, and reduce the days before ``keep_from`` to one total per series.
 
-    Days that are already in that state are neither read nor rewritten. Once a series' day has become
-    a total, a later point for it cannot be told from a repeat, so it is set aside, not added.
+    Days that are already in that state are neither read nor rewritten. A point for a series day that
+    is still a total cannot be told from a repeat, so it is set aside in ``points_past_retention``.
     """
     expired_days = [f.first_day for f in tx.folders(POINTS) if 0 <= f.first_day < epoch_day(keep_from)]
     if expired_days:
@@ -83,7 +126,9 @@ def apply_retention(tx: Transaction, keep_from: date) -> None:
             closed = tx.read(DAILY_POINT_TOTALS, set(expired_days))
             tx.append(POINTS_PAST_RETENTION, expired.join(closed, list(DAILY_POINT_TOTALS.key), "left_semi"))
         totals = expired.groupBy(*DAILY_POINT_TOTALS.key).agg(
-            F.count("*").alias("points"), F.sum(or_zero(finite("energy_abs_kwh"))).alias("energy_abs_kwh")
+            F.count("*").alias("points"),
+            F.sum(or_zero(finite("energy_abs_kwh"))).alias("energy_abs_kwh"),
+            F.every(F.isnull("arrived_at")).alias("all_archived"),
         )
         tx.insert_absent(DAILY_POINT_TOTALS, totals)
         tx.truncate(POINTS, tx.folders(POINTS, expired_days))
@@ -110,30 +155,29 @@ def storage_by_day(tables: Snapshot) -> DataFrame:
     )
 
 
-def hourly_rollup(readings: DataFrame) -> DataFrame:
+def hourly_rollup(points: DataFrame) -> DataFrame:
     """Points, energy each way, mean voltage and highest power per series and UTC hour."""
-    return (
-        dated_points(readings)
-        .groupBy(*SERIES, slot_start("tm", HOUR_MS).alias("hour_ms"))
-        .agg(
-            F.count("*").alias("points"),
-            F.sum(drawn_wh() / WH_PER_KWH).alias("drawn_kwh"),
-            F.sum(fed_wh() / WH_PER_KWH).alias("fed_kwh"),
-            F.avg(finite("v")).alias("mean_voltage"),
-            F.max(F.abs(finite("v") * finite("i"))).alias("max_abs_power"),
-        )
+    return points.groupBy(*SERIES, _hour_ms()).agg(
+        F.count("*").alias("points"),
+        F.sum(drawn_wh() / WH_PER_KWH).alias("drawn_kwh"),
+        F.sum(fed_wh() / WH_PER_KWH).alias("fed_kwh"),
+        F.avg(finite("v")).alias("mean_voltage"),
+        F.max(F.abs(finite("v") * finite("i"))).alias("max_abs_power"),
     )
 
 
-def refresh_hourly_rollup(tx: Transaction, readings: DataFrame, arrivals: DataFrame) -> None:
-    """Replace the hours that the new ``arrivals`` touch, worked out from all ``readings`` of their days."""
+def touched_hours(readings: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rollup of the series hours that the new ``arrivals`` fall in. Other times are not read."""
+    touched = staged(clean_readings(arrivals).where(in_calendar("tm")).select(*SERIES, _hour_ms()).distinct())
+    is_near = F.lit(False)
+    for first, last in few_stretches(HOURLY_ROLLUP.spans_of(touched).values(), most=32):
+        is_near |= F.col("tm").between(first, last + HOUR_MS - 1)
+    points = dated_points(readings.where(is_near)).select("*", _hour_ms())
+    return hourly_rollup(points.join(touched, list(HOURLY_ROLLUP.key), "left_semi"))
 
-    def with_hour(rows: DataFrame) -> DataFrame:
-        return clean_readings(rows).where(in_calendar("tm")).withColumn("hour_ms", slot_start("tm", HOUR_MS))
 
-    touched = with_hour(arrivals).select(*HOURLY_ROLLUP.key)
-    same_days = with_hour(readings).where(HOURLY_ROLLUP.filed_day().isin(HOURLY_ROLLUP.days_of(touched)))
-    tx.upsert(HOURLY_ROLLUP, hourly_rollup(same_days).join(touched.distinct(), list(HOURLY_ROLLUP.key), "left_semi"))
+def _hour_ms() -> Column:
+    return slot_start("tm", HOUR_MS).alias("hour_ms")
 
 
 @job
@@ -145,7 +189,7 @@ def points_replay_merge(spark: SparkSession, source: str, target: str | None = N
     """
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
-        tx.insert_absent(POINTS, archive_point_rows(latest_points(read_table(spark, source, READINGS))))
+        store_archive_points(tx, read_table(spark, source, READINGS))
     with warehouse.transaction() as tx:
         replay_records(tx, Topics(source).read(spark))
     return merge_outcomes(warehouse.snapshot())
@@ -160,12 +204,14 @@ def points_compact_retain(
     as_of: date = DEFAULT_BILLING_DAY,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Append the archive to the point table, then compact it and reduce old days to daily totals."""
+    """Append the archive to the point table, then compact it and reduce old days to daily totals.
+
+    Late and revised readings reach the total of their day.
+    """
     readings = clean_readings(read_table(spark, source, READINGS)).where(in_calendar("tm"))
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
-        not_yet_totalled = tx.absent(DAILY_POINT_TOTALS, readings.withColumn("day", utc_date("tm")))
-        tx.append(POINTS, tx.absent(POINTS, archive_point_rows(not_yet_totalled)), unique_keys=False)
+        append_archive(tx, readings)
     with warehouse.transaction() as tx:
         apply_retention(tx, as_of - timedelta(days=retention_days))
     return storage_by_day(warehouse.snapshot())
@@ -183,6 +229,6 @@ def device_hourly_rollup(
     is_new = F.col("received_at") >= F.timestamp_millis(F.lit(epoch_ms(refresh_from)))
     warehouse = Warehouse(spark, target)
     with warehouse.transaction() as tx:
-        tx.adopt(HOURLY_ROLLUP, hourly_rollup(readings.where(~is_new)))
-        refresh_hourly_rollup(tx, readings, readings.where(is_new))
+        tx.adopt(HOURLY_ROLLUP, hourly_rollup(dated_points(readings.where(~is_new))))
+        tx.upsert(HOURLY_ROLLUP, touched_hours(readings, readings.where(is_new)))
     return warehouse.read(HOURLY_ROLLUP)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthwatt import model
+from hearthwatt.model import POINTS
 from hearthwatt.plans import (
     anomalies,
     billing,
@@ -20,7 +21,6 @@ from hearthwatt.plans import (
 from hearthwatt.plans.anomalies_sql import DETECTED_ANOMALIES
 from hearthwatt.plans.audits import orphans
 from hearthwatt.plans.catch_up_sql import MERGED_SHADES
-from hearthwatt.plans.points import POINTS
 from hearthwatt.sources.inputs import read_table
 from hearthwatt.sources.warehouse import Warehouse
 from tests.support.compare import assert_rows, assert_same, rows_of, run_sql
