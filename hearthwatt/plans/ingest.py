@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.model import ARRIVAL_ORDER, READING_FIELDS
-from hearthwatt.plans.points import POINTS, topic_point_rows
+from hearthwatt.model import ARRIVAL_ORDER, POINTS, READING_FIELDS
+from hearthwatt.plans.config import may_be_config
+from hearthwatt.plans.points import topic_point_rows
 from hearthwatt.plans.telemetry import REJECTED_RECORDS, is_accepted, with_reading_fields, with_reject_reason
 from hearthwatt.sources.warehouse import Transaction
 
 
 def triage_records(records: DataFrame) -> DataFrame:
-    """Decode records. Only those that are rejected have a ``reason`` and keep their ``payload``."""
+    """Decode records and add a ``reason`` to rejects. Only these and configuration messages keep their ``payload``."""
     decoded = with_reading_fields(records.select(*ARRIVAL_ORDER, "payload"))
-    return with_reject_reason(decoded).select(
-        *ARRIVAL_ORDER, *READING_FIELDS, "reason", F.when(~is_accepted(), F.col("payload")).alias("payload")
-    )
+    payload = F.when(~is_accepted() | may_be_config(), F.col("payload"))
+    return with_reject_reason(decoded).select(*ARRIVAL_ORDER, *READING_FIELDS, "reason", payload.alias("payload"))
 
 
 def store_records(tx: Transaction, triaged: DataFrame) -> None:

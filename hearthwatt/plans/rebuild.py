@@ -7,37 +7,74 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthwatt.functions import first_reason
 from hearthwatt.functions.clock import DEFAULT_BILLING_DAY, in_calendar
 from hearthwatt.functions.measures import or_zero
 from hearthwatt.jobs import job
-from hearthwatt.model import ANOMALIES, BATTERIES, DEVICES, ENERGY_BILLS, GENERATORS, HOMES, TARIFFS
+from hearthwatt.model import (
+    ANOMALIES,
+    BATTERIES,
+    DEVICES,
+    ENERGY_BILLS,
+    FROM_READINGS,
+    GENERATORS,
+    HOMES,
+    POINTS,
+    TARIFFS,
+)
 from hearthwatt.operators.keys import union_all
+from hearthwatt.operators.skew import lookup
 from hearthwatt.plans.anomalies import detect_anomalies
-from hearthwatt.plans.billing import bills_from_usage, sender_usage
+from hearthwatt.plans.billing import REFUSED_BILLS, bills_from_usage, sender_usage, store_bills
 from hearthwatt.plans.context import bootstrap
 from hearthwatt.plans.ingest import store_records, triage_records
-from hearthwatt.plans.point_upkeep import DAILY_POINT_TOTALS
-from hearthwatt.plans.points import POINTS
+from hearthwatt.plans.point_upkeep import ARCHIVE_DAYS, DAILY_POINT_TOTALS
 from hearthwatt.plans.registry import supply_units, with_tariff
 from hearthwatt.plans.telemetry import REJECTED_RECORDS
+from hearthwatt.sources.scratch import staged
+from hearthwatt.sources.table import Table
 from hearthwatt.sources.topics import Topics
 from hearthwatt.sources.warehouse import Snapshot, Transaction, Warehouse
 
+UNPLACED_ANOMALIES = Table(
+    "unplaced_anomalies",
+    "home_id string, tipo_disp string, device_id string, tm bigint, anomaly_type string, severity int, reason string",
+    key=("home_id", "tipo_disp", "device_id", "tm", "anomaly_type"),
+)
+
 
 def rebuild(tx: Transaction, records: DataFrame, billing_day: date) -> None:
-    """Replace the points and all eight context tables by what the records give."""
-    for table in (POINTS, DAILY_POINT_TOTALS, REJECTED_RECORDS):
+    """Replace the points and all eight context tables by what the records give.
+
+    The records are read and decoded once, so all tables end at the same offsets.
+    """
+    for table in (POINTS, DAILY_POINT_TOTALS, ARCHIVE_DAYS, REJECTED_RECORDS, UNPLACED_ANOMALIES, REFUSED_BILLS):
         tx.truncate(table)
-    store_records(tx, tx.cached(triage_records(records)))
-    bootstrap(tx, records, "recreate")
+    triaged = staged(triage_records(records))
+    store_records(tx, triaged)
+    bootstrap(tx, triaged, "recreate")
 
     points = tx.read(POINTS)
-    detected_at = F.when(in_calendar("tm"), F.timestamp_millis("tm"))
-    tx.append(ANOMALIES, detect_anomalies(points).withColumn("detected_at", detected_at))
-
     units = supply_units(tx.read(GENERATORS), tx.read(BATTERIES))
     usage = sender_usage(points.withColumnRenamed("energy_wh", "e"), units, billing_day)
-    tx.append(ENERGY_BILLS, bills_from_usage(usage, tx.read(HOMES), tx.read(TARIFFS), billing_day))
+    store_bills(tx, bills_from_usage(usage, tx.read(HOMES), tx.read(TARIFFS), billing_day))
+    _store_anomalies(tx, detect_anomalies(points))
+
+
+def _store_anomalies(tx: Transaction, found: DataFrame) -> None:
+    """Keep to the table's rules: an anomaly needs a stored home and a time, and names only a stored device."""
+    found = judged = tx.cached(found.select(*UNPLACED_ANOMALIES.key, "description", "severity", "resolved"))
+    for parent in (HOMES, DEVICES):
+        known = tx.read(parent).select(parent.id_column, F.lit(True).alias(f"in_{parent.name}"))
+        judged = lookup(judged, known, [parent.id_column], spread_by=UNPLACED_ANOMALIES.key, traffic=found)
+    judged = judged.withColumn("reason", first_reason(unknown_home=F.isnull("in_homes"), no_time=~in_calendar("tm")))
+    tx.append(UNPLACED_ANOMALIES, judged.where(F.isnotnull("reason")))
+    placed = {
+        "device_id": F.when(F.col("in_devices"), F.col("device_id")),
+        "detected_at": F.timestamp_millis("tm"),
+        "origin": F.lit(FROM_READINGS),
+    }
+    tx.append(ANOMALIES, judged.where(F.isnull("reason")).withColumns(placed))
 
 
 def home_statements(tables: Snapshot) -> DataFrame:
@@ -53,8 +90,9 @@ def home_statements(tables: Snapshot) -> DataFrame:
             tables.read(GENERATORS).selectExpr("home_id", "1 generators"),
             tables.read(POINTS).selectExpr("hogar home_id", "1 points"),
             tables.read(ANOMALIES).selectExpr("home_id", "1 anomalies"),
+            tables.read(UNPLACED_ANOMALIES).selectExpr("home_id", "1 anomalies"),
             tables.read(ENERGY_BILLS).selectExpr(
-                "home_id", *(f"CAST({column} AS decimal(28,2)) {name}" for name, column in billed.items())
+                "home_id", *(f"CAST({column} AS decimal(37,2)) {name}" for name, column in billed.items())
             ),
         ]
     )
