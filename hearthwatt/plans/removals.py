@@ -2,7 +2,8 @@
 
 The jobs work on the target's tables, or on the source's where the target has none yet, and publish
 all changed tables together. Every dependent table that the target holds, such as the loaded anomalies
-and bills, follows suit.
+and bills, follows suit. Feeds are read afresh from the source by every run, so the deleted ids are
+kept and applied to them again.
 """
 
 from __future__ import annotations
@@ -33,11 +34,13 @@ from hearthwatt.operators.skew import lookup
 from hearthwatt.sources.inputs import read_table
 from hearthwatt.sources.scratch import staged
 from hearthwatt.sources.table import Table
-from hearthwatt.sources.warehouse import Warehouse
+from hearthwatt.sources.warehouse import Snapshot, Warehouse
 
 # Children go before their parents, so that one set of requests can clear a home and then remove it.
 REMOVAL_STAGES = ((DEVICES, GENERATORS, BATTERIES), (HOMES,), (TARIFFS,))
 
+DELETED_IDS = Table("deleted_ids", "table_name string, entity_id string", ("table_name", "entity_id"))
+
 
 @dataclass
 class Removal:
@@ -64,16 +67,18 @@ def apply_removals(tables: Mapping[Table, DataFrame], requests: DataFrame) -> Re
         verdicts = staged(union_all(_verdicts(removal.remaining, parent, requests) for parent in parents))
         removal.verdicts.append(verdicts)
         for parent in parents:
-            id_column = parent.id_column
-            deleted = verdicts.where((F.col("table_name") == parent.name) & (F.col("verdict") == "deleted")).select(
-                F.col("entity_id").try_cast(parent.schema[id_column].dataType).alias(id_column)
-            )
-            removal.remaining[parent] = removal.remaining[parent].join(deleted, id_column, "left_anti")
+            deleted = _ids_of(parent, verdicts.where(F.col("verdict") == "deleted"))
+            removal.remaining[parent] = removal.remaining[parent].join(deleted, parent.id_column, "left_anti")
             for key in _keys_to(parent, tables):
                 _propagate(removal, key, deleted)
     return removal
 
 
+def _ids_of(table: Table, entities: DataFrame) -> DataFrame:
+    typed_id = F.col("entity_id").try_cast(table.schema[table.id_column].dataType)
+    return entities.where(F.col("table_name") == table.name).select(typed_id.alias(table.id_column))
+
+
 def _keys_to(parent: Table, tables: Mapping[Table, DataFrame]) -> list[ForeignKey]:
     return [key for key in FOREIGN_KEYS if key.parent == parent and key.child in tables]
 
@@ -109,8 +114,22 @@ def _propagate(removal: Removal, key: ForeignKey, deleted: DataFrame) -> None:
         removal.cascaded.append(gone.toDF("table_name", "row_id", "parent_id"))
         removal.remaining[child] = join_deleted(deleted, "left_anti")
     elif key.on_delete is OnDelete.SET_NULL:
-        flagged = join_deleted(deleted.withColumn("detached", F.lit(True)), "left").fillna({"detached": False})
-        removal.remaining[child] = flagged.withColumn(column, F.when(~F.col("detached"), F.col(column)))
+        flagged = join_deleted(deleted.withColumn("orphaned", F.lit(True)), "left")
+        detached = F.coalesce("orphaned", "detached" if "detached" in rows.columns else F.lit(False))
+        cleared = flagged.withColumns({"detached": detached, column: F.when(~detached, F.col(column))})
+        removal.remaining[child] = cleared.drop("orphaned")
+
+
+def _current_rows(stored: Snapshot, source: str, table: Table) -> DataFrame:
+    """A table as earlier deletions have left it. An id that has been registered again is no longer deleted."""
+    if table not in (ANOMALY_LOG, BILL_DRAFTS):
+        return stored.read(table) if stored.exists(table) else read_table(stored.spark, source, table)
+    feed = Removal({table: read_table(stored.spark, source, table).dropDuplicates(list(table.key))})
+    for key in FOREIGN_KEYS:
+        if key.child == table and stored.exists(DELETED_IDS):
+            deleted = _ids_of(key.parent, stored.read(DELETED_IDS))
+            _propagate(feed, key, deleted.join(stored.read(key.parent), key.column, "left_anti"))
+    return feed.remaining[table]
 
 
 def _remove(
@@ -119,12 +138,11 @@ def _remove(
     with Warehouse(spark, target).transaction() as tx:
         dependents = (key.child for key in FOREIGN_KEYS if key.parent in written and tx.exists(key.child))
         changed = list(dict.fromkeys((*written, *dependents)))
-        tables = {t: tx.read(t) if tx.exists(t) else read_table(spark, source, t) for t in (*changed, *consulted)}
-        for unchecked in {ANOMALY_LOG, BILL_DRAFTS} & tables.keys():
-            tables[unchecked] = tables[unchecked].dropDuplicates(list(unchecked.key))
+        tables = {table: _current_rows(tx, source, table) for table in (*changed, *consulted)}
         removal = apply_removals(tables, read_table(spark, source, REMOVAL_REQUESTS))
         for table in changed:
             tx.replace(table, removal.remaining[table])
+        tx.insert_absent(DELETED_IDS, union_all(removal.verdicts).where(F.col("verdict") == "deleted"))
     return removal
 
 
