@@ -14,6 +14,8 @@ MAX_LANES = 65_536
 MAX_HOT_KEYS = 10_000
 TOTAL_LANES = 1_024
 
+_FACTS = "_facts"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows. It rests on file sizes and assumes that filters keep all."""
@@ -62,11 +64,9 @@ def lookup(
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
-def split_off_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, whose groups a task can take whole, and the rows of hot keys."""
-    hot_keys = F.broadcast(_hot_keys(rows, key))
-    is_hot = _hash_of(key) == F.col("_key_hash")
-    return rows.join(hot_keys, is_hot, "left_anti"), rows.join(hot_keys, is_hot, "left_semi")
+def counted_traffic(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The facts per ``key``. Stored once, it serves as ``traffic`` for lookups on any of those columns."""
+    return facts.groupBy(*key).agg(F.count("*").alias(_FACTS))
 
 
 def _hash_of(key: Sequence[str]) -> Column:
@@ -75,9 +75,10 @@ def _hash_of(key: Sequence[str]) -> Column:
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """At most MAX_HOT_KEYS rows of 12 bytes: the hash of a key and how many lanes it needs."""
+    facts = F.sum(_FACTS) if _FACTS in rows.columns else F.count("*")
     return (
         rows.groupBy(_hash_of(key).alias("_key_hash"))
-        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_LANE), F.lit(MAX_LANES)).cast("int").alias("_lanes"))
+        .agg(F.least(F.ceil(facts / ROWS_PER_LANE), F.lit(MAX_LANES)).cast("int").alias("_lanes"))
         .where(F.col("_lanes") > 1)
         .orderBy(F.desc("_lanes"), "_key_hash")
         .limit(MAX_HOT_KEYS)

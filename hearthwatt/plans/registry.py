@@ -16,7 +16,7 @@ from hearthwatt.functions.measures import WH_PER_KWH, moved_wh, or_zero
 from hearthwatt.jobs import job
 from hearthwatt.model import BATTERIES, DEVICES, GENERATORS, HOMES, READINGS, REGISTRY, SENDER, TARIFFS
 from hearthwatt.operators.keys import first_per_key, union_all
-from hearthwatt.operators.skew import fits_broadcast, lookup
+from hearthwatt.operators.skew import counted_traffic, fits_broadcast, lookup
 from hearthwatt.plans.config import BATTERY, DEVICE, GENERATOR
 from hearthwatt.plans.points import latest_points
 from hearthwatt.plans.telemetry import is_accepted
@@ -134,11 +134,14 @@ def enriched_points(readings: DataFrame, homes: DataFrame, tariffs: DataFrame, e
     kind = F.col("kind")
     precedence = F.array_position(F.lit([GENERATOR, BATTERY, DEVICE]), kind)
     senders = first_per_key(as_senders(equipment).withColumn("precedence", precedence), SENDER, ["precedence"])
-    points = sender_points(readings, senders, "left")
     priced_homes = as_senders(staged(with_tariff(homes, tariffs, "inner")))
+    traffic = counted_traffic(readings, SENDER)
+    if not (fits_broadcast(senders) or fits_broadcast(priced_homes)):
+        traffic = staged(traffic)
+    points = lookup(latest_points(readings), senders, SENDER, spread_by=["reading_id"], traffic=traffic)
     energy_kwh = moved_wh() / WH_PER_KWH
     is_consumer = kind.isNull() | (kind == DEVICE)
-    return lookup(points, priced_homes, ["hogar"], spread_by=["reading_id"], traffic=readings).select(
+    return lookup(points, priced_homes, ["hogar"], spread_by=["reading_id"], traffic=traffic).select(
         "reading_id",
         *SENDER,
         "tm",
@@ -153,7 +156,7 @@ def enriched_points(readings: DataFrame, homes: DataFrame, tariffs: DataFrame, e
 
 def unknown_senders(readings: DataFrame, homes: DataFrame, equipment: DataFrame) -> DataFrame:
     """The senders whose home or id is not registered, or whose id is registered under other homes."""
-    senders = (
+    senders = traffic = staged(
         readings.where(is_accepted())
         .groupBy(*SENDER)
         .agg(
@@ -170,7 +173,7 @@ def unknown_senders(readings: DataFrame, homes: DataFrame, equipment: DataFrame)
         other_home=~F.array_contains("owners", F.col("hogar")),
     )
     for dimension, key in ((as_senders(homes), "hogar"), (owners, "id_disp")):
-        senders = lookup(senders, dimension, [key], spread_by=SENDER, traffic=readings)
+        senders = lookup(senders, dimension, [key], spread_by=SENDER, traffic=traffic)
     return senders.select(*SENDER, problem.alias("problem"), "readings", "first_tm", "last_tm").dropna(subset="problem")
 
 

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import HOUR_MS, in_calendar, utc_date
+from hearthwatt.functions.clock import HOUR_MS, utc_date
 from hearthwatt.functions.measures import LOW_VOLTAGE_V, finite, is_finite, is_high_power, is_low_voltage, is_measured
 from hearthwatt.jobs import job
 from hearthwatt.model import READINGS
 from hearthwatt.operators.keys import union_all
 from hearthwatt.operators.ordered import medians, with_even_blocks, with_max_before
-from hearthwatt.operators.skew import split_off_hot
-from hearthwatt.plans.points import dated_points, latest_points
-from hearthwatt.plans.telemetry import is_accepted
+from hearthwatt.plans.points import dated_points
 from hearthwatt.sources.inputs import read_table
-from hearthwatt.sources.scratch import checkpointed
+from hearthwatt.sources.scratch import checkpointed, staged
 
 EPISODE_GAP_MS = HOUR_MS
 
@@ -23,43 +21,14 @@ EPISODE_GAP_MS = HOUR_MS
 def daily_quality(readings: DataFrame) -> DataFrame:
     """Per home and day: points, devices, flagged points, and the lowest, median and highest voltage.
 
-    Spark's exact median holds a whole group in memory, so the days of very large homes go another way.
+    Spark's exact median holds a whole group in memory, so it is read from a histogram instead.
     """
-    dated = readings.where(is_accepted() & in_calendar("tm")).withColumn("day", utc_date("tm"))
-    ordinary, crowded = split_off_hot(dated, ["hogar", "day"])
-    return _quality_of_ordinary_days(ordinary).unionByName(_quality_of_crowded_days(crowded))
-
-
-def _flags() -> dict[str, Column]:
-    return {"low_voltage": is_low_voltage(), "high_power": is_high_power(), "unmeasured": ~is_measured()}
-
-
-def _quality_of_ordinary_days(readings: DataFrame) -> DataFrame:
-    return (
-        latest_points(readings)
-        .withColumns({"day": utc_date("tm"), "voltage": finite("v")})
-        .repartition("hogar", "day")
-        .groupBy("hogar", "day")
-        .agg(
-            F.count("*").alias("points"),
-            F.size(F.collect_set("id_disp")).cast("long").alias("devices"),
-            *(F.count_if(flag).alias(name) for name, flag in _flags().items()),
-            F.min("voltage").alias("min_voltage"),
-            F.median("voltage").alias("median_voltage"),
-            F.max("voltage").alias("max_voltage"),
-        )
-    )
-
-
-def _quality_of_crowded_days(readings: DataFrame) -> DataFrame:
-    home_day, flags = ["hogar", "day"], _flags()
-    day = utc_date("tm").alias("day")
-    histogram = (
-        latest_points(readings)
-        .groupBy("hogar", day, finite("v").alias("voltage"), *(flag.alias(name) for name, flag in flags.items()))
-        .count()
-    )
-    senders = readings.select(*home_day, "id_disp").distinct()
+    home_day = ["hogar", "day"]
+    flags = {"low_voltage": is_low_voltage(), "high_power": is_high_power(), "unmeasured": ~is_measured()}
+    described = dated_points(readings).withColumns({"day": utc_date("tm"), "voltage": finite("v"), **flags})
+    points = staged(described.select(*home_day, "id_disp", "voltage", *flags))
+    histogram = points.groupBy(*home_day, "voltage", *flags).count()
+    senders = points.select(*home_day, "id_disp").distinct()
     middles = medians(histogram, home_day, "voltage", "median_voltage").drop("count")
     # The three parts share no column but the key, so one aggregate brings them together without a join.
     return (
