@@ -23,8 +23,7 @@ from hearthwatt.sources.warehouse import Warehouse
 
 MODEL_NAME = "device_type"
 MIN_POINTS = 5
-# Types are free text, so their number needs a bound. Rarer ones than this are never predicted.
-MAX_TYPES = 1_000
+MAX_TRAINING_ROWS = 200_000
 FEATURES = ("energy_level", "day_length", "regularity")
 
 
@@ -70,19 +69,27 @@ def with_labels(features: DataFrame, devices: DataFrame, generators: DataFrame,
     return features.join(units, "id_disp", "left_anti").join(labels, "id_disp", "left").withColumn("split", split)
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit Gaussian naive Bayes, in one pass over the training split. Its labels go by frequency."""
-    training = labelled.where(F.col("split") == "train")
-    by_frequency = training.groupBy("registered_type").count().orderBy(F.desc("count"), "registered_type")
-    types = [row.registered_type for row in by_frequency.take(MAX_TYPES)]
+def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel | None:
+    """Fit Gaussian naive Bayes on up to ``max_rows`` training devices, chosen by a hash of their id.
+
+    Every type among them becomes a label, so ``max_rows`` also bounds the list of labels.
+    """
+    training = checkpointed(labelled.where(F.col("split") == "train").orderBy(F.xxhash64("id_disp")).limit(max_rows))
+    types = [row.registered_type for row in _types_by_frequency(training).collect()]
     if not types:
         return None
-    numbered = training.withColumn("label", F.array_position(F.lit(types), F.col("registered_type")) - 1)
-    model = fit(NaiveBayes(modelType="gaussian", probabilityCol=""), numbered.where(F.col("label") >= 0), FEATURES)
+    numbers = labelled.sparkSession.createDataFrame(enumerate(types), "label int, registered_type string")
+    numbered = training.join(F.broadcast(numbers), "registered_type")
+    model = fit(NaiveBayes(modelType="gaussian", probabilityCol=""), numbered, FEATURES)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
     return PipelineModel([*model.stages, naming])
 
 
+def _types_by_frequency(labelled: DataFrame) -> DataFrame:
+    counts = labelled.where(F.col("split") == "train").groupBy("registered_type").count()
+    return counts.orderBy(F.desc("count"), "registered_type")
+
+
 def with_predicted_type(features: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``predicted_type``, which is null only without a model."""
     if model is None:
@@ -91,14 +98,16 @@ def with_predicted_type(features: DataFrame, model: PipelineModel | None) -> Dat
 
 
 @job
-def device_type_inference(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def device_type_inference(
+    spark: SparkSession, source: str, target: str | None = None, *, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Learn device types from electrical behaviour, to type unregistered devices and check registered ones."""
     readings, *equipment = read_tables(spark, source, READINGS, DEVICES, GENERATORS, BATTERIES)
     labelled = checkpointed(with_labels(device_features(readings), *equipment))
-    model = train(labelled)
+    model = train(labelled, max_training_rows)
     typed = with_predicted_type(labelled, model).select("id_disp", "split", "registered_type", "predicted_type")
 
-    commonest_type = F.lit(model.stages[-1].getLabels()[0] if model else None)
+    commonest_type = F.lit(_types_by_frequency(labelled).first().registered_type if model else None)
     guesses = (F.col("predicted_type"), commonest_type)
     hit_rates = (F.avg((F.col("registered_type") == guess).cast("int")) for guess in guesses)
     accuracy = typed.where(F.col("split") == "test").agg(F.count("*"), *hit_rates).first()
