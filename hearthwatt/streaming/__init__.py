@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-Readings arrive up to days late and must still count, and one wrong device clock would throw a
-watermark years ahead, so no job puts a watermark on device time. What a job has to remember about
-single readings lives in warehouse tables filed by day, of which a batch reads only the days that it
-touches. Spark's state store holds only what is bounded by the fleet, or by a watermark on broker time.
+Readings arrive up to days late and must still count, and one wrong clock would throw a watermark years
+ahead, so no job uses one. What a job has to remember about single readings lives in warehouse tables
+filed by time, of which a batch reads only the times that it touches. It appends the rows that it changes
+as new versions and rewrites nothing. Spark's state store holds only what is bounded by the fleet.
 """

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import HOUR_MS, ms_around
+from hearthwatt.functions.clock import HOUR_MS, ms_around, slot_number
 from hearthwatt.functions.measures import finite, is_finite, is_high_power, is_low_voltage, is_positive, power_w
 from hearthwatt.jobs import job
 from hearthwatt.model import ANOMALY_LOG, DEVICES, READINGS, SENDER
@@ -21,7 +21,7 @@ from hearthwatt.plans.telemetry import is_accepted
 from hearthwatt.sources.inputs import read_table, stream_table
 from hearthwatt.sources.table import Table
 from hearthwatt.sources.warehouse import Transaction
-from hearthwatt.streaming.runner import CATCH_UP, Pace, run_stream
+from hearthwatt.streaming.runner import CATCH_UP, Pace, run_stream, run_stream_in_order
 
 ALERT_PAUSE_US = 6 * HOUR_MS * 1000
 EVIDENCE_REACH_MS = HOUR_MS
@@ -39,18 +39,21 @@ SUPPLY_ALERTS = Table(
     key=("reading_id", "anomaly_type"),
     time="received_at",
 )
+LATE_TRIGGERS = Table("late_triggers", f"{SUPPLY_ALERTS.ddl}, reason string", SUPPLY_ALERTS.key, time="received_at")
 FAULT_EVIDENCE = Table(
     "fault_evidence",
     "reading_id bigint, home_id string, anomaly_type string, tm bigint",
     key=("reading_id", "anomaly_type"),
     time="tm",
 )
+# A report only ever gains evidence, so the verdict with the most counts.
 REPORT_VERDICTS = Table(
     "report_verdicts",
     "anomaly_id bigint, home_id string, anomaly_type string, evidence_readings bigint, first_tm bigint, "
     "confirmed boolean, detected_at timestamp",
     key=("anomaly_id",),
     time="detected_at",
+    version=("evidence_readings",),
 )
 
 
@@ -93,36 +96,56 @@ def _and_neighbours(days: Collection[int]) -> set[int]:
     return {day + step for day in days for step in (-1, 0, 1)}
 
 
-def _received_us() -> Column:
-    return F.unix_micros("received_at")
+def _slots_around(time: Column, width: int) -> Column:
+    """A row for the slot of a time and for both its neighbours."""
+    slot = slot_number(time, width)
+    return F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")
 
 
-def _raise_alerts(tx: Transaction, batch: DataFrame, _: int) -> None:
-    """The alert table is its own memory: its last rows say until when each home and type must wait."""
-    key = ["hogar", "anomaly_type"]
-    triggers = tx.cached(first_per_key(batch.withColumn("at_us", _received_us()), [*key, "at_us"], ["reading_id"]))
+def _raise_alerts(tx: Transaction, arrived: DataFrame) -> None:
+    """The alert table is its own memory: a trigger can raise an alert only if none lies within the pause."""
+    key, at = ["hogar", "anomaly_type"], F.unix_micros("received_at")
+    triggers = tx.cached(first_per_key(arrived.withColumn("at_us", at), [*key, "at_us"], ["reading_id"]))
     if tx.folders(SUPPLY_ALERTS):
         recent = tx.read(SUPPLY_ALERTS, _and_neighbours(SUPPLY_ALERTS.days_of(triggers)))
-        waits = recent.groupBy(*key).agg((F.max(_received_us()) + ALERT_PAUSE_US).alias("quiet_until"))
-        waited = lookup(triggers, waits, key, spread_by=["at_us"]).where("quiet_until IS NULL OR at_us >= quiet_until")
-        triggers = tx.cached(waited.drop("quiet_until"))
+        # Alerts lie a whole pause apart, so there are at most three around a slot.
+        slotted = recent.select(*key, "received_at", _slots_around(at, ALERT_PAUSE_US))
+        nearby = slotted.groupBy(*key, "slot").agg(F.collect_list(at).alias("alerts"))
+        placed = triggers.withColumn("slot", slot_number(at, ALERT_PAUSE_US))
+        placed = lookup(placed, nearby, [*key, "slot"], spread_by=["at_us"])
+        follows_alert, precedes_alert = (
+            F.exists("alerts", lambda alert: (sign * (at - alert)).between(0, ALERT_PAUSE_US - 1)).eqNullSafe(True)
+            for sign in (1, -1)
+        )
+        due = tx.cached(placed.where(~follows_alert).select(*triggers.columns, precedes_alert.alias("late")))
+        tx.insert_absent(LATE_TRIGGERS, due.where("late").withColumn("reason", F.lit("behind_raised_alert")))
+        triggers = due.where("NOT late").drop("late")
     tx.append(SUPPLY_ALERTS, spaced_events(triggers, key, "at_us", ALERT_PAUSE_US))
 
 
+def _within_reach(rows: DataFrame, time: Column, others: DataFrame, other_time: Column) -> DataFrame:
+    """The rows that may lie within the reach of evidence of any of the ``others`` of their home and type."""
+    key = ["home_id", "anomaly_type"]
+    wanted = others.select(*key, _slots_around(other_time, EVIDENCE_REACH_MS)).distinct()
+    slotted = rows.withColumn("slot", slot_number(time, EVIDENCE_REACH_MS))
+    return lookup(slotted, wanted, [*key, "slot"], "left_semi", spread_by=rows.columns).select(*rows.columns)
+
+
 def _confirm_reports(tx: Transaction, batch: DataFrame, _: int) -> None:
-    """Judge the batch's reports, and judge stored reports again if new evidence lies near them in time."""
+    """Judge the batch's reports, and judge again those stored ones whose home has new evidence near them."""
     batch = tx.cached(batch.distinct())
-    columns = ["anomaly_id", "home_id", "anomaly_type", "detected_at"]
-    evidence = FAULT_EVIDENCE.conform(batch.dropna(subset="reading_id"))
+    columns, detected_ms = ["anomaly_id", "home_id", "anomaly_type", "detected_at"], F.unix_millis("detected_at")
     reports = batch.dropna(subset="anomaly_id").select(*columns)
+    unseen = known = tx.absent(FAULT_EVIDENCE, FAULT_EVIDENCE.conform(batch.dropna(subset="reading_id")))
     if tx.folders(REPORT_VERDICTS):
-        nearby = tx.read(REPORT_VERDICTS, _and_neighbours(FAULT_EVIDENCE.days_of(evidence)))
-        reports = tx.cached(reports.union(nearby.select(*columns)).distinct())
-    unseen = known = tx.absent(FAULT_EVIDENCE, evidence)
+        stored = tx.versions(REPORT_VERDICTS, _and_neighbours(FAULT_EVIDENCE.days_of(tx.cached(unseen))))
+        concerned = _within_reach(stored.select(*columns), detected_ms, unseen, F.col("tm"))
+        reports = tx.cached(reports.union(concerned).distinct())
     if tx.folders(FAULT_EVIDENCE):
-        known = union_all([unseen, tx.read(FAULT_EVIDENCE, _and_neighbours(REPORT_VERDICTS.days_of(reports)))])
+        stored = tx.read(FAULT_EVIDENCE, _and_neighbours(REPORT_VERDICTS.days_of(reports)))
+        known = union_all([unseen, _within_reach(stored, F.col("tm"), reports, detected_ms)])
     tx.append(FAULT_EVIDENCE, unseen)
-    tx.upsert(REPORT_VERDICTS, report_verdicts(reports, known))
+    tx.append(REPORT_VERDICTS, report_verdicts(reports, known))
 
 
 @job
@@ -144,11 +167,11 @@ def stream_alert_throttle(
 ) -> DataFrame:
     """Raise low-voltage and high-power alerts, at most one per home and type in six hours.
 
-    An alert cannot be taken back, so batches must follow the order of receipt. Within a batch order
-    does not matter; to replay an unordered archive, leave ``bytes_per_batch`` unset.
+    All that is waiting is judged in order of receipt, however its files are ordered. An alert cannot be
+    taken back, so a trigger that turns up only after one in the six hours following it goes to ``late_triggers``.
     """
     triggers = SUPPLY_ALERTS.conform(with_fault_shown(stream_table(spark, source, READINGS, pace.bytes_per_batch)))
-    return run_stream("alert_throttle", triggers, target, _raise_alerts, pace).read(SUPPLY_ALERTS)
+    return run_stream_in_order("alert_throttle", triggers, target, _raise_alerts, pace).read(SUPPLY_ALERTS)
 
 
 @job

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Collection
-from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import DAY_MS, MINUTE_MS, slot_start
+from hearthwatt.functions.clock import DAY_MS, MINUTE_MS, few_stretches, slot_number, slot_start
 from hearthwatt.functions.measures import WH_PER_KWH, finite, moved_wh, or_zero, power_w
 from hearthwatt.jobs import job
 from hearthwatt.model import MEASURES, POINT_KEY, READINGS, SENDER, SERIES_DDL
-from hearthwatt.operators.keys import union_all
+from hearthwatt.operators.keys import last_per_key, union_all
+from hearthwatt.operators.skew import lookup
 from hearthwatt.operators.temporal import merge_spans
+from hearthwatt.plans.points import dated_points, latest_points
 from hearthwatt.plans.telemetry import clean_readings
 from hearthwatt.sources.inputs import stream_table
-from hearthwatt.sources.table import LAST_FILED_DAY, Table
+from hearthwatt.sources.table import LAST_FILED_DAY, REVISION, Table
 from hearthwatt.sources.warehouse import Transaction
-from hearthwatt.streaming.point_memory import SENDER_DAY, point_memory, revised_days, stream_dated_readings
 from hearthwatt.streaming.runner import CATCH_UP, Pace, run_stream
 
 RUN_GAP_MS = 45 * MINUTE_MS
-_STRETCHES = 8
+SENDER_DAY = (*SENDER, "day_ms")
 
 DISTINCT_READINGS = Table(
     "distinct_readings",
@@ -34,21 +33,37 @@ DISTINCT_READINGS = Table(
 DEVICE_STATE = Table(
     "device_state",
     "hogar string, id_disp string, tipo_disp string, reading_id bigint, first_tm bigint, last_tm bigint, "
-    "voltage double, power_calc double",
+    "voltage double, power_calc double, revision bigint",
     key=SENDER,
+    version=(REVISION,),
 )
 
 _RUN_COLUMNS = "start_tm bigint, end_tm bigint, points bigint, energy_abs_kwh double, peak_w double"
-RUN_POINTS = point_memory("run_points")
+# Every point seen, so that a revision replaces it however late it comes.
+RUN_POINTS = Table(
+    "run_points",
+    f"{SERIES_DDL}, tm bigint, reading_id bigint, e double, pmax double",
+    key=POINT_KEY,
+    time="tm",
+    version=("reading_id",),
+)
 # A sender's runs within one day, cut at midnight. The gap between runs allows at most 32.
 DAY_RUNS = Table(
     "day_runs",
-    f"hogar string, id_disp string, day_ms bigint, runs array<struct<{_RUN_COLUMNS}>>",
+    f"hogar string, id_disp string, day_ms bigint, runs array<struct<{_RUN_COLUMNS}>>, revision bigint",
     key=SENDER_DAY,
     time="day_ms",
+    version=(REVISION,),
+)
+# Filed by their end, so that new readings seldom concern any but the newest folders. A run that has
+# become part of one with a later end gets a last version that is marked ``replaced``.
+DEVICE_RUNS = Table(
+    "device_runs",
+    f"hogar string, id_disp string, {_RUN_COLUMNS}, replaced boolean, revision bigint",
+    key=(*SENDER, "end_tm"),
+    time="end_tm",
+    version=(REVISION,),
 )
-# Filed by their end, so that new readings seldom concern any but the newest folders.
-DEVICE_RUNS = Table("device_runs", f"hogar string, id_disp string, {_RUN_COLUMNS}", (*SENDER, "end_tm"), time="end_tm")
 
 
 def latest_state(readings: DataFrame) -> DataFrame:
@@ -73,37 +88,52 @@ def join_runs(runs: DataFrame, *key: str) -> DataFrame:
 
 def runs_by_day(points: DataFrame) -> DataFrame:
     """One row per sender and day, with the runs that its points form within that day."""
-    single_points = points.select(
-        *SENDER_DAY,
-        F.col("tm").alias("start_tm"),
-        F.col("tm").alias("end_tm"),
-        F.lit(1).alias("points"),
-        (moved_wh() / WH_PER_KWH).alias("energy_abs_kwh"),
-        finite("pmax").alias("peak_w"),
+    slots = points.groupBy(*SENDER_DAY, slot_number("tm", RUN_GAP_MS)).agg(
+        F.min("tm").alias("start_tm"),
+        F.max("tm").alias("end_tm"),
+        F.count("*").alias("points"),
+        F.sum(moved_wh() / WH_PER_KWH).alias("energy_abs_kwh"),
+        F.max(finite("pmax")).alias("peak_w"),
     )
-    runs = join_runs(single_points, *SENDER_DAY)
+    runs = join_runs(slots, *SENDER_DAY)
     return runs.groupBy(*SENDER_DAY).agg(F.collect_list(F.struct(*runs.columns[len(SENDER_DAY) :])).alias("runs"))
 
 
+def _revised_days(tx: Transaction, batch: DataFrame) -> DataFrame:
+    """Remember a batch, and return all current points of each sender and ``day_ms`` that it touches."""
+    day = slot_start("tm", DAY_MS)
+    points = arrived = tx.cached(dated_points(batch))
+    if tx.folders(RUN_POINTS):
+        touched = arrived.select(*SENDER, day.alias("day_ms")).distinct()
+        same_days = tx.versions(RUN_POINTS, RUN_POINTS.days_of(arrived)).withColumn("day_ms", day)
+        earlier = lookup(same_days, touched, SENDER_DAY, "left_semi", spread_by=["reading_id"])
+        points = latest_points(arrived.unionByName(earlier.drop("day_ms")))
+    tx.append(RUN_POINTS, arrived)
+    return points.withColumn("day_ms", day)
+
+
 def _update_runs(tx: Transaction, batch: DataFrame, _: int) -> None:
     """Redo the sender days that the batch touches, then the whole runs that reach into those days.
 
     Points are never withdrawn, so runs only grow and merge. Each stored run near a redone day is
     therefore part of exactly one new run, made up of that day's runs and the stored run's other days.
     """
-    redone = tx.cached(runs_by_day(revised_days(tx, RUN_POINTS, batch)))
+    redone = tx.cached(runs_by_day(_revised_days(tx, batch)))
     pieces = redone.select(*SENDER, F.inline("runs"))
-    outdated = None
+    outdated = DEVICE_RUNS.empty(tx.spark)
     if tx.folders(DEVICE_RUNS) and (days := DAY_RUNS.days_of(redone)):
-        stored = tx.read(DEVICE_RUNS, range(min(days) - 1, LAST_FILED_DAY + 1)).where(_may_reach(days))
-        near = _on_each_day(stored, RUN_GAP_MS).join(redone, list(SENDER_DAY), "left_semi")
-        outdated = tx.cached(near.select(*SENDER, "start_tm", "end_tm").distinct())
+        stored = tx.versions(DEVICE_RUNS, range(min(days) - 1, LAST_FILED_DAY + 1)).where(_may_reach(days))
+        near = _on_each_day(stored, RUN_GAP_MS).join(redone, list(SENDER_DAY), "left_semi").drop("day_ms")
+        standing = last_per_key(near, DEVICE_RUNS.key, DEVICE_RUNS.version).where("NOT replaced")
+        outdated = tx.cached(standing.select(*SENDER, "start_tm", "end_tm"))
         other_days = _on_each_day(outdated, 0).join(redone, list(SENDER_DAY), "left_anti")
         within_run = F.filter("runs", lambda run: run["start_tm"].between(F.col("start_tm"), F.col("end_tm")))
-        kept = tx.read(DAY_RUNS, DAY_RUNS.days_of(other_days)).join(other_days, list(SENDER_DAY))
+        kept = tx.current(DAY_RUNS, other_days).join(other_days, list(SENDER_DAY))
         pieces = union_all([pieces, kept.select(*SENDER, F.inline(within_run))])
-    tx.upsert(DAY_RUNS, redone)
-    tx.upsert(DEVICE_RUNS, join_runs(pieces, *SENDER), removing=outdated)
+    runs = tx.cached(join_runs(pieces, *SENDER))
+    replaced = outdated.join(runs, list(DEVICE_RUNS.key), "left_anti").withColumn("replaced", F.lit(True))
+    tx.append(DAY_RUNS, redone)
+    tx.append(DEVICE_RUNS, union_all([runs.withColumn("replaced", F.lit(False)), replaced]))
 
 
 def _may_reach(filed_days: Collection[int]) -> Column:
@@ -111,10 +141,8 @@ def _may_reach(filed_days: Collection[int]) -> Column:
 
     Parquet answers this from its statistics, so a stray reading dated 1970 does not have all runs since read.
     """
-    days = sorted(filed_days)
-    breaks = sorted(heapq.nlargest(_STRETCHES - 1, pairwise(days), key=lambda pair: pair[1] - pair[0]))
     near = F.lit(False)
-    for first, last in batched([days[0], *chain.from_iterable(breaks), days[-1]], 2):
+    for first, last in few_stretches((day, day) for day in filed_days):
         starts_in_time = F.lit(last == LAST_FILED_DAY) | (F.col("start_tm") < (last + 1) * DAY_MS + RUN_GAP_MS)
         near |= starts_in_time & (F.col("end_tm") >= first * DAY_MS - RUN_GAP_MS)
     return near
@@ -144,10 +172,10 @@ def stream_device_state(
     """Keep a live table of each device's latest reading, which late data never sets back."""
 
     def store_changes(tx: Transaction, changed: DataFrame, _: int) -> None:
-        tx.upsert(DEVICE_STATE, changed)
+        tx.append(DEVICE_STATE, changed)
 
     states = latest_state(stream_table(spark, source, READINGS, pace.bytes_per_batch))
-    return run_stream("device_state", states, target, store_changes, pace, "update").read(DEVICE_STATE)
+    return run_stream("device_state", states, target, store_changes, pace, "update").read(DEVICE_STATE).drop(REVISION)
 
 
 @job
@@ -155,5 +183,6 @@ def stream_device_runs(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Cut each device's readings into runs, such as a wash cycle, at pauses of 45 minutes or more."""
-    readings = stream_dated_readings(spark, source, pace)
-    return run_stream("device_runs", readings, target, _update_runs, pace).read(DEVICE_RUNS)
+    readings = stream_table(spark, source, READINGS, pace.bytes_per_batch).select(*RUN_POINTS.schema.names)
+    tables = run_stream("device_runs", readings, target, _update_runs, pace)
+    return tables.read(DEVICE_RUNS).where("NOT replaced").drop("replaced", REVISION)

@@ -7,40 +7,42 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import (
-    BILLING_PERIOD_DAYS,
-    DEFAULT_BILLING_DAY,
-    HOUR_MS,
-    billing_period_start,
-    ms_around,
-    utc_date,
-)
-from hearthwatt.functions.measures import WH_PER_KWH, is_finite, is_low_voltage, moved_wh
+from hearthwatt.functions.clock import DEFAULT_BILLING_DAY, HOUR_MS, billing_period_start, ms_around, utc_date
+from hearthwatt.functions.measures import WH_PER_KWH, is_finite, is_low_voltage, moved_wh, or_zero
 from hearthwatt.jobs import job
-from hearthwatt.model import READINGS, SENDER
-from hearthwatt.operators.keys import last_per_key, union_all
-from hearthwatt.plans.config import BATTERY
+from hearthwatt.model import POINT_KEY, READINGS, SENDER, SERIES_DDL
+from hearthwatt.operators.keys import union_all
+from hearthwatt.operators.skew import lookup
+from hearthwatt.plans.config import BATTERY, GENERATOR
+from hearthwatt.plans.points import dated_points
 from hearthwatt.plans.registry import read_supply_units
 from hearthwatt.plans.telemetry import is_accepted
 from hearthwatt.sources.inputs import stream_table
-from hearthwatt.sources.table import Table
+from hearthwatt.sources.table import REVISION, Table
 from hearthwatt.sources.warehouse import Transaction
-from hearthwatt.streaming.point_memory import SENDER_DAY, point_memory, revised_days, stream_dated_readings
 from hearthwatt.streaming.runner import CATCH_UP, Pace, run_stream
 
 TIMELY_WITHIN_MS = 2 * HOUR_MS
 WINDOW_LENGTH, WINDOW_STEP = "2 hours", "1 hour"
 
-ENERGY_POINTS = point_memory("energy_points")
-DAY_ENERGY = Table(
-    "day_energy", "hogar string, id_disp string, day_ms bigint, points bigint, kwh double", SENDER_DAY, time="day_ms"
+# Every point as it was counted, so that a revision can take it back however late it comes.
+ENERGY_POINTS = Table(
+    "energy_points",
+    f"{SERIES_DDL}, tm bigint, reading_id bigint, e double, kind string",
+    key=POINT_KEY,
+    time="tm",
+    version=("reading_id",),
 )
+# Totals are decimals, so that taking a point back leaves no trace. What is too large for them is summed apart.
 PERIOD_ENERGY = Table(
     "period_energy",
-    "hogar string, period_start date, points bigint, consumption_kwh double, generation_kwh double",
+    "hogar string, period_start date, points bigint, consumption_kwh decimal(38,18), generation_kwh decimal(38,18), "
+    "outsize_consumption_kwh double, outsize_generation_kwh double, revision bigint",
     key=("hogar", "period_start"),
     time="period_start",
+    version=(REVISION,),
 )
+_ENERGIES = ("consumption_kwh", "generation_kwh")
 
 TIMELY_READINGS = Table(
     "timely_readings", "reading_id bigint, hogar string, tm bigint, v double", key=("reading_id",), time="tm"
@@ -57,36 +59,36 @@ VOLTAGE_WINDOWS = Table(
 )
 
 
-def period_totals(sender_days: DataFrame, units: DataFrame, billing_day: date) -> DataFrame:
-    """Points, consumption and generation per home and 30-day period. Batteries are left out."""
-    generates, kwh = F.col("kind").isNotNull(), F.col("kwh")
-    return (
-        sender_days.join(units, list(SENDER), "left")
-        .where(~F.col("kind").eqNullSafe(BATTERY))
-        .groupBy("hogar", billing_period_start(utc_date("day_ms"), billing_day).alias("period_start"))
-        .agg(
-            F.sum("points").alias("points"),
-            F.sum(F.when(generates, 0.0).otherwise(kwh)).alias("consumption_kwh"),
-            F.sum(F.when(generates, kwh).otherwise(0.0)).alias("generation_kwh"),
-        )
+def _contributions(points: DataFrame, sign: int, billing_day: date) -> DataFrame:
+    """What each point adds to the totals of its home and 30-day period, or takes back. Batteries add nothing."""
+    kwh = sign * moved_wh() / WH_PER_KWH
+    exact = kwh.try_cast("decimal(27,18)")
+    roles = dict(zip(_ENERGIES, (F.col("kind").isNull(), F.col("kind") == GENERATOR)))
+    return points.where(~F.col("kind").eqNullSafe(BATTERY)).select(
+        "hogar",
+        billing_period_start(utc_date("tm"), billing_day).alias("period_start"),
+        F.lit(sign).alias("points"),
+        *(F.when(has_role, exact).alias(name) for name, has_role in roles.items()),
+        *(F.when(has_role & exact.isNull(), kwh).alias(f"outsize_{name}") for name, has_role in roles.items()),
     )
 
 
+def _added_up(*parts: DataFrame) -> DataFrame:
+    amounts = ("points", *_ENERGIES, *(f"outsize_{name}" for name in _ENERGIES))
+    return union_all(parts).groupBy(*PERIOD_ENERGY.key).agg(*(or_zero(F.sum(name)).alias(name) for name in amounts))
+
+
 def _update_totals(tx: Transaction, batch: DataFrame, units: DataFrame, billing_day: date) -> None:
-    """Redo the sender days that the batch touches, then add up their periods from daily sums."""
-    redone = tx.cached(
-        revised_days(tx, ENERGY_POINTS, batch)
-        .groupBy(*SENDER_DAY)
-        .agg(F.count("*").alias("points"), F.sum(moved_wh() / WH_PER_KWH).alias("kwh"))
-    )
-    totals = period_totals(redone, units, billing_day)
-    if tx.folders(DAY_ENERGY):
-        days = {start + n for start in PERIOD_ENERGY.days_of(totals) for n in range(BILLING_PERIOD_DAYS)}
-        unchanged = tx.read(DAY_ENERGY, days).join(redone, list(SENDER_DAY), "left_anti")
-        whole_periods = period_totals(union_all([redone, unchanged]), units, billing_day)
-        totals = whole_periods.join(totals, list(PERIOD_ENERGY.key), "left_semi")
-    tx.upsert(DAY_ENERGY, redone)
-    tx.upsert(PERIOD_ENERGY, totals)
+    """Add the batch's new points to the totals, less the points that they replace."""
+    arrived = tx.cached(dated_points(batch))
+    counted = tx.cached(tx.current(ENERGY_POINTS, arrived))
+    compared = arrived.join(counted.select(*POINT_KEY, F.col("reading_id").alias("old_id")), list(POINT_KEY), "left")
+    newer = compared.where("old_id IS NULL OR old_id < reading_id")
+    new = tx.cached(lookup(newer, units, SENDER, spread_by=["reading_id"], traffic=arrived))
+    replaced = counted.join(new, list(POINT_KEY), "left_semi")
+    changes = tx.cached(_added_up(_contributions(new, 1, billing_day), _contributions(replaced, -1, billing_day)))
+    tx.append(ENERGY_POINTS, new)
+    tx.append(PERIOD_ENERGY, _added_up(changes, tx.current(PERIOD_ENERGY, changes)))
 
 
 def merge_windows(parts: DataFrame) -> DataFrame:
@@ -123,10 +125,7 @@ def _update_windows(tx: Transaction, batch: DataFrame, _: int) -> None:
     windows = voltage_windows(tx.appended(TIMELY_READINGS))
     if tx.folders(VOLTAGE_WINDOWS):
         windows = tx.cached(windows)
-        stored = tx.versions(VOLTAGE_WINDOWS, VOLTAGE_WINDOWS.days_of(windows))
-        touched = stored.join(windows, list(VOLTAGE_WINDOWS.key), "left_semi")
-        so_far = last_per_key(touched, VOLTAGE_WINDOWS.key, VOLTAGE_WINDOWS.version)
-        windows = merge_windows(union_all([windows, so_far]))
+        windows = merge_windows(union_all([windows, tx.current(VOLTAGE_WINDOWS, windows)]))
     tx.append(VOLTAGE_WINDOWS, windows)
 
 
@@ -144,8 +143,10 @@ def stream_energy_by_home(
     def update(tx: Transaction, batch: DataFrame, _: int) -> None:
         _update_totals(tx, batch, read_supply_units(spark, source), billing_day)
 
-    readings = stream_dated_readings(spark, source, pace)
-    return run_stream("energy_by_home", readings, target, update, pace).read(PERIOD_ENERGY)
+    readings = stream_table(spark, source, READINGS, pace.bytes_per_batch).select(*POINT_KEY, "reading_id", "e")
+    totals = run_stream("energy_by_home", readings, target, update, pace).read(PERIOD_ENERGY)
+    energies = ((F.col(name) + F.col(f"outsize_{name}")).alias(name) for name in _ENERGIES)
+    return totals.select(*PERIOD_ENERGY.key, "points", *energies)
 
 
 @job

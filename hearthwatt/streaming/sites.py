@@ -5,50 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthwatt.functions.clock import HOUR_MS, slot_start
 from hearthwatt.functions.measures import finite, is_positive
 from hearthwatt.jobs import job
+from hearthwatt.operators.keys import union_all
 from hearthwatt.plans.telemetry import is_accepted, with_reading_fields
-from hearthwatt.sources.table import Table
+from hearthwatt.sources.table import REVISION, Table
 from hearthwatt.sources.topics import Topics
 from hearthwatt.sources.warehouse import Transaction
 from hearthwatt.streaming.runner import CATCH_UP, Pace, run_stream
 
-DEFAULT_MAX_BACKLOG = "7 days"
-
 SITE_HOURS = Table(
     "site_hours",
     "topic string, hour_start timestamp, min_voltage double, weakest_home string, max_voltage double, "
-    "max_abs_power double, batch_id bigint",
+    "max_abs_power double, revision bigint",
     key=("topic", "hour_start"),
     time="hour_start",
-    version=("batch_id",),
+    version=(REVISION,),
 )
 
 
-def hourly_extremes(records: DataFrame, max_backlog: str = DEFAULT_MAX_BACKLOG) -> DataFrame:
-    """The extremes of live voltage and of power per topic and hour of arrival, on batches and streams.
-
-    Extremes do not change when a record is delivered twice, so no record has to be remembered. A stream
-    closes an hour once it has seen a record that arrived ``max_backlog`` after it. Hours before 1970
-    are closed from the start.
-    """
-    lowest = F.min(F.struct("v", "hogar"))
-    return (
-        with_reading_fields(records)
-        .where(is_accepted() & is_positive("v"))
-        .withWatermark("arrived_at", max_backlog)
-        .groupBy("topic", F.window("arrived_at", "1 hour"))
-        .agg(
-            lowest["v"].alias("min_voltage"),
-            lowest["hogar"].alias("weakest_home"),
-            F.max("v").alias("max_voltage"),
-            F.max(F.abs(F.col("v") * finite("i"))).alias("max_abs_power"),
+def hourly_extremes(records: DataFrame) -> DataFrame:
+    """The extremes of live voltage and of power per topic and hour of arrival."""
+    live = with_reading_fields(records).where(is_accepted() & is_positive("v"))
+    return merge_extremes(
+        live.select(
+            "topic",
+            F.timestamp_millis(slot_start(F.unix_millis("arrived_at"), HOUR_MS)).alias("hour_start"),
+            F.col("v").alias("min_voltage"),
+            F.col("hogar").alias("weakest_home"),
+            F.col("v").alias("max_voltage"),
+            F.abs(F.col("v") * finite("i")).alias("max_abs_power"),
         )
-        .withColumn("hour_start", F.col("window.start"))
-        .drop("window")
     )
 
 
+def merge_extremes(parts: DataFrame) -> DataFrame:
+    """Combine extremes for the same site and hour. Neither their order nor repeats matter."""
+    lowest = F.min(F.struct("min_voltage", "weakest_home"))
+    return parts.groupBy(*SITE_HOURS.key).agg(
+        *(lowest[name].alias(name) for name in ("min_voltage", "weakest_home")),
+        *(F.max(name).alias(name) for name in ("max_voltage", "max_abs_power")),
+    )
+
+
+def _update_hours(tx: Transaction, batch: DataFrame, _: int) -> None:
+    hours = tx.cached(hourly_extremes(batch))
+    tx.append(SITE_HOURS, merge_extremes(union_all([hours, tx.current(SITE_HOURS, hours)])))
+
+
 @job
 def stream_site_extremes(
     spark: SparkSession,
@@ -57,19 +62,13 @@ def stream_site_extremes(
     *,
     topic: str | None = None,
     topic_prefix: str = "",
-    max_backlog: str = DEFAULT_MAX_BACKLOG,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each site's hourly lowest and highest voltage, its weakest home and its highest power current.
 
-    Batches must follow arrival order to within ``max_backlog``. Within a batch order does not matter;
-    to replay an unordered archive, leave ``bytes_per_batch`` unset.
+    An hour never closes, so a record counts however late it comes.
     """
-
-    def store_changes(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
-        tx.append(SITE_HOURS, changed.withColumn("batch_id", F.lit(batch_id)))
-
     topics = Topics(source, topic, topic_prefix)
-    hours = hourly_extremes(topics.stream(spark, pace.bytes_per_batch), max_backlog)
-    tables = run_stream(f"site_extremes-{topics.fingerprint}", hours, target, store_changes, pace, "update")
-    return tables.read(SITE_HOURS).drop("batch_id")
+    records = topics.stream(spark, pace.bytes_per_batch).select("topic", "arrived_at", "payload")
+    tables = run_stream(f"site_hours-{topics.fingerprint}", records, target, _update_hours, pace)
+    return tables.read(SITE_HOURS).drop(REVISION)

@@ -5,20 +5,23 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from time import sleep
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hearthwatt.model import ANOMALY_LOG, ARRIVAL_ORDER, READINGS, TOPIC_RECORDS
-from hearthwatt.plans.points import POINTS
+from hearthwatt.model import ANOMALY_LOG, ARRIVAL_ORDER, BATTERIES, GENERATORS, POINTS, READINGS, TOPIC_RECORDS
 from hearthwatt.plans.telemetry import REJECTED_RECORDS
 from hearthwatt.sources.warehouse import Transaction, Warehouse
 from hearthwatt.streaming import runner
-from hearthwatt.streaming.alerts import stream_alert_throttle
-from hearthwatt.streaming.devices import stream_device_runs
+from hearthwatt.streaming.alerts import LATE_TRIGGERS, stream_alert_throttle, stream_anomaly_confirmation
+from hearthwatt.streaming.devices import stream_dedup, stream_device_runs, stream_device_state
+from hearthwatt.streaming.homes import stream_energy_by_home, stream_sliding_voltage
 from hearthwatt.streaming.records import (
     INGEST_BATCHES,
+    LATE_MESSAGES,
     ROUTES,
     context_sync_stream,
+    stream_ingest_metrics,
     telemetry_ingest_stream,
     topic_fanout_stream,
 )
@@ -27,7 +30,7 @@ from hearthwatt.streaming.sites import stream_site_extremes
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.support.statements import STATED_JOBS, statement_of
-from tests.support.tables import ms, readings, records, write_tables
+from tests.support.tables import instant, ms, readings, records, write_tables
 
 STREAMS = [job for job in STATED_JOBS if job.__module__.startswith("hearthwatt.streaming")]
 FED_IN_ORDER = {
@@ -79,6 +82,91 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, target, mon
     assert_same(run(), run_sql(source, statement_of(job)))
 
 
+@pytest.mark.parametrize("job", [*FED_IN_ORDER, stream_site_extremes], ids=lambda job: job.__name__)
+def test_shuffled_files_in_small_batches_give_the_result_of_one_batch(spark, tmp_path, job):
+    tables = awkward_tables(seed=3)
+    for third in range(3):
+        source = write_tables(tmp_path, {table: tables[table][third::3] for table in (READINGS, TOPIC_RECORDS)})
+    assert_same(job(spark, source, pace=ONE_FILE_PER_BATCH), run_sql(source, statement_of(job)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_anomaly_confirmation,
+        stream_dedup,
+        stream_device_runs,
+        stream_device_state,
+        stream_energy_by_home,
+        stream_sliding_voltage,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_one_new_reading_writes_a_few_rows(spark, tmp_path, target, job):
+    def rows_in_files():
+        return sum(pq.read_metadata(file).num_rows for file in Path(target).rglob("*.parquet"))
+
+    homes = [f"H{number}" for number in range(200)]
+    report = {"anomaly_type": "voltage_drop", "detected_at": instant("2024-02-01")}
+    fleet = {
+        READINGS: readings(*({"hogar": home} for home in homes)),
+        ANOMALY_LOG: [{"anomaly_id": number, "home_id": home, **report} for number, home in enumerate(homes)],
+        GENERATORS: [],
+        BATTERIES: [],
+    }
+    job(spark, write_tables(tmp_path / "source", fleet), target)
+    before = rows_in_files()
+    new = readings({"hogar": "H7", "tm": ms("2024-02-01 00:30"), "v": 200.0}, start=900)
+    job(spark, write_tables(tmp_path / "source", {READINGS: new}), target)
+    assert 1 <= rows_in_files() - before <= 4
+
+
+def test_a_trigger_behind_a_raised_alert_is_set_aside(spark, tmp_path, target):
+    def alerts_after(*hours):
+        rows = [readings({"v": 200.0, "received_at": instant(f"2024-02-01 {hour:02}")}, start=hour)[0] for hour in hours]
+        source = write_tables(tmp_path / "source", {READINGS: rows})
+        return [hour for (hour,) in rows_of(stream_alert_throttle(spark, source, target).select("reading_id"))]
+
+    assert alerts_after(20) == [20]
+    assert alerts_after(1, 3, 15, 20, 23) == [1, 20]
+    late = Warehouse(spark, target).read(LATE_TRIGGERS)
+    assert rows_of(late.select("reading_id", "reason")) == [(15, "behind_raised_alert")]
+
+
+def test_a_message_behind_a_loaded_one_adds_what_is_absent_and_is_listed(spark, tmp_path, target):
+    for offset, homes in ((5, "A"), (2, "BA")):
+        message = {"info": True, "hogares": [{"hogar": home} for home in homes]}
+        source = write_tables(tmp_path / "source", {TOPIC_RECORDS: records(message, start=offset)})
+        stored = context_sync_stream(spark, source, target).where("table_name = 'home'")
+    assert rows_of(stored.select("entity_id", "parent_id")) == [("A", "flat_rate"), ("B", "flat_rate")]
+    late = Warehouse(spark, target).read(LATE_MESSAGES)
+    assert rows_of(late.select("msg_offset", "reason")) == [(2, "behind_stored_position")]
+
+
+def test_two_choices_of_topics_do_not_count_a_record_twice(spark, tmp_path, target):
+    source = write_tables(tmp_path / "source", {TOPIC_RECORDS: records(READING, topic="a")})
+    for topic in ("a", None, "a"):
+        assert rows_of(stream_ingest_metrics(spark, source, target, topic=topic).select("records")) == [(1,)]
+
+
+def test_revising_an_absurd_energy_leaves_no_trace_in_the_total(spark, tmp_path, target):
+    write_tables(tmp_path / "source", {GENERATORS: [], BATTERIES: []})
+    for start, changes in ((1, [{"e": 1e25}, {"tm": ms("2024-02-02"), "e": 0.1}]), (7, [{"e": 200.0}]), (5, [{}])):
+        source = write_tables(tmp_path / "source", {READINGS: readings(*changes, start=start)})
+        totals = stream_energy_by_home(spark, source, target)
+    assert_rows(rows_of(totals.select("points", "consumption_kwh", "generation_kwh")), [(2, 0.2001, 0.0)])
+
+
+def test_each_batch_exports_the_current_lines_of_its_points(spark, tmp_path, target):
+    for offset, tm in ((9, 5), (1, 5), (2, 6)):
+        delivery = records({**READING, "E": offset, "tm": tm}, start=offset)
+        source = write_tables(tmp_path / "source", {TOPIC_RECORDS: delivery})
+        telemetry_ingest_stream(spark, source, target, line_folder=str(tmp_path / "lines"))
+    lines = [line for part in sorted(tmp_path.glob("lines/*/part-*")) for line in part.read_text().splitlines()]
+    energies = [(fields.split(",")[0], tm) for _, fields, tm in map(str.split, lines)]
+    assert energies == [("energy_wh=9.0", "5"), ("energy_wh=9.0", "5"), ("energy_wh=2.0", "6")]
+
+
 def test_ingest_takes_a_topic_and_a_prefix(spark, tmp_path):
     names = ["a.x", "a.y", "b.x"]
     one_each = [records({**READING, "hogar": name}, topic=name)[0] for name in names]
@@ -146,18 +234,18 @@ def test_dead_letters_keep_their_bytes(spark, tmp_path, target):
     assert rows_of(dead_letters.select("msg_offset", "payload")) == [(1, b"\x9c\xf8"), (2, None)]
 
 
-def test_a_site_hour_takes_late_records_until_the_watermark_closes_it(spark, tmp_path, target):
+def test_a_site_hour_takes_records_however_late(spark, tmp_path, target):
     def lowest_voltages(second, volts):
         delivery = records({**READING, "V": volts}, start=second)
         source = write_tables(tmp_path / "source", {TOPIC_RECORDS: delivery})
-        hours = stream_site_extremes(spark, source, target, max_backlog="2 hours")
+        hours = stream_site_extremes(spark, source, target)
         return [volts for _, volts in rows_of(hours.select("hour_start", "min_voltage"))]
 
     assert lowest_voltages(7_200, 230) == [230]
     assert lowest_voltages(0, 220) == [220, 230]
-    assert lowest_voltages(14_400, 240) == [220, 230, 240]
-    assert lowest_voltages(1, 100) == [220, 230, 240]
-    assert lowest_voltages(7_201, 200) == [220, 200, 240]
+    assert lowest_voltages(400 * 86_400, 240) == [220, 230, 240]
+    assert lowest_voltages(1, 100) == [100, 230, 240]
+    assert lowest_voltages(7_201, 200) == [100, 200, 240]
 
 
 def test_runs_grow_across_midnight_on_days_that_lie_far_apart(spark, tmp_path, target):
