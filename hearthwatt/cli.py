@@ -10,7 +10,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +20,16 @@ from hearthwatt.session import build_session
 from hearthwatt.sources.warehouse import Warehouse
 from hearthwatt.streaming.runner import Pace
 
-_VALUE_PARSERS = {date: date.fromisoformat, int: int}
+_VALUE_PARSERS = {"date": date.fromisoformat, "int": int}
+# Batch jobs count back from today unless these say otherwise. Any other day has to be named.
+_TODAY_BY_DEFAULT = ("billing_day", "as_of")
 _HELP = {
-    "source": "a folder of NAME.parquet tables, a warehouse, or kafka://host:port for jobs on topics alone",
+    "source": "a folder of NAME.parquet tables, a warehouse, or kafka://host:port[?group.id=...] for topics",
     "target": "the warehouse folder to write to",
     "warehouse": "a folder that jobs have used as their target",
     "topic": "the one topic to read, without its prefix; all topics if left out",
     "topic_prefix": "what comes before the topic names",
+    "line_folder": "a folder in which to write each batch's points as lines for a time-series store",
     "mode": "keep or recreate existing context tables (default: %(default)s)",
 }
 
@@ -64,20 +67,25 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     _, *parameters = inspect.signature(job).parameters.values()
+    is_stream = any(isinstance(parameter.default, Pace) for parameter in parameters)
     for parameter in parameters:
         name, default = parameter.name, parameter.default
         if default is inspect.Parameter.empty:
             command.add_argument(name, help=_HELP.get(name))
         elif isinstance(default, Pace):
             command.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
-            command.add_argument("--bytes-per-batch", type=int, help="roughly how much input one batch takes")
+            command.add_argument(
+                "--bytes-per-batch", type=int, default=default.bytes_per_batch, help="default: %(default)s"
+            )
         else:
+            is_day = isinstance(default, date)
+            required = name == "target" or is_day and (is_stream or name not in _TODAY_BY_DEFAULT)
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=_VALUE_PARSERS.get(type(default), str),
-                default=default,
-                required=name == "target",
-                help=_HELP.get(name, "default: %(default)s"),
+                type=_VALUE_PARSERS.get(parameter.annotation.removesuffix(" | None"), str),
+                default=datetime.now(UTC).date() if is_day else default,
+                required=required,
+                help=_HELP.get(name, "as YYYY-MM-DD" if required else "default: %(default)s"),
             )
     command.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")
     command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ class Topics:
 
     Attributes:
         source: ``kafka://host:port[,host:port]``, or a folder that holds ``topic_records.parquet``.
+            Consumer settings follow the address: ``kafka://host:port?group.id=meters&client.rack=a``.
         topic: the one topic to read, without its prefix. If unset, all topics with the prefix.
         prefix: what a deployment puts before its topic names.
     """
@@ -57,13 +59,16 @@ class Topics:
 
     def kafka_options(self, bytes_per_batch: int | None = None) -> dict[str, str]:
         """Options for Spark's Kafka connector. Offsets that the broker has lost do not stop a job."""
+        servers, _, settings = self.source.removeprefix(KAFKA_SCHEME).partition("?")
         options = {
-            "kafka.bootstrap.servers": self.source.removeprefix(KAFKA_SCHEME),
+            "kafka.bootstrap.servers": servers,
+            **{f"kafka.{name}": value for name, value in parse_qsl(settings, strict_parsing=True)},
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
-            "groupIdPrefix": "hearthwatt",
             "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
         }
+        if "kafka.group.id" not in options:
+            options["groupIdPrefix"] = "hearthwatt"
         if self.topic is None:
             options["subscribePattern"] = f"{re.escape(self.prefix)}.*"
         else:

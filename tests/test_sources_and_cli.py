@@ -1,12 +1,11 @@
-from datetime import date
+from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pytest
 
 from hearthwatt.cli import build_parser, main
 from hearthwatt.jobs import all_jobs
-from hearthwatt.model import ENERGY_BILLS, TOPIC_RECORDS
-from hearthwatt.plans.points import POINTS
+from hearthwatt.model import ENERGY_BILLS, POINTS, TOPIC_RECORDS
 from hearthwatt.sources.scratch import shared_folder
 from hearthwatt.sources.topics import Topics, from_kafka
 from hearthwatt.sources.warehouse import Warehouse
@@ -24,6 +23,13 @@ def test_kafka_is_read_from_the_start_and_past_lost_offsets():
     assert Topics("kafka://one:9092", prefix="site.").kafka_options()["subscribePattern"] == r"site\..*"
 
 
+def test_consumer_settings_follow_the_broker_address():
+    # The broker address is made up; nothing connects to it.
+    options = Topics("kafka://one:9092?group.id=meters&client.rack=a").kafka_options()
+    chosen = {name: value for name, value in options.items() if name.startswith(("kafka.", "group"))}
+    assert chosen == {"kafka.bootstrap.servers": "one:9092", "kafka.group.id": "meters", "kafka.client.rack": "a"}
+
+
 def test_kafka_records_get_the_columns_of_the_archive(spark):
     ddl = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
     renamed = from_kafka(tuples(spark, ddl, [(b"H", b"{}", "site", 2, 7, instant("2024-01-01"), 0)]))
@@ -51,6 +57,17 @@ def test_a_job_that_stores_tables_needs_a_target(capsys):
     assert "--target" in capsys.readouterr().err
 
 
+def test_the_command_line_bills_up_to_today_and_bounds_batches(capsys):
+    before = datetime.now(UTC).date()
+    parse = build_parser().parse_args
+    assert before <= parse(["tariff_revenue", "tables"]).billing_day <= datetime.now(UTC).date()
+    assert parse(["solar_anomalies", "tables", "--target", "t", "--before", "2024-01-02"]).before == date(2024, 1, 2)
+    assert parse(["stream_dedup", "tables", "--target", "t"]).bytes_per_batch > 0
+    with pytest.raises(SystemExit, match="2"):
+        parse(["stream_energy_by_home", "tables", "--target", "t"])
+    assert "required: --billing-day" in capsys.readouterr().err
+
+
 def test_running_a_batch_job(spark, awkward, tmp_path, target):
     output = str(tmp_path / "result")
     main(["energy_bills_from_readings", awkward, "--target", target, "--billing-day", "2024-03-01", "--output", output])
