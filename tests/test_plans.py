@@ -6,12 +6,17 @@ import pytest
 
 from hearthwatt.model import HOMES, READINGS, TOPIC_RECORDS
 from hearthwatt.operators.skew import MAX_HOT_KEYS, lookup
-from hearthwatt.plans.billing import tariff_revenue
+from hearthwatt.plans.billing import bill_corrections, tariff_revenue
 from hearthwatt.plans.energy import home_peak_demand, top_consumers
-from hearthwatt.plans.points import latest_points, with_point_fields
-from hearthwatt.plans.registry import home_inventory
+from hearthwatt.plans.point_upkeep import touched_hours
+from hearthwatt.plans.points import latest_points, points_line_export, with_point_fields
+from hearthwatt.plans.registry import home_inventory, points_enriched, sender_id_repairs, unregistered_devices
+from hearthwatt.plans.supply import power_quality_daily
 from hearthwatt.plans.telemetry import clean_readings, with_reading_fields
 from hearthwatt.sources.inputs import read_table, read_tables
+from hearthwatt.sources.warehouse import Warehouse
+from hearthwatt.streaming.devices import DISTINCT_READINGS
+from tests.support import tables
 
 
 @pytest.fixture
@@ -62,3 +67,43 @@ def test_of_a_large_dimension_only_the_bounded_list_of_hot_keys_is_broadcast(spa
     plan = plan_of(lookup(readings, homes.withColumnRenamed("home_id", "hogar"), ["hogar"], spread_by=["reading_id"]))
     assert "SortMergeJoin" in plan
     assert plan.count("BroadcastExchange") == plan.count(f"TakeOrderedAndProject(limit={MAX_HOT_KEYS}")
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [
+        (bill_corrections, 1),
+        (points_enriched, 2),
+        (points_line_export, 1),
+        (power_quality_daily, 1),
+        (sender_id_repairs, 1),
+        (unregistered_devices, 1),
+    ],
+)
+@pytest.mark.usefixtures("as_if_large")
+def test_all_steps_of_a_job_together_scan_the_readings_once_or_twice(spark, sample, plan_of, monkeypatch, job, most):
+    frame_type, computed = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def noting_writer(rows):
+        computed.append(rows)
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noting_writer))
+    computed.append(job(spark, sample))
+    assert 1 <= sum(plan_of(rows, "formatted").count("readings.parquet") for rows in computed) <= most
+
+
+def test_a_refresh_reads_only_the_hours_that_it_touches(spark, sample, plan_of):
+    first = tables.ms("2024-02-01 10:00")
+    arrivals = tables.frame(spark, READINGS, tables.readings({"tm": first + 5}))
+    plan = plan_of(touched_hours(read_table(spark, sample, READINGS), arrivals), "formatted")
+    assert f"GreaterThanOrEqual(tm,{first})" in plan and f"LessThanOrEqual(tm,{first + 3_599_999})" in plan
+
+
+def test_a_batch_is_compared_only_with_stored_rows_of_its_own_times(spark, target, plan_of):
+    stored, batch = (tables.frame(spark, READINGS, tables.readings({"tm": tm}, {"tm": tm + 9})) for tm in (100, 500))
+    with Warehouse(spark, target).transaction() as tx:
+        tx.append(DISTINCT_READINGS, stored)
+        plan = plan_of(tx.absent(DISTINCT_READINGS, batch), "formatted")
+    assert "And(GreaterThanOrEqual(tm,500),LessThanOrEqual(tm,509))" in plan
