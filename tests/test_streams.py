@@ -86,7 +86,7 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, target, mon
 def test_shuffled_files_in_small_batches_give_the_result_of_one_batch(spark, tmp_path, job):
     tables = awkward_tables(seed=3)
     for third in range(3):
-        source = write_tables(tmp_path, {table: tables[table][third::3] for table in (READINGS, TOPIC_RECORDS)})
+        source = write_tables(tmp_path, {table: rows[third::3] for table, rows in tables.items()})
     assert_same(job(spark, source, pace=ONE_FILE_PER_BATCH), run_sql(source, statement_of(job)))
 
 
