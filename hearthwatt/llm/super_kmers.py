@@ -101,7 +101,9 @@ def with_repeated_spans(keyed: DataFrame, windowing: Windowing, bucket_bytes: in
         return _search_bucket(unparcelled(parcels), windowing, bucket_bytes)
 
     found = (
-        texts.mapInArrow(send, PARCEL_COLUMNS)
+        # A task that is run again must see the same batches, or it would call other strings copies.
+        texts.sortWithinPartitions(*DOCUMENT_KEY)
+        .mapInArrow(send, PARCEL_COLUMNS)
         .groupBy("bucket")
         .applyInArrow(search, "doc long, variant long, start long, stop long")
     )
