@@ -92,7 +92,7 @@ def link_embeddings(
     for name in within:
         usable &= F.col(name).isNotNull()
     group = F.to_json(F.struct(F.size(embedding), *within))
-    digest = F.concat(*(F.xxhash64(F.lit(half), group, embedding).cast("string") for half in ("low", "high")))
+    digest = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), group, embedding)) for half in ("low", "high")))
     rows = folded(vectors, usable=F.coalesce(usable, F.lit(False)), group=group, digest=digest)
 
     with Workspace(vectors.sparkSession) as work:
@@ -145,7 +145,8 @@ def _search(work: Workspace, nodes: DataFrame, search: CollisionSearch) -> DataF
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
     cells = in_tile_pairs(tiled, F.sequence(F.lit(0), F.col("tiles") - 1))
     contents = nodes.select("node", "copies", "embedding").join(dealt.drop("group"), "node")
-    return cells.join(contents, "node").groupBy(*bucket_key, "cell").applyInArrow(link, "node long, peer long, links long")
+    by_cell = cells.join(contents, "node").groupBy(*bucket_key, "cell")
+    return by_cell.applyInArrow(link, "node long, peer long, links long")
 
 
 def _scaled(embeddings: pa.Array) -> np.ndarray:

@@ -116,8 +116,8 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = _texts(spark, source)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = fit_quality_model(docs, corpus_table(spark, source, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.7).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

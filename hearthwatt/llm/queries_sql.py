@@ -27,8 +27,9 @@ WITH RECURSIVE words AS (
     ) AS list
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(list[place:place + 2], ' ') FOR place IN range(1, greatest(len(list) - 1, 2))]) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(list[place:place + 2], ' ') FOR place IN range(1, greatest(len(list) - 1, 2))]
+    ) AS shingle
     FROM words
     WHERE len(list) > 0
 ), sizes AS (

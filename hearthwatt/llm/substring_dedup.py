@@ -60,7 +60,8 @@ def _with_cut(docs: DataFrame, window_words: int, bucket_bytes: int) -> DataFram
     marked = with_repeated_spans(keyed_documents(docs), windowing, bucket_bytes)
     before = F.col("row.text").cast("string")
     cut = F.arrow_udf(_cut_in_runs, "text binary, n_words long, n_removed long")(before, "spans")
-    return marked.withColumn("cut", cut).withColumn("text", F.when(before.isNotNull(), F.col("cut.text").cast("string")))
+    after = F.when(before.isNotNull(), F.col("cut.text").cast("string"))
+    return marked.withColumn("cut", cut).withColumn("text", after)
 
 
 class _WordWindows(Windowing):

@@ -52,7 +52,7 @@ def judge_urls(
     URLs get equal results, and URLs of any length are read to their end.
     """
     if context_chars < 0:
-        raise ValueError("A context cannot have fewer than no characters.")
+        raise ValueError("context_chars must not be negative.")
     rows = folded(pages, url=F.coalesce(F.col("url").cast("string"), F.lit("")))
     with Workspace(pages.sparkSession) as work:
         urls = work.settled(
@@ -104,7 +104,8 @@ def _ngrams(urls: DataFrame, context_chars: int) -> DataFrame:
     plain = F.lower(F.regexp_replace("url", r"[^\x21-\x7E]", " "))
     padded = F.concat(F.lit(_START * context_chars), plain, F.lit(_END))
     ngrams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{context_chars + 1}}}))"), 1)
-    return urls.select("url_id", F.when(~F.col("held_out"), F.col("ruled")).alias("teaches"), F.explode(ngrams).alias("ngram"))
+    teaches = F.when(~F.col("held_out"), F.col("ruled"))
+    return urls.select("url_id", teaches.alias("teaches"), F.explode(ngrams).alias("ngram"))
 
 
 def _log_ratios(counts: DataFrame, context_chars: int) -> DataFrame:
@@ -127,7 +128,8 @@ def _log_ratios(counts: DataFrame, context_chars: int) -> DataFrame:
             seen, kinds = F.sum(verdict).over(context), F.count_if(F.col(verdict) > 0).over(context)
             return F.coalesce(F.try_divide(F.col(verdict) + kinds * fallback, seen + kinds), fallback).alias(verdict)
 
-        return level.select("ngram", "uses", smoothed(ALLOW, F.col("fallback")[0]), smoothed(BLOCK, F.col("fallback")[1]))
+        fallback = F.col("fallback")
+        return level.select("ngram", "uses", smoothed(ALLOW, fallback[0]), smoothed(BLOCK, fallback[1]))
 
     model = reduce(with_longer_context, range(context_chars + 1), None)
     ratio = F.round(F.log(F.col(BLOCK) / F.col(ALLOW)) * _MILLION).cast("long")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import tuples
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", " Two\twords ", "no\u00a0break\u2003here", "\x00 \x00", "ÄÖ 日本語 😀"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", " Two\twords ", "\x00 \x00"]
+ODD_TEXTS += ["no\u00a0break\u2003here", "ÄÖ 日本語 😀"]
 
 # Names that the operators use for their working columns.
 WORKING_NAMES = (

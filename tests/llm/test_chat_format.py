@@ -47,7 +47,8 @@ def test_any_text_comes_back_and_a_long_conversation_is_split(spark):
         whole = "".join(part.formatted for part in own)
         assert read_turns(whole) == turns
         assert whole.count(TURN_START) == whole.count("<|") // 2 == len(turns)
-        assert [text for part in own for text in under_mask(part)] == [text for role, text in turns if role == "assistant"]
+        trained = [text for part in own for text in under_mask(part)]
+        assert trained == [text for role, text in turns if role == "assistant"]
         assert (len(own) > 1) == (conv_id == 0)
     assert max(len(part.formatted.encode()) for part in parts) < 1_100
 
@@ -61,7 +62,8 @@ def test_nulls_ties_and_repeated_rows(spark):
 
 def test_digests_run_through_all_parts_of_very_long_texts(spark):
     long = "é<|" * 2_000_000
-    rows = [(1, 0, "assistant", long), (1, 1, "user", None), (1, 9_999, "assistant", "<"), (1, 10_000, "assistant", "\\")]
+    rows = [(1, 0, "assistant", long), (1, 1, "user", None)]
+    rows += [(1, 9_999, "assistant", "<"), (1, 10_000, "assistant", "\\")]
     turns = "".join(f"{role}\n{text or ''}\n" for _, _, role, text in rows)
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (turns, long + "<\\")]
     report = conversation_digests(turns_table(spark, rows)).drop("formatted_chars")

@@ -33,7 +33,8 @@ def test_equals_brute_force_with_crowds_chains_and_copies(spark, bucket_rows):
     for _ in range(8):
         chain.append(turned(random, chain[-1], 0.985))
     crowd = turned(random, base[[1] * 70], 0.99)
-    vectors = np.vstack([base, 7 * turned(random, base, 0.9801), turned(random, base, 0.9799), *chain, crowd, crowd[[0] * 30]])
+    just_in, just_out = 7 * turned(random, base, 0.9801), turned(random, base, 0.9799)
+    vectors = np.vstack([base, just_in, just_out, *chain, crowd, crowd[[0] * 30]])
     labels, ids = (random.random(len(vectors)) < 0.1).astype(int), random.permutation(len(vectors))
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels) & (ids[:, None] != ids)
     lowest = lowest_reachable(ids, ids[np.argwhere(linked)])
@@ -47,8 +48,8 @@ def test_equals_brute_force_with_crowds_chains_and_copies(spark, bucket_rows):
 def test_the_count_keeps_its_recall_and_spares_most_comparisons():
     random = np.random.default_rng(1)
     base = unit(random.standard_normal((1_000, 64)))
-    passing = set()
-    for queries, others, passes in _colliding(np.vstack([base, turned(random, base, 0.98)]), None, CollisionSearch(recall=0.9)):
+    units, passing = np.vstack([base, turned(random, base, 0.98)]), set()
+    for queries, others, passes in _colliding(units, None, CollisionSearch(recall=0.9)):
         passing.update((queries[query], others[other]) for query, other in np.argwhere(passes))
     borderline = {(1_000 + number, number) for number in range(1_000)}
     assert 950 <= len(passing & borderline) < 1_000

@@ -44,7 +44,8 @@ def test_a_plan_for_billions_of_pieces_is_small_and_nearly_perfect():
 @pytest.mark.usefixtures("as_if_large")
 def test_pieces_hold_the_ids_that_the_tokenizer_gives(spark, name):
     pick = random.Random(0)
-    bits = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "'s", "'", "it", "Été", "42", "!?", "😀", "<|endoftext|>"]
+    bits = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c"]
+    bits += ["'s", "'", "it", "Été", "42", "!?", "😀", "<|endoftext|>"]
     texts = [*ODD_TEXTS, prose("long", 30_000), *("".join(pick.choices(bits, k=60)) for _ in range(60))]
     tokenizer, expected = Tokenizer.from_file(tokenizer_path(name)), []
     for doc_id, text in enumerate(texts):

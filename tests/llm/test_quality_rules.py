@@ -41,8 +41,9 @@ def test_counts_equal_brute_force(spark):
     texts += ["a\n \na\n \na \r\na\n\n#*$%&|<>!", f"{twice} {prose(1, 42)} {twice}", f"{twice} {prose(1, 41)} {twice}"]
     texts += [f"{twice} {prose('long', 700_000)} {twice}"]
     judged = judge_quality(documents(spark, enumerate(texts)))
-    counts = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-    assert rows_of(counts) == [(doc_id, *brute_force(text)) for doc_id, text in enumerate(texts)]
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    expected = [(doc_id, *brute_force(text)) for doc_id, text in enumerate(texts)]
+    assert rows_of(judged.select("doc_id", *counts)) == expected
 
 
 def test_bands_reject_what_the_counts_let_through(spark):

@@ -5,7 +5,13 @@ from hypothesis import strategies as st
 
 from hearthwatt.llm.suffix_dedup import remove_repeated_bytes
 from hearthwatt.llm.suffix_sort import COVER, PERIOD, sorted_suffix_blocks
-from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, texts_with_repeats, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    prose,
+    texts_with_repeats,
+    with_clashing_columns,
+)
 from tests.support.compare import rows_of
 
 
