@@ -7,15 +7,18 @@ treated as the operators behind them describe.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.llm.curriculum import mix_in_training_order
 from hearthwatt.llm.jaccard_join import drop_near_duplicates
-from hearthwatt.llm.packing import pack_pieces
+from hearthwatt.llm.packing import assemble_sequences, pack_pieces
 from hearthwatt.llm.quality_rules import drop_low_quality
 from hearthwatt.llm.queries import PASSAGE_WORDS, SEQUENCE_TOKENS, SOURCE_SCHEDULES, corpus_table, standard_pieces
 from hearthwatt.llm.substring_dedup import without_repeated_passages
 from hearthwatt.llm.workspace import Workspace
+from hearthwatt.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = work.settled(stage(spark, docs, sf_dir))
         # Packing stores its pieces at once, so the tables before it can go.
         return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), options.source)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
