@@ -18,7 +18,7 @@ from hearthwatt.operators.ordered import with_max_before
 from hearthwatt.operators.skew import lookup
 from hearthwatt.sources.scratch import staged
 
-MAX_WALKED_EVENTS = 250_000
+MAX_WALKED_EVENTS = 50_000
 _BLOCKS_PER_GAP = 64
 
 

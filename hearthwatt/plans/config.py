@@ -15,7 +15,7 @@ They share the topics with the readings and look like this::
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,25 +53,39 @@ def may_be_config() -> Column:
 
 def listed_entries() -> Column:
     """The entries of ``hogares`` if ``payload`` is a configuration message, else null."""
+    return _of_configuration(elements)
+
+
+def _of_configuration(from_list: Callable[[Column], Column]) -> Column:
+    """What ``from_list`` makes of the marked list ``hogares`` if ``payload`` is a configuration message."""
 
     def if_valid(message: Column) -> Column:
-        return F.when((message["info"] == "true") & message["hogares"].startswith("["), elements(message["hogares"]))
+        return F.when((message["info"] == "true") & message["hogares"].startswith("["), from_list(message["hogares"]))
 
     message = fields(mark_types(F.col("payload").cast("string")), "info", "hogares")
     # Passing the message through a one-element array makes Spark parse it once.
     return F.when(may_be_config(), F.transform(F.array(message), if_valid)[0])
 
 
+def _unsplit_messages(records: DataFrame) -> DataFrame:
+    """The distinct configuration messages, each with its list of entries still in one text, ``listed``."""
+    candidates = records.where(may_be_config()).select(*ARRIVAL_ORDER, "payload").distinct()
+    listed = F.explode(F.array(_of_configuration(lambda text: text))).alias("listed")
+    return candidates.select(*ARRIVAL_ORDER, listed).where(F.col("listed").isNotNull())
+
+
 def config_messages(records: DataFrame) -> DataFrame:
     """The distinct configuration messages: where and when each arrived, and its ``entries``."""
-    candidates = records.where(may_be_config()).select(*ARRIVAL_ORDER, "payload").distinct()
-    parsed = candidates.select(*ARRIVAL_ORDER, F.explode(F.array(listed_entries())).alias("entries"))
-    return parsed.where(F.col("entries").isNotNull())
+    return _with_entries(_unsplit_messages(records))
 
 
 def first_messages(records: DataFrame) -> DataFrame:
-    """Each topic's first configuration message."""
-    return first_per_key(config_messages(records), ["topic"], ARRIVAL_ORDER)
+    """Each topic's first configuration message. Only these are split into entries."""
+    return _with_entries(first_per_key(_unsplit_messages(records), ["topic"], ARRIVAL_ORDER))
+
+
+def _with_entries(messages: DataFrame) -> DataFrame:
+    return messages.select(*ARRIVAL_ORDER, F.explode(F.array(elements("listed"))).alias("entries"))
 
 
 def home_entries(messages: DataFrame) -> DataFrame:
