@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-No job needs them to be correct, and no job changes the SQL settings of a session it is given.
+No job needs them to be correct, and every job leaves the SQL settings of its session as they were.
 """
 
 from __future__ import annotations

@@ -94,5 +94,8 @@ class Table:
 
     def _time_conversions(self) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
         """From the time column to a number, and back."""
-        by_type = {DateType(): (F.unix_date, F.date_from_unix_date), TimestampType(): (F.unix_micros, F.timestamp_micros)}
+        by_type = {
+            DateType(): (F.unix_date, F.date_from_unix_date),
+            TimestampType(): (F.unix_micros, F.timestamp_micros),
+        }
         return by_type.get(self.schema[self.time].dataType, (F.positive, F.positive))

@@ -28,7 +28,7 @@ DECODED = [
     ('  {"hogar":" \\u00f3 ","id_disp":"D","tm":1} crc=}', None, {"hogar": " ó ", "id_disp": "D", "tm": 1}),
     ('{"hogar":123,"id_disp":{"a": [true]},"tm":1}', None, {"hogar": "123", "id_disp": '{"a":[true]}', "tm": 1}),
     ('{"hogar":1.50,"id_disp":1e3,"tm":1}', None, {"hogar": "1.50", "id_disp": "1e3", "tm": 1}),
-    ('{"hogar":-0,"id_disp":[2.50,"x"],"E":1,"tm":1}', None, {"hogar": "-0", "id_disp": '[2.50,"x"]', "e": 1.0, "tm": 1}),
+    ('{"hogar":-0,"id_disp":[2.50,"x"],"tm":1}', None, {"hogar": "-0", "id_disp": '[2.50,"x"]', "tm": 1}),
     ('{"hogar":"1.50","id_disp":"{","tm":1} crc', None, {"hogar": "1.50", "id_disp": "{", "tm": 1}),
     ('{"hogar":"H","V":"230","I":[1],"E":true,"Pmax":7,"tm":1}', "no_id_disp", {"hogar": "H", "pmax": 7.0, "tm": 1}),
     ('{"hogar":"H","tm":17.0}', "no_tm", {"hogar": "H"}),

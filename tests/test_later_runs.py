@@ -116,7 +116,8 @@ def test_a_report_on_a_device_deleted_earlier_is_kept_and_detached(spark, tmp_pa
     write_fleet(tmp_path / "source", {model.REMOVAL_REQUESTS: [{"request_id": 1, "device_id": "D"}]})
     for filed in (reports({}), reports({}, {"device_id": "E"}, start=2)):
         kept = removals.delete_set_null(spark, write_tables(tmp_path / "source", {model.ANOMALY_LOG: filed}), target)
-    assert rows_of(kept.select("anomaly_id", "device_id", "detached")) == [(1, None, True), (2, None, True), (3, "E", False)]
+    references = rows_of(kept.select("anomaly_id", "device_id", "detached"))
+    assert references == [(1, None, True), (2, None, True), (3, "E", False)]
 
 
 def test_reports_on_ingested_points_agree_with_a_rebuild_that_passes_its_audit(spark, tmp_path, target):
@@ -124,7 +125,8 @@ def test_reports_on_ingested_points_agree_with_a_rebuild_that_passes_its_audit(s
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
     rebuild.rebuild_from_topics(spark, topics, rebuilt.root)
     assert rows_of(stored_table_audit(spark, rebuilt.root)) == []
-    assert rows_of(rebuilt.read(rebuild.UNPLACED_ANOMALIES).select("reason").distinct()) == [("no_time",), ("unknown_home",)]
+    reasons = rebuilt.read(rebuild.UNPLACED_ANOMALIES).select("reason").distinct()
+    assert rows_of(reasons) == [("no_time",), ("unknown_home",)]
 
     context.context_bootstrap(spark, topics, target)
     ingested = telemetry_ingest_stream(spark, topics, target)

@@ -98,6 +98,14 @@ def test_device_type_inference(spark, source, is_learnable, target):
     assert set(zip(rows.id_disp, rows.predicted_type)) <= set(rows_of(rescored.select("id_disp", "predicted_type")))
 
 
+def test_every_type_in_the_training_sample_is_a_label(spark):
+    features = (f"CAST(id AS double) {name}" for name in device_types.FEATURES)
+    names = ("string(id) id_disp", "string(id) registered_type", "'train' split")
+    labelled = spark.range(1_100).selectExpr(*names, *features)
+    for most, labels in ((2_000, 1_100), (50, 50)):
+        assert len(device_types.train(labelled, most).stages[-1].getLabels()) == labels
+
+
 def test_home_consumption_forecast(spark, source, is_learnable, target):
     forecasts = forecast.home_consumption_forecast(spark, source, target)
     assert_same(forecasts.drop("predicted_kwh"), run_sql(source, FORECAST_DAYS))

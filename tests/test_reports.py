@@ -55,7 +55,8 @@ def message(*entries):
 
 def test_a_report_counts_for_its_own_device_or_for_the_whole_home(check):
     sent = readings({"v": 208.0}, {"v": 200.0, "tm": START + 59 * MINUTE}, {"id_disp": "E", "v": 208.0})
-    on_d, on_e = ("H", "D", "voltage_drop", START, START + 59 * MINUTE, 2, 4), ("H", "E", "voltage_drop", START, START, 1, 1)
+    on_d = ("H", "D", "voltage_drop", START, START + 59 * MINUTE, 2, 4)
+    on_e = ("H", "E", "voltage_drop", START, START, 1, 1)
     filed = reports({}, {"detected_at": instant("2024-02-03")}, {"anomaly_type": "power_spike"})
     check(anomalies.anomaly_incidents, {READINGS: sent, ANOMALY_LOG: filed}, [(*on_d, 1), (*on_e, 0)])
     filed += reports({"device_id": None, "detected_at": instant("2024-02-02 23:59")}, start=9)
@@ -63,7 +64,8 @@ def test_a_report_counts_for_its_own_device_or_for_the_whole_home(check):
 
 
 def test_the_backlog_counts_unresolved_reports(check):
-    filed = reports({"resolved": True, "severity": 5}, {"severity": 9}, {"severity": 2}, {"home_id": "K", "resolved": True})
+    filed = reports({"resolved": True, "severity": 5}, {"severity": 9}, {"severity": 2})
+    filed += reports({"home_id": "K", "resolved": True}, start=4)
     check(anomalies.anomaly_backlog, {ANOMALY_LOG: filed * 2}, [("H", "voltage_drop", 3, 2, 2, 2, MIDNIGHT)])
 
 
@@ -75,14 +77,16 @@ def test_a_report_gets_the_last_reading_of_the_day_before_it(check):
 
 def test_audits_of_the_feeds(check):
     filed = reports({"home_id": "K"}, {"device_id": "G", "severity": 6}, {"home_id": None, "anomaly_type": "Fire"})
-    more = {ANOMALY_LOG: [*filed, filed[0]], BILL_DRAFTS: drafts({"tariff_id": 7}, {"days": (0, -2), "tariff_id": None})}
+    drafted = drafts({"tariff_id": 7}, {"days": (0, -2), "tariff_id": None})
+    more = {ANOMALY_LOG: [*filed, filed[0]], BILL_DRAFTS: drafted}
     check(audits.not_null_violations, more, [("anomaly_log", 3, "home_id"), ("bill_drafts", 2, "tariff_id")])
     broken = [("anomaly_log", 2, "severity_range", "6"), ("anomaly_log", 3, "anomaly_type", "Fire")]
     check(audits.check_violations, more, [*broken, ("bill_drafts", 2, "period_order", "-2")])
     repeated = [("anomaly_log", "primary_key", 1, 1, 2), ("bill_drafts", "natural_key", 1, 2, 2)]
     check(audits.unique_violations, more, repeated)
     check(audits.fk_orphans, more, [("anomaly_log", "device_id", "2", "G"), ("bill_drafts", "tariff_id", "1", "7")])
-    check(audits.anomaly_device_mismatch, more, [(1, "K", "D", "other_home", "H"), (2, "H", "G", "unknown_device", None)])
+    mismatched = [(1, "K", "D", "other_home", "H"), (2, "H", "G", "unknown_device", None)]
+    check(audits.anomaly_device_mismatch, more, mismatched)
 
 
 def test_batteries_need_a_generator(check):
@@ -92,7 +96,8 @@ def test_batteries_need_a_generator(check):
 
 def test_what_a_configuration_message_announces(check):
     battery = {"presente": 1, "id": "B1", "capacidad": "big"}
-    sunny = {"hogar": "A", "generador": generator("G1"), "bateria": battery, "sombras": [{"id": "", "tipo": "pino"}, True]}
+    shades = [{"id": "", "tipo": "pino"}, True]
+    sunny = {"hogar": "A", "generador": generator("G1"), "bateria": battery, "sombras": shades}
     plain = {"hogar": 1.5, "cargas": [load("D1"), {"id": "D2", "pot_max": 5}], "bateria": battery, "sombras": ["muro"]}
     log = {TOPIC_RECORDS: records({"info": 1, "hogares": []}, message(sunny, plain))}
     check(config.config_first_valid, log, [("site", 0, 1, instant("2024-02-01 00:00:01"), 2, 1)])
@@ -175,7 +180,8 @@ def test_the_raw_log_by_field_offset_and_day(check):
     decoded = [(0, "H", None, "D", None, None, 200.0, None, 1), (4, *[None] * 8)]
     check(telemetry.telemetry_parse, log, decoded, RECORD_KEY[:2])
     check(feed_health.topic_offset_gaps, log, [("site", 0, 1, 3, 3, MIDNIGHT, later)])
-    fields = [("V", "number"), ("V", "string"), ("hogar", "string"), ("id_disp", "string"), ("tm", "number"), ("v", "null")]
+    fields = [("V", "number"), ("V", "string"), ("hogar", "string"), ("id_disp", "string")]
+    fields += [("tm", "number"), ("v", "null")]
     census = [(name, kind, 1, name != "v") for name, kind in fields]
     check(feed_health.payload_field_census, log, census, ("first_seen", "last_seen"))
     check(stream_ingest_metrics, log, [("site", DAY, 3, 120, 2, 1, 2, 0, 2)])
@@ -214,7 +220,8 @@ def test_senders_against_the_registry(check):
 
 
 def test_a_battery_is_clamped_and_drained(check):
-    flows = {READINGS: readings(*({"id_disp": "B", "tm": START + n, "e": wh} for n, wh in enumerate((800, -1_500, 50))))}
+    energies = enumerate((800, -1_500, 50))
+    flows = {READINGS: readings(*({"id_disp": "B", "tm": START + n, "e": wh} for n, wh in energies))}
     charges = [(1, "B", START, 1_000.0), (2, "B", START + 1, 0.0), (3, "B", START + 2, 50.0)]
     check(solar.battery_state_of_charge, flows, charges)
     check(solar.battery_drain_days, flows, [("B", DAY, "H", 850.0, 1_500.0, 650.0)])
@@ -233,7 +240,7 @@ def test_sags_end_at_a_normal_point_or_after_an_hour(check):
     volts = {0: 200.0, 60: 190.0, 121: 205.0, 122: 210.0, 123: 209.0, 124: math.nan, 125: None, 126: 230.0}
     sent = readings(*({"tm": START + at * MINUTE, "v": v, "id_disp": "D" if at else "E"} for at, v in volts.items()))
     episodes = [(1, 0, 60, 2, 2, 190.0), (3, 121, 121, 1, 1, 205.0), (5, 123, 123, 1, 1, 209.0)]
-    expected = [(first, "H", START + start * MINUTE, START + end * MINUTE, *rest) for first, start, end, *rest in episodes]
+    expected = [(n, "H", START + start * MINUTE, START + end * MINUTE, *rest) for n, start, end, *rest in episodes]
     check(supply.voltage_sag_episodes, {READINGS: sent}, expected)
     check(supply.power_quality_daily, {READINGS: sent}, [("H", DAY, 8, 2, 4, 1, 1, 190.0, 207.0, 230.0)])
 

@@ -13,7 +13,7 @@ from hearthwatt.model import ANOMALY_LOG, ARRIVAL_ORDER, BATTERIES, GENERATORS,
 from hearthwatt.plans.telemetry import REJECTED_RECORDS
 from hearthwatt.sources.warehouse import Transaction, Warehouse
 from hearthwatt.streaming import runner
-from hearthwatt.streaming.alerts import LATE_TRIGGERS, stream_alert_throttle, stream_anomaly_confirmation
+from hearthwatt.streaming.alerts import LATE_TRIGGERS, SUPPLY_ALERTS, stream_alert_throttle, stream_anomaly_confirmation
 from hearthwatt.streaming.devices import stream_dedup, stream_device_runs, stream_device_state
 from hearthwatt.streaming.homes import stream_energy_by_home, stream_sliding_voltage
 from hearthwatt.streaming.records import (
@@ -123,7 +123,8 @@ def test_one_new_reading_writes_a_few_rows(spark, tmp_path, target, job):
 
 def test_a_trigger_behind_a_raised_alert_is_set_aside(spark, tmp_path, target):
     def alerts_after(*hours):
-        rows = [readings({"v": 200.0, "received_at": instant(f"2024-02-01 {hour:02}")}, start=hour)[0] for hour in hours]
+        sags = ({"reading_id": hour, "v": 200.0, "received_at": instant(f"2024-02-01 {hour:02}")} for hour in hours)
+        rows = readings(*sags)
         source = write_tables(tmp_path / "source", {READINGS: rows})
         return [hour for (hour,) in rows_of(stream_alert_throttle(spark, source, target).select("reading_id"))]
 
@@ -217,6 +218,32 @@ def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tm
     assert rows_of(running.result().select("tm")) == [(0,), (1,)]
 
 
+def test_an_ordered_stream_settles_its_backlog_and_then_goes_on_live(spark, tmp_path, target):
+    def deliver(hour):
+        sag = readings({"v": 200.0, "received_at": instant(f"2024-02-01 {hour:02}")}, start=hour)
+        return write_tables(tmp_path / "source", {READINGS: sag})
+
+    def wait_for_alerts(hours):
+        for _ in range(600):
+            stored = Warehouse(spark, target).read(SUPPLY_ALERTS)
+            if spark.streams.active and rows_of(stored.select("reading_id")) == [(hour,) for hour in hours]:
+                return
+            sleep(0.1)
+        pytest.fail(f"The alerts never became {hours}.")
+
+    deliver(3)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_alert_throttle, spark, deliver(1), target, pace=Pace("1 second", 1))
+        try:
+            wait_for_alerts([1])
+            deliver(7)
+            wait_for_alerts([1, 7])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_a_long_stream_merges_its_folders(spark, tmp_path, target, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AT_FOLDERS", 3)
     for offset in (3, 1, 2, 0):
