@@ -51,13 +51,15 @@ def plan_curriculum(
     through its documents in a shuffled order, over and over, and draws a whole document if its middle
     lies within the target. It therefore misses the target by half a document at most.
 
-    Adds ``size`` (words of ``text``), the ``source_size`` and ``target`` of the row's ``source``,
-    ``positions`` (the times of its draws) and ``taken`` (words drawn). Reruns with one ``seed`` agree.
+    Returns ``doc_id``, ``source``, ``size`` (words of ``text``), the ``source_size`` and ``target`` of the source,
+    ``positions`` (the times of the draws) and ``taken`` (words drawn). No text is shuffled. Reruns with one
+    ``seed`` agree.
 
     Null is a source like any other. Texts without words are never drawn. Every row counts, whether
     its ``doc_id`` is null or repeated; rows that agree in id, text and source take turns in any order.
     """
-    planned = _planned(docs, schedules, budget, max_repeats, seed)
+    sized = _sized(docs, seed).withColumn("row", F.struct("row.doc_id", "row.source"))
+    planned = _planned(sized, schedules, budget, max_repeats)
     in_order = planned.orderBy(F.get("positions", 0).asc_nulls_last(), "ticket")
     taken = F.col("size") * F.size("positions")
     return unfolded(in_order, "size", "source_size", "target", "positions", taken=taken)
@@ -67,15 +69,13 @@ def mix_in_training_order(
     docs: DataFrame, schedules: Schedules, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
     """The mix that :func:`plan_curriculum` plans: one unchanged row per draw, range-sorted by position."""
-    planned = _planned(docs, schedules, budget, max_repeats, seed)
+    planned = _planned(_sized(docs, seed), schedules, budget, max_repeats)
     return unfolded(planned.withColumn("position", F.explode("positions")).orderBy("position", "ticket"))
 
 
-def _planned(docs: DataFrame, schedules: Schedules, budget: float, max_repeats: int, seed: int) -> DataFrame:
-    if budget < 0 or max_repeats < 1:
-        raise ValueError("The budget must not be negative, and a document must be allowed once.")
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
     ticket = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = folded(
+    return folded(
         docs,
         # Within a struct, a null source joins and groups like any other.
         origin=F.struct(F.col("source").cast("string").alias("source")),
@@ -83,6 +83,11 @@ def _planned(docs: DataFrame, schedules: Schedules, budget: float, max_repeats:
         ticket=ticket,
         block=F.pmod(ticket, F.lit(_BLOCKS)),
     )
+
+
+def _planned(sized: DataFrame, schedules: Schedules, budget: float, max_repeats: int) -> DataFrame:
+    if budget < 0 or max_repeats < 1:
+        raise ValueError("The budget must not be negative, and a document must be allowed once.")
     blocks = settled(sized.groupBy("origin", "block").agg(F.sum("size").alias("block_size")))
     starts = blocks.join(_targets(blocks, schedules, budget, max_repeats), "origin").withColumn(
         "block_start", _sum_before("block_size", ["origin"], "block")
