@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from hearthwatt.llm.arrays import binary_array, flat_bytes, offsets_of, owners_o
 _BYTES_PER_STEP = 8 * 2**20
 # The tokenizer needs some hundred bytes per token, so it is given this much text per call.
 _BYTES_PER_CALL = 2**16
-_MAX_REMEMBERED_BYTES = 48 * 2**20
+_MAX_REMEMBERED_BYTES = 64 * 2**20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,17 +37,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     unsigned 32-bit numbers. Other columns are left behind.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, needed only where the job is submitted.
+    As in that library, a special token that a text spells out gets its id.
     A null or empty text gives just ``end_id``. Every row is tokenised, whether its id is null or repeated.
     """
     if capacity < 1:
         raise ValueError("A piece must have room for a token.")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"description": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(vocabulary.value)
+        # A worker keeps its copy of a broadcast from task to task, and so the words that it has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["description"])
         for batch in batches:
             for run in text_runs(batch["text"], _BYTES_PER_STEP):
-                ids, offsets = encoder.encode(batch["text"][run])
+                ids, offsets = shared.value["encoder"].encode(batch["text"][run])
                 yield _cut(batch["doc_id"][run], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
@@ -68,15 +72,16 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
 class _Encoder:
     """Encodes batches of texts, and each distinct word only once where the tokenizer allows that.
 
-    A plain byte-level tokenizer never joins a visible character to a space after it. Texts can then be
-    split at such spaces, and the ids of the parts remembered, without changing the result.
+    A plain byte-level tokenizer joins neither a visible character to a space after it, nor a letter to
+    anything but a letter. Texts can be split there, and the ids of the parts remembered, with the same result.
     """
 
     def __init__(self, description: str) -> None:
         self._tokenizer = Tokenizer.from_str(description)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _bytes_per_token(json.loads(description))
+        settings = json.loads(description)
+        self._token_bytes, self._splits = _bytes_per_token(settings), _splitting_pairs(settings)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,13 +93,14 @@ class _Encoder:
 
         data, offsets = flat_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
-        is_border[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_border[1:-1] = self._splits[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
         parts = binary_array(data, borders).dictionary_encode()
         known = self._learn(parts.dictionary)[parts.indices.to_numpy()]
         counts = np.diff(self._id_offsets)[known]
-        return self._known_ids[ranges(self._id_offsets[known], counts)], offsets_of(counts)[borders.searchsorted(offsets)]
+        ids = self._known_ids[ranges(self._id_offsets[known], counts)]
+        return ids, offsets_of(counts)[borders.searchsorted(offsets)]
 
     def _forget(self) -> None:
         self._known_parts = pa.array([], pa.large_binary())
@@ -124,6 +130,19 @@ class _Encoder:
         return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
 
+def _splitting_pairs(description: dict) -> np.ndarray:
+    """For each pair of bytes, whether a plain byte-level tokenizer is sure to split between them."""
+    letters = list(string.ascii_letters.encode())
+    splits = np.zeros((256, 256), bool)
+    splits[0x21:0x7F, list(b" \n")] = True
+    splits[letters, :0x7F] = True
+    splits[:, letters] = False
+    for token in description["added_tokens"]:
+        for pair in pairwise(token["content"].encode()):
+            splits[pair] = False
+    return splits.ravel()
+
+
 def _bytes_per_token(description: dict) -> np.ndarray | None:
     """The bytes of text that each id stands for, or None unless this is a plain byte-level tokenizer."""
     splitter, model, added = description["pre_tokenizer"] or {}, description["model"], description["added_tokens"]
@@ -134,7 +153,7 @@ def _bytes_per_token(description: dict) -> np.ndarray | None:
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
     if not is_plain:
         return None
