@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from hearthwatt.llm.workspace import settled
 from hearthwatt.operators.ordered import with_rank
 
 # Pieces of one length are numbered in lanes of about this many, however common the length is.
-PIECES_PER_LANE = 50_000
+PIECES_PER_LANE = 500
 
 _SLOT_COLUMNS = "slot_length long, taken long, places long, times long, first_sequence long, first_offset long"
 
@@ -37,8 +38,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     patterns = plan_sequences(histogram, capacity)
     slots = rows.sparkSession.createDataFrame(_slots(patterns), _SLOT_COLUMNS)
 
-    lanes = max(histogram.values(), default=0) // PIECES_PER_LANE + 1
-    lane = F.pmod(F.xxhash64("serial"), F.lit(lanes))
+    lanes = F.lit(np.array([histogram.get(one, 0) // PIECES_PER_LANE + 1 for one in range(capacity)]))
+    lane = F.pmod(F.xxhash64("serial"), F.get(lanes, length.cast("int")))
     ranked = with_rank(rows.where(shares_sequence), "rank", ["length"], ["serial"], lane)
     turn = F.col("rank") - 1 - F.col("taken")
     in_slot = (length == F.col("slot_length")) & (turn >= 0) & (turn < F.col("places"))
