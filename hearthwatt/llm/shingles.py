@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.llm.arrays import (
+    mixed,
     offsets_of,
     owners_of,
     ranges,
@@ -68,14 +69,23 @@ def isolated_documents(texts: DataFrame, words: int, threshold: Fraction) -> Dat
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_postings(batch, words, buckets) for batch in text_batches(batches))
 
+    def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = _count_unshared(pa.concat_batches(list(unparcelled(parcels))))
+        addresses = mixed(counted["doc"].to_numpy() ^ counted["variant"].to_numpy())
+        yield parcelled(counted, addresses % np.uint64(buckets))
+
+    def add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_document = pa.Table.from_batches(unparcelled(parcels)).group_by([*DOCUMENT_KEY, "size"], use_threads=False)
+        yield from by_document.aggregate([("unshared", "sum")]).to_batches()
+
     return (
         texts.mapInArrow(send, PARCEL_COLUMNS)
         .groupBy("bucket")
-        .applyInArrow(_count_unshared, "doc long, variant long, size long, unshared long")
-        .groupBy(*DOCUMENT_KEY, "size")
-        .agg(F.sum("unshared").alias("unshared"))
-        .where(F.col("size") - F.col("unshared") < least_overlap(F.col("size"), threshold))
-        .drop("unshared")
+        .applyInArrow(count, PARCEL_COLUMNS)
+        .groupBy("bucket")
+        .applyInArrow(add_up, "doc long, variant long, size long, unshared_sum long")
+        .where(F.col("size") - F.col("unshared_sum") < least_overlap(F.col("size"), threshold))
+        .drop("unshared_sum")
     )
 
 
@@ -117,13 +127,12 @@ def _postings(batch: pa.RecordBatch, words: int, buckets: int) -> pa.RecordBatch
     return parcelled(pa.record_batch(postings), bucket)
 
 
-def _count_unshared(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_unshared(postings: pa.RecordBatch) -> pa.RecordBatch:
     """How many of each document's shingles in one bucket no other document has."""
-    postings = pa.concat_batches(list(unparcelled(parcels)))
     keys, places = sorted_with_places(postings["keys"].flatten().to_numpy())
     runs = run_offsets(keys)
     is_alone = np.zeros(len(keys), bool)
     is_alone[places[runs[:-1][np.diff(runs) == 1]]] = True
     unshared = np.diff(offsets_of(is_alone)[postings["keys"].offsets.to_numpy()])
     counted = postings.drop_columns("keys").append_column("unshared", pa.array(unshared))
-    yield counted.filter((unshared > 0) & (postings["size"].to_numpy() > 0))
+    return counted.filter((unshared > 0) & (postings["size"].to_numpy() > 0))
