@@ -28,9 +28,11 @@ from hearthwatt.llm.rows import DOCUMENT_KEY, document_texts, id_of, keyed_docum
 from hearthwatt.llm.shingles import isolated_documents, least_overlap, shingle_sets
 from hearthwatt.llm.workspace import Workspace, settled
 from hearthwatt.operators.components import connected_components
-from hearthwatt.operators.skew import lookup, with_group_totals
+from hearthwatt.operators.skew import counted_traffic, lookup, with_group_totals
 
 TILE_SHINGLES = 500_000
+# Up to this many keys of 16 bytes go to the texts. Beyond it the texts are shuffled to the keys.
+MAX_BROADCAST_KEYS = 1_000_000
 
 # A set weighs this many shingles more than it has, which bounds the number of tiny sets in a tile.
 _SET_OVERHEAD = 128
@@ -106,7 +108,10 @@ class _Search:
         self._threshold = Fraction(threshold).limit_denominator(_MAX_DENOMINATOR)
         texts = document_texts(keyed)
         self.isolated = work.settled(isolated_documents(texts, words, self._threshold))
-        self._documents = work.settled(shingle_sets(texts.join(self.isolated, DOCUMENT_KEY, "left_anti"), words))
+        remaining = work.settled(texts.select(DOCUMENT_KEY).distinct().join(self.isolated, DOCUMENT_KEY, "left_anti"))
+        if remaining.count() <= MAX_BROADCAST_KEYS:
+            remaining = F.broadcast(remaining)
+        self._documents = work.settled(shingle_sets(texts.join(remaining, DOCUMENT_KEY, "left_semi"), words))
         self.sets = work.settled(
             self._documents.where("size > 0")
             .groupBy("digest", "size")
@@ -159,11 +164,13 @@ class _Search:
     def _blocks(self) -> DataFrame:
         """Rows of ``block``, ``node``, ``size`` and the block's ``tiles``. Any two similar sets share a block."""
         postings = self.sets.select("node", "size", F.explode("shingles").alias("shingle"))
-        lengths = self._work.settled(postings.groupBy("shingle").count().where("count > 1"))
+        counted = counted_traffic(postings, ["shingle"])
+        traffic = self._work.settled(counted.where(counted[1] > 1))
+        lengths = traffic.toDF("shingle", "count")
         shortest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
         n_short = F.size("lists") - least_overlap(F.col("size"), self._threshold) + 1
         short_lists = self._work.settled(
-            lookup(postings, lengths, ["shingle"], "inner", spread_by=["node"])
+            lookup(postings, lengths, ["shingle"], "inner", spread_by=["node"], traffic=traffic)
             .repartition("node")
             .groupBy("node", "size")
             .agg(shortest_first.alias("lists"))
@@ -172,7 +179,8 @@ class _Search:
         )
         lists = short_lists.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("count"))
         blocks = self._work.settled(lists.where("count > 1").drop("count"))
-        members = lookup(short_lists, blocks, ["shingle"], "inner", spread_by=["node"]).drop("shingle").distinct()
+        placed = lookup(short_lists, blocks, ["shingle"], "inner", spread_by=["node"])
+        members = self._work.settled(placed.drop("shingle").distinct())
         return with_group_totals(members, ["block"], self._tiles(F.lit(True)).alias("tiles"), spread_by=["node"])
 
     def _tiles(self, chosen: Column) -> Column:
@@ -191,7 +199,8 @@ class _Search:
             query, match, overlap = np.array(list(found), np.int64).reshape(-1, 3).T.copy()
             return pa.table({"node": cell["node"].take(query), "peer": cell["node"].take(match), "overlap": overlap})
 
-        filled = cells.select("block", "cell", "node", "class").join(self.sets.select("node", "size", "shingles"), "node")
+        contents = self.sets.select("node", "size", "shingles")
+        filled = cells.select("block", "cell", "node", "class").join(contents, "node")
         return filled.groupBy("block", "cell").applyInArrow(search, "node long, peer long, overlap long")
 
 

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthwatt.llm import jaccard_join
 from hearthwatt.llm.divide_skip import SetIndex, merge_skip
 from hearthwatt.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.llm.corpus import (
@@ -40,7 +41,8 @@ def rows():
         chain.append(edited(chain[-1], step, 1))
     tie = prose("tie", 22).split()
     texts = [edited(crowd, number, 1 + number % 4) for number in range(70)] + [crowd] * 30 + chain
-    texts += [" ".join(tie), " ".join(tie[:20]), " ".join(tie[3:]), "ONE", "two WORDS", "äö 日本語 😀", "la " * 50, "la " * 9]
+    texts += [" ".join(tie), " ".join(tie[:20]), " ".join(tie[3:])]
+    texts += ["ONE", "two WORDS", "äö 日本語 😀", "la " * 50, "la " * 9]
     texts += [prose(number, number) for number in range(1, 25)] + ODD_TEXTS + [None, ""]
     return list(zip(random.Random(2).sample(range(-20, 900), len(texts)), texts))
 
@@ -77,7 +79,8 @@ def test_classes_equal_brute_force(spark, rows):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_classes_equal_brute_force_when_blocks_are_cut_into_tiles(spark, rows):
+def test_classes_equal_brute_force_when_blocks_are_cut_into_tiles(spark, rows, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_KEYS", 0)
     classes = near_duplicate_classes(documents(spark, rows), 3, 0.9, tile_shingles=600)
     assert rows_of(classes.drop("text")) == expected_classes(rows, 3, "0.9")
 
