@@ -57,9 +57,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """One unchanged row for each class of :func:`near_duplicate_classes`: that with the smallest id."""
-    keyed = keyed_documents(docs)
+    keyed = keyed_documents(docs, one_row_each=True)
     firsts = _classes(keyed, shingle_words, threshold, tile_shingles).where(F.struct(*DOCUMENT_KEY) == F.col("lowest"))
-    return unfolded(keyed.dropDuplicates(DOCUMENT_KEY).join(firsts, DOCUMENT_KEY, "left_semi"))
+    return unfolded(keyed.join(firsts, DOCUMENT_KEY, "left_semi"))
 
 
 def similar_pairs(

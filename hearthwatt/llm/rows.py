@@ -1,7 +1,7 @@
 """Carrying input rows through an operator, whatever their columns are called.
 
 An operator folds each input row into the single struct ``row``. Its working columns then cannot clash
-with the caller's, and Spark still prunes the fields that nobody asks for.
+with the caller's. Wide columns that are not needed are best dropped beforehand.
 """
 
 from __future__ import annotations
@@ -30,16 +30,17 @@ def unfolded(rows: DataFrame, *kept: str, **results: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
-def keyed_documents(docs: DataFrame) -> DataFrame:
+def keyed_documents(docs: DataFrame, one_row_each: bool = False) -> DataFrame:
     """Fold rows with ``doc_id`` and ``text``, and add ``DOCUMENT_KEY``, which is never null.
 
-    Rows with the same id and text are one document. Documents are ordered by id, those without one
-    last, and different texts under one id by their hash. That hash is left at 0 if ids are unique
-    anyway, since it would swell every shuffle.
+    Rows with the same id and text are one document, and with ``one_row_each`` any one of them stays.
+    Documents are ordered by id, those without one last, and different texts under one id by their hash.
+    That hash is left at 0 if ids are unique anyway, since it would swell every shuffle.
     """
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     variant = F.lit(0) if rows == ids else F.xxhash64("doc_id", "text")
-    return folded(docs, doc=F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), variant=variant.cast("long"))
+    keyed = folded(docs, doc=F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), variant=variant.cast("long"))
+    return keyed.dropDuplicates(DOCUMENT_KEY) if one_row_each and rows != ids else keyed
 
 
 def document_texts(keyed: DataFrame) -> DataFrame:
