@@ -22,8 +22,8 @@ from hearthwatt.operators.ordered import earlier_rows, with_even_blocks, with_ra
 # From a source and its rank (from 0, by code point, null last) to its schedule.
 Schedules = Callable[[Column, Column], Column]
 
-# A source's documents are shuffled into this many blocks, and only the blocks' totals are chained.
-_BLOCKS = 4_096
+# A source's documents are shuffled into blocks, and only the blocks' totals are chained.
+_BLOCKS_PER_PARTITION = 8
 
 
 def schedules_by_name(weights: Mapping[str | None, Sequence[float]], others: Sequence[float] = (0,)) -> Schedules:
@@ -75,13 +75,15 @@ def mix_in_training_order(
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     ticket = F.xxhash64(F.lit(seed), "doc_id", "text")
+    # Blocks are ranges of tickets, so their number has no effect on the order.
+    block_bits = (_BLOCKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     return folded(
         docs,
         # Within a struct, a null source joins and groups like any other.
         origin=F.struct(F.col("source").cast("string").alias("source")),
         size=word_count(F.col("text")),
         ticket=ticket,
-        block=F.pmod(ticket, F.lit(_BLOCKS)),
+        block=F.shiftright(ticket, 64 - block_bits),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 
@@ -14,9 +15,6 @@ from hearthwatt.llm.rows import folded, unfolded
 from hearthwatt.llm.workspace import settled
 from hearthwatt.operators.ordered import with_rank
 
-# Pieces of one length are numbered in lanes of about this many, however common the length is.
-PIECES_PER_LANE = 500
-
 _SLOT_COLUMNS = "slot_length long, taken long, places long, times long, first_sequence long, first_offset long"
 
 
@@ -38,7 +36,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     patterns = plan_sequences(histogram, capacity)
     slots = rows.sparkSession.createDataFrame(_slots(patterns), _SLOT_COLUMNS)
 
-    lanes = F.lit(np.array([histogram.get(one, 0) // PIECES_PER_LANE + 1 for one in range(capacity)]))
+    # The n pieces of a length are numbered in √n lanes, so that neither a lane nor the list of lanes is long.
+    lanes = F.lit(np.array([math.isqrt(histogram.get(one, 0)) + 1 for one in range(capacity)]))
     lane = F.pmod(F.xxhash64("serial"), F.get(lanes, length.cast("int")))
     ranked = with_rank(rows.where(shares_sequence), "rank", ["length"], ["serial"], lane)
     turn = F.col("rank") - 1 - F.col("taken")

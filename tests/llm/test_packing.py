@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hearthwatt.llm import packing
 from hearthwatt.llm.packing import assemble_sequences, pack_pieces
 from hearthwatt.llm.packing_plan import count_sequences, plan_sequences
 from hearthwatt.llm.tokens import token_pieces, tokenizer_path
@@ -58,8 +57,7 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives(spark, name):
 
 
 @pytest.mark.usefixtures("as_if_large", "many_partitions")
-def test_sequences_are_gapless_when_one_length_is_hot(spark, monkeypatch):
-    monkeypatch.setattr(packing, "PIECES_PER_LANE", 20)
+def test_sequences_are_gapless_when_one_length_is_hot(spark):
     lengths = [7] * 300 + random.Random(0).choices(range(1, 65), k=600)
     pieces = tuples(spark, "doc_id long, length long", [(None, length) for length in lengths]).repartition(4)
     filled = defaultdict(int)
