@@ -42,7 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and return its pieces with their ids and their places in the sequences."""
+    """Tokenise every row, and return its pieces with their ids and their places in the sequences.
+
+    Pieces are matched across all rows. To keep the curriculum's order, pack each of its phases by itself.
+    """
     packed = pack_pieces(standard_pieces(docs), SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
