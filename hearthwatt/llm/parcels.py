@@ -1,38 +1,64 @@
-"""Shuffling very many small records as few compressed parcels.
+"""Shuffling very many small records to buckets that each fit a task.
 
 A Spark row costs tens of bytes and a sort step. Records that are bound for the same bucket therefore
-leave a task together, as one columnar block in one row.
+leave a task together, as one compressed columnar parcel. With very many buckets a parcel would hold next
+to nothing, and the records travel as plain rows instead. A bucket gets the same records either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.llm.arrays import run_offsets, sorted_with_places
 
-PARCEL_COLUMNS = "bucket long, parcel binary"
+MAX_PARCELLED_BUCKETS = 1_024
 
+Batches = Iterator[pa.RecordBatch]
 
-def parcelled(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PARCEL_COLUMNS`` for each bucket that some of the records go to."""
-    buckets, order = sorted_with_places(buckets)
-    records, borders = records.take(order), run_offsets(buckets)
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    parcels = []
-    for start, stop in pairwise(borders.tolist()):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
-            writer.write_batch(records[start:stop])
-        parcels.append(sink.getvalue().to_pybytes())
-    return pa.record_batch({"bucket": buckets[borders[:-1]], "parcel": pa.array(parcels, pa.binary())})
 
+class Shipment:
+    """One shuffle of records with the given ``columns`` to at least ``needed`` buckets."""
 
-def unparcelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of each parcel in turn."""
+    def __init__(self, spark: SparkSession, columns: str, needed: int) -> None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = max(min(needed, partitions), spark.sparkContext.defaultParallelism)
+        # Every task gets the same number of buckets. Hashing so few keys would give some several times their share.
+        self.buckets = math.ceil(needed / self._tasks) * self._tasks
+        self.is_parcelled = self.buckets <= MAX_PARCELLED_BUCKETS
+        self.row_columns = f"bucket int, {'parcel binary' if self.is_parcelled else columns}"
+
+    def rows(self, records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
+        """Within a task: the rows of ``row_columns`` that take each record to its bucket."""
+        if not self.is_parcelled:
+            return records.add_column(0, "bucket", pa.array(buckets.astype(np.int32)))
+        buckets, order = sorted_with_places(buckets)
+        records, borders = records.take(order), run_offsets(buckets)
+        parcels = pa.array([_parcel(records[start:stop]) for start, stop in pairwise(borders.tolist())], pa.binary())
+        return pa.record_batch({"bucket": buckets[borders[:-1]].astype(np.int32), "parcel": parcels})
+
+    def deliver(self, rows: DataFrame, handle: Callable[[Batches], Batches], result_columns: str) -> DataFrame:
+        """Shuffle the rows, and pass the records of each bucket to one call of ``handle``, batch by batch."""
+
+        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return handle(_unpacked(batches) if self.is_parcelled else (b.drop_columns("bucket") for b in batches))
+
+        return rows.repartitionById(self._tasks, "bucket").groupBy("bucket").applyInArrow(receive, result_columns)
+
+
+def _parcel(records: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
+        writer.write_batch(records)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(batches: Batches) -> Batches:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     for batch in batches:
         for parcel in batch["parcel"]:

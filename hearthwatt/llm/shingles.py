@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -23,7 +22,7 @@ from hearthwatt.llm.arrays import (
     text_batches,
     window_hashes,
 )
-from hearthwatt.llm.parcels import PARCEL_COLUMNS, parcelled, unparcelled
+from hearthwatt.llm.parcels import Batches, Shipment
 from hearthwatt.llm.rows import DOCUMENT_KEY
 from hearthwatt.llm.words import split_words, window_counts
 
@@ -40,7 +39,7 @@ def least_overlap(size: Column, threshold: Fraction) -> Column:
 def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     """Each document's key, its sorted ``shingles`` as 64-bit hashes, their ``size``, and a ``digest`` of the set."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Batches) -> Batches:
         for batch in text_batches(batches):
             shingles, offsets = _shingles(batch["text"], words)
             digests = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets.tolist())]
@@ -64,29 +63,26 @@ def isolated_documents(texts: DataFrame, words: int, threshold: Fraction) -> Dat
     hashes can only make a shingle seem shared, so no document is set aside wrongly.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // TEXT_BYTES_PER_BUCKET + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    needed, document = text_bytes // TEXT_BYTES_PER_BUCKET + 1, "doc long, variant long, size long"
+    by_shingle = Shipment(texts.sparkSession, f"{document}, keys array<int>", needed)
+    by_document = Shipment(texts.sparkSession, f"{document}, unshared long", needed)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_postings(batch, words, buckets) for batch in text_batches(batches))
+    def send(batches: Batches) -> Batches:
+        return (by_shingle.rows(*_postings(batch, words, by_shingle.buckets)) for batch in text_batches(batches))
 
-    def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = _count_unshared(pa.concat_batches(list(unparcelled(parcels))))
+    def count(postings: Batches) -> Batches:
+        counted = _count_unshared(pa.concat_batches(list(postings)))
         addresses = mixed(counted["doc"].to_numpy() ^ counted["variant"].to_numpy())
-        yield parcelled(counted, addresses % np.uint64(buckets))
+        yield by_document.rows(counted, addresses % np.uint64(by_document.buckets))
 
-    def add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_document = pa.Table.from_batches(unparcelled(parcels)).group_by([*DOCUMENT_KEY, "size"], use_threads=False)
-        yield from by_document.aggregate([("unshared", "sum")]).to_batches()
+    def add_up(counts: Batches) -> Batches:
+        grouped = pa.Table.from_batches(counts).group_by([*DOCUMENT_KEY, "size"], use_threads=False)
+        yield from grouped.aggregate([("unshared", "sum")]).to_batches()
 
-    return (
-        texts.mapInArrow(send, PARCEL_COLUMNS)
-        .groupBy("bucket")
-        .applyInArrow(count, PARCEL_COLUMNS)
-        .groupBy("bucket")
-        .applyInArrow(add_up, "doc long, variant long, size long, unshared_sum long")
-        .where(F.col("size") - F.col("unshared_sum") < least_overlap(F.col("size"), threshold))
-        .drop("unshared_sum")
-    )
+    counts = by_shingle.deliver(texts.mapInArrow(send, by_shingle.row_columns), count, by_document.row_columns)
+    totals = by_document.deliver(counts, add_up, f"{document}, unshared_sum long")
+    shared = F.col("size") - F.col("unshared_sum")
+    return totals.where(shared < least_overlap(F.col("size"), threshold)).drop("unshared_sum")
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +104,8 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new[:-1]], offsets - np.flatnonzero(~is_new).searchsorted(offsets)
 
 
-def _postings(batch: pa.RecordBatch, words: int, buckets: int) -> pa.RecordBatch:
-    """Parcels of each document's shingles by bucket. One that the batch has often travels once, with size 0."""
+def _postings(batch: pa.RecordBatch, words: int, buckets: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Records of a document's shingles, and their buckets. One that the batch has often travels once, with size 0."""
     shingles, offsets = _shingles(batch["text"], words)
     order = np.argsort(shingles)
     runs = run_offsets(shingles[order])
@@ -122,14 +118,14 @@ def _postings(batch: pa.RecordBatch, words: int, buckets: int) -> pa.RecordBatch
     postings = {
         **{name: np.append(batch[name], 0)[owner] for name in DOCUMENT_KEY},
         "size": np.append(np.diff(offsets), 0)[owner],
-        "keys": pa.ListArray.from_arrays(runs.astype(np.int32), shingles[firsts[order]].astype(np.uint32)),
+        "keys": pa.ListArray.from_arrays(runs.astype(np.int32), shingles[firsts[order]].astype(np.int32)),
     }
-    return parcelled(pa.record_batch(postings), bucket)
+    return pa.record_batch(postings), bucket
 
 
 def _count_unshared(postings: pa.RecordBatch) -> pa.RecordBatch:
     """How many of each document's shingles in one bucket no other document has."""
-    keys, places = sorted_with_places(postings["keys"].flatten().to_numpy())
+    keys, places = sorted_with_places(postings["keys"].flatten().to_numpy().view(np.uint32))
     runs = run_offsets(keys)
     is_alone = np.zeros(len(keys), bool)
     is_alone[places[runs[:-1][np.diff(runs) == 1]]] = True

@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -37,9 +37,10 @@ from hearthwatt.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from hearthwatt.llm.parcels import PARCEL_COLUMNS, parcelled, unparcelled
+from hearthwatt.llm.parcels import Batches, Shipment
 from hearthwatt.llm.rows import DOCUMENT_KEY, document_texts
 from hearthwatt.llm.workspace import settled
+from hearthwatt.operators.keys import union_all
 
 BUCKET_BYTES = 16 * 2**20
 
@@ -49,6 +50,7 @@ _MAX_HOT_MINIMISERS = 200_000
 _WINDOWS_PER_STEP = 32_000
 # A task copies out this many bytes of strings at a time.
 _STRING_BYTES_PER_STEP = 24 * 2**20
+_STRING_COLUMNS = "doc long, variant long, start int, windows short, text binary"
 _IN_CORPUS_ORDER = [(name, "ascending") for name in (*DOCUMENT_KEY, "start")]
 
 
@@ -88,26 +90,25 @@ def with_repeated_spans(keyed: DataFrame, windowing: Windowing, bucket_bytes: in
     """
     texts = document_texts(keyed)
     total_bytes, hot = _weigh_minimisers(texts, windowing, bucket_bytes)
-    buckets = np.uint64(max(math.ceil(total_bytes / bucket_bytes), keyed.sparkSession.sparkContext.defaultParallelism))
+    shipment = Shipment(keyed.sparkSession, _STRING_COLUMNS, math.ceil(total_bytes / bucket_bytes))
+    # Plain rows take more disk than parcels, so they go in two waves, and the first is freed before the second.
+    waves = 1 if shipment.is_parcelled else 2
+
+    def found_in(wave: int) -> DataFrame:
+        def send(batches: Batches) -> Batches:
+            for strings in _super_kmers(batches, windowing, hot):
+                earliest, copies = _split_off_copies(strings.filter(strings["minimiser"].to_numpy() % waves == wave))
+                addresses = mixed(np.concatenate([earliest["minimiser"], copies["doc"]]))
+                records = pa.concat_batches([earliest, copies]).drop_columns("minimiser")
+                yield shipment.rows(records, addresses % np.uint64(shipment.buckets))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for strings in _super_kmers(batches, windowing, hot):
-            earliest, copies = _split_off_copies(strings)
-            addresses = np.concatenate([earliest["minimiser"], copies["doc"]])
-            records = [part.drop_columns("minimiser") for part in (earliest, copies)]
-            yield parcelled(pa.concat_batches(records), mixed(addresses) % buckets)
-
-    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search_bucket(unparcelled(parcels), windowing, bucket_bytes)
-
-    found = (
         # A task that is run again must see the same batches, or it would call other strings copies.
-        texts.sortWithinPartitions(*DOCUMENT_KEY)
-        .mapInArrow(send, PARCEL_COLUMNS)
-        .groupBy("bucket")
-        .applyInArrow(search, "doc long, variant long, start long, stop long")
-    )
-    spans = settled(found).groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+        sent = texts.sortWithinPartitions(*DOCUMENT_KEY).mapInArrow(send, shipment.row_columns)
+        search = partial(_search_bucket, windowing=windowing, room=bucket_bytes)
+        return settled(shipment.deliver(sent, search, "doc long, variant long, start long, stop long"))
+
+    found = union_all(map(found_in, range(waves)))
+    spans = found.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     return keyed.join(spans, DOCUMENT_KEY, "left")
 
 
@@ -121,7 +122,7 @@ def flat_spans(spans: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _weigh_minimisers(texts: DataFrame, windowing: Windowing, bucket_bytes: int) -> tuple[int, np.ndarray]:
     """The bytes that will travel, and the sorted minimisers whose strings alone would overfill a bucket."""
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Batches) -> Batches:
         for strings in _super_kmers(batches, windowing, hot=np.empty(0, np.int64)):
             earliest, _ = _split_off_copies(strings)
             sizes = pc.binary_length(earliest["text"]).to_numpy()
@@ -146,7 +147,7 @@ def _weigh_minimisers(texts: DataFrame, windowing: Windowing, bucket_bytes: int)
     return weights.pop(None, bucket_bytes), np.array(sorted(weights), np.int64)
 
 
-def _super_kmers(batches: Iterator[pa.RecordBatch], windowing: Windowing, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _super_kmers(batches: Batches, windowing: Windowing, hot: np.ndarray) -> Batches:
     """Cut texts into strings that hold each window once. A string has ``windows`` of them from ``start`` on."""
     for batch in text_batches(batches):
         units = windowing.units(batch["text"])
@@ -205,16 +206,17 @@ def _split_off_copies(strings: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Recor
 
 
 def _places(strings: pa.RecordBatch) -> np.ndarray:
-    """For strings that lie together by document, a number for each one's first window.
+    """A number for each string's first window, to which the number of a later one can be added.
 
-    Its upper half is the index of the document's first string, so repeated rows get the same places.
+    Its upper half is the index at which the run of the document's strings begins. So among sorted strings,
+    repeated rows of a document get the same places.
     """
     doc, variant = (strings[name].to_numpy() for name in DOCUMENT_KEY)
     borders = np.union1d(run_offsets(doc), run_offsets(variant))
     return np.repeat(borders[:-1], np.diff(borders)) << 32 | strings["start"].to_numpy()
 
 
-def _search_bucket(parcels: Iterator[pa.RecordBatch], windowing: Windowing, room: int) -> Iterator[pa.RecordBatch]:
+def _search_bucket(parcels: Batches, windowing: Windowing, room: int) -> Batches:
     """The repeated spans in one bucket. Copies that pile up from many tasks are shed as they come in."""
     held, held_bytes = [], 0
     for parcel in parcels:

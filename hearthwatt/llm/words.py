@@ -94,7 +94,7 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, width: int) -> tuple[n
     """The windows of ``ids`` that equal an earlier one, and for each the first such, as indexes into ``starts``.
 
     Sorting by a hash brings equal windows together. Each is then compared in full with the first of its
-    run, and those that merely share the hash go round again, so the answer is exact.
+    run, and those that merely share the hash are compared among themselves, so the answer is exact.
     """
     keys, pending = sorted_with_places(window_hashes(ids, width)[starts] >> np.uint64(32))
     first_equal = np.full(len(starts), -1)

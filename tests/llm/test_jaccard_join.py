@@ -78,7 +78,7 @@ def test_classes_equal_brute_force(spark, rows):
     assert rows_of(classes.drop("text")) == expected_classes(rows, 5, "0.8")
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("as_if_large", "without_parcels")
 def test_classes_equal_brute_force_when_blocks_are_cut_into_tiles(spark, rows, monkeypatch):
     monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_KEYS", 0)
     classes = near_duplicate_classes(documents(spark, rows), 3, 0.9, tile_shingles=600)

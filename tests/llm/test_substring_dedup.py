@@ -40,7 +40,7 @@ def test_equals_brute_force(spark, width):
     assert by_id(remove_repeated_passages(documents(spark, rows), width)) == brute_force(rows, width)
 
 
-@pytest.mark.usefixtures("as_if_large", "many_partitions")
+@pytest.mark.usefixtures("as_if_large", "many_partitions", "without_parcels")
 def test_equals_brute_force_when_minimisers_are_hot(spark):
     rows = texts_with_repeats()
     docs = documents(spark, rows)

@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthwatt.llm import parcels
 from hearthwatt.llm.suffix_dedup import remove_repeated_bytes
 from hearthwatt.llm.suffix_sort import COVER, PERIOD, sorted_suffix_blocks
 from tests.llm.corpus import (
@@ -49,8 +50,10 @@ def test_equals_brute_force(spark, width):
     assert rows_of(remove_repeated_bytes(documents(spark, rows), width).drop("text")) == brute_force(rows, width)
 
 
+@pytest.mark.parametrize("most_parcelled", [0, 1_024])
 @pytest.mark.usefixtures("as_if_large", "many_partitions")
-def test_equals_brute_force_in_many_small_buckets(spark):
+def test_equals_brute_force_in_many_small_buckets(spark, monkeypatch, most_parcelled):
+    monkeypatch.setattr(parcels, "MAX_PARCELLED_BUCKETS", most_parcelled)
     rows = texts_with_repeats()
     cut = remove_repeated_bytes(documents(spark, rows), 100, bucket_bytes=1_000)
     assert rows_of(cut.drop("text")) == brute_force(rows, 100)
