@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -78,11 +79,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive integers, built by doubling the width."""
-    hashes, reach = mixed(values), 1
+    """A polynomial hash of every ``width`` consecutive integers, built by doubling the width."""
+    hashes, reach = values.astype(np.uint64, copy=False), 1
     while reach < width:
         step = min(reach, width - reach)
-        hashes = hashes[:-step] * np.uint64(pow(_GOLDEN, 2 * reach + 1, 2**64)) + hashes[step:]
+        hashes = hashes[:-step] * np.uint64(pow(_GOLDEN, reach, 2**64)) + hashes[step:]
         reach += step
     return mixed(hashes)
 
@@ -117,10 +118,24 @@ def byte_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.A
     return binary_array(copied.to_numpy(), offsets_of(sizes))
 
 
+def bytes_from(data: np.ndarray, width: int) -> np.ndarray:
+    """At each position the next ``width`` bytes as one element, with zeros past the end."""
+    padded = np.concatenate([data, np.zeros(width, np.uint8)])
+    return np.ndarray(len(data) + 1, f"V{width}", padded, strides=(1,))
+
+
 def eight_bytes(data: np.ndarray, padding: int = 0) -> np.ndarray:
     """At each position the next eight bytes as a little-endian number, for ``padding`` zeros past the end."""
-    padded = np.concatenate([data, np.zeros(padding + 8, np.uint8)])
-    return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    return bytes_from(np.pad(data, (0, padding)), 8).view("<u8")
+
+
+def differs_from_previous(stretches: np.ndarray) -> np.ndarray:
+    """Which of some elements of :func:`bytes_from`, a multiple of 8 wide, differ from the one before."""
+    limbs = stretches.view(np.uint64).reshape(len(stretches), stretches.itemsize // 8)
+    unequal = np.zeros((len(limbs), -(-limbs.shape[1] // 8) * 8), bool)
+    np.not_equal(limbs[1:], limbs[:-1], out=unequal[1:, : limbs.shape[1]])
+    unequal[:1] = True
+    return reduce(np.bitwise_or, unequal.view(np.uint64).T) != 0
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:

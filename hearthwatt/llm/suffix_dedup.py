@@ -2,7 +2,7 @@
 
 One suffix array over a whole corpus would fit no task. But only suffixes that agree in their first
 ``min_bytes`` bytes matter, and those share a minimiser. So the text is dealt out by minimiser, and each
-task builds the suffix array of its share block by block, where such suffixes are neighbours.
+task builds the suffix array of its distinct strings block by block, where such suffixes are neighbours.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from hearthwatt.llm.arrays import (
     binary_array,
+    bytes_from,
     counts_between,
     covered,
+    differs_from_previous,
     eight_bytes,
     flat_bytes,
     offsets_of,
@@ -47,7 +49,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bucket_bytes: i
     """
     if min_bytes < 8:
         raise ValueError("Strings need at least 8 bytes.")
-    windowing = _ByteWindows(min_bytes, min(_MINIMISER_BYTES, min_bytes // 2))
+    windowing = _ByteWindows(min_bytes, min(_MINIMISER_BYTES, min_bytes // 2), merges_copies=True)
     marked = with_repeated_spans(keyed_documents(docs), windowing, bucket_bytes)
     text = F.col("row.text").cast("string")
     cut = F.arrow_udf(_cut_in_runs, "kept_bytes binary, n_bytes long, n_removed long, n_spans long")
@@ -68,10 +70,11 @@ class _ByteWindows(Windowing):
         first_windows = offsets_of(np.diff(flat_bytes(strings)[1]) - (self.width - 1))
         chosen = self._with_recurring_minimiser(strings)
         text, offsets = flat_bytes(strings.take(chosen))
-        limbs = eight_bytes(text)
+        heads, tails = bytes_from(text, self.width // 8 * 8), eight_bytes(text)[self.width - 8 :]
         first_equal = np.full(len(text), -1, np.int32)
         for suffixes in sorted_suffix_blocks(text, covered(offsets[:-1], offsets[1:] - (self.width - 1), len(text))):
-            borders = self._borders_between_equals(limbs, suffixes)
+            is_new = differs_from_previous(heads[suffixes]) | differs_from_previous(tails[suffixes])
+            borders = np.flatnonzero(np.append(is_new, True))
             earliest = np.repeat(np.minimum.reduceat(suffixes, borders[:-1]), np.diff(borders))
             first_equal[suffixes] = np.where(suffixes == earliest, -1, earliest)
         to_window = np.repeat((first_windows[chosen] - offsets[:-1]).astype(np.int32), np.diff(offsets))
@@ -93,13 +96,6 @@ class _ByteWindows(Windowing):
         _, which, counts = np.unique(np.concatenate(minimisers), return_inverse=True, return_counts=True)
         return np.unique(np.concatenate(owners)[counts[which] > 1])
 
-    def _borders_between_equals(self, limbs: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-        """The offsets of the runs of sorted suffixes that agree in their first ``width`` bytes."""
-        agreeing = np.arange(1, len(suffixes))
-        for depth in [self.width - 8, *range(0, self.width - 8, 8)]:
-            agreeing = agreeing[limbs[depth:][suffixes[agreeing]] == limbs[depth:][suffixes[agreeing - 1]]]
-        return np.delete(np.arange(len(suffixes) + 1), agreeing)
-
 
 def _cut_in_runs(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays([_cut_bytes(texts[run], spans[run]) for run in text_runs(texts)])

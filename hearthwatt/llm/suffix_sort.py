@@ -8,20 +8,24 @@ of ranks, however long they agree, and each bucket of suffixes can be sorted wit
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 
-from hearthwatt.llm.arrays import eight_bytes, offsets_of, sorted_with_places
+from hearthwatt.llm.arrays import bytes_from, differs_from_previous, eight_bytes, offsets_of, sorted_with_places
 
 PERIOD = 64
 # Every remainder modulo PERIOD is the difference of two of these.
 COVER = np.array([0, 1, 2, 5, 14, 16, 34, 42, 59])
-BLOCK_SUFFIXES = 2**17
+BLOCK_SUFFIXES = 2**16
 
 _IN_COVER_AFTER = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD, COVER)
 _SHIFT_INTO_COVER = (_IN_COVER_AFTER[:, None] & _IN_COVER_AFTER).argmax(axis=2)
-_PLACE_IN_COVER = np.searchsorted(COVER, np.arange(PERIOD))
+# By position within a period and the next: how many sampled positions come before it.
+_SAMPLED_BEFORE = np.searchsorted(np.append(COVER, COVER + PERIOD), np.arange(2 * PERIOD))
+# The same for a position once it is shifted into the cover with another, at ``own * PERIOD + other``.
+_SAMPLED_BEFORE_SHIFTED = _SAMPLED_BEFORE[np.arange(PERIOD)[:, None] + _SHIFT_INTO_COVER].ravel()
 
 
 def sorted_suffix_blocks(
@@ -32,19 +36,16 @@ def sorted_suffix_blocks(
     Suffixes with the same first two bytes share a block. Apart from that a block has about
     ``block_suffixes`` entries, and only one exists at a time.
     """
-    limbs = eight_bytes(text, PERIOD)
-    ranks = _rank_sample(limbs, len(text))
+    limbs, periods = eight_bytes(text, PERIOD), bytes_from(text, PERIOD)
+    ranks = _rank_sample(limbs, periods, len(text))
     prefixes = text.astype(np.uint16) << 8
     prefixes[:-1] |= text[1:]
     suffixes_before = offsets_of(np.bincount(prefixes[wanted], minlength=2**16))[:-1]
     block_of_prefix = np.unique(suffixes_before // block_suffixes, return_inverse=True)[1]
-    blocks = block_of_prefix.astype(np.uint16)[prefixes]
-    for block in range(block_of_prefix[-1] + 1):
-        order = _sorted_by_period(limbs, np.flatnonzero((blocks == block) & wanted))
-        while len(order.tied):
-            suffixes, pivots = order.items[order.tied], order.pivots()
-            shift = _SHIFT_INTO_COVER[suffixes % PERIOD, pivots % PERIOD]
-            order.split(np.sign(_rank_at(ranks, suffixes + shift) - _rank_at(ranks, pivots + shift)))
+    blocks = (block_of_prefix + 1).astype(np.min_scalar_type(block_of_prefix[-1] + 1))[prefixes] * wanted
+    for block in range(1, block_of_prefix[-1] + 2):
+        order = _sorted_by_period(limbs, periods, np.flatnonzero(blocks == block))
+        order.finish(lambda one, other: _rank_beside(ranks, one, other) - _rank_beside(ranks, other, one))
         if len(order.items):
             yield order.items
 
@@ -60,54 +61,85 @@ class _PartialOrder:
     def split(self, keys: np.ndarray) -> None:
         """Sort each tied run by a further key. ``keys`` has one entry for each place in ``tied``."""
         opens = self.opens_run[self.tied]
-        differs = np.flatnonzero((keys[1:] != keys[:-1]) & ~opens[1:])
-        if not len(differs):
+        runs, chosen = self._mixed_runs(opens, keys[1:] != keys[:-1])
+        if not len(chosen):
             return
-        runs = np.cumsum(opens, dtype=np.int32)
-        is_mixed = np.zeros(runs[-1] + 1, bool)
-        is_mixed[runs[differs]] = True
-        chosen = np.flatnonzero(is_mixed[runs])
         moved = chosen[np.argsort(keys[chosen])]
         moved = moved[sorted_with_places(runs[moved])[1]]
         places, keys = self.tied[chosen], keys[moved]
         self.items[places] = self.items[self.tied[moved]]
         opens[chosen[1:]] |= keys[1:] != keys[:-1]
         self.opens_run[places] = opens[chosen]
-        self.tied = self.tied[~(opens & np.append(opens[1:], True))]
-
-    def pivots(self) -> np.ndarray:
-        """For each place in ``tied``, the item in the middle of its run."""
-        borders = np.flatnonzero(np.append(self.opens_run[self.tied], True))
-        return np.repeat(self.items[self.tied[(borders[:-1] + borders[1:]) // 2]], np.diff(borders))
+        self.tied = self.tied[_has_company(opens)]
+
+    @contextmanager
+    def only_runs_with(self, differences: np.ndarray) -> Iterator[None]:
+        """For the length of a block, leave out of ``tied`` the runs in which no item differs from the next."""
+        self.tied = self.tied[self._mixed_runs(self.opens_run[self.tied], differences)[1]]
+        yield
+        self.tied = np.flatnonzero(_has_company(self.opens_run))
+
+    def finish(self, compare: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> None:
+        """Quicksort all tied runs at once. ``compare`` is negative where its first item comes first."""
+        places, items, opens = self.tied, self.items[self.tied], self.opens_run[self.tied]
+        while len(places):
+            borders = np.flatnonzero(np.append(opens, True))
+            pivots = np.repeat((borders[:-1] + borders[1:]) // 2, np.diff(borders))
+            parts, moved = sorted_with_places(3 * pivots + np.sign(compare(items, items[pivots])))
+            self.items[places] = items = items[moved]
+            opens[1:] = parts[1:] != parts[:-1]
+            unsorted = np.flatnonzero(_has_company(opens))
+            places, items, opens = places[unsorted], items[unsorted], opens[unsorted]
+
+    @staticmethod
+    def _mixed_runs(opens: np.ndarray, differences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The run of each tied item, and the items of those runs that have a difference inside."""
+        runs = np.cumsum(opens)
+        is_mixed = np.zeros(len(opens) + 1, bool)
+        is_mixed[runs[1:][differences & ~opens[1:]]] = True
+        return runs, np.flatnonzero(is_mixed[runs])
+
+
+def _has_company(opens_run: np.ndarray) -> np.ndarray:
+    return ~(opens_run & np.append(opens_run[1:], True))
+
+
+def _sorted_by_period(limbs: np.ndarray, periods: np.ndarray, positions: np.ndarray) -> _PartialOrder:
+    """Sort suffixes by their first ``PERIOD`` bytes, eight at a time. Most that agree in 16 agree in all."""
+    order = _PartialOrder(positions)
 
+    def sort_at(depths: range) -> None:
+        for depth in depths:
+            order.split(limbs[depth:][order.items[order.tied]].byteswap())
 
-def _sorted_by_period(limbs: np.ndarray, positions: np.ndarray) -> _PartialOrder:
-    """Sort suffixes by their first ``PERIOD`` bytes, eight at a time."""
-    order = _PartialOrder(positions)
-    for depth in range(0, PERIOD, 8):
-        order.split(limbs[depth:][order.items[order.tied]].byteswap())
+    sort_at(range(0, 16, 8))
+    with order.only_runs_with(differs_from_previous(periods[order.items[order.tied]])[1:]):
+        sort_at(range(16, PERIOD, 8))
     return order
 
 
-def _rank_sample(limbs: np.ndarray, size: int) -> np.ndarray:
-    """Rank the sample by prefix doubling, which stays within it because it moves by whole periods."""
-    sample = np.add.outer(np.arange(0, size, PERIOD), COVER).ravel()
-    order = _sorted_by_period(limbs, sample[sample < size])
-    ranks = np.empty(len(order.items) + 1, np.int32)
-    changed, depth = np.arange(len(order.items)), PERIOD
+def _rank_sample(limbs: np.ndarray, periods: np.ndarray, size: int) -> np.ndarray:
+    """Rank the sample by prefix doubling, which stays within it because it moves by whole periods.
+
+    The ranks go on for a period past the end. There they fall below zero, so a shorter suffix comes first.
+    """
+    sample = np.add.outer(np.arange(0, size + PERIOD, PERIOD), COVER).ravel()
+    order = _sorted_by_period(limbs, periods, sample[sample < size])
+    ranks = -np.arange(1, len(sample) + 1, dtype=np.int32)
+    changed, ahead = np.arange(len(order.items)), len(COVER)
     while len(changed):
         ranks[_sample_index(order.items[changed])] = np.maximum.accumulate(changed * order.opens_run[changed])
         changed = order.tied
-        order.split(_rank_at(ranks, order.items[changed] + depth))
-        depth *= 2
-    return ranks[:-1]
+        order.split(ranks[_sample_index(order.items[changed]) + ahead])
+        ahead *= 2
+    return ranks
 
 
 def _sample_index(positions: np.ndarray) -> np.ndarray:
-    return positions // PERIOD * len(COVER) + _PLACE_IN_COVER[positions & (PERIOD - 1)]
+    return positions // PERIOD * len(COVER) + _SAMPLED_BEFORE[positions & (PERIOD - 1)]
 
 
-def _rank_at(ranks: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The ranks of sampled suffixes. Past the end they fall below zero, so a shorter suffix comes first."""
-    index = _sample_index(positions)
-    return np.where(index < len(ranks), ranks.take(index, mode="clip"), -index)
+def _rank_beside(ranks: np.ndarray, positions: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The rank of each suffix after the shift that moves both it and the other into the sample."""
+    remainders = (positions & (PERIOD - 1)) * PERIOD + (others & (PERIOD - 1))
+    return ranks[positions // PERIOD * len(COVER) + _SAMPLED_BEFORE_SHIFTED[remainders]]

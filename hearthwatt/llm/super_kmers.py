@@ -69,6 +69,8 @@ class Windowing(ABC):
 
     width: int
     minimiser_width: int
+    # Whether the search is so costly that a bucket first merges equal strings from different tasks.
+    merges_copies: bool = False
 
     @abstractmethod
     def units(self, texts: pa.Array) -> Units:
@@ -195,14 +197,14 @@ def _minimiser_runs(values: np.ndarray, windowing: Windowing, hot: np.ndarray) -
 
 
 def _split_off_copies(strings: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The earliest of each set of equal strings, and the later ones with their text left out."""
+    """The earliest of each set of equal strings, and the later ones without their text, both in corpus order."""
     strings = strings.sort_by(_IN_CORPUS_ORDER)
     kinds = strings["text"].dictionary_encode().indices.to_numpy()
     earliest = np.unique(kinds, return_index=True)[1]
     places = _places(strings)
     copies = strings.filter(places != places[earliest[kinds]])
     no_text = pa.nulls(len(copies), pa.binary())
-    return strings.take(earliest), copies.set_column(copies.schema.get_field_index("text"), "text", no_text)
+    return strings.take(np.sort(earliest)), copies.set_column(copies.schema.get_field_index("text"), "text", no_text)
 
 
 def _places(strings: pa.RecordBatch) -> np.ndarray:
@@ -232,6 +234,9 @@ def _search_bucket(parcels: Batches, windowing: Windowing, room: int) -> Batches
 
     strings = pa.concat_batches(held).sort_by(_IN_CORPUS_ORDER)
     held.clear()
+    if windowing.merges_copies:
+        strings, copies = _split_off_copies(strings)
+        yield _whole_spans(copies, windowing.width)
     repeats, originals = windowing.repeats(strings["text"])
     windows = strings["windows"].to_numpy()
     shift, string = _places(strings) - offsets_of(windows)[:-1], owners_of(windows)
