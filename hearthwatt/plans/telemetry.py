@@ -70,11 +70,16 @@ def with_reading_fields(records: DataFrame) -> DataFrame:
     measures = [key for key, kind in READING_KEYS.items() if kind == "double"]
     schema = ", ".join(f"{key} {kind}" for key, kind in {**READING_KEYS, UNREAD: "string"}.items())
 
+    def with_texts(marked: Column) -> Column:
+        texts = (as_text(marked[key]).alias(key) for key in SERIES)
+        return F.struct(*texts, *(marked[key].alias(key) for key in (*measures, "tm", UNREAD)))
+
     def with_second_parse(typed: Column) -> Column:
         in_doubt = typed[UNREAD].isNotNull() | ~is_finite(sum(or_zero(typed[key]) for key in measures))
         for key in SERIES:
             in_doubt |= typed[key].rlike(_MAY_BE_RESPELLED)
-        marked = F.when(in_doubt, fields(mark_types(text), *measures, "tm", *SERIES, UNREAD))
+        reparsed = F.array(fields(mark_types(text), *measures, "tm", *SERIES, UNREAD))
+        marked = F.when(in_doubt, F.transform(reparsed, with_texts)[0])
         return F.struct(typed.alias("_typed"), marked.alias("_marked"))
 
     def value(key: str, from_marked: Callable[[str], Column]) -> Column:
@@ -85,7 +90,7 @@ def with_reading_fields(records: DataFrame) -> DataFrame:
     is_object = F.isnotnull("_typed") & F.isnull(f"_marked.{UNREAD}")
     return records.select("*", parses).select(
         *records.columns,
-        *(F.when(is_object, value(key, as_text)).alias(key) for key in SERIES),
+        *(F.when(is_object, value(key, F.col)).alias(key) for key in SERIES),
         *(value(key, as_number).alias(key.lower()) for key in measures),
         value("tm", as_integer).alias("tm"),
         is_object.alias("is_object"),
