@@ -40,6 +40,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         assert tokenizer.decode(token_ids[:-1]) == texts[doc_id]
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, monkeypatch):
     tuples(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "sequences")])
+    corpus_pipeline.main()
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert (sequences.columns, sequences.count()) == (["sequence_id", "doc_ids", "lengths", "token_ids"], 0)
