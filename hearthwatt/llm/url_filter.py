@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,7 +65,7 @@ def judge_urls(
         ngrams = _ngrams(urls, context_chars)
         by_verdict = (F.count_if(F.col("teaches") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
         counts = work.settled(ngrams.groupBy("ngram").agg(*by_verdict, F.count("*").alias("uses")))
-        ratios = work.settled(_log_ratios(counts, context_chars))
+        ratios = work.settled(_log_ratios(work, counts, context_chars))
         scored = settled(urls.join(_mean_ratios(ngrams, ratios), "url_id"))
 
     probability = _calibrated(scored.where("held_out"))
@@ -108,32 +107,34 @@ def _ngrams(urls: DataFrame, context_chars: int) -> DataFrame:
     return urls.select("url_id", teaches.alias("teaches"), F.explode(ngrams).alias("ngram"))
 
 
-def _log_ratios(counts: DataFrame, context_chars: int) -> DataFrame:
+def _log_ratios(work: Workspace, counts: DataFrame, context_chars: int) -> DataFrame:
     """For each n-gram, the log of its last character's probability when blocked over that when allowed.
 
-    A context has at most one row per character of the alphabet, and so has a join key, so neither is hot.
+    Each context gives the character a share of its ``own``, and leaves a ``rest`` to the next shorter one.
+    A context that a model never saw leaves everything. It has at most one row per letter of the alphabet.
     """
-
-    def with_longer_context(shorter: DataFrame | None, chars: int) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in (ALLOW, BLOCK, "uses"))
-        level = counts.groupBy(F.right("ngram", F.lit(chars + 1)).alias("ngram")).agg(*totals)
-        if shorter is None:
-            level = level.withColumn("fallback", F.lit([1 / _ALPHABET_SIZE] * 2))
-        else:
-            fallbacks = shorter.select(F.col("ngram").alias("suffix"), F.array(ALLOW, BLOCK).alias("fallback"))
-            level = level.join(fallbacks, F.right("ngram", F.lit(chars)) == F.col("suffix"))
-        context = Window.partitionBy(F.left("ngram", F.lit(chars)))
-
-        def smoothed(verdict: str, fallback: Column) -> Column:
-            seen, kinds = F.sum(verdict).over(context), F.count_if(F.col(verdict) > 0).over(context)
-            return F.coalesce(F.try_divide(F.col(verdict) + kinds * fallback, seen + kinds), fallback).alias(verdict)
-
-        fallback = F.col("fallback")
-        return level.select("ngram", "uses", smoothed(ALLOW, fallback[0]), smoothed(BLOCK, fallback[1]))
-
-    model = reduce(with_longer_context, range(context_chars + 1), None)
-    ratio = F.round(F.log(F.col(BLOCK) / F.col(ALLOW)) * _MILLION).cast("long")
-    return model.select("ngram", "uses", ratio.alias("ratio"))
+    lengths, verdicts = range(1, context_chars + 2), (ALLOW, BLOCK)
+    suffixes = counts.withColumn("suffix", F.explode(F.array(*(F.right("ngram", F.lit(n)) for n in lengths))))
+    context = Window.partitionBy(F.left("suffix", F.length("suffix") - 1))
+
+    def shares(verdict: str) -> Column:
+        seen, kinds = F.sum(verdict).over(context), F.count_if(F.col(verdict) > 0).over(context)
+        own = F.coalesce(F.try_divide(verdict, seen + kinds), F.lit(0.0))
+        rest = F.coalesce(F.try_divide(kinds, seen + kinds), F.lit(1.0))
+        return F.struct(own.alias("own"), rest.alias("rest")).alias(verdict)
+
+    def probability(verdict: str) -> Column:
+        blended = F.lit(1 / _ALPHABET_SIZE)
+        for length in lengths:
+            own, rest = (F.max(F.when(F.length("suffix") == length, F.col(verdict)[part])) for part in ("own", "rest"))
+            blended = own + rest * blended
+        return blended
+
+    totals = suffixes.groupBy("suffix").agg(*(F.sum(verdict).alias(verdict) for verdict in verdicts))
+    model = work.settled(totals.select("suffix", *map(shares, verdicts)))
+    ratio = F.round(F.log(probability(BLOCK) / probability(ALLOW)) * _MILLION).cast("long")
+    rated = lookup(suffixes.drop(*verdicts), model, ["suffix"], spread_by=["ngram"])
+    return rated.groupBy("ngram", "uses").agg(ratio.alias("ratio"))
 
 
 def _mean_ratios(ngrams: DataFrame, ratios: DataFrame) -> DataFrame:
