@@ -29,6 +29,7 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     section_turns: int = 4_096,
     part_bytes: int = BATCH_BYTES,
+    together: bool = False,
 ) -> DataFrame:
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training text.
 
@@ -37,7 +38,8 @@ def format_conversations(
 
     An ordinary conversation is one row. An endless one is spread over tasks in sections of ``section_turns``
     turn numbers, and these are cut between turns into parts of about ``part_bytes``. Its rows, in the order
-    of section and part, make up the whole. A single text is never cut.
+    of section and part, make up the whole. A single text is never cut. With ``together`` they follow one
+    another in one partition, which takes a second shuffle only if there are several sections.
 
     Null roles and texts count as empty. Rows without a ``conv_id`` form one conversation. Turns without a
     number come last, ties go by role and text, and repeated rows are all kept.
@@ -55,7 +57,7 @@ def format_conversations(
     size = F.octet_length("role").cast("long") + F.octet_length("text") + len(TURN_START + "\n" + TURN_END)
     bytes_before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     part = F.call_function("div", F.coalesce(bytes_before, F.lit(0)), F.lit(part_bytes))
-    return (
+    parts = (
         rows.withColumn("part", part)
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .mapInArrow(
@@ -64,6 +66,9 @@ def format_conversations(
             "loss_spans array<struct<start: long, stop: long>>",
         )
     )
+    if together and rows.agg(F.min("section") < F.max("section")).first()[0]:
+        return parts.repartition("conv_id").sortWithinPartitions(*_PART_KEY)
+    return parts
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:

@@ -125,7 +125,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     A SHA-256 cannot be put together from parts, so a conversation's parts stream through one task in order.
     """
-    parts = format_conversations(turns).repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    parts = format_conversations(turns, together=True)
     return parts.mapInArrow(_digest_conversations, from_arrow_schema(_CONVERSATION_REPORT))
 
 

@@ -1,12 +1,13 @@
 """The standard reports on sample tables and on empty ones."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hearthwatt.llm import queries, queries_sql
+from hearthwatt.llm import queries, queries_sql, workspace
 from hearthwatt.llm.workspace import Workspace, settled
 from tests.support.compare import assert_same, run_sql
 
@@ -50,6 +51,20 @@ def test_shingle_components_equal_their_sql(spark, sample):
     assert_same(queries.shingle_components(spark, sample), run_sql(sample, queries_sql.SHINGLE_COMPONENTS))
 
 
+@pytest.mark.parametrize("query", [queries.source_mix, queries.url_verdicts])
+def test_mixing_and_url_filtering_run_no_python_in_tasks(spark, sample, monkeypatch, capsys, query):
+    write = workspace._write_and_reread
+    monkeypatch.setattr(workspace, "_write_and_reread", lambda rows, folder: rows.explain() or write(rows, folder))
+    query(spark, sample).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 2 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, sample, capsys):
+    formatted_conversations(spark, sample).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_held_out_labels_are_predicted(spark, sample):
     scores = queries.quality_scores(spark, sample).join(queries.corpus_table(spark, sample, "labels"), "doc_id")
     hits = scores.where("held_out").groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
