@@ -58,8 +58,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row for each class of :func:`near_duplicate_classes`: that with the smallest id."""
     keyed = keyed_documents(docs, one_row_each=True)
-    firsts = _classes(keyed, shingle_words, threshold, tile_shingles).where(F.struct(*DOCUMENT_KEY) == F.col("lowest"))
-    return unfolded(keyed.join(firsts, DOCUMENT_KEY, "left_semi"))
+    classes = _classes(keyed, shingle_words, threshold, tile_shingles)
+    later = classes.where(F.struct(*DOCUMENT_KEY) != F.col("lowest")).select(DOCUMENT_KEY)
+    return unfolded(keyed.join(_broadcast_if_few(later), DOCUMENT_KEY, "left_anti"))
 
 
 def similar_pairs(
@@ -109,9 +110,8 @@ class _Search:
         texts = document_texts(keyed)
         self.isolated = work.settled(isolated_documents(texts, words, self._threshold))
         remaining = work.settled(texts.select(DOCUMENT_KEY).distinct().join(self.isolated, DOCUMENT_KEY, "left_anti"))
-        if remaining.count() <= MAX_BROADCAST_KEYS:
-            remaining = F.broadcast(remaining)
-        self._documents = work.settled(shingle_sets(texts.join(remaining, DOCUMENT_KEY, "left_semi"), words))
+        searched = texts.join(_broadcast_if_few(remaining), DOCUMENT_KEY, "left_semi")
+        self._documents = work.settled(shingle_sets(searched, words))
         self.sets = work.settled(
             self._documents.where("size > 0")
             .groupBy("digest", "size")
@@ -204,5 +204,9 @@ class _Search:
         return filled.groupBy("block", "cell").applyInArrow(search, "node long, peer long, overlap long")
 
 
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def _one_of(tiles: str) -> Column:
     return F.pmod(F.xxhash64("block", "node"), F.col(tiles))
