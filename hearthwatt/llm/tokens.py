@@ -52,6 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
             for run in text_runs(batch["text"], _BYTES_PER_STEP):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][run])
                 yield _cut(batch["doc_id"][run], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     return texts.mapInArrow(tokenise, "doc_id long, piece int, start long, length long, token_ids binary")
