@@ -16,6 +16,7 @@ from hearthwatt.llm.jaccard_join import drop_near_duplicates
 from hearthwatt.llm.packing import assemble_sequences, pack_pieces
 from hearthwatt.llm.quality_rules import drop_low_quality
 from hearthwatt.llm.queries import PASSAGE_WORDS, SEQUENCE_TOKENS, SOURCE_SCHEDULES, corpus_table, standard_pieces
+from hearthwatt.llm.rows import stored_order
 from hearthwatt.llm.substring_dedup import without_repeated_passages
 from hearthwatt.llm.workspace import Workspace
 from hearthwatt.session import build_session
@@ -44,10 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, and return its pieces with their ids and their places in the sequences.
 
-    Pieces are matched across all rows. To keep the curriculum's order, pack each of its phases by itself.
+    A piece's ``position`` tells where its row stood in the mix, and pieces are matched along that order.
     """
-    packed = pack_pieces(standard_pieces(docs), SEQUENCE_TOKENS)
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
+    drawn = docs.select("doc_id", "text", stored_order(docs).alias("position"))
+    packed = pack_pieces(standard_pieces(drawn, carried=["position"]), SEQUENCE_TOKENS, order="position")
+    return packed.select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "position", "token_ids"
+    )
 
 
 STAGES = [
@@ -71,12 +75,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and write the sequences in training order."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="a folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed sequences")
     options = parser.parse_args()
-    assemble_sequences(run(build_session("corpus pipeline"), options.source)).write.parquet(options.output)
+    packed = run(build_session("corpus pipeline"), options.source)
+    assemble_sequences(packed, order="position").write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.llm.packing_plan import Pattern, count_sequences, plan_sequences
@@ -15,37 +15,43 @@ from hearthwatt.llm.rows import folded, unfolded
 from hearthwatt.llm.workspace import settled
 from hearthwatt.operators.ordered import with_rank
 
-_SLOT_COLUMNS = "slot_length long, taken long, places long, times long, first_sequence long, first_offset long"
+# An order is followed in this many equal phases. Within one, pieces of a length are interchangeable.
+ORDER_PHASES = 64
 
+_SLOT = "places long, unplaced long, times long, first_sequence long, first_offset long"
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+
+def pack_pieces(pieces: DataFrame, capacity: int, order: str | None = None) -> DataFrame:
     """Give each row, by its ``length``, a ``sequence_id`` and an ``offset`` there, gapless from 0.
 
     The plan covers the whole table, so it does not matter how lengths are spread over files. Only a
-    histogram of at most ``capacity`` rows is collected, and only the plan, a few rows per length, is
-    broadcast. The n-th piece of a length then takes the n-th place planned for that length. Pieces that
+    histogram of at most ``capacity`` rows is collected, and only the plan, one row per length, is
+    broadcast. The pieces of a length are then dealt evenly to the places planned for it. Pieces that
     fill a sequence alone are not shuffled at all. Sequence ids have gaps.
 
+    With ``order``, the name of a numeric column, a sequence gets pieces that are about equally far along
+    among those of their lengths. That costs no sequence. It brings together pieces of the same part of a
+    curriculum as far as each length is frequent and occurs throughout. Nulls in ``order`` come first.
+
     Repeated rows are packed separately, and ties fall in any order. A row whose length is null, below 1
     or above ``capacity`` cannot be placed and gets nulls.
     """
-    length = F.col("length")
-    rows = settled(folded(pieces, length=length.cast("long"), serial=F.monotonically_increasing_id()))
+    length, due = F.col("length"), (F.col(order) if order else F.lit(None)).cast("double")
+    rows = settled(folded(pieces, length=length.cast("long"), due=due, serial=F.monotonically_increasing_id()))
     shares_sequence = F.coalesce(length.between(1, capacity - 1), F.lit(False))
-    histogram = dict(rows.where(shares_sequence).groupBy("length").count().collect())
+    short = rows.where(shares_sequence)
+    histogram = dict(short.groupBy("length").count().collect())
     patterns = plan_sequences(histogram, capacity)
-    slots = rows.sparkSession.createDataFrame(_slots(patterns), _SLOT_COLUMNS)
-
-    # The n pieces of a length are numbered in √n lanes, so that neither a lane nor the list of lanes is long.
-    lanes = F.lit(np.array([math.isqrt(histogram.get(one, 0)) + 1 for one in range(capacity)]))
-    lane = F.pmod(F.xxhash64("serial"), F.get(lanes, length.cast("int")))
-    ranked = with_rank(rows.where(shares_sequence), "rank", ["length"], ["serial"], lane)
-    turn = F.col("rank") - 1 - F.col("taken")
-    in_slot = (length == F.col("slot_length")) & (turn >= 0) & (turn < F.col("places"))
-    sharing = ranked.join(F.broadcast(slots), in_slot).select(
+    slots = rows.sparkSession.createDataFrame(_slots(patterns, histogram), f"length long, slots array<struct<{_SLOT}>>")
+
+    lane = _lane(histogram, capacity, _phase_borders(short) if order else [])
+    ranked = with_rank(short, "rank", ["length"], ["due", "serial"], lane)
+    dealt = ranked.join(F.broadcast(slots), "length").withColumn("place", _place(F.col("rank") - 1, F.col("slots")))
+    turn, slot = F.col("place.turn"), F.col("place.slot")
+    sharing = dealt.select(
         "row",
-        (F.col("first_sequence") + F.call_function("div", turn, F.col("times"))).alias("sequence_id"),
-        (F.col("first_offset") + turn % F.col("times") * length).alias("offset"),
+        (slot["first_sequence"] + F.call_function("div", turn, slot["times"])).alias("sequence_id"),
+        (slot["first_offset"] + turn % slot["times"] * length).alias("offset"),
     )
     planned = count_sequences(patterns)
     alone = rows.where(~shares_sequence).select(
@@ -54,12 +60,17 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return unfolded(sharing.union(alone), "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed token pieces: its ``token_ids``, and the ``doc_ids`` and ``lengths`` in it."""
-    piece = F.struct("offset", "doc_id", "length", "token_ids")
+def assemble_sequences(packed: DataFrame, order: str | None = None) -> DataFrame:
+    """One row per sequence of packed token pieces: its ``token_ids``, and the ``doc_ids`` and ``lengths`` in it.
+
+    With ``order``, the sequences are range-sorted by that column of their longest piece.
+    """
+    piece, due = F.struct("offset", "doc_id", "length", "token_ids"), F.col(order) if order else F.lit(0)
     placed = packed.where(F.col("sequence_id").isNotNull())
-    sequences = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
-    return sequences.select(
+    sequences = placed.groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(piece)).alias("pieces"), F.max_by(due, F.struct("length", "offset")).alias("due")
+    )
+    return (sequences.orderBy("due", "sequence_id") if order else sequences).select(
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
@@ -67,14 +78,50 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _slots(patterns: Sequence[Pattern]) -> list[tuple[int, ...]]:
-    """A row of ``_SLOT_COLUMNS`` for each length of each pattern; earlier rows have ``taken`` pieces of it."""
-    slots, taken, first_sequence = [], Counter(), 0
+def _slots(patterns: Sequence[Pattern], histogram: Mapping[int, int]) -> list[tuple[int, list[tuple[int, ...]]]]:
+    """Each length with a ``_SLOT`` per pattern that holds it. Earlier slots have left ``unplaced`` pieces."""
+    slots, unplaced, first_sequence = defaultdict(list), Counter(histogram), 0
     for contents, sequences in patterns:
         offset = 0
         for length, times in contents:
-            slots.append((length, taken[length], times * sequences, times, first_sequence, offset))
-            taken[length] += times * sequences
+            slots[length].append((times * sequences, unplaced[length], times, first_sequence, offset))
+            unplaced[length] -= times * sequences
             offset += times * length
         first_sequence += sequences
-    return slots
+    return list(slots.items())
+
+
+def _phase_borders(rows: DataFrame) -> list[float]:
+    shares = [phase / ORDER_PHASES for phase in range(1, ORDER_PHASES)]
+    return sorted(set(rows.approxQuantile("due", shares, 0.1 / ORDER_PHASES)))
+
+
+def _lane(histogram: Mapping[int, int], capacity: int, borders: Sequence[float]) -> Column:
+    """The n pieces of a length are numbered in √n lanes per phase, so that no lane is long even if all tie."""
+    by_length = F.lit(np.array([math.isqrt(histogram.get(length, 0)) + 1 for length in range(capacity)]))
+    lanes = F.get(by_length, F.col("length").cast("int"))
+    phase = F.size(F.filter(F.lit(list(borders)), lambda border: border < F.col("due"))) if borders else F.lit(0)
+    return phase * lanes + F.pmod(F.xxhash64("serial"), lanes)
+
+
+def _place(number: Column, slots: Column) -> Column:
+    """A struct of the ``slot`` that takes a length's piece of this number, and the piece's ``turn`` there.
+
+    Each slot picks its pieces at even steps from those that the slots before it have left, so every slot
+    spans the whole order and its turns follow it.
+    """
+
+    def offer(piece: Column, slot: Column) -> Column:
+        def picked_before(turn: Column) -> Column:
+            # The product of two counts of pieces can exceed 64 bits.
+            steps = turn.cast("decimal(19)") * slot["places"] + F.shiftright(slot["unplaced"], 1)
+            return F.call_function("div", steps, slot["unplaced"])
+
+        picked = picked_before(piece["turn"])
+        return (
+            F.when(piece["slot"].isNotNull(), piece)
+            .when(picked_before(piece["turn"] + 1) > picked, F.struct(picked.alias("turn"), slot.alias("slot")))
+            .otherwise(piece.withField("turn", piece["turn"] - picked))
+        )
+
+    return F.aggregate(slots, F.struct(number.alias("turn"), F.lit(None).cast(f"struct<{_SLOT}>").alias("slot")), offer)

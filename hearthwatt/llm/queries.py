@@ -7,7 +7,7 @@ token ids, its report has their digests instead.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -55,10 +55,12 @@ def corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
-def standard_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def standard_pieces(docs: DataFrame, tokenizer_folder: str | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """Token pieces under the standard settings, each with the checksum ``ids_crc32`` of its ids."""
-    pieces = token_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_folder), END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "token_ids")
+    vocabulary = tokenizer_path(TOKENIZER_FILE, tokenizer_folder)
+    pieces = token_pieces(docs, vocabulary, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, carried)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "token_ids", *carried)
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ with the caller's. Wide columns that are not needed are best dropped beforehand.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from hearthwatt.functions import ColumnLike
 DOCUMENT_KEY = ["doc", "variant"]
 
 _LAST_ID = 2**63 - 1
+_ROW_BITS = 33
 
 
 def folded(rows: DataFrame, **working: Column) -> DataFrame:
@@ -48,6 +50,21 @@ def document_texts(keyed: DataFrame) -> DataFrame:
     return keyed.select(*DOCUMENT_KEY, F.col("row.text").cast("string").alias("text"))
 
 
+def stored_order(rows: DataFrame) -> Column:
+    """A number, with gaps, that grows along the order in which Spark wrote ``rows`` as Parquet.
+
+    A scan takes files by size, so that order has to be told from their names. Rows that do not come
+    straight from Parquet files are numbered as they come.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        rows.select(file["row_index"])
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    part = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(F.coalesce(part, F.lit(0)), _ROW_BITS) + file["row_index"]
+
+
 def id_of(doc: ColumnLike) -> Column:
     """The ``doc_id`` behind the first part of a document's key."""
     return F.nullif(doc, F.lit(_LAST_ID))

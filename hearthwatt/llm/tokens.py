@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -14,10 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from hearthwatt.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, ranges, text_runs
 
+_PIECE_COLUMNS = "doc_id long, piece int, start long, length long, token_ids binary"
 _BYTES_PER_STEP = 8 * 2**20
 # The tokenizer needs some hundred bytes per token, so it is given this much text per call.
 _BYTES_PER_CALL = 2**16
@@ -29,12 +31,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, carried: Sequence[str] = ()
+) -> DataFrame:
     """Tokenise each whole ``text``, append ``end_id``, and cut the ids into pieces of at most ``capacity``.
 
     Only a longer document is cut, and only its first piece can be short. Returns ``doc_id``, ``piece``
     (from 0), ``start`` (ids of the document before it), ``length`` and ``token_ids``: little-endian
-    unsigned 32-bit numbers. Other columns are left behind.
+    unsigned 32-bit numbers. Each piece also gets its row's ``carried`` columns; the others are left behind.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, needed only where the job is submitted.
     As in that library, a special token that a text spells out gets its id.
@@ -51,22 +55,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         for batch in batches:
             for run in text_runs(batch["text"], _BYTES_PER_STEP):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][run])
-                yield _cut(batch["doc_id"][run], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+                owners = batch[run].drop_columns("text")
+                yield _cut(owners, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
         pa.default_memory_pool().release_unused()
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    return texts.mapInArrow(tokenise, "doc_id long, piece int, start long, length long, token_ids binary")
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    schema = StructType([*StructType.fromDDL(_PIECE_COLUMNS), *docs.select(*carried).schema])
+    return docs.select(F.col("doc_id").cast("long"), *carried, text).mapInArrow(tokenise, schema)
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _cut(owners: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     row, piece = owners_of(counts), ranges(np.zeros_like(counts), counts)
     stop = sizes[row] - (counts[row] - 1 - piece) * capacity
     start = np.maximum(stop - capacity, 0)
     token_ids = binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets_of(stop - start)).cast(pa.binary())
+    doc_ids, *carried = owners.take(row).columns
     return pa.record_batch(
-        [doc_ids.take(row), piece.astype(np.int32), start, stop - start, token_ids],
-        names=["doc_id", "piece", "start", "length", "token_ids"],
+        [doc_ids, piece.astype(np.int32), start, stop - start, token_ids, *carried],
+        names=["doc_id", "piece", "start", "length", "token_ids", *owners.column_names[1:]],
     )
 
 

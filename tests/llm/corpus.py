@@ -18,6 +18,7 @@ ODD_TEXTS += ["no\u00a0break\u2003here", "ÄÖ 日本語 😀"]
 WORKING_NAMES = (
     *("row", "doc", "variant", "spans", "cut", "counts", "ratios", "block", "origin", "ticket", "middle"),
     *("rank", "serial", "node", "digest", "group", "lowest", "usable", "ruled", "_lane", "odd.name"),
+    *("due", "slots", "place", "position", "_metadata"),
 )
 
 _SYLLABLES = ["an", "ble", "ca", "do", "er", "fü", "ing", "ko", "ly", "ment", "né", "or", "pa", "st", "th", "tion"]

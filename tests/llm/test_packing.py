@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hearthwatt.llm.packing import assemble_sequences, pack_pieces
+from hearthwatt.llm.packing import _SLOT, _place, assemble_sequences, pack_pieces
 from hearthwatt.llm.packing_plan import count_sequences, plan_sequences
 from hearthwatt.llm.tokens import token_pieces, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
@@ -56,12 +57,13 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives(spark, name):
     assert rows_of(token_pieces(docs, tokenizer_path(name), 2, 16)) == expected
 
 
+@pytest.mark.parametrize("order", [None, "doc_id", "length"], ids=["unordered", "null order", "tied order"])
 @pytest.mark.usefixtures("as_if_large", "many_partitions")
-def test_sequences_are_gapless_when_one_length_is_hot(spark):
+def test_sequences_are_gapless_when_one_length_is_hot(spark, order):
     lengths = [7] * 300 + random.Random(0).choices(range(1, 65), k=600)
     pieces = tuples(spark, "doc_id long, length long", [(None, length) for length in lengths]).repartition(4)
     filled = defaultdict(int)
-    packed = rows_of(pack_pieces(pieces, 64).select("sequence_id", "offset", "length"))
+    packed = rows_of(pack_pieces(pieces, 64, order).select("sequence_id", "offset", "length"))
     for sequence_id, offset, length in packed:
         assert offset == filled[sequence_id]
         filled[sequence_id] += length
@@ -70,6 +72,28 @@ def test_sequences_are_gapless_when_one_length_is_hot(spark):
     assert len(filled) <= 1.01 * sum(lengths) / 64
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_an_order_brings_neighbours_together_and_costs_no_sequence(spark):
+    lengths = random.Random(0).choices(range(1, 17), k=20_000)
+    pieces = tuples(spark, "position long, length long", list(enumerate(lengths))).repartition(4)
+
+    def spreads(order):
+        sequences = pack_pieces(pieces, 16, order).groupBy("sequence_id")
+        return [spread for _, spread in sequences.agg((F.max("position") - F.min("position")) / len(lengths)).collect()]
+
+    ordered, unordered = spreads("position"), spreads(None)
+    assert len(ordered) == len(unordered)
+    assert np.mean(ordered) < 0.03 and np.mean(unordered) > 0.25
+
+
+def test_places_stay_exact_among_a_trillion_pieces_of_one_length(spark):
+    half = 5 * 10**11
+    slots = [(half, 2 * half, 1, 0, 0), (half, half, 1, half, 0)]
+    last_two = tuples(spark, f"number long, slots array<struct<{_SLOT}>>", [(2 * half - n, slots) for n in (1, 2)])
+    placed = last_two.select(_place(F.col("number"), F.col("slots")).alias("place"))
+    assert rows_of(placed.select("place.slot.first_sequence", "place.turn")) == [(0, half - 1), (half, half - 1)]
+
+
 def test_rows_that_fit_no_sequence_get_nulls(spark):
     pieces = tuples(spark, "length long, offset string", [(None, "x"), (0, "x"), (3, "x"), (9, "x")])
     packed = pack_pieces(with_clashing_columns(pieces), 8)

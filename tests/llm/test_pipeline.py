@@ -1,9 +1,12 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from hearthwatt.llm.curriculum import mix_in_training_order, schedules_by_name
+from hearthwatt.llm.packing import assemble_sequences
 from hearthwatt.llm.queries import TOKENIZER_FILE
 from hearthwatt.llm.tokens import tokenizer_path
 from hearthwatt.llm.workspace import settled
@@ -40,6 +43,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         assert tokenizer.decode(token_ids[:-1]) == texts[doc_id]
 
 
+@pytest.mark.parametrize("stored", [True, False])
+@pytest.mark.usefixtures("many_partitions")
+def test_sequences_follow_the_curriculum(spark, stored):
+    # Two of these made-up texts fill a sequence. Those with an odd id are the books.
+    rows = [(doc_id, " a" * 511, None, "books" if doc_id % 2 else "web", 1_022) for doc_id in range(400)]
+    mix = mix_in_training_order(tuples(spark, COLUMNS, rows), schedules_by_name({"web": [1, 0], "books": [0, 1]}))
+    packed = corpus_pipeline.pack_sequences(spark, settled(mix) if stored else mix, "")
+    doc_ids = np.concatenate([row.doc_ids for row in assemble_sequences(packed, "position").collect()])
+    assert (doc_ids % 2).reshape(4, 100).sum(axis=1) == pytest.approx([12.5, 37.5, 62.5, 87.5], abs=5)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, monkeypatch):
     tuples(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "sequences")])
