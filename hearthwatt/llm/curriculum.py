@@ -14,10 +14,11 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.llm.rows import folded, unfolded
+from hearthwatt.llm.rows import has_unique_ids, unfolded
 from hearthwatt.llm.words import word_count
 from hearthwatt.llm.workspace import settled
 from hearthwatt.operators.ordered import earlier_rows, with_even_blocks, with_rank
+from hearthwatt.operators.skew import lookup
 
 # From a source and its rank (from 0, by code point, null last) to its schedule.
 Schedules = Callable[[Column, Column], Column]
@@ -56,10 +57,10 @@ def plan_curriculum(
     ``seed`` agree.
 
     Null is a source like any other. Texts without words are never drawn. Every row counts, whether
-    its ``doc_id`` is null or repeated; rows that agree in id, text and source take turns in any order.
+    its ``doc_id`` is null or repeated. Rows that agree in id, text and source are spread over training like
+    different ones, but which of them gets which turn is open.
     """
-    sized = _sized(docs, seed).withColumn("row", F.struct("row.doc_id", "row.source"))
-    planned = _planned(sized, schedules, budget, max_repeats)
+    planned = _planned(_sized(docs, ["doc_id", "source"], seed), schedules, budget, max_repeats)
     in_order = planned.orderBy(F.get("positions", 0).asc_nulls_last(), "ticket")
     taken = F.col("size") * F.size("positions")
     return unfolded(in_order, "size", "source_size", "target", "positions", taken=taken)
@@ -69,22 +70,33 @@ def mix_in_training_order(
     docs: DataFrame, schedules: Schedules, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
     """The mix that :func:`plan_curriculum` plans: one unchanged row per draw, range-sorted by position."""
-    planned = _planned(_sized(docs, seed), schedules, budget, max_repeats)
+    planned = _planned(_sized(docs, ["*"], seed), schedules, budget, max_repeats)
     return unfolded(planned.withColumn("position", F.explode("positions")).orderBy("position", "ticket"))
 
 
-def _sized(docs: DataFrame, seed: int) -> DataFrame:
-    ticket = F.xxhash64(F.lit(seed), "doc_id", "text")
-    # Blocks are ranges of tickets, so their number has no effect on the order.
-    block_bits = (_BLOCKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    return folded(
-        docs,
+def _sized(docs: DataFrame, carried: Sequence[str], seed: int) -> DataFrame:
+    """The ``carried`` columns as ``row``, with its ``origin``, ``size``, shuffling ``ticket`` and ``block``."""
+    sized = docs.select(
+        F.struct(*carried).alias("row"),
         # Within a struct, a null source joins and groups like any other.
-        origin=F.struct(F.col("source").cast("string").alias("source")),
-        size=word_count(F.col("text")),
-        ticket=ticket,
-        block=F.shiftright(ticket, 64 - block_bits),
+        F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
+        word_count(F.col("text")).alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket"),
     )
+    ticketed = sized if has_unique_ids(docs) else _with_own_tickets(sized)
+    # Blocks are ranges of tickets, so their number has no effect on the order.
+    block_bits = (_BLOCKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    return ticketed.withColumn("block", F.shiftright("ticket", 64 - block_bits))
+
+
+def _with_own_tickets(sized: DataFrame) -> DataFrame:
+    """Number the rows that share a ticket and draw new ones, so that a mass of repeats fills no single block."""
+    shared = settled(sized.groupBy("ticket").count().where("count > 1").select("ticket"))
+    singles, repeats = (lookup(sized, shared, ["ticket"], how, spread_by=["ticket"]) for how in ("anti", "semi"))
+    in_lanes = settled(repeats.withColumn("lane", F.spark_partition_id()))
+    numbered = with_rank(in_lanes, "copy", ["origin", "ticket"], ["size"], "lane")
+    redrawn = numbered.withColumn("ticket", F.xxhash64("ticket", "copy"))
+    return singles.unionByName(settled(redrawn.select(sized.columns)))
 
 
 def _planned(sized: DataFrame, schedules: Schedules, budget: float, max_repeats: int) -> DataFrame:

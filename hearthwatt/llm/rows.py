@@ -39,10 +39,16 @@ def keyed_documents(docs: DataFrame, one_row_each: bool = False) -> DataFrame:
     Documents are ordered by id, those without one last, and different texts under one id by their hash.
     That hash is left at 0 if ids are unique anyway, since it would swell every shuffle.
     """
-    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    variant = F.lit(0) if rows == ids else F.xxhash64("doc_id", "text")
+    is_unique = has_unique_ids(docs)
+    variant = F.lit(0) if is_unique else F.xxhash64("doc_id", "text")
     keyed = folded(docs, doc=F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), variant=variant.cast("long"))
-    return keyed.dropDuplicates(DOCUMENT_KEY) if one_row_each and rows != ids else keyed
+    return keyed.dropDuplicates(DOCUMENT_KEY) if one_row_each and not is_unique else keyed
+
+
+def has_unique_ids(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id`` of its own that is not null. No text is read."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    return rows == ids
 
 
 def document_texts(keyed: DataFrame) -> DataFrame:

@@ -63,3 +63,14 @@ def test_nulls_repeated_rows_and_a_very_long_text(spark):
         (2, 0, 0, 0.0, 0),
         (3, 200_000, 200_000, 199_992.0, 200_000),
     ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_row_that_makes_up_a_third_is_spread_over_all_of_training(spark):
+    rows = [(None, "same text", "web")] * 200 + [(doc_id, f"text {doc_id}", "web") for doc_id in range(400)]
+    docs = tuples(spark, "doc_id long, text string, source string", rows)
+    first, second = (mix_in_training_order(docs.repartition(n), schedules_in_turn([1])).collect() for n in (2, 5))
+    repeats_by_third = [sum(row.doc_id is None for row in first[start : start + 200]) for start in (0, 200, 400)]
+    assert repeats_by_third == pytest.approx([200 / 3] * 3, abs=20)
+    assert Counter(map(tuple, first)) == Counter(rows)
+    assert first == second
