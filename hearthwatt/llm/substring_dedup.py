@@ -19,7 +19,7 @@ from hearthwatt.llm.arrays import (
 )
 from hearthwatt.llm.rows import keyed_documents, unfolded
 from hearthwatt.llm.super_kmers import BUCKET_BYTES, Units, Windowing, flat_spans, with_repeated_spans
-from hearthwatt.llm.words import is_space, repeated_windows, split_words, window_counts
+from hearthwatt.llm.words import is_space, repeated_windows, split_words, window_counts, word_count
 
 # Shorter minimisers make longer strings and so less traffic, but common words would make buckets uneven.
 _MINIMISER_WORDS = 3
@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, bucket_byt
     and all get its result. Documents without an id come last, and texts under one id in a fixed order.
     """
     cut = _with_cut(docs, window_words, bucket_bytes)
-    return unfolded(cut, "text", n_words=F.col("cut.n_words"), n_removed=F.col("cut.n_removed"))
+    return unfolded(cut, "text", n_words=word_count(F.col("row.text")), n_removed=F.col("cut.n_removed"))
 
 
 def without_repeated_passages(docs: DataFrame, window_words: int = 50, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -59,8 +59,10 @@ def _with_cut(docs: DataFrame, window_words: int, bucket_bytes: int) -> DataFram
     windowing = _WordWindows(window_words, min(_MINIMISER_WORDS, window_words))
     marked = with_repeated_spans(keyed_documents(docs), windowing, bucket_bytes)
     before = F.col("row.text").cast("string")
-    cut = F.arrow_udf(_cut_in_runs, "text binary, n_words long, n_removed long")(before, "spans")
-    after = F.when(before.isNotNull(), F.col("cut.text").cast("string"))
+    # Only the texts that lose something travel to Python and back.
+    changes = F.col("spans").isNotNull()
+    cut = F.arrow_udf(_cut_in_runs, "text binary, n_removed long")(F.when(changes, before), "spans")
+    after = F.when(changes, F.col("cut.text").cast("string")).otherwise(before)
     return marked.withColumn("cut", cut).withColumn("text", after)
 
 
@@ -90,6 +92,4 @@ def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
     removed = covered(*flat_spans(spans, rows), len(begins))
     stays = ~covered(begins[removed], ends[removed], len(data))
     kept = binary_array(data[stays], offsets_of(counts_between(stays, offsets))).cast(pa.binary())
-    return pa.StructArray.from_arrays(
-        [kept, np.diff(rows), counts_between(removed, rows)], ["text", "n_words", "n_removed"]
-    )
+    return pa.StructArray.from_arrays([kept, counts_between(removed, rows)], ["text", "n_removed"])
