@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthwatt.llm.arrays import BATCH_BYTES
 from hearthwatt.sources.scratch import new_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark would keep the shuffle files until its next garbage collection, so steps would pile them up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch exists several times over outside the heap, so Python gets a little less than it takes in two turns.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES - BATCH_BYTES // 8),
+}
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -36,12 +42,13 @@ class Workspace:
 
 
 def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
-    """Spark would keep the shuffle files until its next garbage collection, so steps would pile them up."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         rows.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder)
