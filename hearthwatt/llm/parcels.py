@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatt.llm.arrays import run_offsets, sorted_with_places
+from hearthwatt.llm.arrays import release_memory, run_offsets, sorted_with_places
 
 MAX_PARCELLED_BUCKETS = 1_024
 
@@ -46,9 +46,10 @@ class Shipment:
         """Shuffle the rows, and pass the records of each bucket to one call of ``handle``, batch by batch."""
 
         def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # The worker may come from a step that read whole texts, whose freed buffers Arrow holds on to.
-            pa.default_memory_pool().release_unused()
-            return handle(_unpacked(batches) if self.is_parcelled else (b.drop_columns("bucket") for b in batches))
+            # The worker may come from a step that read whole texts, and may go on to one.
+            release_memory()
+            yield from handle(_unpacked(batches) if self.is_parcelled else (b.drop_columns("bucket") for b in batches))
+            release_memory()
 
         return rows.repartitionById(self._tasks, "bucket").groupBy("bucket").applyInArrow(receive, result_columns)
 

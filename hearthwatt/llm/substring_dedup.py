@@ -19,7 +19,7 @@ from hearthwatt.llm.arrays import (
 )
 from hearthwatt.llm.rows import keyed_documents, unfolded
 from hearthwatt.llm.super_kmers import BUCKET_BYTES, Units, Windowing, flat_spans, with_repeated_spans
-from hearthwatt.llm.words import is_space, repeated_windows, split_words, window_counts, word_count
+from hearthwatt.llm.words import is_space, repeated_windows, split_words, window_counts, word_count, word_ids
 
 # Shorter minimisers make longer strings and so less traffic, but common words would make buckets uneven.
 _MINIMISER_WORDS = 3
@@ -72,9 +72,8 @@ class _WordWindows(Windowing):
         return Units(words.data, words.offsets, words.rows, words.hashes())
 
     def repeats(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(strings)
-        starts = ranges(words.rows[:-1], window_counts(words.rows, self.width))
-        return repeated_windows(words.ids(), starts, self.width)
+        ids, rows = word_ids(strings)
+        return repeated_windows(ids, ranges(rows[:-1], window_counts(rows, self.width)), self.width)
 
 
 def _cut_in_runs(texts: pa.Array, spans: pa.Array) -> pa.Array:

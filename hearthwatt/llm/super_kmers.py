@@ -39,7 +39,7 @@ from hearthwatt.llm.arrays import (
 )
 from hearthwatt.llm.parcels import Batches, Shipment
 from hearthwatt.llm.rows import DOCUMENT_KEY, document_texts
-from hearthwatt.llm.workspace import settled
+from hearthwatt.llm.workspace import collected, settled
 from hearthwatt.operators.keys import union_all
 
 BUCKET_BYTES = 16 * 2**20
@@ -145,7 +145,7 @@ def _weigh_minimisers(texts: DataFrame, windowing: Windowing, bucket_bytes: int)
         .orderBy(F.desc("bytes"), "minimiser")
         .limit(_MAX_HOT_MINIMISERS + 1)
     )
-    weights = dict(heaviest.collect())
+    weights = dict(collected(heaviest))
     return weights.pop(None, bucket_bytes), np.array(sorted(weights), np.int64)
 
 

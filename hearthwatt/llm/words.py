@@ -19,9 +19,11 @@ from hearthwatt.llm.arrays import (
     ranges,
     run_offsets,
     sorted_with_places,
+    text_runs,
     window_hashes,
 )
 
+_WORDS_PER_STEP = 2**17
 _SPACE = np.uint8(0x20)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -85,6 +87,17 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, np.concatenate([[0], np.flatnonzero(data == _SPACE) + 1]), rows)
 
 
+def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``ids`` and ``rows`` of :class:`Words` for much text, of which only a run is split at a time."""
+    encoded, counts = [], np.zeros(len(texts), np.int64)
+    for run in text_runs(texts):
+        words = split_words(texts[run])
+        encoded.append(binary_array(words.data, words.offsets).dictionary_encode())
+        counts[run] = np.diff(words.rows)
+    unified = pa.chunked_array(encoded, pa.dictionary(pa.int32(), pa.large_binary())).unify_dictionaries()
+    return np.concatenate([np.empty(0, np.int32), *(run.indices for run in unified.chunks)]), offsets_of(counts)
+
+
 def window_counts(rows: np.ndarray, width: int) -> np.ndarray:
     """How many windows of ``width`` units each text has, given the offsets of the texts in units."""
     return np.maximum(np.diff(rows) - (width - 1), 0)
@@ -96,7 +109,7 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, width: int) -> tuple[n
     Sorting by a hash brings equal windows together. Each is then compared in full with the first of its
     run, and those that merely share the hash are compared among themselves, so the answer is exact.
     """
-    keys, pending = sorted_with_places(window_hashes(ids, width)[starts] >> np.uint64(32))
+    keys, pending = sorted_with_places(_window_keys(ids, starts, width))
     first_equal = np.full(len(starts), -1)
     while len(pending):
         runs = run_offsets(keys)
@@ -111,3 +124,13 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, width: int) -> tuple[n
         keys, pending = keys[~same], pending[~same]
     repeats = np.flatnonzero(first_equal >= 0)
     return repeats, first_equal[repeats]
+
+
+def _window_keys(ids: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A 32-bit hash of the window at each of the ascending ``starts``, computed a stretch of words at a time."""
+    keys = np.empty(len(starts), np.uint32)
+    for first in range(0, len(ids), _WORDS_PER_STEP):
+        step = slice(*starts.searchsorted([first, first + _WORDS_PER_STEP]))
+        hashes = window_hashes(ids[first : first + _WORDS_PER_STEP + width - 1], width)
+        keys[step] = hashes[starts[step] - first] >> np.uint64(32)
+    return keys

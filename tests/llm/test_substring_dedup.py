@@ -1,7 +1,11 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearthwatt.llm import super_kmers, words
+from hearthwatt.llm.arrays import BATCH_BYTES
 from hearthwatt.llm.rows import document_texts, keyed_documents
 from hearthwatt.llm.substring_dedup import _WordWindows, remove_repeated_passages, without_repeated_passages
 from tests.llm.corpus import (
@@ -74,3 +78,31 @@ def test_windows_that_only_share_a_hash_are_told_apart(monkeypatch):
     monkeypatch.setattr(words, "window_hashes", lambda ids, width: np.zeros(len(ids), np.uint64))
     repeats, originals = words.repeated_windows(np.array([1, 2, 3, 2, 3, 1, 2]), np.arange(6), 2)
     assert (repeats.tolist(), originals.tolist()) == ([3, 5], [1, 0])
+
+
+def test_every_pass_over_the_texts_hands_python_small_batches(spark):
+    largest = 2 * BATCH_BYTES
+
+    class Watchful(_WordWindows):
+        def units(self, texts):
+            if texts.get_total_buffer_size() > largest:
+                raise MemoryError(f"A batch has {texts.get_total_buffer_size()} bytes.")
+            return _WordWindows.units(self, texts)
+
+    docs = spark.range(2_000, numPartitions=1).selectExpr("id doc_id", "repeat(repeat('x', 199) || ' ', 50) text")
+    marked = super_kmers.with_repeated_spans(keyed_documents(docs), Watchful(20, 3), super_kmers.BUCKET_BYTES)
+    assert marked.where("spans IS NOT NULL").count() == 2_000
+
+
+def test_a_full_bucket_is_searched_in_a_few_times_its_size():
+    numbers = np.random.default_rng(0).integers(10_000, 100_000, (super_kmers.BUCKET_BYTES // 132, 22))
+    numbers[-1] = numbers[0]
+    strings = pa.array([" ".join(map(str, row)) for row in numbers.tolist()], pa.binary())
+    tracemalloc.start()
+    try:
+        repeats, originals = _WordWindows(20, 3).repeats(strings)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert originals.tolist() == (repeats - 3 * (len(strings) - 1)).tolist() == [0, 1, 2]
+    assert peak < 4 * super_kmers.BUCKET_BYTES
