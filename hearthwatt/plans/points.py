@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import in_calendar
+from hearthwatt.functions.clock import DAY_MS, in_calendar
 from hearthwatt.functions.line_protocol import field_pairs, series_key
 from hearthwatt.functions.measures import is_finite, or_zero
 from hearthwatt.jobs import job
@@ -21,13 +22,14 @@ from hearthwatt.model import (
     POINT_KEY,
     POINTS,
     READINGS,
+    SENDER,
     SERIES,
 )
 from hearthwatt.operators.keys import last_per_key
 from hearthwatt.operators.skew import lookup
 from hearthwatt.plans.telemetry import clean_readings, with_derived_measures
 from hearthwatt.sources.inputs import read_table
-from hearthwatt.sources.scratch import shared_folder, staged
+from hearthwatt.sources.scratch import bucketed, shared_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -41,18 +43,32 @@ _FIELD_OF_MEASURE = {
 }
 # Dashboards know this field with a capital letter.
 _EXPORTED_NAMES = {"pmax": "Pmax"}
+# An export keeps this much of a sender's history together. A longer one is spread over several tasks.
+_EXPORT_STRETCH_MS = 180 * DAY_MS
 
 POINT_COLUMNS = ("measurement", *POINT_KEY, *FLOAT_FIELDS, *FLAG_FIELDS)
 
 
-def latest_points(readings: DataFrame) -> DataFrame:
+def latest_points(readings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The clean reading with the highest ``reading_id`` for each point, with its raw measures.
 
     Each task merges copies and revisions before they are shuffled. Taking each measure by itself keeps
-    this a hash aggregate, and lets Spark skip those that go unused.
+    this a hash aggregate, and lets Spark skip those that go unused. The ``carried`` columns stay, and must
+    follow from the point's key.
     """
     newest = [F.max_by(name, "reading_id").alias(name) for name in MEASURES if name in readings.columns]
-    return clean_readings(readings).groupBy(*POINT_KEY).agg(F.max("reading_id").alias("reading_id"), *newest)
+    by_point = clean_readings(readings).groupBy(*POINT_KEY, *carried)
+    return by_point.agg(F.max("reading_id").alias("reading_id"), *newest)
+
+
+def points_by_series(readings: DataFrame) -> DataFrame:
+    """As :func:`latest_points`, series by series within each task, from a copy that is read without a shuffle.
+
+    Neighbouring points then share their tags, so whatever is made of them compresses well.
+    """
+    versions = clean_readings(readings).select("reading_id", *POINT_KEY, *MEASURES)
+    stored = bucketed(versions.withColumn("stretch", F.floor(F.col("tm") / _EXPORT_STRETCH_MS)), [*SENDER, "stretch"])
+    return latest_points(stored, ["stretch"]).drop("stretch").sortWithinPartitions("tipo_disp", *SENDER, "tm")
 
 
 def dated_points(readings: DataFrame) -> DataFrame:
@@ -127,6 +143,6 @@ def points_line_export(spark: SparkSession, source: str, target: str | None = No
 
     Each run writes a new folder ``point_lines-*`` under ``target``. Loading a line twice is harmless.
     """
-    points = with_point_fields(staged(latest_points(read_table(spark, source, READINGS))))
+    points = with_point_fields(points_by_series(read_table(spark, source, READINGS)))
     export_lines(points, target or shared_folder(spark))
     return point_lines(points).select("reading_id", "series_key", "tm", "field_count", "line")

@@ -1,5 +1,6 @@
 import math
 import re
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from hearthwatt.model import READINGS
 from hearthwatt.plans.points import points_line_export
 from hearthwatt.plans.points_sql import POINTS
-from tests.support.compare import rows_of, run_sql
+from hearthwatt.sources import scratch
+from tests.support.compare import assert_same, rows_of, run_sql
+from tests.support.plans import shuffles_of, written_frames
 from tests.support.tables import readings, write_tables
 
 
@@ -58,3 +61,22 @@ def test_one_line_in_full(spark, tmp_path):
         r"electricidad,hogar=a\ b\,c\=d,id_disp=x\ny energy_wh=100.0,energy_kwh=0.1,power_calc=230.0,voltage=230.0,"
         "current=1.0,abs_power=230.0,energy_abs_kwh=0.1,has_measurements=1i,low_voltage_flag=0i,high_power_flag=0i 17"
     )
+
+
+def test_lines_come_series_by_series_without_a_shuffle_or_a_catalog_entry(spark, tmp_path):
+    sent = [{"id_disp": f"D{device}", "tm": tm} for tm in (3, 1, 2, 1) for device in range(40)]
+    source, tables = write_tables(tmp_path, {READINGS: readings(*sent)}), spark.sql("SHOW TABLES").collect()
+    with written_frames(spark) as written:
+        exported = points_line_export(spark, source)
+    assert [shuffles_of(rows) for rows in (*written, exported)] == [[], [], []]
+    by_series = groupby(exported.collect(), lambda row: row.series_key)
+    assert [[row.tm for row in rows] for _, rows in by_series] == [[1, 2, 3]] * 40
+    assert spark.sql("SHOW TABLES").collect() == tables
+
+
+def test_very_many_buckets_get_one_file_each_and_give_the_same_lines(spark, awkward, monkeypatch):
+    expected = points_line_export(spark, awkward)
+    monkeypatch.setattr(scratch, "MAX_DIRECT_BUCKETS", 0)
+    assert_same(points_line_export(spark, awkward), expected)
+    stored = scratch.bucketed(spark.range(10_000, numPartitions=5), ["id"])
+    assert len(stored.inputFiles()) == spark.sparkContext.defaultParallelism
