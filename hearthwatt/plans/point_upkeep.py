@@ -20,7 +20,7 @@ from hearthwatt.functions.clock import (
 )
 from hearthwatt.functions.measures import WH_PER_KWH, drawn_wh, fed_wh, finite, or_zero
 from hearthwatt.jobs import job
-from hearthwatt.model import POINT_KEY, POINTS, READINGS, RECORD_KEY, SERIES, SERIES_DDL
+from hearthwatt.model import POINT_KEY, POINTS, READINGS, RECORD_KEY, SENDER, SERIES, SERIES_DDL
 from hearthwatt.operators.keys import union_all
 from hearthwatt.operators.skew import lookup
 from hearthwatt.plans.points import archive_point_rows, dated_points, latest_points, topic_point_rows
@@ -57,8 +57,9 @@ HOURLY_ROLLUP = Table(
 
 def store_archive_points(tx: Transaction, readings: DataFrame) -> None:
     """Add the last reading for each point to the point table, unless that very reading has been there."""
-    points = archive_point_rows(latest_points(readings))
-    tx.append(POINTS, points.join(tx.versions(POINTS), ["reading_id", "tm"], "left_anti"))
+    if tx.folders(POINTS):
+        readings = staged(latest_points(readings).join(tx.versions(POINTS), ["reading_id", "tm"], "left_anti"))
+    tx.append(POINTS, archive_point_rows(latest_points(_by_time(readings))), by_time=True)
 
 
 def replay_records(tx: Transaction, records: DataFrame) -> None:
@@ -67,15 +68,21 @@ def replay_records(tx: Transaction, records: DataFrame) -> None:
     A point that replaces an archived one keeps that one's ``reading_id``, as a trace of it.
     """
     replayed = tx.cached(POINTS.conform(topic_point_rows(with_reading_fields(records))))
-    unseen = replayed.join(tx.versions_near(POINTS, replayed), list(RECORD_KEY), "left_anti")
+    seen = tx.versions_near(POINTS, replayed).where(F.isnotnull("topic"))
+    unseen = replayed if seen.isEmpty() else staged(replayed.join(seen, list(RECORD_KEY), "left_anti"))
     days = POINTS.days_of(unseen)
     values = [name for name in POINTS.schema.names if name not in (*POINT_KEY, *POINTS.version)]
     merged = (
-        unseen.unionByName(tx.versions(POINTS, days))
+        _by_time(unseen.unionByName(tx.versions(POINTS, days)))
         .groupBy("tm", *SERIES)
         .agg(F.max(F.struct(*POINTS.version, *values)).withField("reading_id", F.max("reading_id")).alias("winner"))
     )
-    tx.replace(POINTS, merged.select(*POINT_KEY, "winner.*"), tx.folders(POINTS, days))
+    tx.replace(POINTS, merged.select(*POINT_KEY, "winner.*"), tx.folders(POINTS, days), by_time=True)
+
+
+def _by_time(versions: DataFrame) -> DataFrame:
+    """One shuffle that both gathers the versions of each point and gives each task few days to write."""
+    return versions.repartitionByRange("tm", *SENDER)
 
 
 def merge_outcomes(tables: Snapshot) -> DataFrame:

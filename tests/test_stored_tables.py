@@ -24,6 +24,7 @@ from hearthwatt.plans.catch_up_sql import MERGED_SHADES
 from hearthwatt.sources.inputs import read_table
 from hearthwatt.sources.warehouse import Warehouse
 from tests.support.compare import assert_rows, assert_same, rows_of, run_sql
+from tests.support.plans import shuffles_of, written_frames
 from tests.support.tables import instant, ms, readings, write_tables
 
 WRITTEN = {
@@ -181,3 +182,12 @@ def test_a_stop_during_compaction_loses_no_point(spark, tmp_path, target, monkey
     with pytest.raises(OSError, match="stopped by the test"):
         point_upkeep.points_compact_retain(spark, source, target)
     assert rows_of(Warehouse(spark, target).read(POINTS).select("reading_id", "energy_wh")) == [(1, 100.0), (3, 7.0)]
+
+
+def test_a_backfill_shuffles_the_points_once_for_each_write(spark, awkward, target):
+    with written_frames(spark) as written:
+        point_upkeep.points_replay_merge(spark, awkward, target)
+    archived, merged = map(shuffles_of, written)
+    assert archived == ["range"]
+    # The earlier shuffle picks the last record of each point from the topics.
+    assert merged == ["range", "hash"]
